@@ -1,0 +1 @@
+SELECT domain, row_count, CAST(1 AS BIGINT) AS part, rows_html FROM $render_digest_tables

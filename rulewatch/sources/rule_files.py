@@ -1,0 +1,25 @@
+"""Rule sets as JSON, the form in which they are signed off and kept.
+
+A file holds the fields of a ``RuleSet``. Each rule has a ``kind`` and the fields of its class::
+
+    {"table": "payments", "date_column": "paid_at",
+     "rules": [{"kind": "row", "rule_id": 1, "fails_when": "amount < 0"}]}
+"""
+
+import json
+from dataclasses import asdict
+
+from rulewatch.operators.rules import ParentRule, RowRule, Rule, RuleSet, UniqueRule
+
+RULE_KINDS = {"row": RowRule, "unique": UniqueRule, "parent": ParentRule}
+
+
+def rule_to_json(rule: Rule) -> str:
+    kind = next(name for name, rule_class in RULE_KINDS.items() if isinstance(rule, rule_class))
+    return json.dumps({"kind": kind, **asdict(rule)}, ensure_ascii=False)
+
+
+def rule_set_from_json(text: str) -> RuleSet:
+    fields = json.loads(text)
+    rules = [RULE_KINDS[rule.pop("kind")](**rule) for rule in fields.pop("rules")]
+    return RuleSet(rules=rules, **fields)
