@@ -5,6 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rulewatch.functions.numbers import NOISE
+
 FEATURES = ["mean_share", "peak_share", "failing_share"]
 MIN_RUNS = 10
 
@@ -24,7 +26,9 @@ def rule_features(results: DataFrame) -> DataFrame:
 
 def assign(features: DataFrame, clusters: int) -> DataFrame:
     """Add each rule's ``cluster_no``. Clusters are numbered by their mean share, so 0 is the cleanest."""
-    if features.isEmpty():
+    # K-means needs at least two different points to start from.
+    spreads = features.select(*[F.max(name) - F.min(name) for name in FEATURES]).first()
+    if not any(spread and spread > NOISE for spread in spreads):
         return features.withColumn("cluster_no", F.lit(0))
     points = features.withColumn("features", array_to_vector(F.array(*FEATURES)))
     model = KMeans(k=clusters, seed=1, maxIter=50, tol=1e-3).fit(points)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulewatch.operators.joins import lookup
-from rulewatch.operators.results import RULE_DAY, daily_rates
+from rulewatch.operators.results import RULE_DAY, measured
 
 FEATURES = ["level", "rise_over_last", "rise_over_week", "rise_over_history", "surprise"]
 
@@ -20,8 +20,8 @@ FEATURES = ["level", "rise_over_last", "rise_over_week", "rise_over_history", "s
 RISE_SCALE = 25
 
 
-def day_features(results: DataFrame) -> DataFrame:
-    """The features of each rule and date, from results up to that date."""
+def day_features(results: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The features of those ``wanted`` rule days that have results, from results up to their own date."""
     in_order = Window.partitionBy("rule_id").orderBy("run_date")
     history = in_order.rowsBetween(Window.unboundedPreceding, -1)
     percent = F.col("percent")
@@ -36,24 +36,37 @@ def day_features(results: DataFrame) -> DataFrame:
         rise(F.avg(percent).over(history)),
         rise(F.avg(percent).over(history), (F.stddev_pop(percent).over(history) + 1) * 3),
     ]
-    days = daily_rates(results).withColumn("percent", F.least(F.greatest("peak_pct", F.lit(0)), F.lit(100)))
-    return days.select(*RULE_DAY, *[feature.alias(name) for feature, name in zip(features, FEATURES)])
+    # Marking the wanted days while summing keeps the features of all other days out of any shuffle.
+    marks = wanted.select(*RULE_DAY, F.lit(True).alias("wanted"))
+    return (
+        measured(results)
+        .select(*RULE_DAY, F.least(F.greatest("col_invld_pct", F.lit(0)), F.lit(100)).alias("percent"))
+        .unionByName(marks, allowMissingColumns=True)
+        .groupBy(*RULE_DAY)
+        .agg(F.max(percent).alias("percent"), F.max("wanted").alias("wanted"))
+        .where(percent.isNotNull())
+        .select(*RULE_DAY, "wanted", *[feature.alias(name) for feature, name in zip(features, FEATURES)])
+        .where("wanted")
+        .drop("wanted")
+    )
 
 
-def examples(reviews: DataFrame, results: DataFrame) -> DataFrame:
-    """The reviews with a clear verdict, and their day's features. Those that cannot be worked out are 0."""
-    verdicts = reviews.where(F.col("verdict").isin("incident", "benign")).select(
-        "review_id", *RULE_DAY, (F.col("verdict") == "incident").alias("is_incident")
-    )
-    return lookup(verdicts, day_features(results), RULE_DAY, "left").fillna(0.0, FEATURES)
+def with_features(days: DataFrame, results: DataFrame) -> DataFrame:
+    """Add the features to rows that name a rule and a date. Those that cannot be worked out are 0."""
+    return lookup(days, day_features(results, days), RULE_DAY, "left").fillna(0.0, FEATURES)
+
+
+def verdicts(reviews: DataFrame) -> DataFrame:
+    """The reviews that say clearly whether their day was an incident."""
+    clear = reviews.where(F.col("verdict").isin("incident", "benign"))
+    return clear.select("review_id", *RULE_DAY, (F.col("verdict") == "incident").alias("is_incident"))
 
 
 def fit(training: DataFrame) -> dict[str, float]:
     """The model: an ``intercept`` and one weight per feature. Without both verdicts it is just the base rate."""
-    verdicts = dict(training.groupBy("is_incident").count().collect())
-    if len(verdicts) < 2:
-        odds = (verdicts.get(True, 0) + 1) / (verdicts.get(False, 0) + 1)
-        return {"intercept": math.log(odds), **dict.fromkeys(FEATURES, 0.0)}
+    incidents, others = training.select(F.count_if("is_incident"), F.count_if(~F.col("is_incident"))).first()
+    if not (incidents and others):
+        return {"intercept": math.log((incidents + 1) / (others + 1)), **dict.fromkeys(FEATURES, 0.0)}
     labelled = training.select(
         F.col("is_incident").cast("double").alias("label"), array_to_vector(F.array(*FEATURES)).alias("features")
     )

@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 
 from rulewatch.operators import kernels
 from rulewatch.operators.joins import lookup
+from rulewatch.operators.ordering import TASK_ROWS
 from rulewatch.sources.schemas import columns
 from rulewatch.sources.scratch import materialize
 
-# A remainder with no more edges than this is finished by one task, which takes well under a second.
-TASK_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """Label each ``node`` that an edge (``src``, ``dst``) links to another with one node of its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the
     neighbour with the lowest hash, which shrinks any graph by a constant share on average, so even
     long chains take logarithmically many passes. Hubs are no trouble, because a pass only aggregates
-    and joins. Each pass is stored, so a lost executor costs one pass at most.
+    and joins. Each pass is stored, so a lost executor costs one pass at most. Once no more than
+    ``task_rows`` edges are left, one task finishes them off.
     """
     remaining, merges = materialize(_simple(edges)), []
     for seed in count():
-        if remaining.count() <= task_edges:
+        if remaining.count() <= task_rows:
             break
         merges.append(materialize(_leaders(remaining, seed)))
         remaining = materialize(_simple(_contract(remaining, merges[-1])))

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from rulewatch.sources.scratch import materialize
 
+# The most rows of one group that a single task is given.
+TASK_ROWS = 100_000
+
 
 def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort rows into evenly sized slices, adding ``_slice`` and a ``_position`` that is consecutive inside it.
@@ -26,8 +29,27 @@ def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
-    """Number each group's rows from 1 in ``name``, and add the group's size as ``row_count``. Null is a group."""
+def oversized_groups(rows: DataFrame, group: Sequence[str], task_rows: int) -> DataFrame:
+    """The groups with more rows than one task should be given."""
+    return rows.groupBy(*group).count().where(F.col("count") > task_rows).drop("count")
+
+
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Number each group's rows from 1 in ``name``, and add the group's size as ``row_count``. Null is a group.
+
+    The groups are measured first. A plain window does the job only if every one of them is small.
+    """
+    rows = materialize(rows)
+    if not oversized_groups(rows, group, task_rows).isEmpty():
+        return _number_in_slices(rows, group, order, name)
+    in_order = Window.partitionBy(*group).orderBy(*order)
+    size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return rows.withColumns({name: F.row_number().over(in_order).cast("long"), "row_count": size})
+
+
+def _number_in_slices(rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     sliced = range_slices(rows, [*group, *order]).withColumn("_group", F.struct(*group))
     whole_group = Window.partitionBy("_group")
     rows_before = F.sum("_rows").over(whole_group.orderBy("_slice")) - F.col("_rows")

@@ -39,7 +39,7 @@ def parse_json(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace("raw_line", r"(:\s*-0)(?=\s*[,}])", "$1.0")
     # Spark ignores whatever follows the first value. So the line is parsed as the first item of a
     # list, and is one whole object only if the second item is the marker that was put behind it.
-    marker = F.md5(text)
+    marker = F.xxhash64("raw_line").cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]'))
     item_type = columns(**dict.fromkeys(RUN_COLUMNS, TEXT), _end=TEXT)
     parsed = lines.withColumn("_items", F.from_json(wrapped, ArrayType(item_type), STRICT_JSON))

@@ -1,7 +1,8 @@
 """The rate and volume jobs replayed for every date at once.
 
-Each date is a run day whose ``as_of`` is the day after. Its baselines come from window frames over
-the rule's daily sums, so the history is summed once rather than once per date.
+Each date is a run day whose ``as_of`` is the day after, so a Saturday or a month's last day lies
+inside its own baseline. Baselines come from window frames over a rule's partial sums, of which there
+is at most one per date. The history is summed once rather than once per date.
 """
 
 from collections.abc import Sequence
@@ -13,80 +14,76 @@ from rulewatch.functions.numbers import exact
 from rulewatch.functions.periods import VOLUME_LOOKBACK_MONTHS, month_number, months_before, week_number
 from rulewatch.operators import rate, routing, volume
 from rulewatch.operators.joins import lookup
-from rulewatch.operators.results import RULE_DAY, daily_rates, keyed, measured
+from rulewatch.operators.results import RULE_DAY, keyed, measured
 from rulewatch.sources.scratch import materialize
 
+# A rule's run days whose ``as_of`` falls in the same week and month have the same baselines.
+STRETCH = ["rule_id", "week", "month"]
+
 # Three calendar months last between so many days.
 LOOKBACK_DAYS = range(89, 93)
 
 
-def _with_calendar(daily: DataFrame) -> DataFrame:
-    """Number each run day's week and month, and say whether they are over by its ``as_of``."""
+def _with_calendar(rows: DataFrame) -> DataFrame:
+    """Number the ``week`` and ``month`` of each run day's ``as_of``, and say if the run day ends the one before."""
     day, as_of = F.col("run_date"), F.date_add("run_date", 1)
-    return daily.withColumns(
-        {
-            "day": F.unix_date(day),
-            "week": week_number(day),
-            "month": month_number(day),
-            "week_is_over": week_number(as_of) > week_number(day),
-            "month_is_over": month_number(as_of) > month_number(day),
-        }
+    week, month = week_number(as_of), month_number(as_of)
+    return rows.withColumns(
+        {"week": week, "month": month, "ends_week": week > week_number(day), "ends_month": month > month_number(day)}
     )
 
 
-def _sum_before(value: str, unit: str, count: int | None) -> Column:
-    """A rule's sum over the ``count`` weeks or months before that of ``as_of``, or over all of them.
-
-    On a Saturday or a month's last day, the run day's own week or month is the latest of them.
-    """
-    by_unit = Window.partitionBy("rule_id").orderBy(unit)
-
-    def ending_at(last: int) -> Column:
-        first = Window.unboundedPreceding if count is None else last - count + 1
-        return F.sum(value).over(by_unit.rangeBetween(first, last))
-
-    return F.when(F.col(f"{unit}_is_over"), ending_at(0)).otherwise(ending_at(-1))
+def _rule_sum(value: str, order: str, first: int, last: int) -> Column:
+    """The sum over the rule's rows whose ``order`` is from ``first`` to ``last`` away from this row's; 0 if none."""
+    frame = Window.partitionBy("rule_id").orderBy(order).rangeBetween(first, last)
+    return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
 
-def daily_baselines(results: DataFrame) -> DataFrame:
-    """Each rule's daily rates, with the four baselines that the next day's job would have used."""
+def _stretch_baselines(runs: DataFrame) -> DataFrame:
+    """One row per stretch, with its lowest and highest percentage and its four baselines."""
+    percent = F.col("col_invld_pct")
+    sums = [F.min(percent).alias("low_pct"), F.max(percent).alias("peak_pct")]
+    for unit in ("week", "month"):
+        for part, belongs in (("ending", F.col(f"ends_{unit}")), ("own", ~F.col(f"ends_{unit}"))):
+            value = F.when(belongs, percent)
+            sums += [F.sum(value).alias(f"{unit}_{part}_sum"), F.count(value).alias(f"{unit}_{part}_runs")]
 
     def mean(baseline: rate.Baseline) -> Column:
-        frame = ("month", baseline.months) if baseline.months else ("week", 1)
-        return _sum_before("pct_sum", *frame) / _sum_before("runs", *frame)
-
-    daily = daily_rates(results)
-    means = [mean(baseline).alias(baseline.rule_avg) for baseline in rate.BASELINES]
-    return _with_calendar(daily).select(*daily.columns, *means)
-
+        unit, length = ("month", baseline.months) if baseline.months else ("week", 1)
+        # A period's last day is filed under the next period, so its frame lies one step later.
+        total, count = (
+            _rule_sum(f"{unit}_own_{name}", unit, -length, -1) + _rule_sum(f"{unit}_ending_{name}", unit, 1 - length, 0)
+            for name in ("sum", "runs")
+        )
+        return F.try_divide(total, count).alias(baseline.rule_avg)
 
-def _beyond(distance: Column, threshold: float) -> Column:
-    # Six decimals keep a distance of exactly the threshold from tipping over on floating-point noise.
-    # Rounding is slow, so it is left for the few distances that are close.
-    return (distance > threshold + 1e-6) | ((distance > threshold - 1e-6) & (F.round(distance, 6) > threshold))
+    return runs.groupBy(*STRETCH).agg(*sums).select(*STRETCH, "low_pct", "peak_pct", *map(mean, rate.BASELINES))
 
 
 def spiking_runs(results: DataFrame, threshold: float) -> DataFrame:
-    """Every spike of the history, as ``runs`` results of a rule and date at one ``distance``.
+    """Every result of the history that spikes, with its ``distance`` from its furthest baseline.
 
-    A day's furthest result is its lowest or its highest. So only days on which one of the two spikes
-    are kept, and single results are looked at only on those of them that have several values.
+    A stretch's furthest result is its lowest or its highest, so results are looked at one by one
+    only in the stretches where one of those two spikes.
     """
-    low, peak = F.col("low_pct"), F.col("peak_pct")
-    furthest = F.greatest(rate.largest_distance(low), rate.largest_distance(peak))
-    days = materialize(daily_baselines(results).withColumn("distance", furthest).where(_beyond(F.col("distance"), threshold)))
-    mixed_days = days.where(low != peak).select(*RULE_DAY, *rate.RULE_AVERAGES)
-    single_runs = lookup(measured(results), mixed_days, RULE_DAY).select(
-        *RULE_DAY, F.lit(1).alias("runs"), rate.largest_distance(F.col("col_invld_pct")).alias("distance")
+    runs = _with_calendar(measured(results))
+    furthest = F.greatest(rate.largest_distance(F.col("low_pct")), rate.largest_distance(F.col("peak_pct")))
+    suspects = materialize(_stretch_baselines(runs).where(furthest > threshold).drop("low_pct", "peak_pct"))
+    distance = rate.largest_distance(F.col("col_invld_pct"))
+    # Six decimals keep a distance of exactly the threshold from tipping over on floating-point noise.
+    return (
+        lookup(runs, suspects, STRETCH)
+        .select(*RULE_DAY, distance.alias("distance"), (F.rint(distance * 1e6) / 1e6).alias("rounded_distance"))
+        .where(F.col("rounded_distance") > threshold)
     )
-    uniform_days = days.where(low == peak).select(*single_runs.columns)
-    return uniform_days.unionByName(single_runs.where(_beyond(F.col("distance"), threshold)))
 
 
 def rate_spike_history(results: DataFrame, catalog: DataFrame, threshold: float) -> DataFrame:
     """Per date and table with spikes: how many runs spiked, and the furthest of them."""
-    per_rule = spiking_runs(results, threshold).groupBy(*RULE_DAY).agg(
-        F.sum("runs").alias("runs"), F.max("distance").alias("distance")
+    per_rule = (
+        spiking_runs(results, threshold)
+        .groupBy(*RULE_DAY)
+        .agg(F.count("*").alias("runs"), F.max("distance").alias("distance"))
     )
     return (
         rate.with_table_details(per_rule, catalog)
@@ -97,27 +94,15 @@ def rate_spike_history(results: DataFrame, catalog: DataFrame, threshold: float)
 
 def threshold_sweep(results: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """Per threshold, even one without spikes: the runs, rule days and rules that would have spiked."""
-    slots = range(len(thresholds))
-    runs_beyond = [F.sum(F.when(_beyond(F.col("distance"), threshold), F.col("runs"))) for threshold in thresholds]
-    per_day = (
-        spiking_runs(results, min(thresholds))
-        .groupBy(*RULE_DAY)
-        .agg(*[runs_beyond[slot].alias(f"runs_{slot}") for slot in slots])
-    )
-    per_rule = per_day.groupBy("rule_id").agg(
-        *[F.sum(f"runs_{slot}").alias(f"runs_{slot}") for slot in slots],
-        *[F.count(f"runs_{slot}").alias(f"days_{slot}") for slot in slots],
-    )
-    rows = [
-        F.struct(
-            F.lit(thresholds[slot]).alias("threshold"),
-            F.coalesce(F.sum(f"runs_{slot}"), F.lit(0)).alias("spike_runs"),
-            F.coalesce(F.sum(f"days_{slot}"), F.lit(0)).alias("spike_rule_days"),
-            F.count(f"runs_{slot}").alias("spike_rules"),
-        )
-        for slot in slots
-    ]
-    return per_rule.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    per_day, per_rule, overall = [], [], []
+    for position, threshold in enumerate(thresholds):
+        runs, days = f"runs_{position}", f"days_{position}"
+        per_day.append(F.sum(F.when(F.col("rounded_distance") > threshold, 1)).alias(runs))
+        per_rule += [F.sum(runs).alias(runs), F.count(runs).alias(days)]
+        overall += [F.lit(threshold), F.sum(runs), F.sum(days), F.count(runs)]
+    rows = F.stack(F.lit(len(thresholds)), *overall).alias("threshold", "spike_runs", "spike_rule_days", "spike_rules")
+    spikes = spiking_runs(results, min(thresholds))
+    return spikes.groupBy(*RULE_DAY).agg(*per_day).groupBy("rule_id").agg(*per_rule).agg(rows).fillna(0)
 
 
 def daily_rule_volumes(results: DataFrame) -> DataFrame:
@@ -132,34 +117,39 @@ def daily_rule_volumes(results: DataFrame) -> DataFrame:
             F.count("col_tot_cnt").alias("runs"),
         )
     )
-    as_of = F.date_add("run_date", 1)
+    day, as_of = F.col("run_date"), F.date_add("run_date", 1)
     lookback = F.datediff(as_of, months_before(as_of, VOLUME_LOOKBACK_MONTHS))
-    by_day = Window.partitionBy("rule_id").orderBy("day")
+
+    def week(value: str) -> Column:
+        own, previous = (_rule_sum(value, "own_week", offset, offset) for offset in (0, -1))
+        return F.when(F.col("ends_week"), own).otherwise(previous).alias(f"week_{value}")
 
     def quarter(value: str) -> Column:
+        def up_to(order: str, offset: int) -> Column:
+            return _rule_sum(value, order, Window.unboundedPreceding, offset)
+
+        past_months = F.when(F.col("ends_month"), up_to("own_month", 0)).otherwise(up_to("own_month", -1))
         # Frames have fixed bounds, so there is one for each length that the lookback can have.
-        too_old = [
-            F.when(lookback == days, F.sum(value).over(by_day.rangeBetween(Window.unboundedPreceding, 1 - days)))
-            for days in LOOKBACK_DAYS
-        ]
-        return _sum_before(value, "month", None) - F.coalesce(*too_old, F.lit(0))
-
-    return _with_calendar(daily).select(
-        *RULE_DAY,
-        "runs_today",
-        "today_total_count",
-        *[_sum_before(part, "week", 1).alias(f"week_{part}") for part in ("sum", "runs")],
-        *[quarter(part).alias(f"quarter_{part}") for part in ("sum", "runs")],
+        too_old = F.coalesce(*[F.when(lookback == days, up_to("own_day", 1 - days)) for days in LOOKBACK_DAYS])
+        return (past_months - too_old).alias(f"quarter_{value}")
+
+    return (
+        _with_calendar(daily)
+        .withColumns({"own_day": F.unix_date(day), "own_week": week_number(day), "own_month": month_number(day)})
+        .select(*RULE_DAY, "runs_today", "today_total_count", week("sum"), week("runs"), quarter("sum"), quarter("runs"))
     )
 
 
 def volume_breach_history(results: DataFrame, catalog: DataFrame, owners: DataFrame) -> DataFrame:
     """Per date and table: the growth, and how many of today's owner rows it would have breached."""
-    reports = volume.deviations(volume.table_baselines(daily_rule_volumes(results), catalog, "run_date"))
+    baselines = volume.table_baselines(daily_rule_volumes(results), catalog, "run_date")
     thresholds = routing.with_threshold(owners).groupBy("table_name", "threshold").agg(F.count("*").alias("rows"))
+    threshold = F.col("threshold")
+    # Rounding never lifts a growth above a whole number, so only what is above it already is rounded.
+    suspects = lookup(baselines, thresholds, "table_name").where(volume.outgrew_both(threshold))
     return (
-        lookup(reports, thresholds, "table_name")
-        .where(routing.is_breached(F.col("threshold")))
+        volume.deviations(suspects)
         .groupBy("run_date", "table_name", "week_diff", "quarter_diff")
-        .agg(F.sum("rows").alias("breached_rows"))
+        .agg(F.sum(F.when(routing.is_breached(threshold), F.col("rows"))).alias("breached_rows"))
+        .dropna(subset="breached_rows")
     )

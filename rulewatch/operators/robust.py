@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from rulewatch.functions.periods import days_before, previous_days, previous_months
 from rulewatch.operators import kernels
 from rulewatch.operators.joins import lookup
-from rulewatch.operators.ordering import range_slices, scan_slices
+from rulewatch.operators.ordering import TASK_ROWS, oversized_groups, range_slices, scan_slices
 from rulewatch.operators.results import as_series, daily_rates, in_period, measured, on_run_day
 from rulewatch.sources.scratch import materialize
 
-# The most distinct percentages of one rule that a single task is given.
-TASK_VALUES = 200_000
-
 # An outlier is further from the median of its rule's last days than both of these bounds.
 OUTLIER_HISTORY_DAYS = 90
 MIN_HISTORY_RUNS = 10
@@ -40,11 +37,11 @@ MIN_SHIFT_POINTS = 10.000001
 Summary = Callable[[DataFrame], DataFrame]
 
 
-def _summarize(results: DataFrame, narrow: Summary, wide: Summary, task_values: int) -> DataFrame:
+def _summarize(results: DataFrame, narrow: Summary, wide: Summary, task_rows: int) -> DataFrame:
     """Count the ``runs`` of each rule and ``value``, and summarize each rule in the way that suits its size."""
     counts = results.groupBy("rule_id", F.col("col_invld_pct").alias("value")).agg(F.count("*").alias("runs"))
     counts = materialize(counts)
-    wide_rules = counts.groupBy("rule_id").count().where(F.col("count") > task_values).select("rule_id")
+    wide_rules = oversized_groups(counts, ["rule_id"], task_rows)
     if wide_rules.isEmpty():
         return narrow(counts)
     wide_rules = materialize(wide_rules)
@@ -90,10 +87,10 @@ def _spread_in_slices(counts: DataFrame) -> DataFrame:
     return sizes.join(medians, "rule_id").join(median(distances, "mad_pct"), "rule_id")
 
 
-def outliers(results: DataFrame, as_of: date, task_values: int = TASK_VALUES) -> DataFrame:
+def outliers(results: DataFrame, as_of: date, task_rows: int = TASK_ROWS) -> DataFrame:
     """The run day's results that are far from their rule's median, measured in median absolute deviations."""
     history = in_period(measured(results), previous_days(days_before(as_of, 1), OUTLIER_HISTORY_DAYS))
-    spread = _summarize(history, _spread_in_task, _spread_in_slices, task_values)
+    spread = _summarize(history, _spread_in_task, _spread_in_slices, task_rows)
     runs = on_run_day(measured(results), as_of).select("rule_id", "rule_run_dt", "col_invld_pct")
     distance = F.round(F.abs(F.col("col_invld_pct") - F.col("median_pct")), 6)
     bound = F.greatest(F.lit(MIN_OUTLIER_POINTS), F.round(F.col("mad_pct") * OUTLIER_DEVIATIONS, 6))
@@ -123,31 +120,38 @@ def _clip_in_task(counts: DataFrame) -> DataFrame:
 
 
 def _clip_in_passes(counts: DataFrame) -> DataFrame:
-    plain = counts.groupBy("rule_id").agg(F.sum("runs").alias("runs"), _mean().alias("plain_avg"))
-    distance = F.abs(F.col("value") - F.col("clipped_avg"))
-    is_outlier = distance > F.col("clipped_stddev") * CLIP_SIGMAS + CLIP_SLACK
+    """What remains is always a range of values, so a pass is one aggregation that narrows each rule's range."""
+    plain = materialize(counts.groupBy("rule_id").agg(F.sum("runs").alias("runs"), _mean().alias("plain_avg")))
+    ranges = plain.select("rule_id", F.col("plain_avg").alias("centre")).withColumns(
+        {"low": F.lit(float("-inf")), "high": F.lit(float("inf")), "runs_before": F.lit(0)}
+    )
+    # Squares are taken around the previous mean, so that they lose no digits.
+    mean_square = F.sum(F.pow(F.col("value") - F.col("centre"), 2) * F.col("runs")) / F.sum("runs")
+    deviation = F.sqrt(F.greatest(mean_square - F.pow(_mean() - F.col("centre"), 2), F.lit(0)))
+    mean, reach = F.col("clipped_avg"), F.col("clipped_stddev") * CLIP_SIGMAS + CLIP_SLACK
     while True:
-        means = counts.groupBy("rule_id").agg(_mean().alias("clipped_avg"))
         kept = materialize(
-            lookup(counts, means, "rule_id")
-            .groupBy("rule_id")
-            .agg(
-                F.sum("runs").alias("kept_runs"),
-                F.max("clipped_avg").alias("clipped_avg"),
-                F.sqrt(F.sum(distance * distance * F.col("runs")) / F.sum("runs")).alias("clipped_stddev"),
-            )
+            lookup(counts, ranges, "rule_id")
+            .where(F.col("value").between(F.col("low"), F.col("high")))
+            .groupBy(*ranges.columns)
+            .agg(F.sum("runs").alias("kept_runs"), _mean().alias("clipped_avg"), deviation.alias("clipped_stddev"))
+        )
+        if kept.where(F.col("kept_runs") != F.col("runs_before")).isEmpty():
+            return plain.join(kept.select("rule_id", "kept_runs", "clipped_avg", "clipped_stddev"), "rule_id")
+        ranges = kept.select(
+            "rule_id",
+            mean.alias("centre"),
+            F.greatest("low", mean - reach).alias("low"),
+            F.least("high", mean + reach).alias("high"),
+            F.col("kept_runs").alias("runs_before"),
         )
-        judged = lookup(counts, kept, "rule_id")
-        if judged.where(is_outlier).isEmpty():
-            return plain.join(kept, "rule_id")
-        counts = materialize(judged.where(~is_outlier).select(*counts.columns))
 
 
-def clipped_baselines(results: DataFrame, as_of: date, task_values: int = TASK_VALUES) -> DataFrame:
+def clipped_baselines(results: DataFrame, as_of: date, task_rows: int = TASK_ROWS) -> DataFrame:
     """Each rule's six-month mean before and after removing outliers, over and over until none is left."""
     history = in_period(measured(results), previous_months(as_of, CLIP_MONTHS))
     deviation = F.col("clipped_stddev")
-    clipped = _summarize(history, _clip_in_task, _clip_in_passes, task_values)
+    clipped = _summarize(history, _clip_in_task, _clip_in_passes, task_rows)
     return clipped.withColumn("clipped_stddev", F.when(deviation < CLIP_SLACK, 0.0).otherwise(deviation))
 
 

@@ -11,15 +11,18 @@ from rulewatch.functions.text import has_recipient, parse_threshold, split_recip
 from rulewatch.operators.joins import lookup
 
 
+def _addresses(owners: DataFrame, *keys: str) -> DataFrame:
+    return owners.select(*keys, F.explode(split_recipients(F.col("tech_owner_email"))).alias("recipient")).dropna()
+
+
 def recipients_by(owners: DataFrame, *keys: str) -> DataFrame:
     """One row per distinct ``recipient`` of each non-null key. A null list adds nothing."""
-    exploded = owners.select(*keys, F.explode(split_recipients(F.col("tech_owner_email"))).alias("recipient"))
-    return exploded.dropna().distinct()
+    return _addresses(owners, *keys).distinct()
 
 
 def mailing_lists(owners: DataFrame, key: str) -> DataFrame:
-    """Each key's distinct ``recipients`` in code-point order. Repeats are gone before they are gathered."""
-    return recipients_by(owners, key).groupBy(key).agg(F.sort_array(F.collect_list("recipient")).alias("recipients"))
+    """Each key's distinct ``recipients`` in code-point order. Tasks drop repeats before the shuffle."""
+    return _addresses(owners, key).groupBy(key).agg(F.sort_array(F.collect_set("recipient")).alias("recipients"))
 
 
 def with_threshold(owners: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ def _whole_hours(runs: DataFrame, periods: DataFrame) -> DataFrame:
 
 def _edge_hours(runs: DataFrame, periods: DataFrame) -> DataFrame:
     """Each period twice: with the sums from its start to the next full hour, and from the last full hour to its end."""
-    rule_hour = ["rule_id", "hour"]
+    rule_hour = ["hour", "rule_id"]
     both_ends = F.stack(F.lit(2), F.lit(True), "start", F.lit(False), "end").alias("is_start", "time")
     edges = periods.select("*", both_ends).withColumn("hour", _hour(F.col("time")))
     nearby = _sum_runs(lookup(runs, edges.select(*rule_hour).distinct(), rule_hour, "left_semi"), *rule_hour, "time")

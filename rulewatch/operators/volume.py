@@ -85,6 +85,10 @@ def grew_beyond(period: str, threshold: Column) -> Column:
     return numerator > denominator.cast("decimal(38, 0)") * threshold
 
 
+def outgrew_both(threshold: Column) -> Column:
+    return grew_beyond("week", threshold) & grew_beyond("quarter", threshold)
+
+
 def growing_tables(baselines: DataFrame, threshold: float) -> DataFrame:
     """Tables that outgrew either baseline by more than ``threshold`` rows, before rounding."""
     return baselines.where(grew_beyond("week", F.lit(threshold)) | grew_beyond("quarter", F.lit(threshold)))

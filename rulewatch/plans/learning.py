@@ -2,11 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulewatch.functions.periods import days_before
 from rulewatch.models import clusters, forecast, risk, triage
-from rulewatch.operators.results import RULE_DAY, daily_table_counts
+from rulewatch.operators.results import RULE_DAY, daily_table_counts, measured, on_run_day
 from rulewatch.settings import DEFAULT_AS_OF
 from rulewatch.sources.inputs import Source, read_catalog, read_results, read_table
 from rulewatch.sources.scratch import materialize, output_folder
@@ -30,27 +31,53 @@ def next_day_failure_risk(
     The model is fitted on the days before ``cutoff`` and stored at ``output``. Daily scoring turns
     ``refit`` off to use the stored one.
     """
-    results, folder = read_results(spark, source), output_folder(spark, output)
+    profiles, folder = materialize(risk.daily_profiles(read_results(spark, source))), output_folder(spark, output)
+    is_training = F.col("run_date") < cutoff
     if refit:
-        replace_table(risk.fit(risk.daily_profiles(results.where(F.col("run_date") < cutoff))), folder)
-    return risk.score(risk.daily_profiles(results).where(F.col("run_date") >= cutoff), spark.read.parquet(folder))
+        replace_table(risk.fit(profiles.where(is_training)), folder)
+    return risk.score(profiles.where(~is_training), spark.read.parquet(folder))
+
+
+def _triage_score(training: DataFrame, refit: bool, output: str | None) -> Column:
+    """The score that the stored triage model gives, after fitting and storing it anew if asked to."""
+    spark = training.sparkSession
+    folder = output_folder(spark, output)
+    if refit:
+        weights = [F.lit(weight).alias(name) for name, weight in triage.fit(training).items()]
+        replace_table(spark.range(1, numPartitions=1).select(*weights), folder)
+    return triage.score(spark.read.parquet(folder).first().asDict()).alias("score")
 
 
 def incident_triage_scores(
     spark: SparkSession, source: Source, *, cutoff: date = LAST_MONTH, refit: bool = True, output: str | None = None
 ) -> DataFrame:
-    """Score how likely each reviewed day from ``cutoff`` on is a real incident, so that false alarms can wait.
+    """Score how likely each reviewed day from ``cutoff`` on is a real incident, beside its verdict.
+
+    The model is fitted on the verdicts about earlier days and stored at ``output``. With ``refit``
+    off, the stored one is used.
+    """
+    verdicts = triage.verdicts(read_table(spark, source, "run_reviews"))
+    examples = materialize(triage.with_features(verdicts, read_results(spark, source)))
+    is_training = F.col("run_date") < cutoff
+    score = _triage_score(examples.where(is_training), refit, output)
+    return examples.where(~is_training).select(*verdicts.columns, score)
+
+
+def triage_failing_rules(
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, refit: bool = True, output: str | None = None
+) -> DataFrame:
+    """Score every rule that failed yesterday before anyone has reviewed it, so that false alarms can wait.
 
     The model is fitted on the verdicts about earlier days and stored at ``output``. Daily scoring
     turns ``refit`` off to use the stored one.
     """
-    examples = materialize(triage.examples(read_table(spark, source, "run_reviews"), read_results(spark, source)))
-    folder, is_training = output_folder(spark, output), F.col("run_date") < cutoff
+    results, is_training = read_results(spark, source), F.col("run_date") < days_before(as_of, 1)
+    days = on_run_day(measured(results), as_of).where(F.col("col_invld_pct") > 0).select(*RULE_DAY).distinct()
     if refit:
-        weights = triage.fit(examples.where(is_training))
-        replace_table(spark.range(1).select(*[F.lit(value).alias(name) for name, value in weights.items()]), folder)
-    score = triage.score(spark.read.parquet(folder).first().asDict())
-    return examples.where(~is_training).select("review_id", *RULE_DAY, "is_incident", score.alias("score"))
+        verdicts = triage.verdicts(read_table(spark, source, "run_reviews")).where(is_training)
+        days = days.unionByName(verdicts, allowMissingColumns=True)
+    examples = materialize(triage.with_features(days, results))
+    return examples.where(~is_training).select(*RULE_DAY, _triage_score(examples.where(is_training), refit, output))
 
 
 def rule_behaviour_clusters(

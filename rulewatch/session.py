@@ -6,11 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Adaptive execution sizes every shuffle, broadcasts only sides that it has measured as small,
-# and splits the join partitions of hot keys.
+# and splits the join partitions of hot keys. RocksDB keeps streaming state off the heap.
 RECOMMENDED_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

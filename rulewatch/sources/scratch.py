@@ -4,6 +4,7 @@ import tempfile
 from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from rulewatch.sources.files import Files
@@ -21,15 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(shared: str, application: str) -> str:
-    folder = f"{shared}/rulewatch-{application}-{uuid4().hex[:8]}"
-    Files(SparkSession.active(), shared).create_temporary_folder(folder)
+def _application_folder(context: SparkContext, shared: str) -> str:
+    folder = f"{shared}/rulewatch-{context.applicationId}-{uuid4().hex[:8]}"
+    Files(context, shared).create_temporary_folder(folder)
     return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, and that lasts as long as the Spark application."""
-    parent = _application_folder(shared_folder(spark), spark.sparkContext.applicationId)
+    parent = _application_folder(spark.sparkContext, shared_folder(spark))
     return f"{parent}/{purpose}-{uuid4().hex[:12]}"
 
 

@@ -105,8 +105,7 @@ class VersionedTable:
         head = self._head()
         batch = f"data/{head.version + 1:010d}-{uuid4().hex[:8]}"
         placed = rows.select(*self.schema.names, self._month().alias("month"))
-        clustered = placed.hint("rebalance", "month") if self.dated_by else placed
-        clustered.write.partitionBy("month").parquet(f"{self.root}/{batch}")
+        placed.write.partitionBy("month").parquet(f"{self.root}/{batch}")
         self._commit(head, months, [f"{batch}/{name}" for name in self._files.names(f"{self.root}/{batch}")], loads)
 
     def drop(self, months: Collection[int]) -> None:

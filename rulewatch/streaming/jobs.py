@@ -45,10 +45,13 @@ def stream_ingest_feed(
     quarantine = job.table("quarantine", parsing.rejected(lines).schema)
 
     def store(batch: DataFrame, load: Load) -> None:
-        runs = parsing.accepted(batch).drop("line_id")
-        _append_unseen(results, distinct_runs(runs), list(RUN_COLUMNS), load, results.months_of(runs))
-        if not quarantine.has_applied(load):
-            quarantine.append(parsing.rejected(batch), load)
+        runs = parsing.accepted(batch.persist()).drop("line_id")
+        try:
+            _append_unseen(results, distinct_runs(runs), list(RUN_COLUMNS), load, results.months_of(runs))
+            if not quarantine.has_applied(load):
+                quarantine.append(parsing.rejected(batch), load)
+        finally:
+            batch.unpersist()
 
     job.for_each_batch(lines, store)
     return results.read().select(*RUN_COLUMNS)
@@ -186,18 +189,23 @@ def stream_finding_retractions(
 ) -> DataFrame:
     """Append to ``retractions`` the findings that were withdrawn or corrected to zero within three days.
 
-    Either stream may be ahead by any amount, so what each has brought is kept in ``evidence``.
+    Either stream may be ahead by any amount, so what each has brought is kept, in ``findings`` and ``corrections``.
     """
     job = StreamJob(spark, source, output, poll_seconds)
-    arrivals = steps.retraction_evidence(job.read("rule_results"), job.read("result_corrections"))
-    evidence = job.table("evidence", arrivals.schema, "rule_run_dt")
-    table = job.table("retractions", steps.retractions(evidence.read()).schema, "rule_run_dt")
+    reported = steps.reported_findings(job.read("rule_results"))
+    retracting = steps.retracting_corrections(job.read("result_corrections"))
+    findings = job.table("findings", reported.schema, "rule_run_dt")
+    corrections = job.table("corrections", retracting.schema, "rule_run_dt")
+    table = job.table("retractions", steps.retractions(reported, retracting).schema, "rule_run_dt")
 
     def store(batch: DataFrame, load: Load) -> None:
-        if not evidence.has_applied(load):
-            evidence.append(batch.distinct(), load)
-        months = evidence.months_of(batch)
-        _append_unseen(table, steps.retractions(evidence.read(months)), ["correction_id", "reported_pct"], load, months)
-
-    job.for_each_batch(arrivals, store)
+        for side in (findings, corrections):
+            if not side.has_applied(load):
+                # A row of the other stream lacks some of this side's columns.
+                side.append(batch.select(*side.schema.names).dropna(), load)
+        months = corrections.months_of(batch)
+        matches = steps.retractions(findings.read(months), corrections.read(months))
+        _append_unseen(table, matches, ["correction_id", "reported_pct"], load, months)
+
+    job.for_each_batch(reported.unionByName(retracting, allowMissingColumns=True), store)
     return table.read()

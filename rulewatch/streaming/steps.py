@@ -19,7 +19,6 @@ BURST_PAUSE = timedelta(hours=2)
 
 # How soon after a run a correction must come in order to retract the finding.
 RETRACTION_TIME = timedelta(hours=72)
-CORRECTION_COLUMNS = ["correction_id", "change_type", "corrected_at"]
 
 
 def rate_spikes(results: DataFrame, baselines: DataFrame, as_of: date, threshold: float) -> DataFrame:
@@ -42,10 +41,7 @@ def plain_volume_baselines(results: DataFrame, catalog: DataFrame, as_of: date)
 def volume_notices(daily_counts: DataFrame, baselines: DataFrame, owners: DataFrame) -> DataFrame:
     """One row per table, date and recipient whose threshold the count exceeds against both baselines."""
     judged = daily_counts.withColumnRenamed("daily_count", "today_total_count").join(baselines, "table_name", "left")
-    threshold = F.col("threshold")
-    breaches = routing.join_table_owners(judged, owners).where(
-        volume.grew_beyond("week", threshold) & volume.grew_beyond("quarter", threshold)
-    )
+    breaches = routing.join_table_owners(judged, owners).where(volume.outgrew_both(F.col("threshold")))
     return routing.recipients_by(breaches, "table_name", "run_date")
 
 
@@ -108,21 +104,19 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
     )
 
 
-def retraction_evidence(results: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Findings (with a ``reported_pct``) and corrections that retract in time (with a ``correction_id``), in one table."""
-    findings = partial_failures(results).select(*RUN_KEY, F.col("col_invld_pct").alias("reported_pct"))
+def reported_findings(results: DataFrame) -> DataFrame:
+    return partial_failures(results).where(has_run_key()).select(*RUN_KEY, F.col("col_invld_pct").alias("reported_pct"))
+
+
+def retracting_corrections(corrections: DataFrame) -> DataFrame:
+    """Corrections that withdraw a run or set its percentage to zero, soon enough after it."""
     kind, run_time = F.col("change_type"), F.col("rule_run_dt")
-    retracting = corrections.where(
-        ((kind == "D") | ((kind == "U") & (F.col("col_invld_pct") == 0)))
-        & F.col("corrected_at").between(run_time, run_time + RETRACTION_TIME)
-    ).select(*RUN_KEY, *CORRECTION_COLUMNS)
-    return findings.unionByName(retracting, allowMissingColumns=True).where(has_run_key())
+    retracts = (kind == "D") | ((kind == "U") & (F.col("col_invld_pct") == 0))
+    in_time = F.col("corrected_at").between(run_time, run_time + RETRACTION_TIME)
+    return corrections.where(has_run_key() & retracts & in_time).select("correction_id", *RUN_KEY, kind, "corrected_at")
 
 
-def retractions(evidence: DataFrame) -> DataFrame:
+def retractions(findings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Match each retracting correction with each distinct percentage that was reported for its run."""
-    is_finding = F.col("reported_pct").isNotNull()
-    findings = evidence.where(is_finding).select(*RUN_KEY, "reported_pct")
-    corrections = evidence.where(~is_finding).drop("reported_pct")
     matched = lookup(findings, corrections, list(RUN_KEY))
     return matched.select("correction_id", "reported_pct", *RUN_KEY, "change_type", "corrected_at").distinct()
