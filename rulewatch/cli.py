@@ -5,11 +5,11 @@ later ones win, so a shared file can be overlaid by one per environment.
 """
 
 import argparse
-import dataclasses
 import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -34,11 +34,11 @@ from rulewatch.sources.inputs import Inputs
 from rulewatch.sources.rule_files import rule_set_from_json
 from rulewatch.streaming import jobs as streams
 
-JOB_MODULES = (alerts, reports, audits, history, insights, ingestion, maintenance, monitoring, learning, streams, tracing)
+_MODULES = (alerts, reports, audits, history, insights, ingestion, maintenance, monitoring, learning, streams, tracing)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in JOB_MODULES
+    for module in _MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
@@ -83,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shared], help=text.splitlines()[0], description=text)
         for parameter in _parameters(job):
             if parameter.annotation is MailSettings:
-                for field in dataclasses.fields(MailSettings):
+                for field in fields(MailSettings):
                     _add_option(command, field.name, field.type, field.default)
             else:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
@@ -98,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = JOBS[options["job"]]
     names = [parameter.name for parameter in _parameters(job)]
     if "mail" in names:
-        options["mail"] = MailSettings(**{field.name: options[field.name] for field in dataclasses.fields(MailSettings)})
+        options["mail"] = MailSettings(**{field.name: options[field.name] for field in fields(MailSettings)})
     if "output" in names and not options["output"]:
         logging.getLogger(__name__).warning("without --output this is a trial run, and what it writes is not kept")
     source = Inputs(options["source"], dict(item.split("=", 1) for item in options["input"]), options["coerce"])

@@ -149,6 +149,19 @@ def late_findings(results: DataFrame, digest_hour: int) -> DataFrame:
     )
 
 
+def missed_by_start_hour(results: DataFrame) -> DataFrame:
+    """For each hour of the day: how many partly failed runs a digest starting then would have reported and missed."""
+    hours = range(24)
+    runs = distinct_runs(partial_failures(keyed(results))).dropna(subset="loaded_at")
+    delays = runs.select((F.col("loaded_at") - at_hour(F.date_add("run_date", 1), 0)).alias("delay"))
+    missed = F.array(*[F.count_if(F.col("delay") > timedelta(hours=hour)) for hour in hours])
+    return (
+        delays.agg(F.count("*").alias("runs"), missed.alias("missed"))
+        .select("runs", F.posexplode("missed").alias("digest_hour", "missed_runs"))
+        .select("digest_hour", (F.col("runs") - F.col("missed_runs")).alias("reported_runs"), "missed_runs")
+    )
+
+
 def latest_results(results: DataFrame, as_of: date) -> DataFrame:
     """Each rule's last result before ``as_of``. Ties go to the latest load, then to the greatest values."""
     latest = F.max(F.struct("rule_run_dt", "loaded_at", *RUN_VALUES))

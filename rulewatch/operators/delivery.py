@@ -2,9 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rulewatch.operators.routing import addresses
+
 
 def _was_sent() -> Column:
     return F.col("outcome").eqNullSafe("sent")
@@ -46,3 +48,17 @@ def outcomes(log: DataFrame) -> DataFrame:
             F.count_if(successes > 1).alias("sent_twice"),
         )
     )
+
+
+def unreachable(log: DataFrame, owners: DataFrame, min_days: int) -> DataFrame:
+    """Listed addresses that were tried in vain on at least ``min_days`` days since one last reached them."""
+    days = log.groupBy("recipient", "as_of").agg(F.bool_or(_was_sent()).alias("reached"))
+    last_reached = F.max(F.when(F.col("reached"), F.col("as_of"))).over(Window.partitionBy("recipient"))
+    failing = (
+        days.withColumn("last_reached", last_reached)
+        .where(F.col("last_reached").isNull() | (F.col("as_of") > F.col("last_reached")))
+        .groupBy("recipient", "last_reached")
+        .agg(F.min("as_of").alias("failing_since"), F.count("*").alias("failed_days"))
+        .where(F.col("failed_days") >= min_days)
+    )
+    return failing.join(addresses(owners).groupBy("recipient").agg(F.count("*").alias("owner_rows")), "recipient")

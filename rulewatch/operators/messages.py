@@ -29,6 +29,17 @@ def _address(parts: DataFrame, job: str, key: str, layout: rendering.Layout, mai
     ).drop(key, "rows_html")
 
 
+def _domain_messages(
+    report: DataFrame, owners: DataFrame, job: str, layout: rendering.Layout, mail: MailSettings
+) -> DataFrame:
+    """The messages for a report whose rows have an ``as_of`` and a ``domain``."""
+    reachable = lookup(report, routing.reachable_domains(owners), "domain", "left_semi")
+    parts = rendering.table_parts(reachable, ["as_of", "domain"], layout, mail.rows_per_message)
+    # Every part has a list by now. A left join keeps Spark from ever broadcasting the bodies.
+    addressed = lookup(parts, routing.mailing_lists(owners, "domain"), "domain", "left")
+    return _address(addressed, job, "domain", layout, mail)
+
+
 def digest_messages(
     results: DataFrame,
     catalog: DataFrame,
@@ -40,9 +51,8 @@ def digest_messages(
     """One message per domain with findings, for ``as_of`` or for each day from it to ``last_as_of``."""
     run_days = Period(days_before(as_of, 1), days_before(last_as_of or as_of, 1))
     found = digest.findings(in_period(results, run_days), catalog).withColumn("as_of", F.date_add("run_date", 1))
-    keys, layout = ["as_of", "domain"], rendering.DIGEST_LAYOUT
-    parts = rendering.table_parts(digest.digest_columns(found, *keys), keys, layout, mail.rows_per_message)
-    return _address(lookup(parts, routing.mailing_lists(owners, "domain"), "domain"), "digest", "domain", layout, mail)
+    report = digest.digest_columns(found, "as_of", "domain")
+    return _domain_messages(report, owners, "digest", rendering.DIGEST_LAYOUT, mail)
 
 
 def rate_messages(
@@ -54,9 +64,8 @@ def rate_messages(
     threshold: float = rate.SPIKE_POINTS,
 ) -> DataFrame:
     """One message per domain, as the catalog spells it, that has tables with spiking runs."""
-    report, layout = rate.spike_report(results, catalog, as_of, threshold), rendering.rate_layout(threshold)
-    parts = rendering.table_parts(report, ["domain"], layout, mail.rows_per_message).withColumn("as_of", F.lit(as_of))
-    return _address(lookup(parts, routing.mailing_lists(owners, "domain"), "domain"), "rate", "domain", layout, mail)
+    report = rate.spike_report(results, catalog, as_of, threshold).withColumn("as_of", F.lit(as_of))
+    return _domain_messages(report, owners, "rate", rendering.rate_layout(threshold), mail)
 
 
 def volume_messages(

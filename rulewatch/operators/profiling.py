@@ -113,7 +113,8 @@ def _relations(table: DataFrame, links: Sequence[ParentRule], parents: Mapping[s
     """Every record has its parent, and none of its times lies before one of the parent's."""
     for link in links:
         yield Proposal(link.column, "Consistency", f"{link.column} is found in {link.parent}", link)
-        for own, other in product(columns_of_type(table, TIME_TYPES), columns_of_type(parents[link.parent], TIME_TYPES)):
+        parent_times = columns_of_type(parents[link.parent], TIME_TYPES)
+        for own, other in product(columns_of_type(table, TIME_TYPES), parent_times):
             rule = replace(link, fails_when=f"record.`{own}` < parent.`{other}`")
             yield Proposal(own, "Timeliness", f"{own} is not before {other} of its row in {link.parent}", rule)
 

@@ -90,10 +90,11 @@ def body_html(layout: Layout, mail: MailSettings) -> Column:
     link, contact, team = map(html.escape, (mail.dashboard_url, mail.contact, mail.team))
     headings = "".join(f"<th>{html.escape(heading)}</th>" for heading in layout.headings.values())
     top = f'<html><head><meta charset="utf-8"/></head><body><p>Hello,</p><p>{html.escape(layout.opening)}</p>'
-    count = F.format_string(f"<p>{layout.count_label}: <strong>%d</strong></p>", "row_count")
+    label = layout.count_label
+    count = F.format_string(f"<p>{label}: <strong>%d</strong></p>", "row_count") if label else F.lit("")
     table_top = (
         f'<p><a href="{link}">Open the dashboard</a></p>'
         f'<table border="1" cellpadding="4" cellspacing="0"><thead><tr>{headings}</tr></thead><tbody>'
     )
     bottom = f'</tbody></table><p>Questions go to <a href="mailto:{contact}">{team}</a>.</p></body></html>'
-    return F.concat(F.lit(top), count if layout.count_label else F.lit(""), F.lit(table_top), "rows_html", F.lit(bottom))
+    return F.concat(F.lit(top), count, F.lit(table_top), "rows_html", F.lit(bottom))

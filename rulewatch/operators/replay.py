@@ -133,10 +133,11 @@ def daily_rule_volumes(results: DataFrame) -> DataFrame:
         too_old = F.coalesce(*[F.when(lookback == days, up_to("own_day", 1 - days)) for days in LOOKBACK_DAYS])
         return (past_months - too_old).alias(f"quarter_{value}")
 
+    fractions = [period(value) for period in (week, quarter) for value in ("sum", "runs")]
     return (
         _with_calendar(daily)
         .withColumns({"own_day": F.unix_date(day), "own_week": week_number(day), "own_month": month_number(day)})
-        .select(*RULE_DAY, "runs_today", "today_total_count", week("sum"), week("runs"), quarter("sum"), quarter("runs"))
+        .select(*RULE_DAY, "runs_today", "today_total_count", *fractions)
     )
 
 

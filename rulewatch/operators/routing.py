@@ -11,18 +11,24 @@ from rulewatch.functions.text import has_recipient, parse_threshold, split_recip
 from rulewatch.operators.joins import lookup
 
 
-def _addresses(owners: DataFrame, *keys: str) -> DataFrame:
+def addresses(owners: DataFrame, *keys: str) -> DataFrame:
+    """Each owner row's non-null ``keys`` once per ``recipient`` on its list."""
     return owners.select(*keys, F.explode(split_recipients(F.col("tech_owner_email"))).alias("recipient")).dropna()
 
 
 def recipients_by(owners: DataFrame, *keys: str) -> DataFrame:
     """One row per distinct ``recipient`` of each non-null key. A null list adds nothing."""
-    return _addresses(owners, *keys).distinct()
+    return addresses(owners, *keys).distinct()
 
 
 def mailing_lists(owners: DataFrame, key: str) -> DataFrame:
     """Each key's distinct ``recipients`` in code-point order. Tasks drop repeats before the shuffle."""
-    return _addresses(owners, key).groupBy(key).agg(F.sort_array(F.collect_set("recipient")).alias("recipients"))
+    return addresses(owners, key).groupBy(key).agg(F.sort_array(F.collect_set("recipient")).alias("recipients"))
+
+
+def reachable_domains(owners: DataFrame) -> DataFrame:
+    """The domains that have at least one recipient."""
+    return owners.where(has_recipient(F.col("tech_owner_email"))).select("domain").distinct()
 
 
 def with_threshold(owners: DataFrame) -> DataFrame:

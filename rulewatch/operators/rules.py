@@ -41,7 +41,8 @@ class UniqueRule:
             .agg((F.count("*") > 1).alias(flag_name(self)))
             .where(F.col(flag_name(self)))
         )
-        return records.join(repeated, [F.col(name).eqNullSafe(F.col(key)) for key, name in keys.items()], "left").drop(*keys)
+        same_key = [F.col(name).eqNullSafe(F.col(key)) for key, name in keys.items()]
+        return records.join(repeated, same_key, "left").drop(*keys)
 
 
 @dataclass(frozen=True)

@@ -68,7 +68,9 @@ def redundant_pairs(results: DataFrame, catalog: DataFrame, block_size: int = BL
         return kernels.correlated_pairs(tile, MIN_SHARED_DAYS, MIN_CORRELATION)
 
     placed = lookup(_place_in_tiles(_table_rules(catalog), TABLE, "rule_id", block_size), series, "rule_id")
-    pairs = _by_tile(placed, TABLE).applyInArrow(compare, "rule_a long, rule_b long, shared_days long, correlation double")
+    schema = "rule_a long, rule_b long, shared_days long, correlation double"
+    pairs = _by_tile(placed, TABLE).applyInArrow(compare, schema)
+    # Rules that share several tables are found once in each.
     return pairs.groupBy("rule_a", "rule_b", "shared_days").agg(F.max("correlation").alias("correlation"))
 
 
@@ -105,7 +107,7 @@ def contact_groups(owners: DataFrame) -> DataFrame:
     )
     # Linking each of a person's tables to their first connects as much as linking all pairs would.
     anchors = contacts.groupBy("recipient").agg(F.min("table_name").alias("anchor"))
-    edges = lookup(contacts, anchors, "recipient").select(F.col("table_name").alias("src"), F.col("anchor").alias("dst"))
+    edges = lookup(contacts, anchors, "recipient").select("table_name", "anchor").toDF("src", "dst")
     anchored = anchors.groupBy(F.col("anchor").alias("table_name")).agg(F.count("*").alias("recipients"))
     members = materialize(
         owners.select("table_name")

@@ -14,22 +14,22 @@ def cooldown_notices(results: DataFrame, days: int) -> DataFrame:
         waited = F.datediff(dates[position], dates[F.element_at(positions, -1)])
         return F.when(waited >= days, F.array_append(positions, position)).otherwise(positions)
 
-    # Each notice depends on the one before, so a rule's dates are folded into the positions of its notices.
-    positions = F.aggregate(F.sequence(F.lit(0), F.size(dates) - 1), F.array(F.lit(0)), note_if_due)
-    notices = F.transform(
-        "positions",
-        lambda position, index: F.struct(
+    def notice(position: Column, index: Column) -> Column:
+        next_position = F.coalesce(F.get("positions", index + 1), F.size(dates))
+        return F.struct(
             dates[position].alias("notice_date"),
             (index + 1).cast("long").alias("notice_no"),
-            (F.coalesce(F.get("positions", index + 1), F.size(dates)) - position - 1).cast("long").alias("held_back_days"),
-        ),
-    )
+            (next_position - position - 1).cast("long").alias("held_back_days"),
+        )
+
+    # Each notice depends on the one before, so a rule's dates are folded into the positions of its notices.
+    positions = F.aggregate(F.sequence(F.lit(0), F.size(dates) - 1), F.array(F.lit(0)), note_if_due)
     return (
         partial_failures(keyed(results))
         .groupBy("rule_id")
         .agg(F.sort_array(F.collect_set("run_date")).alias("dates"))
         .withColumn("positions", positions)
-        .select("rule_id", F.inline(notices))
+        .select("rule_id", F.inline(F.transform("positions", notice)))
     )
 
 

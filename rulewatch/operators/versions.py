@@ -77,7 +77,7 @@ def change_impact(results: DataFrame, edits: DataFrame, days: int) -> DataFrame:
     )
     runs = measured(results).select("rule_id", F.col("rule_run_dt").alias("time"), "col_invld_pct")
     runs = runs.withColumn("hour", _hour(F.col("time")))
-    pieces = _whole_hours(runs, periods).unionByName(_edge_hours(runs, periods))
+    pieces = _whole_hours(runs, periods, days * 24).unionByName(_edge_hours(runs, periods))
 
     figures = []
     for side in ("before", "after"):
@@ -90,12 +90,19 @@ def _sum_runs(runs: DataFrame, *keys: str) -> DataFrame:
     return runs.groupBy(*keys).agg(F.count("*").alias("runs"), F.sum("col_invld_pct").alias("pct_sum"))
 
 
-def _whole_hours(runs: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each period with the sums of the hours strictly inside it. A rule has at most one per calendar hour."""
+def _whole_hours(runs: DataFrame, periods: DataFrame, period_hours: int) -> DataFrame:
+    """Each period with the sums of the hours strictly inside it, which lie in two blocks of its own length."""
+
+    def block(hour: str) -> Column:
+        return F.floor(F.col(hour) / period_hours)
+
     edited = lookup(runs, periods.select("rule_id").distinct(), "rule_id", "left_semi")
+    hourly = _sum_runs(edited, "rule_id", "hour").withColumn("block", block("hour"))
+    placed = periods.withColumns({"first_hour": _hour(F.col("start")), "last_hour": _hour(F.col("end"))})
+    placed = placed.withColumn("block", F.explode(F.sequence(block("first_hour"), block("last_hour"))))
     return (
-        lookup(periods, _sum_runs(edited, "rule_id", "hour"), "rule_id")
-        .where((F.col("hour") > _hour(F.col("start"))) & (F.col("hour") < _hour(F.col("end"))))
+        lookup(placed, hourly, ["rule_id", "block"])
+        .where((F.col("hour") > F.col("first_hour")) & (F.col("hour") < F.col("last_hour")))
         .select(*periods.columns, "runs", "pct_sum")
     )
 

@@ -15,7 +15,7 @@ from rulewatch.operators.joins import lookup
 from rulewatch.settings import DEFAULT_AS_OF, DEFAULT_MAIL, MailSettings
 from rulewatch.sources.inputs import Source, read_catalog, read_owners, read_results, read_table
 from rulewatch.sources.outbox import Outbox
-from rulewatch.sources.scratch import output_folder
+from rulewatch.sources.scratch import output_folder, scratch_folder
 from rulewatch.sources.sinks import replace_table, run_folder
 
 _log = logging.getLogger(__name__)
@@ -28,11 +28,11 @@ def _inputs(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame,
 
 
 def _outbox(spark: SparkSession, output: str | None) -> Outbox:
-    return Outbox(spark, output_folder(spark, output))
+    return Outbox(spark, output_folder(spark, output, "outbox"))
 
 
-def _store_run(rows: DataFrame, output: str | None, job: str, as_of: date) -> DataFrame:
-    return replace_table(rows, run_folder(output_folder(rows.sparkSession, output), job, as_of))
+def _store_run(rows: DataFrame, output: str | None, table: str, job: str, as_of: date) -> DataFrame:
+    return replace_table(rows, run_folder(output_folder(rows.sparkSession, output, table), job, as_of))
 
 
 def invalid_digest_alerts(
@@ -43,9 +43,9 @@ def invalid_digest_alerts(
     mail: MailSettings = DEFAULT_MAIL,
     output: str | None = None,
 ) -> DataFrame:
-    """Put one message per domain in the outbox, listing yesterday's partly failed rule runs.
+    """Put one message per domain in the ``outbox``, listing yesterday's partly failed rule runs.
 
-    ``output`` is the outbox. A rerun replaces the run's messages, even when it now has none.
+    A rerun replaces the run's messages, even when it now has none.
     """
     built = messages.digest_messages(*_inputs(spark, source), as_of, mail)
     stored = _outbox(spark, output).write(built, "digest", as_of)
@@ -61,9 +61,9 @@ def rate_spike_alerts(
     mail: MailSettings = DEFAULT_MAIL,
     output: str | None = None,
 ) -> DataFrame:
-    """Put one message per domain in the outbox, listing its tables whose invalid percentages spiked.
+    """Put one message per domain in the ``outbox``, listing its tables whose invalid percentages spiked.
 
-    ``output`` is the outbox. A rerun replaces the run's messages, even when it now has none.
+    A rerun replaces the run's messages, even when it now has none.
     """
     built = messages.rate_messages(*_inputs(spark, source), as_of, mail, threshold)
     stored = _outbox(spark, output).write(built, "rate", as_of)
@@ -78,9 +78,9 @@ def volume_spike_alerts(
     mail: MailSettings = DEFAULT_MAIL,
     output: str | None = None,
 ) -> DataFrame:
-    """Put one message per table in the outbox, for the owners whose threshold its growth breached.
+    """Put one message per table in the ``outbox``, for the owners whose threshold its growth breached.
 
-    ``output`` is the outbox. A rerun replaces the run's messages, even when it now has none.
+    A rerun replaces the run's messages, even when it now has none.
     """
     built = messages.volume_messages(*_inputs(spark, source), as_of, mail)
     stored = _outbox(spark, output).write(built, "volume", as_of)
@@ -120,15 +120,15 @@ def daily_alert_run(
     mail: MailSettings = DEFAULT_MAIL,
     output: str | None = None,
 ) -> DataFrame:
-    """The scheduled entry point: the digest, rate and volume jobs into the outbox at ``output``.
+    """The scheduled entry point: the digest, rate and volume jobs into one ``outbox``.
 
     A first run stops after the digest, which needs only one day of results. A second starts afresh
     from the outbox's receipts and finishes the day, exactly as a restart after a crash would.
     Running a finished day again changes nothing.
     """
-    outbox = output_folder(spark, output)
-    fill_outbox(spark, source, as_of=as_of, jobs=["digest"], mail=mail, output=outbox)
-    stored = fill_outbox(spark, source, as_of=as_of, mail=mail, output=outbox)
+    output = output or scratch_folder(spark, "output")
+    fill_outbox(spark, source, as_of=as_of, jobs=["digest"], mail=mail, output=output)
+    stored = fill_outbox(spark, source, as_of=as_of, mail=mail, output=output)
     return stored.select("job", "as_of", "alert_key", "row_count", "to_header", "subject")
 
 
@@ -156,12 +156,12 @@ def digest_outbox_catch_up(
 def resume_unsent_alerts(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """After mailing stopped midway, queue the day's digest for the people who have not received it."""
+    """After mailing stopped midway, put the day's digest in the ``queue`` for those who have not received it."""
     results, catalog, owners = _inputs(spark, source)
     row_counts = routing.count_rows(digest.daily_digest(results, catalog, as_of), "domain")
     due = lookup(routing.recipients_by(owners, "domain"), row_counts, "domain").withColumnRenamed("domain", "alert_key")
     queue = delivery.unsent(due, read_table(spark, source, "delivery_log"), "digest", as_of)
-    return _store_run(queue, output, "digest", as_of)
+    return _store_run(queue, output, "queue", "digest", as_of)
 
 
 def recipient_alert_bundles(
@@ -178,7 +178,7 @@ def digest_routing_status(
     results, catalog, owners = _inputs(spark, source)
     row_counts = routing.count_rows(digest.daily_digest(results, catalog, as_of), "domain")
     statuses = routing.domain_status(active_domains(catalog).join(row_counts, "domain", "left"), owners)
-    return _store_run(statuses, output, "digest", as_of)
+    return _store_run(statuses, output, "routing", "digest", as_of)
 
 
 def rate_routing_status(
@@ -187,7 +187,7 @@ def rate_routing_status(
     """Record for every domain with rate spikes whether its owners are reached: ready, no_owner or no_key."""
     results, catalog, owners = _inputs(spark, source)
     row_counts = routing.count_rows(rate.spike_report(results, catalog, as_of), "domain")
-    return _store_run(routing.domain_status(row_counts, owners), output, "rate", as_of)
+    return _store_run(routing.domain_status(row_counts, owners), output, "routing", "rate", as_of)
 
 
 def volume_routing_status(
@@ -196,17 +196,17 @@ def volume_routing_status(
     """Record for every reported table: ready, below_threshold, bad_threshold, no_owner or no_key."""
     results, catalog, owners = _inputs(spark, source)
     statuses = routing.table_status(volume.trend_report(results, catalog, as_of), owners)
-    return _store_run(statuses, output, "volume", as_of)
+    return _store_run(statuses, output, "routing", "volume", as_of)
 
 
 def routing_status(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Record the routing decisions of all three daily jobs in one table."""
-    folder = output_folder(spark, output)
+    """Record the decisions of all three daily jobs in ``routing``."""
+    output = output or scratch_folder(spark, "output")
     jobs = {"digest": digest_routing_status, "rate": rate_routing_status, "volume": volume_routing_status}
     statuses = [
-        record(spark, source, as_of=as_of, output=folder).select(F.lit(job).alias("job"), "alert_key", "status")
+        record(spark, source, as_of=as_of, output=output).select(F.lit(job).alias("job"), "alert_key", "status")
         for job, record in jobs.items()
     ]
     return reduce(DataFrame.unionByName, statuses)
@@ -231,3 +231,8 @@ def render_digest_tables(spark: SparkSession, source: Source, *, as_of: date = D
 def delivery_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """Report per job and day how many deliveries arrived, needed a retry, were doubled or were lost."""
     return delivery.outcomes(read_table(spark, source, "delivery_log"))
+
+
+def unreachable_recipients(spark: SparkSession, source: Source, *, min_days: int = 2) -> DataFrame:
+    """Find the addresses on owner lists that the mail relay keeps failing to reach, so the lists can be mended."""
+    return delivery.unreachable(read_table(spark, source, "delivery_log"), read_owners(spark, source), min_days)

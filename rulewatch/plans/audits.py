@@ -44,6 +44,11 @@ def late_findings_missed(spark: SparkSession, source: Source, *, digest_hour: in
     return blind_spots.late_findings(read_results(spark, source), digest_hour)
 
 
+def digest_hour_sweep(spark: SparkSession, source: Source) -> DataFrame:
+    """Show how many partly failed runs each start hour of the digest would have missed, to choose its schedule."""
+    return blind_spots.missed_by_start_hour(read_results(spark, source))
+
+
 def latest_result_per_rule(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Give every rule's most recent result before ``as_of``, however old it is."""
     return blind_spots.latest_results(read_results(spark, source), as_of)

@@ -13,10 +13,10 @@ from rulewatch.sources.sinks import DatedTable, replace_table
 SWEEP_THRESHOLDS = tuple(range(10, 100, 10))
 
 
-def _store_replay(history: DataFrame, results: DataFrame, output: str | None) -> DataFrame:
+def _store_replay(history: DataFrame, results: DataFrame, output: str | None, name: str) -> DataFrame:
     """Replace every replayed date, also one that has stopped having alerts, and return the stored history."""
     spark = history.sparkSession
-    table = DatedTable(spark, output_folder(spark, output), history.schema)
+    table = DatedTable(spark, output_folder(spark, output, name), history.schema)
     table.replace_dates(history, covered=table.dates_of(results) if table.dates() else ())
     return table.read()
 
@@ -24,16 +24,17 @@ def _store_replay(history: DataFrame, results: DataFrame, output: str | None) ->
 def rate_spike_backfill(
     spark: SparkSession, source: Source, *, threshold: float = SPIKE_POINTS, output: str | None = None
 ) -> DataFrame:
-    """Replay the rate job for every day, each against its own baselines, and store the spikes by run date."""
+    """Replay the rate job for every day, each against its own baselines, into ``rate_spike_history``."""
     results = read_results(spark, source)
-    return _store_replay(replay.rate_spike_history(results, read_catalog(spark, source), threshold), results, output)
+    history = replay.rate_spike_history(results, read_catalog(spark, source), threshold)
+    return _store_replay(history, results, output, "rate_spike_history")
 
 
 def volume_spike_backfill(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Replay the volume job for every day with today's thresholds, and store the breaches by run date."""
+    """Replay the volume job for every day with today's thresholds, into ``volume_breach_history``."""
     results = read_results(spark, source)
     history = replay.volume_breach_history(results, read_catalog(spark, source), read_owners(spark, source))
-    return _store_replay(history, results, output)
+    return _store_replay(history, results, output, "volume_breach_history")
 
 
 def rate_threshold_sweep(
@@ -64,9 +65,9 @@ def rolling_rate_trend(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def catalog_version_history(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Turn the edit log into dated versions of each rule's catalog entry, and store them."""
+    """Turn the edit log into dated versions of each rule's catalog entry, stored as ``catalog_versions``."""
     history = versions.version_history(read_table(spark, source, "catalog_changes"))
-    return replace_table(history, output_folder(spark, output))
+    return replace_table(history, output_folder(spark, output, "catalog_versions"))
 
 
 def findings_by_catalog_version(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,18 +13,17 @@ from rulewatch.sources.sinks import DatedTable, read_if_written, replace_table
 
 def _ingest(spark: SparkSession, source: Source, line_format: str, output: str | None) -> DataFrame:
     """Add the lines that are not stored yet, and return every stored line's status and values."""
-    folder = output_folder(spark, output)
     feed = read_landed(spark, source, "result_feed", scratch_folder(spark, "feed"))
     parsed = materialize(parsing.parse_feed(feed, line_format))
 
     runs = parsing.accepted(parsed)
-    results = DatedTable(spark, f"{folder}/results", runs.schema)
+    results = DatedTable(spark, output_folder(spark, output, "ingested_results"), runs.schema)
     if results.dates():
         loaded = results.read().where(F.col("run_date").isin(results.dates_of(runs)))
         runs = runs.join(loaded, "line_id", "left_anti")
     results.append(runs)
 
-    rejects, quarantine = parsing.rejected(parsed), f"{folder}/quarantine"
+    rejects, quarantine = parsing.rejected(parsed), output_folder(spark, output, "quarantine/feed_lines")
     held = read_if_written(spark, rejects.schema, quarantine)
     rejects.join(held, "line_id", "left_anti").write.mode("append").parquet(quarantine)
 
@@ -34,7 +33,7 @@ def _ingest(spark: SparkSession, source: Source, line_format: str, output: str |
 
 
 def ingest_result_csv(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Load the feed's comma-separated lines into ``results``, by run date, and the bad ones into ``quarantine``.
+    """Load the feed's comma-separated lines into ``ingested_results``, by run date, and quarantine bad ones.
 
     Lines are known by their ``line_id``, so loading the same files again, or after a stop, adds nothing twice.
     """
@@ -42,7 +41,7 @@ def ingest_result_csv(spark: SparkSession, source: Source, *, output: str | None
 
 
 def ingest_result_json(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Load the feed's JSON lines into ``results``, by run date, and the bad ones into ``quarantine``.
+    """Load the feed's JSON lines into ``ingested_results``, by run date, and quarantine bad ones.
 
     Lines are known by their ``line_id``, so loading the same files again, or after a stop, adds nothing twice.
     """
@@ -50,22 +49,22 @@ def ingest_result_json(spark: SparkSession, source: Source, *, output: str | Non
 
 
 def validate_rule_results(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Count each kind of faulty result per day, and copy the faulty rows with their reason to ``quarantine``."""
+    """Count each kind of faulty result per day, and quarantine copies of the faulty rows with their reason."""
     judged = validation.with_fault(read_results(spark, source))
     faulty = judged.where(F.col("reason").isNotNull()).drop("run_date")
-    replace_table(faulty, f"{output_folder(spark, output)}/quarantine")
+    replace_table(faulty, output_folder(spark, output, "quarantine/faulty_results"))
     return validation.daily_fault_counts(judged)
 
 
 def validate_rule_catalog(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Store the catalog entries that multiply, misroute or silence alerts, one row per rule and problem."""
-    return replace_table(validation.catalog_problems(read_catalog(spark, source)), output_folder(spark, output))
+    """Store the ``catalog_problems`` that multiply, misroute or silence alerts, one row per rule and problem."""
+    problems = validation.catalog_problems(read_catalog(spark, source))
+    return replace_table(problems, output_folder(spark, output, "catalog_problems"))
 
 
 def validate_data_owners(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Store each owner row's threshold, addresses and reach in ``checks``, and unusable rows in ``quarantine``."""
-    folder = output_folder(spark, output)
+    """Store each owner row's threshold, addresses and reach in ``owner_checks``, and quarantine unusable rows."""
     checks = validation.owner_checks(read_owners(spark, source), read_catalog(spark, source))
-    stored = replace_table(checks, f"{folder}/checks")
-    replace_table(validation.unusable_owners(stored), f"{folder}/quarantine")
+    stored = replace_table(checks, output_folder(spark, output, "owner_checks"))
+    replace_table(validation.unusable_owners(stored), output_folder(spark, output, "quarantine/owners"))
     return stored

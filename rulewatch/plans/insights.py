@@ -61,6 +61,7 @@ def approx_rate_quantiles(spark: SparkSession, source: Source) -> DataFrame:
 def approx_failing_rule_counts(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Store a small summary per domain and day, and estimate from those alone how many rules failed per period."""
+    """Store small ``failure_sketches`` per domain and day, and estimate from them how many rules failed per period."""
     daily = sketches.daily_failure_sketches(read_results(spark, source), read_catalog(spark, source))
-    return sketches.failing_rules_by_period(replace_table(daily, output_folder(spark, output)), as_of)
+    stored = replace_table(daily, output_folder(spark, output, "failure_sketches"))
+    return sketches.failing_rules_by_period(stored, as_of)

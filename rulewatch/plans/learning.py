@@ -28,11 +28,11 @@ def next_day_failure_risk(
 ) -> DataFrame:
     """Predict for each rule and day of running from ``cutoff`` on whether it fails, from its earlier days alone.
 
-    The model is fitted on the days before ``cutoff`` and stored at ``output``. Daily scoring turns
-    ``refit`` off to use the stored one.
+    The model is fitted on the days before ``cutoff`` and stored in ``models/failure_risk``. Daily
+    scoring turns ``refit`` off to use the stored one.
     """
-    profiles, folder = materialize(risk.daily_profiles(read_results(spark, source))), output_folder(spark, output)
-    is_training = F.col("run_date") < cutoff
+    profiles = materialize(risk.daily_profiles(read_results(spark, source)))
+    folder, is_training = output_folder(spark, output, "models/failure_risk"), F.col("run_date") < cutoff
     if refit:
         replace_table(risk.fit(profiles.where(is_training)), folder)
     return risk.score(profiles.where(~is_training), spark.read.parquet(folder))
@@ -41,7 +41,7 @@ def next_day_failure_risk(
 def _triage_score(training: DataFrame, refit: bool, output: str | None) -> Column:
     """The score that the stored triage model gives, after fitting and storing it anew if asked to."""
     spark = training.sparkSession
-    folder = output_folder(spark, output)
+    folder = output_folder(spark, output, "models/triage")
     if refit:
         weights = [F.lit(weight).alias(name) for name, weight in triage.fit(training).items()]
         replace_table(spark.range(1, numPartitions=1).select(*weights), folder)
@@ -53,7 +53,7 @@ def incident_triage_scores(
 ) -> DataFrame:
     """Score how likely each reviewed day from ``cutoff`` on is a real incident, beside its verdict.
 
-    The model is fitted on the verdicts about earlier days and stored at ``output``. With ``refit``
+    The model is fitted on the verdicts about earlier days and stored in ``models/triage``. With ``refit``
     off, the stored one is used.
     """
     verdicts = triage.verdicts(read_table(spark, source, "run_reviews"))
@@ -68,7 +68,7 @@ def triage_failing_rules(
 ) -> DataFrame:
     """Score every rule that failed yesterday before anyone has reviewed it, so that false alarms can wait.
 
-    The model is fitted on the verdicts about earlier days and stored at ``output``. Daily scoring
+    The model is fitted on the verdicts about earlier days and stored in ``models/triage``. Daily scoring
     turns ``refit`` off to use the stored one.
     """
     results, is_training = read_results(spark, source), F.col("run_date") < days_before(as_of, 1)
@@ -83,7 +83,10 @@ def triage_failing_rules(
 def rule_behaviour_clusters(
     spark: SparkSession, source: Source, *, kinds: int = 6, output: str | None = None
 ) -> DataFrame:
-    """Sort rules into at most ``kinds`` clusters, each fit for its own alert policy, and store their centres and sizes."""
+    """Sort rules into at most ``kinds`` clusters, so that each kind can get its own alert policy.
+
+    The clusters' centres and sizes are stored in ``models/rule_clusters``.
+    """
     assigned = clusters.assign(materialize(clusters.rule_features(read_results(spark, source))), kinds)
-    replace_table(clusters.centres(assigned), output_folder(spark, output))
+    replace_table(clusters.centres(assigned), output_folder(spark, output, "models/rule_clusters"))
     return assigned

@@ -39,42 +39,44 @@ def _merge(table: VersionedTable, winners: DataFrame, keys: Sequence[str]) -> Da
     return table.read()
 
 
+def _quarantine(rows: DataFrame, output: str | None, name: str) -> None:
+    replace_table(rows, output_folder(rows.sparkSession, output, f"quarantine/{name}"))
+
+
 def publish_results_by_day(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Store each run once in ``results``, one folder per run date, and describe every stored date.
+    """Store each run once in ``published_results``, one folder per run date, and describe every stored date.
 
-    Only the dates in ``source`` are replaced. Rows without a rule or a time go to ``quarantine``.
+    Only the dates in ``source`` are replaced. Rows without a rule or a time are quarantined.
     Jobs that take the published table as their ``rule_results`` read only the dates they need.
     """
-    results, folder = read_results(spark, source), output_folder(spark, output)
-    replace_table(results.where(~has_run_key()).drop("run_date"), f"{folder}/quarantine")
-    table = DatedTable(spark, f"{folder}/results", results.schema)
+    results = read_results(spark, source)
+    _quarantine(results.where(~has_run_key()).drop("run_date"), output, "unkeyed_results")
+    table = DatedTable(spark, output_folder(spark, output, "published_results"), results.schema)
     table.replace_dates(retention.distinct_runs(with_finite_percent(results.where(has_run_key()))))
     return retention.daily_figures(table.read())
 
 
 def merge_result_corrections(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Upsert restated runs into ``results``, delete withdrawn ones, and return the merged table.
+    """Upsert restated runs into ``corrected_results``, delete withdrawn ones, and return the merged table.
 
     Only months with corrections are rewritten, in one commit. Corrections without a key or with an
-    unknown type go to ``quarantine``.
+    unknown type are quarantined.
     """
     results, corrections = read_results(spark, source), read_table(spark, source, "result_corrections")
-    folder = output_folder(spark, output)
     first_version = results.drop("run_date").withColumn("origin", F.lit("kept"))
-    table = _stored_copy(first_version, f"{folder}/results", "rule_run_dt")
-    replace_table(corrections.where(~changes.is_applicable(*RUN_KEY)), f"{folder}/quarantine")
+    table = _stored_copy(first_version, output_folder(spark, output, "corrected_results"), "rule_run_dt")
+    _quarantine(corrections.where(~changes.is_applicable(*RUN_KEY)), output, "corrections")
     return _merge(table, changes.winning_corrections(corrections), RUN_KEY)
 
 
 def merge_catalog_changes(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Bring ``catalog`` up to date with the signed-off edits, and return it.
+    """Bring ``current_catalog`` up to date with the signed-off edits, and return it.
 
-    Edits without a rule or with an unknown type go to ``quarantine``.
+    Edits without a rule or with an unknown type are quarantined.
     """
     catalog, edits = read_catalog(spark, source), read_table(spark, source, "catalog_changes")
-    folder = output_folder(spark, output)
-    table = _stored_copy(catalog.withColumn("origin", F.lit("kept")), f"{folder}/catalog")
-    replace_table(edits.where(~changes.is_applicable("rule_id")), f"{folder}/quarantine")
+    table = _stored_copy(catalog.withColumn("origin", F.lit("kept")), output_folder(spark, output, "current_catalog"))
+    _quarantine(edits.where(~changes.is_applicable("rule_id")), output, "catalog_edits")
     return _merge(table, changes.winning_edits(edits), ["rule_id"])
 
 
@@ -94,13 +96,13 @@ def incremental_rate_baselines(
     load_name: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Fold results into stored totals per rule and day, and give every rule's baselines from those alone.
+    """Fold results into the stored ``rule_day_totals``, and give every rule's baselines from those alone.
 
     With a ``load_name``, ``source`` is one new load. Without, it is the history that starts the
     totals off, taken in three loads by arrival: before the month of ``as_of``, before its week, and
     the rest. Late rows update the days they belong to, and a load that is delivered again is skipped.
     """
-    results, root = read_results(spark, source), output_folder(spark, output)
+    results, root = read_results(spark, source), output_folder(spark, output, "rule_day_totals")
     if load_name is None:
         names = ["history before the month", "history before the week", "rest of the history"]
         arrival = F.to_date("loaded_at")
@@ -116,14 +118,15 @@ def incremental_rate_baselines(
 def archive_expired_results(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Move the months that no baseline reaches any more from ``live`` to ``archive``, and store their ``summary``.
+    """Move the months that no baseline reaches any more from ``live_results`` to ``archived_results``.
 
     The archive notes which folders it has taken in before the live table lets go of them, so a stop
-    between the two steps neither loses nor doubles a row. Undated results stay live.
+    between the two steps neither loses nor doubles a row. Undated results stay live. The job stores
+    and returns the ``archive_summary`` per rule and month.
     """
-    folder = output_folder(spark, output)
-    live = _stored_copy(read_results(spark, source).drop("run_date"), f"{folder}/live", "rule_run_dt")
-    archive = VersionedTable(spark, f"{folder}/archive", live.schema, live.dated_by)
+    results = read_results(spark, source).drop("run_date")
+    live = _stored_copy(results, output_folder(spark, output, "live_results"), "rule_run_dt")
+    archive = VersionedTable(spark, output_folder(spark, output, "archived_results"), live.schema, live.dated_by)
     year, month = divmod(as_of.year * 12 + as_of.month - 1 - LONGEST_BASELINE_MONTHS, 12)
     expired = live.months_before(date(year, month + 1, 1))
     pending = [name for name in live.folders(expired) if not archive.has_applied(Load(name))]
@@ -131,4 +134,4 @@ def archive_expired_results(
         archive.append(live.read_folders(pending), *map(Load, pending))
     if expired:
         live.drop(expired)
-    return replace_table(retention.monthly_figures(archive.read()), f"{folder}/summary")
+    return replace_table(retention.monthly_figures(archive.read()), output_folder(spark, output, "archive_summary"))

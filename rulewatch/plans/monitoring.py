@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,15 +32,19 @@ ORDER_LINE_RULES = RuleSet(
 )
 
 
+def _table_folder(spark: SparkSession, output: str | None, name: str, table: str) -> str:
+    return output_folder(spark, output, f"{name}/table={quote(table, safe='')}")
+
+
 def run_quality_rules(
     spark: SparkSession, source: Source, *, rule_set: RuleSet = ORDER_LINE_RULES, output: str | None = None
 ) -> DataFrame:
-    """Run a table's rules and log their daily counts in a table that the alert jobs can read as results.
+    """Run a table's rules and log their daily counts in ``rule_results``, which the alert jobs can read.
 
     A rerun replaces the stored results of the same rules and dates, and keeps all others.
     """
     fresh = daily_results(rule_set, partial(read_stored, spark, source))
-    table = VersionedTable(spark, output_folder(spark, output), SCHEMAS["rule_results"])
+    table = VersionedTable(spark, output_folder(spark, output, "rule_results"), SCHEMAS["rule_results"])
     kept = table.read()
     if table.exists():
         fresh = materialize(fresh)
@@ -52,12 +57,12 @@ def run_quality_rules(
 def capture_invalid_records(
     spark: SparkSession, source: Source, *, rule_set: RuleSet = ORDER_LINE_RULES, output: str | None = None
 ) -> DataFrame:
-    """Store every failing record whole, with the rules it broke, and list them by key and date.
+    """Store every failing record whole in ``invalid_records``, with the rules it broke, and list their keys.
 
     A rerun replaces the earlier capture.
     """
     records = invalid_records(rule_set, partial(read_stored, spark, source))
-    return replace_table(records, output_folder(spark, output)).select(
+    return replace_table(records, _table_folder(spark, output, "invalid_records", rule_set.table)).select(
         *rule_set.key_columns, F.to_date(rule_set.date_column).alias(rule_set.date_label), "failed_rules"
     )
 
@@ -76,7 +81,7 @@ def rule_recommendation_sheet(
     links: Sequence[str] = ("l_orderkey=orders.o_orderkey",),
     output: str | None = None,
 ) -> DataFrame:
-    """Propose rules for a table from its contents, and store them with their evidence for the business to sign off.
+    """Propose rules for a table from its contents, and store the ``recommendations`` for the business to sign off.
 
     ``key`` names the columns that should identify a record. Each of the ``links`` names a parent
     table, written ``column=parent.parent_key``.
@@ -87,4 +92,5 @@ def rule_recommendation_sheet(
         parent_rules.append(ParentRule(0, column, *target.rsplit(".", 1)))
     parents = {rule.parent: read_stored(spark, source, rule.parent) for rule in parent_rules}
     sheet = profiling.recommend_rules(read_stored(spark, source, table), key, parent_rules, parents)
-    return replace_table(sheet.select(F.lit(table).alias("src_tbl"), "*"), output_folder(spark, output))
+    folder = _table_folder(spark, output, "recommendations", table)
+    return replace_table(sheet.select(F.lit(table).alias("src_tbl"), "*"), folder)

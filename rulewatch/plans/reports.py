@@ -118,8 +118,8 @@ def worst_rules_per_domain(
 
 
 def quality_scorecard(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Store the dashboard's monthly invalid rates by domain and pillar, with subtotals, one folder per month."""
+    """Store the dashboard's ``scorecard`` by month: invalid rates by domain and pillar, with subtotals."""
     scorecard = scorecards.monthly_scorecard(*_inputs(spark, source))
-    table = DatedTable(spark, output_folder(spark, output), scorecard.schema, "month_start")
+    table = DatedTable(spark, output_folder(spark, output, "scorecard"), scorecard.schema, "month_start")
     table.replace_dates(scorecard)
     return table.read()

@@ -228,7 +228,10 @@ def rate_bodies(
 def volume_weights(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How many pairs of history and run-day rows each rule puts into each of its tables' baselines."""
     rules = volume.weigh_rules(volume.rule_volumes(read_results(spark, source), as_of), read_catalog(spark, source))
-    pairs = [(F.col(f"{name}_runs") * F.col("weight")).cast("long").alias(f"{name}_pairs") for name in volume.AVERAGE_COLUMNS]
+    pairs = [
+        (F.col(f"{period}_runs") * F.col("weight")).cast("long").alias(f"{period}_pairs")
+        for period in volume.AVERAGE_COLUMNS
+    ]
     return rules.select("rule_id", "table_name", "today_total_count", *pairs)
 
 

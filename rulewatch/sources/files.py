@@ -28,6 +28,10 @@ class Files:
         entries = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in entries if not name.startswith((".", "_")))
 
+    def count_files(self, folder: str) -> int:
+        """How many files there are at any depth, hidden ones included."""
+        return self._system.getContentSummary(self._path(folder)).getFileCount()
+
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))
         try:

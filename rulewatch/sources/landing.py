@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulewatch.sources.files import Files
 from rulewatch.sources.inputs import CATALOG_PREFIX, Inputs, Source, conform, read_stored
+from rulewatch.sources.schemas import SCHEMAS, check_schema
+from rulewatch.sources.versioned import is_versioned
 
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
@@ -16,11 +18,12 @@ MAX_ROWS_PER_FILE = 500_000
 def landing_folder(spark: SparkSession, source: Source, table: str, workspace: str, pieces: int = 1) -> str:
     """The folder in which a table's files land.
 
-    A table that is a folder already is used in place and never copied. A single file or a catalog
-    table is exported to ``workspace`` once, in about ``pieces`` files or more.
+    A plain folder is used in place and never copied. Any other table, such as a single file, is
+    exported to ``workspace`` once, in about ``pieces`` files or more.
     """
     location = Inputs.of(source).location(table)
-    if not location.startswith(CATALOG_PREFIX) and Files(spark, location).is_folder(location):
+    is_folder = not location.startswith(CATALOG_PREFIX) and Files(spark, location).is_folder(location)
+    if is_folder and not is_versioned(spark, location):
         return location
     folder = f"{workspace}/landing/{table}"
     if not Files(spark, folder).exists(f"{folder}/_SUCCESS"):
@@ -38,9 +41,15 @@ def read_landed(spark: SparkSession, source: Source, table: str, workspace: str)
 
 
 def read_stream(spark: SparkSession, source: Source, table: str, workspace: str) -> DataFrame:
-    """A table's landing files as a stream, after checking them against its declared columns."""
-    folder = landing_folder(spark, source, table, workspace, MIN_BATCHES)
-    landed = spark.read.parquet(folder)
-    files_per_batch = min(max(len(landed.inputFiles()) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    stream = spark.readStream.schema(landed.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return conform(stream, table, Inputs.of(source).coerce)
+    """A table's landing files as a stream with its declared schema, which those already there must have."""
+    folder, coerce = landing_folder(spark, source, table, workspace, MIN_BATCHES), Inputs.of(source).coerce
+    files, schema = Files(spark, folder), SCHEMAS[table]
+    if files.names(folder):
+        landed = spark.read.parquet(folder).schema
+        if coerce:
+            schema = landed
+        else:
+            check_schema(table, landed)
+    files_per_batch = min(max(files.count_files(folder) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return conform(stream, table, coerce)

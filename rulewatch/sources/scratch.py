@@ -34,9 +34,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{parent}/{purpose}-{uuid4().hex[:12]}"
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job writes: the folder that its caller names, or a scratch folder for a trial run."""
-    return str(output).rstrip("/") if output else scratch_folder(spark, "output")
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """The folder of one named table under ``output``, or under a scratch folder for a trial run.
+
+    Every table has a name of its own, so jobs can share one ``output`` and none writes to it directly.
+    """
+    root = str(output).rstrip("/") if output else scratch_folder(spark, "output")
+    return f"{root}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -49,11 +49,15 @@ def _newest_commit(files: Files, root: str) -> Commit:
     return Commit(**files.read_json(f"{root}/commits/{commits[-1]}")) if commits else Commit(0, [], {}, {})
 
 
-def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current rows of the versioned table at ``root``, or ``None`` if there is no such table."""
+def is_versioned(spark: SparkSession, root: str) -> bool:
+    return bool(Files(spark, root).names(f"{root}/commits"))
+
+
+def read_versioned(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of the versioned table at ``root``."""
     commit = _newest_commit(Files(spark, root), root)
     if commit.version == 0:
-        return None
+        raise FileNotFoundError(f"{root} holds no versioned table")
     return VersionedTable(spark, root, StructType.fromJson(commit.schema)).read_folders(commit.folders)
 
 

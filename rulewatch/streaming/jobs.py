@@ -39,7 +39,7 @@ def stream_ingest_feed(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Load feed lines as they land: each distinct run once into ``results``, and bad lines into ``quarantine``."""
-    job = StreamJob(spark, source, output, poll_seconds)
+    job = StreamJob(spark, source, "ingest_feed", output, poll_seconds)
     lines = parsing.parse_feed(job.read("result_feed"), line_format)
     results = job.table("results", parsing.accepted(lines).drop("line_id").schema, "run_date")
     quarantine = job.table("quarantine", parsing.rejected(lines).schema)
@@ -61,7 +61,7 @@ def stream_digest_findings(
     spark: SparkSession, source: Source, *, output: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Append digest findings to ``findings`` as results arrive, including the late ones that the daily job misses."""
-    job = StreamJob(spark, source, output, poll_seconds)
+    job = StreamJob(spark, source, "digest_findings", output, poll_seconds)
     entries = digest.in_active_domains(read_catalog(spark, source)).select(
         "rule_id", "domain", F.col("src_tbl").alias("table_name"), F.col("src_col").alias("column_name")
     )
@@ -73,7 +73,7 @@ def stream_daily_rule_totals(
     spark: SparkSession, source: Source, *, output: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep each rule's daily ``totals`` current, late results included, as the base for all baselines."""
-    job = StreamJob(spark, source, output, poll_seconds)
+    job = StreamJob(spark, source, "daily_rule_totals", output, poll_seconds)
     parts = totals.rule_day_parts(keyed(job.read("rule_results")))
     table = job.table("totals", parts.schema, "run_date")
     job.for_each_batch(parts, lambda batch, load: totals.RULE_DAYS.fold(table, batch, load))
@@ -94,7 +94,7 @@ def stream_rate_spikes(
 
     The baselines are worked out from the stored results on the first run, and stay fixed after that.
     """
-    job = StreamJob(spark, source, output, poll_seconds)
+    job = StreamJob(spark, source, "rate_spikes", output, poll_seconds)
     baselines = job.frozen(f"baselines/as_of={as_of}", rate.rule_baselines(read_results(spark, source), as_of))
     return job.append(steps.rate_spikes(job.read("rule_results"), baselines, as_of, threshold), "spikes")
 
@@ -111,7 +111,7 @@ def stream_volume_breaches(
 
     The baselines are worked out from the stored results on the first run, and stay fixed after that.
     """
-    job = StreamJob(spark, source, output, poll_seconds)
+    job = StreamJob(spark, source, "volume_breaches", output, poll_seconds)
     catalog, owners = read_catalog(spark, source), read_owners(spark, source)
     baselines = steps.plain_volume_baselines(read_results(spark, source), catalog, as_of)
     baselines = job.frozen(f"baselines/as_of={as_of}", baselines)
@@ -130,7 +130,7 @@ def stream_rule_status(
     spark: SparkSession, source: Source, *, output: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep a ``status`` board of whether each rule is failing now, and when it last failed and passed."""
-    job = StreamJob(spark, source, output, poll_seconds)
+    job = StreamJob(spark, source, "rule_status", output, poll_seconds)
     statuses = steps.rule_status(job.read("rule_results"))
     table = job.table("status", statuses.schema)
 
@@ -146,7 +146,7 @@ def stream_failure_bursts(
     spark: SparkSession, source: Source, *, output: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
     """Keep ``bursts`` of a table's badly failing runs that come close together. A late run can join two of them."""
-    job = StreamJob(spark, source, output, poll_seconds)
+    job = StreamJob(spark, source, "failure_bursts", output, poll_seconds)
     runs = steps.single_run_bursts(job.read("rule_results"), materialize(rule_tables(read_catalog(spark, source))))
     table = job.table("bursts", runs.schema, "first_run_at")
     start, end = epoch_seconds(F.col("first_run_at")), epoch_seconds(F.col("last_run_at") + steps.BURST_PAUSE)
@@ -172,7 +172,7 @@ def stream_sliding_domain_rate(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each domain's share of invalid rows in ``periods`` of ``hours`` that start every ``step_hours``."""
-    job = StreamJob(spark, source, output, poll_seconds)
+    job = StreamJob(spark, source, "sliding_domain_rate", output, poll_seconds)
     domains = materialize(rule_domains(read_catalog(spark, source)))
     results = job.read("rule_results").drop("col_invld_pct", "loaded_at", "run_date")
 
@@ -191,7 +191,7 @@ def stream_finding_retractions(
 
     Either stream may be ahead by any amount, so what each has brought is kept, in ``findings`` and ``corrections``.
     """
-    job = StreamJob(spark, source, output, poll_seconds)
+    job = StreamJob(spark, source, "finding_retractions", output, poll_seconds)
     reported = steps.reported_findings(job.read("rule_results"))
     retracting = steps.retracting_corrections(job.read("result_corrections"))
     findings = job.table("findings", reported.schema, "rule_run_dt")

@@ -15,11 +15,13 @@ from rulewatch.sources.versioned import Load, VersionedTable
 
 
 class StreamJob:
-    """One run of a streaming job. Everything that a later run needs in order to resume is under ``output``."""
+    """One run of a streaming job. All that a later run needs in order to resume is in ``streams/<name>``."""
 
-    def __init__(self, spark: SparkSession, source: Source, output: str | None, poll_seconds: int | None) -> None:
+    def __init__(
+        self, spark: SparkSession, source: Source, name: str, output: str | None, poll_seconds: int | None
+    ) -> None:
         self.spark, self.source, self.poll_seconds = spark, source, poll_seconds
-        self.folder = output_folder(spark, output)
+        self.folder = output_folder(spark, output, f"streams/{name}")
 
     def read(self, table: str) -> DataFrame:
         return read_stream(self.spark, self.source, table, self.folder)

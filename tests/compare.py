@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from itertools import starmap
 from pathlib import Path
 
 import duckdb
@@ -33,6 +34,10 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [f"{value + 1.234567e-7:.6e}" if isinstance(value, float) else "" for value in row]
 
 
+def _as_kind(value: object, kind: str) -> object:
+    return float(value) if kind == "double" and value is not None else value
+
+
 def _same(found: object, expected: object) -> bool:
     if isinstance(found, float) and isinstance(expected, int | float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(expected))
@@ -41,11 +46,8 @@ def _same(found: object, expected: object) -> bool:
 
 def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     """The frame has exactly the expected rows, repeats included, in any order."""
-    is_double = [kind == "double" for _, kind in frame.dtypes]
-    typed = [
-        tuple(float(value) if double and value is not None else value for value, double in zip(row, is_double, strict=True))
-        for row in expected
-    ]
+    kinds = [kind for _, kind in frame.dtypes]
+    typed = [tuple(starmap(_as_kind, zip(row, kinds, strict=True))) for row in expected]
     found, wanted = sorted(map(tuple, frame.collect()), key=_sort_key), sorted(typed, key=_sort_key)
     for row, other in zip(found, wanted):
         assert all(map(_same, row, other)), f"found {row}, expected {other}"

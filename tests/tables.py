@@ -164,8 +164,15 @@ def messy(seed: int) -> dict[str, list[tuple]]:
         ],
         "lineitem": spoil(
             [
-                (some_rule(), rng.randint(1, 30), rng.choice([1, 40, 41, NAN, INFINITY]), rng.choice([0.075, 0.08, NAN]))
-                + (rng.choice([0.0, -0.0, 0.05, 0.05]), rng.choice("ARNr"), some_time(rng.randrange(6)))
+                (
+                    some_rule(),
+                    rng.randint(1, 30),
+                    rng.choice([1, 40, 41, NAN, INFINITY]),
+                    rng.choice([0.075, 0.08, NAN]),
+                    rng.choice([0.0, -0.0, 0.05, 0.05]),
+                    rng.choice("ARNr"),
+                    some_time(rng.randrange(6)),
+                )
                 for _ in range(400)
             ],
             keep=(0,),

@@ -46,7 +46,9 @@ def test_the_days_messages(spark, edge_data):
     assert bodies["invoices"] == [["invoices", "1000", "375.00", "625.00", "200.00", "800.00"]]
 
 
-@pytest.mark.parametrize(("preview", "width"), [(tracing.digest_bodies, 9), (tracing.rate_bodies, 14), (tracing.volume_bodies, 6)])
+@pytest.mark.parametrize(
+    ("preview", "width"), [(tracing.digest_bodies, 9), (tracing.rate_bodies, 14), (tracing.volume_bodies, 6)]
+)
 def test_bodies_stay_well_formed_with_markup_in_the_data(spark, messy_data, preview, width):
     rows = [row for message in preview(spark, messy_data).collect() for row in cells(message.body_html)]
     assert rows and {len(row) for row in rows} == {width}
@@ -69,10 +71,10 @@ def test_a_long_alert_goes_out_in_parts_with_every_row(spark, edge_data):
 
 
 def test_a_rerun_without_findings_clears_the_runs_messages(spark, edge_data, tmp_path):
-    outbox = str(tmp_path / "outbox")
-    assert alerts.invalid_digest_alerts(spark, edge_data, output=outbox).count() == 1
+    output, outbox = str(tmp_path), str(tmp_path / "outbox")
+    assert alerts.invalid_digest_alerts(spark, edge_data, output=output).count() == 1
     quiet = tables.write(tmp_path, **tables.EDGE | {"rule_results": []})
-    assert alerts.invalid_digest_alerts(spark, quiet, output=outbox).isEmpty()
+    assert alerts.invalid_digest_alerts(spark, quiet, output=output).isEmpty()
     assert spark.read.parquet(outbox).isEmpty()
     assert Outbox(spark, outbox).message_count("digest", AS_OF) == 0
 
@@ -88,12 +90,12 @@ def test_a_restart_redoes_only_the_unfinished_jobs(spark, edge_data, tmp_path, m
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Files, "publish_json", stop_before_the_rate_receipt)
         alerts.daily_alert_run(spark, edge_data, output=str(tmp_path))
-    outbox, digest_files = Outbox(spark, str(tmp_path)), files_under(tmp_path / "job=digest")
+    outbox, digest_files = Outbox(spark, f"{tmp_path}/outbox"), files_under(tmp_path / "outbox/job=digest")
     assert (outbox.message_count("digest", AS_OF), outbox.message_count("rate", AS_OF)) == (1, None)
 
     assert alerts.daily_alert_run(spark, edge_data, output=str(tmp_path)).count() == 5
     assert [outbox.message_count(job, AS_OF) for job in alerts.DAILY_JOBS] == [1, 2, 2]
-    assert files_under(tmp_path / "job=digest") == digest_files
+    assert files_under(tmp_path / "outbox/job=digest") == digest_files
 
     finished = files_under(tmp_path)
     assert alerts.daily_alert_run(spark, edge_data, output=str(tmp_path)).count() == 5
@@ -108,20 +110,18 @@ def test_nothing_is_written_unless_all_inputs_are_sound(spark, edge_data, tmp_pa
 
 
 def test_catching_up_replaces_its_days_and_nothing_else(spark, tmp_path):
-    outbox = tmp_path / "outbox"
-
     def catch_up(first, last, *failing_days):
         runs = [result(1, f"2000-03-{day:02}") for day in failing_days]
         source = tables.write(tmp_path / f"in{first}", rule_results=runs, rule_catalog=[entry(1)], data_owners=OWNER)
         days = {"first_as_of": date(2000, 3, first), "as_of": date(2000, 3, last)}
-        stored = alerts.digest_outbox_catch_up(spark, source, **days, output=str(outbox))
+        stored = alerts.digest_outbox_catch_up(spark, source, **days, output=str(tmp_path))
         return source, sorted(row.as_of.day for row in stored.collect())
 
     source, days = catch_up(1, 9, 1, 3, 4, 8)
     assert days == [2, 4, 5, 9]
-    alerts.volume_spike_alerts(spark, source, as_of=date(2000, 3, 4), output=str(outbox))
+    alerts.volume_spike_alerts(spark, source, as_of=date(2000, 3, 4), output=str(tmp_path))
     assert catch_up(3, 6, 4, 5, 7)[1] == [5, 6]
-    kept = spark.read.parquet(str(outbox)).selectExpr("job", "day(as_of)")
+    kept = spark.read.parquet(f"{tmp_path}/outbox").selectExpr("job", "day(as_of)")
     assert_rows(kept, [("digest", 2), ("digest", 5), ("digest", 6), ("digest", 9), ("volume", 4)])
 
 
@@ -132,7 +132,7 @@ def test_the_queue_holds_only_who_is_still_waiting(spark, tmp_path):
             for number, (person, outcome) in enumerate(attempts)
         ]
         source = tables.write(tmp_path / f"in{len(log)}", **tables.EDGE, delivery_log=log)
-        waiting = alerts.resume_unsent_alerts(spark, source, output=str(tmp_path / "queue")).collect()
+        waiting = alerts.resume_unsent_alerts(spark, source, output=str(tmp_path)).collect()
         return {row.recipient[0]: row.earlier_attempts for row in waiting}
 
     assert queue(("a", "sent"), ("b", "deferred"), ("b", None)) == {"b": 2, "c": 0}

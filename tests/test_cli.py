@@ -25,12 +25,13 @@ def test_help_lists_every_job():
 
 def test_an_environments_options_overlay_the_shared_ones(spark, edge_data, tmp_path):
     (tmp_path / "shared.args").write_text(f"--source={edge_data}\n--environment=DEV\n--sender=dq@example.com\n")
-    (tmp_path / "qa.args").write_text(f"--environment=QA\n--output={tmp_path}/outbox\n")
+    (tmp_path / "qa.args").write_text(f"--environment=QA\n--output={tmp_path}\n")
     cli.main(["invalid_digest_alerts", f"@{tmp_path}/shared.args", f"@{tmp_path}/qa.args", "--as-of", "2000-03-14"])
     stored = spark.read.parquet(f"{tmp_path}/outbox").select("job", "sender", "subject")
     assert_rows(stored, [("digest", "dq@example.com", "<QA> DQ Invalid Records - 14 March 2000 - FINANCE")])
 
 
 def test_a_report_can_be_saved(spark, edge_data, tmp_path):
-    cli.main(["domain_recipients", "--input", f"data_owners={edge_data}/data_owners.parquet", "--save", f"{tmp_path}/out"])
+    owners = f"data_owners={edge_data}/data_owners.parquet"
+    cli.main(["domain_recipients", "--input", owners, "--save", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3

@@ -83,13 +83,16 @@ def test_source_profile(spark, any_data):
 def test_a_column_without_values_has_an_empty_profile(spark, tmp_path):
     source = tables.write(tmp_path, lineitem=[(1, 1, tables.NAN, None, tables.INFINITY, None, None)])
     profile = monitoring.approx_source_profile(spark, source).where("present_count = 0")
-    assert_rows(profile, [(name, 1, 0, None, None, 0, None, None, None) for name in ("l_quantity", "l_discount", "l_tax")])
+    nothing = (1, 0, None, None, 0, None, None, None)
+    assert_rows(profile, [(name, *nothing) for name in ("l_quantity", "l_discount", "l_tax")])
 
 
 def test_forecasts_beat_the_mean_and_ignore_the_future(spark, larger_sample_data, tmp_path):
     counts = statement("daily_table_counts")
-    sql = f"SELECT table_name, avg(daily_count) FROM ({counts}) WHERE run_date < '2000-03-01' GROUP BY 1 HAVING count(*) >= 28"
-    means, forecasts = dict(query(larger_sample_data, sql)), learning.volume_forecast(spark, larger_sample_data).collect()
+    sql = f"""SELECT table_name, avg(daily_count) FROM ({counts})
+              WHERE run_date < '2000-03-01' GROUP BY 1 HAVING count(*) >= 28"""
+    means = dict(query(larger_sample_data, sql))
+    forecasts = learning.volume_forecast(spark, larger_sample_data).collect()
     assert len({row[:2] for row in forecasts}) == len(forecasts) == 14 * len(means)
     errors = [
         [abs(guess / row.actual_count - 1) for guess in (row.forecast_count, means[row.table_name])]
@@ -134,7 +137,7 @@ def test_triage_ranks_incidents_first_and_its_stored_model_scores_new_days(spark
 
 def test_clusters_are_tight_and_their_centres_are_stored(spark, larger_sample_data, tmp_path):
     rules = learning.rule_behaviour_clusters(spark, larger_sample_data, output=str(tmp_path)).toPandas()
-    stored = spark.read.parquet(str(tmp_path)).orderBy("cluster_no").toPandas()
+    stored = spark.read.parquet(f"{tmp_path}/models/rule_clusters").orderBy("cluster_no").toPandas()
     assert stored.rules.tolist() == np.bincount(rules.cluster_no).tolist() and len(stored) <= 6
     points = rules[clusters.FEATURES].to_numpy()
     distances = ((points[:, None] - stored[clusters.FEATURES].to_numpy()) ** 2).sum(axis=2)

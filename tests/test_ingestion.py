@@ -70,7 +70,8 @@ def test_csv_statuses(spark, tmp_path):
         "ok": [f" 1 , {TIME} ,,, ", f"{'9' * 18},{TIME},0,0,NA", "1,1999-10-03 02:30:00,1,1,1"],
         "header": [" rule_id,rule_run_dt , col_tot_cnt,col_invld_cnt,col_invld_pct"],
         "malformed": [None, "", f"1,{TIME},1,1", f"1,{TIME},1,1,1,"],
-        "bad_key": [",,,,", f"\t1,{TIME},1,1,1", f"{'9' * 19},{TIME},x,1,1", *[f"1,{t},1,1,1" for t in impossible_times]],
+        "bad_key": [",,,,", f"\t1,{TIME},1,1,1", f"{'9' * 19},{TIME},x,1,1"]
+        + [f"1,{time},1,1,1" for time in impossible_times],
         "bad_count": [f"1,{TIME},-1,1,1", f"1,{TIME},1,1.0,1", f"1,{TIME},1\n,1,1"],
     }
     lines = [(status, line) for status, some in statuses.items() for line in some]
@@ -85,10 +86,10 @@ def test_loading_again_adds_only_the_lines_that_are_new(spark, tmp_path):
         tables.write_file(tmp_path / "result_feed.parquet" / f"{name}.parquet", "result_feed", landed)
         loaded = ingestion.ingest_result_csv(spark, str(tmp_path), output=str(output))
     assert loaded.count() == 5
-    stored = spark.read.parquet(str(output / "results"))
+    stored = spark.read.parquet(str(output / "ingested_results"))
     assert stored.columns == [*SCHEMAS["rule_results"].names, "line_id", "run_date"]
     assert_rows(stored.selectExpr("line_id", "day(run_date)"), [(0, 13), (2, 13), (3, 12)])
-    held = spark.read.parquet(str(output / "quarantine")).select("line_id", "raw_line", "reason")
+    held = spark.read.parquet(str(output / "quarantine/feed_lines")).select("line_id", "raw_line", "reason")
     assert_rows(held, [(1, "junk", "malformed"), (4, "more junk", "malformed")])
 
 
@@ -101,6 +102,6 @@ def test_loading_again_adds_only_the_lines_that_are_new(spark, tmp_path):
 )
 def test_every_faulty_row_is_quarantined_with_a_reason(spark, messy_data, tmp_path, job, count_faulty):
     faulty = job(spark, messy_data, output=str(tmp_path)).selectExpr(count_faulty).first()[0]
-    held = spark.read.parquet(str(tmp_path / "quarantine"))
+    held = spark.read.parquet(f"{tmp_path}/quarantine/*")
     assert faulty > 0
     assert tuple(held.selectExpr("count(*)", "count(reason)").first()) == (faulty, faulty)

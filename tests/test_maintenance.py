@@ -34,8 +34,8 @@ def stopped_before(commit):
 @pytest.mark.parametrize(
     ("job", "table", "stored_as"),
     [
-        (maintenance.merge_result_corrections, "rule_results", "results"),
-        (maintenance.merge_catalog_changes, "rule_catalog", "catalog"),
+        (maintenance.merge_result_corrections, "rule_results", "corrected_results"),
+        (maintenance.merge_catalog_changes, "rule_catalog", "current_catalog"),
     ],
 )
 def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing(
@@ -47,18 +47,18 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing
     assert_rows(read_versioned(spark, f"{tmp_path}/{stored_as}").drop("origin"), original)
     for _ in range(2):
         assert_matches_sql(job(spark, messy_data, output=str(tmp_path)), messy_data, statement_for(job))
-    assert not spark.read.parquet(f"{tmp_path}/quarantine").isEmpty()
+    assert not spark.read.parquet(f"{tmp_path}/quarantine/*").isEmpty()
 
 
-@pytest.mark.parametrize("commit", ["archive/commits/0000000001.json", "live/commits/0000000002.json"])
-def test_archiving_loses_and_doubles_nothing_even_if_the_cut_off_moves_after_a_stop(spark, messy_data, tmp_path, commit):
-    with stopped_before(commit):
+@pytest.mark.parametrize(("table", "version"), [("archived_results", 1), ("live_results", 2)])
+def test_archiving_keeps_each_row_once_if_the_cut_off_moves_after_a_stop(spark, messy_data, tmp_path, table, version):
+    with stopped_before(f"{table}/commits/{version:010d}.json"):
         maintenance.archive_expired_results(spark, messy_data, as_of=date(2000, 2, 29), output=str(tmp_path))
     for _ in range(2):
         maintenance.archive_expired_results(spark, messy_data, output=str(tmp_path))
     results, expired = read_results(spark, messy_data).drop("run_date"), "rule_run_dt < '1999-09-01'"
-    assert_rows(read_versioned(spark, f"{tmp_path}/archive"), results.where(expired).collect())
-    assert_rows(read_versioned(spark, f"{tmp_path}/live"), results.where(f"({expired}) IS NOT TRUE").collect())
+    assert_rows(read_versioned(spark, f"{tmp_path}/archived_results"), results.where(expired).collect())
+    assert_rows(read_versioned(spark, f"{tmp_path}/live_results"), results.where(f"({expired}) IS NOT TRUE").collect())
 
 
 def test_loads_count_once_and_the_totals_serve_any_date(spark, messy_data, tmp_path):
@@ -81,17 +81,18 @@ def test_republishing_replaces_only_the_dates_it_brings(spark, tmp_path):
         stored = maintenance.publish_results_by_day(spark, source, output=str(tmp_path / "out"))
         return {row.run_date.day: row.rows_checked for row in stored.collect()}
 
-    assert publish("first", [result(1, "2000-03-01", 5), result(1, "2000-03-02", 6), result(None, None)]) == {1: 5, 2: 6}
-    assert spark.read.parquet(str(tmp_path / "out" / "quarantine")).count() == 1
+    first = [result(1, "2000-03-01", 5), result(1, "2000-03-02", 6), result(None, None)]
+    assert publish("first", first) == {1: 5, 2: 6}
+    assert spark.read.parquet(str(tmp_path / "out/quarantine/unkeyed_results")).count() == 1
     assert publish("second", [result(2, "2000-03-02", 7)] * 2) == {1: 5, 2: 7}
 
 
 def test_reports_read_only_the_dates_they_need_from_published_results(spark, edge_data, tmp_path):
     maintenance.publish_results_by_day(spark, edge_data, output=str(tmp_path))
     # Made-up damage to a date that the volume job has no reason to open.
-    for path in (tmp_path / "results" / "run_date=1999-12-14").glob("*.parquet"):
+    for path in (tmp_path / "published_results" / "run_date=1999-12-14").glob("*.parquet"):
         path.write_bytes(b"not Parquet")
-    published = Inputs(edge_data, {"rule_results": str(tmp_path / "results")})
+    published = Inputs(edge_data, {"rule_results": str(tmp_path / "published_results")})
     assert_rows(reports.volume_trend_report(spark, published), reports.volume_trend_report(spark, edge_data).collect())
 
 

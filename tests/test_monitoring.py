@@ -21,24 +21,31 @@ def order_line(quantity, shipped):
 def test_proposed_rules_run_as_they_stand_and_find_what_the_sheet_says(spark, messy_data):
     sheet = monitoring.rule_recommendation_sheet(spark, messy_data).collect()
     assert len({row.dq_pillar for row in sheet}) == 6
-    signed_off = {"table": "lineitem", "date_column": "l_shipdate", "rules": [json.loads(row.definition) for row in sheet]}
+    rules = [json.loads(row.definition) for row in sheet]
+    signed_off = {"table": "lineitem", "date_column": "l_shipdate", "rules": rules}
     results = monitoring.run_quality_rules(spark, messy_data, rule_set=rule_set_from_json(json.dumps(signed_off)))
     totals = results.groupBy("rule_id").sum("col_tot_cnt", "col_invld_cnt")
     assert_rows(totals, [(row.rule_id, row.rows_checked, row.rows_failing) for row in sheet])
 
 
 def test_proposals_single_out_rare_faults(spark, tmp_path):
-    lines = [(key, 1, 1.0 + key % 50, 0.05, 0.1, ["A", "it's"][key % 2], tables.at("2000-01-02")) for key in range(1000)]
+    shipped = tables.at("2000-01-02")
+    lines = [(key, 1, 1.0 + key % 50, 0.05, 0.1, ["A", "it's"][key % 2], shipped) for key in range(1000)]
     faulty = [(5, 2, 9000.0, None, 0.1, "?", tables.at("1999-01-01"))]
     orders = [(key, tables.at("2000-01-01")) for key in range(1000)]
     sheet = monitoring.rule_recommendation_sheet(spark, tables.write(tmp_path, lineitem=lines + faulty, orders=orders))
-    faults = {"l_quantity": "Accuracy", "l_discount": "Completeness", "l_returnflag": "Validity", "l_shipdate": "Timeliness"}
+    faults = {
+        "l_quantity": "Accuracy",
+        "l_discount": "Completeness",
+        "l_returnflag": "Validity",
+        "l_shipdate": "Timeliness",
+    }
     found = sheet.where("rows_failing > 0").select("src_col", "dq_pillar", "rows_failing", "advice")
     assert_rows(found, [(*fault, 1, "adopt") for fault in faults.items()])
 
 
 def test_a_rerun_replaces_its_own_rules_and_dates_and_the_alert_jobs_can_read_them(spark, tmp_path):
-    output = str(tmp_path / "results")
+    output = str(tmp_path / "out")
 
     def run(name, lines, *rules):
         source, rule_set = tables.write(tmp_path / name, lineitem=lines), RuleSet("lineitem", "l_shipdate", rules)
@@ -50,7 +57,7 @@ def test_a_rerun_replaces_its_own_rules_and_dates_and_the_alert_jobs_can_read_th
     stored = run("second", [order_line(size, day) for size in (1, 50) for day in ("2000-03-13", None)], too_many)
     assert_rows(stored, [(1, 12, 1), (1, 13, 2), (1, None, 2), (2, 12, 1), (2, 13, 1), (2, None, 1)])
 
-    source = Inputs(tables.write(tmp_path, rule_catalog=[tables.entry(1)]), {"rule_results": output})
+    source = Inputs(tables.write(tmp_path, rule_catalog=[tables.entry(1)]), {"rule_results": f"{output}/rule_results"})
     digest = reports.invalid_digest(spark, source, as_of=date(2000, 3, 14))
     assert_rows(digest.select("rule_id", "invalid_percent"), [(1, 50)])
 
@@ -60,7 +67,7 @@ def test_a_capture_keeps_whole_records_and_replaces_the_one_before(spark, messy_
     only_returns = replace(monitoring.ORDER_LINE_RULES, rules=[RowRule(10, "l_returnflag = 'R'")])
     monitoring.capture_invalid_records(spark, messy_data, rule_set=only_returns, output=str(tmp_path))
     returns = spark.read.parquet(f"{messy_data}/lineitem.parquet").where("l_returnflag = 'R'").selectExpr("*", "'10'")
-    assert_rows(spark.read.parquet(str(tmp_path)), returns.collect())
+    assert_rows(spark.read.parquet(f"{tmp_path}/invalid_records/table=lineitem"), returns.collect())
 
 
 def test_rule_ids_must_differ():

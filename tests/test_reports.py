@@ -23,7 +23,7 @@ UNKNOWN = without_history(None, None, None, 70, 10)
 
 def test_the_digest_keeps_inactive_rules_of_active_domains_and_drops_total_failures(spark, edge_data):
     digest = reports.invalid_digest(spark, edge_data).select("domain", "severity_rank", "rule_id", "invalid_percent")
-    assert_rows(digest, [("FINANCE", 1, 901, 80), ("FINANCE", 2, 902, 60), ("FINANCE", 3, 902, 10), ("FINANCE", 4, 903, 5)])
+    assert_rows(digest, [("FINANCE", *row) for row in [(1, 901, 80), (2, 902, 60), (3, 902, 10), (4, 903, 5)]])
 
 
 @pytest.mark.parametrize(("domain", "findings"), [("finance", 4), ("FINANCE ", 0), ("x' OR '1'='1", 0)])

@@ -62,7 +62,8 @@ def test_numbering_in_slices_equals_a_window(spark, like_a_cluster, group):
 
 
 @pytest.mark.parametrize(
-    ("operator", "name"), [(robust.outliers, "robust_rate_outliers"), (robust.clipped_baselines, "clipped_rate_baselines")]
+    ("operator", "name"),
+    [(robust.outliers, "robust_rate_outliers"), (robust.clipped_baselines, "clipped_rate_baselines")],
 )
 def test_wide_rules_get_the_same_answer(spark, messy_data, like_a_cluster, operator, name):
     found = operator(read_results(spark, messy_data), DEFAULT_AS_OF, task_rows=5)

@@ -50,7 +50,8 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///a/"})) == "hdfs:///a"
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -91,4 +92,5 @@ def test_a_versioned_table_rewrites_only_the_months_it_is_told_to(spark, tmp_pat
     assert_rows(table.read(), dated_rows(spark, "1999-12-31", "2000-01-15", "2000-02-01", None).collect())
     assert_rows(earlier_reader, first.collect())
     assert table.folders({199912, UNDATED}) == untouched
-    assert [table.has_applied(load) for load in (Load("feed", 3), Load("feed", 4), Load("other"))] == [True, False, False]
+    assert table.has_applied(Load("feed", 3))
+    assert not table.has_applied(Load("feed", 4)) and not table.has_applied(Load("other"))

@@ -35,7 +35,7 @@ def land(folder, name, **arrivals):
 
 def forget_that_the_last_batch_finished(output):
     """Leave the checkpoint as a crash would between the sink's commit and Spark's own."""
-    commits = output / "checkpoint" / "commits"
+    (commits,) = output.glob("streams/*/checkpoint/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -68,9 +68,10 @@ def test_a_stop_between_a_batchs_two_tables_is_made_good(spark, messy_data, tmp_
         patch.setattr(Files, "publish_json", stop_in_the_second_batch)
         job(spark, messy_data, output=str(tmp_path))
     assert_matches_sql(job(spark, messy_data, output=str(tmp_path)), messy_data, statement_for(job))
-    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+    folder = tmp_path / "streams/ingest_feed"
+    assert len(list(folder.glob("checkpoint/commits/[0-9]*"))) == 3
     rejected = f"SELECT line_id, status AS reason FROM ({statement('ingest_result_csv')}) WHERE status <> 'ok'"
-    assert_matches_sql(read_versioned(spark, f"{tmp_path}/quarantine").select("line_id", "reason"), messy_data, rejected)
+    assert_matches_sql(read_versioned(spark, f"{folder}/quarantine").select("line_id", "reason"), messy_data, rejected)
 
 
 def test_a_late_run_joins_two_bursts_across_the_end_of_a_month(spark, tmp_path):
@@ -82,7 +83,7 @@ def test_a_late_run_joins_two_bursts_across_the_end_of_a_month(spark, tmp_path):
     assert bursts("first", "2000-01-31 23:00", "2000-02-01 03:00", "2000-02-01 05:00:01").count() == 3
     assert_rows(
         bursts("second", "2000-02-01 01:00").select("first_run_at", "last_run_at", "runs"),
-        [(at("2000-01-31 23:00"), at("2000-02-01 03:00"), 3), (at("2000-02-01 05:00:01"), at("2000-02-01 05:00:01"), 1)],
+        [(at("2000-01-31 23:00"), at("2000-02-01 03:00"), 3), (*[at("2000-02-01 05:00:01")] * 2, 1)],
     )
 
 
