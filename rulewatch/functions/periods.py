@@ -74,8 +74,8 @@ def value_in_period(value: Column, period: Period) -> Column:
 
 
 def week_number(day: Column) -> Column:
-    """A number that goes up by one every Sunday, for range frames over weeks."""
-    return F.floor(F.unix_date(week_start(day)) / 7)
+    """A number that goes up by one every Sunday, for range frames over weeks. Day 0 was a Thursday."""
+    return F.floor((F.unix_date(day) + 4) / 7)
 
 
 def month_number(day: Column) -> Column:

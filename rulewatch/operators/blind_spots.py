@@ -2,16 +2,16 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewatch.functions.numbers import finite, percent_of
 from rulewatch.functions.periods import at_hour, days_before, seconds_between
 from rulewatch.functions.text import has_recipient, normalize_domain
-from rulewatch.operators.catalog import TABLE_DETAILS, active_rules, rule_details, rule_tables
+from rulewatch.operators.catalog import TABLE_DETAILS, active_rules, rule_details
 from rulewatch.operators.joins import flag_known, lookup
 from rulewatch.operators.results import (
-    RULE_DAY,
+    daily_rule_counts,
     daily_table_counts,
     keyed,
     on_run_day,
@@ -21,6 +21,7 @@ from rulewatch.operators.results import (
 from rulewatch.operators.retention import distinct_runs
 from rulewatch.operators.routing import with_threshold
 from rulewatch.sources.schemas import RUN_COLUMNS, RUN_VALUES
+from rulewatch.sources.scratch import materialize
 
 # A table's usual size is its median on the same weekday of so many earlier weeks, if enough have a count.
 USUAL_WEEKS = 8
@@ -30,16 +31,20 @@ MIN_USUAL_WEEKS = 3
 def silent_rules(results: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
     """Active rules without a result on the run day, judged against the longest pause they ever took."""
     run_day = days_before(as_of, 1)
-    active = active_rules(catalog).select("rule_id").dropna()
-    silent = active.distinct().join(on_run_day(results, as_of).select("rule_id").distinct(), "rule_id", "left_anti")
-    gap = F.datediff("run_date", F.lag("run_date").over(Window.partitionBy("rule_id").orderBy("run_date")))
-    rhythm = (
-        lookup(results.where(F.col("run_date") < run_day), silent, "rule_id", "left_semi")
-        .select(*RULE_DAY)
-        .distinct()
-        .withColumn("gap", gap)
+    dates = (
+        results.where(F.col("run_date") <= run_day)
         .groupBy("rule_id")
-        .agg(F.max("run_date").alias("last_run_date"), F.max("gap").alias("longest_gap"))
+        .agg(F.sort_array(F.collect_set("run_date")).alias("dates"))
+    )
+    gaps = F.transform("dates", lambda day, position: F.datediff(day, F.get("dates", position - 1)))
+    silent = (
+        active_rules(catalog)
+        .select("rule_id")
+        .dropna()
+        .distinct()
+        .join(dates, "rule_id", "left")
+        .withColumns({"last_run_date": F.array_max("dates"), "longest_gap": F.array_max(gaps)})
+        .where(~F.col("last_run_date").eqNullSafe(run_day))
     )
     days_silent = F.datediff(run_day, "last_run_date")
     status = (
@@ -47,7 +52,7 @@ def silent_rules(results: DataFrame, catalog: DataFrame, as_of: date) -> DataFra
         .when(days_silent <= F.col("longest_gap"), "within_schedule")
         .otherwise("overdue")
     )
-    return silent.join(rhythm, "rule_id", "left").select(
+    return silent.select(
         "rule_id", "last_run_date", days_silent.alias("days_silent"), "longest_gap", status.alias("status")
     )
 
@@ -111,19 +116,15 @@ def coverage_gaps(catalog: DataFrame, owners: DataFrame) -> DataFrame:
 def count_disagreements(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Dates on which some of a table's active rules saw less than nine tenths of what another saw."""
     table_day = ["table_name", "run_date"]
-    rule_counts = (
-        keyed(results)
-        .where(F.col("col_tot_cnt") >= 0)
-        .groupBy(*RULE_DAY)
-        .agg(F.max("col_tot_cnt").alias("rule_count"))
-    )
-    counts = lookup(rule_counts, rule_tables(active_rules(catalog)), "rule_id")
+    # Most of a table's rules agree, so its distinct counts are far fewer than its rules.
+    counts = daily_rule_counts(results, catalog).groupBy(*table_day, "rule_count").agg(F.count("*").alias("rules"))
+    counts = materialize(counts)
     # Nine tenths, rounded up, in whole numbers that cannot overflow.
     enough = F.col("largest_count") - F.expr("largest_count div 10")
     disputed = (
         counts.groupBy(*table_day)
         .agg(
-            F.count("*").alias("rules_run"),
+            F.sum("rules").alias("rules_run"),
             F.min("rule_count").alias("smallest_count"),
             F.max("rule_count").alias("largest_count"),
         )
@@ -133,7 +134,7 @@ def count_disagreements(results: DataFrame, catalog: DataFrame) -> DataFrame:
         lookup(counts, disputed, table_day)
         .where(F.col("rule_count") < enough)
         .groupBy(*disputed.columns)
-        .agg(F.count("*").alias("short_rules"))
+        .agg(F.sum("rules").alias("short_rules"))
         .select(*table_day, "rules_run", "short_rules", "smallest_count", "largest_count")
     )
 

@@ -65,14 +65,17 @@ def daily_rates(results: DataFrame) -> DataFrame:
     )
 
 
+def daily_rule_counts(results: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The most rows that each active rule checked on each date (``rule_count``), once per table of the rule."""
+    counted = keyed(results).where(F.col("col_tot_cnt") >= 0)
+    per_rule = counted.groupBy(*RULE_DAY).agg(F.max("col_tot_cnt").alias("rule_count"))
+    return lookup(per_rule, rule_tables(active_rules(catalog)), "rule_id")
+
+
 def daily_table_counts(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """A table's size on each date (``daily_count``): the most rows that any of its active rules checked."""
-    counted = keyed(results).where(F.col("col_tot_cnt") >= 0)
-    return (
-        lookup(counted, rule_tables(active_rules(catalog)), "rule_id")
-        .groupBy("table_name", "run_date")
-        .agg(F.max("col_tot_cnt").alias("daily_count"))
-    )
+    per_table = daily_rule_counts(results, catalog).groupBy("table_name", "run_date")
+    return per_table.agg(F.max("rule_count").alias("daily_count"))
 
 
 def as_series(daily: DataFrame, key: str, value: str) -> DataFrame:

@@ -9,7 +9,7 @@ from rulewatch.functions.periods import month_start
 from rulewatch.operators.catalog import rule_domains
 from rulewatch.operators.joins import lookup
 from rulewatch.operators.rate import BASELINES, baseline_span
-from rulewatch.operators.results import in_period, measured, partial_failures
+from rulewatch.operators.results import RULE_DAY, in_period, measured, partial_failures
 
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2_000
@@ -31,10 +31,11 @@ def rate_quantiles(results: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def daily_failure_sketches(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per domain and date, the number of partial failures and a sketch of the rules that had them."""
+    per_rule = partial_failures(results).groupBy(*RULE_DAY).agg(F.count("*").alias("runs"))
     return (
-        lookup(partial_failures(results), rule_domains(catalog), "rule_id")
+        lookup(per_rule, rule_domains(catalog), "rule_id")
         .groupBy("domain", "run_date")
-        .agg(F.count("*").alias("failing_runs"), F.hll_sketch_agg("rule_id", SKETCH_BITS).alias("rules_sketch"))
+        .agg(F.sum("runs").alias("failing_runs"), F.hll_sketch_agg("rule_id", SKETCH_BITS).alias("rules_sketch"))
     )
 
 

@@ -66,17 +66,19 @@ def baselines_from_totals(rule_days: DataFrame, as_of: date) -> DataFrame:
 def domain_period_parts(results: DataFrame, domains: DataFrame, hours: int, step_hours: int) -> DataFrame:
     """What results add to ``DOMAIN_PERIODS``: periods of ``hours`` that start every ``step_hours``.
 
-    Results are summed per step first, so only those sums are repeated for the overlapping periods.
+    Results are summed per rule and step before they meet their domains, and per domain and step
+    before they are repeated for the overlapping periods.
     """
     if hours % step_hours:
         raise ValueError("a period must last a whole number of steps")
     step = f"{step_hours} hours"
-    per_result = lookup(results.where(has_sound_counts()), domains, "rule_id").select(
-        "domain",
+    per_result = results.where(has_sound_counts()).select(
+        "rule_id",
         F.window("rule_run_dt", step)["start"].alias("window_start"),
         F.lit(1).cast("long").alias("runs"),
         F.col("col_tot_cnt").alias("rows_checked"),
         F.col("col_invld_cnt").alias("rows_invalid"),
     )
-    period_start = F.window("window_start", f"{hours} hours", step)["start"]
-    return DOMAIN_PERIODS.combine(per_result).withColumn("window_start", period_start)
+    per_rule = Totals(["rule_id", "window_start"], DOMAIN_PERIODS.combiners).combine(per_result)
+    per_domain = DOMAIN_PERIODS.combine(lookup(per_rule, domains, "rule_id"))
+    return per_domain.withColumn("window_start", F.window("window_start", f"{hours} hours", step)["start"])

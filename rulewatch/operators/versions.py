@@ -96,8 +96,7 @@ def _whole_hours(runs: DataFrame, periods: DataFrame, period_hours: int) -> Data
     def block(hour: str) -> Column:
         return F.floor(F.col(hour) / period_hours)
 
-    edited = lookup(runs, periods.select("rule_id").distinct(), "rule_id", "left_semi")
-    hourly = _sum_runs(edited, "rule_id", "hour").withColumn("block", block("hour"))
+    hourly = _sum_runs(runs, "rule_id", "hour").withColumn("block", block("hour"))
     placed = periods.withColumns({"first_hour": _hour(F.col("start")), "last_hour": _hour(F.col("end"))})
     placed = placed.withColumn("block", F.explode(F.sequence(block("first_hour"), block("last_hour"))))
     return (

@@ -104,10 +104,13 @@ def incremental_rate_baselines(
     """
     results, root = read_results(spark, source), output_folder(spark, output, "rule_day_totals")
     if load_name is None:
-        names = ["history before the month", "history before the week", "rest of the history"]
-        arrival = F.to_date("loaded_at")
-        load = F.when(arrival < month_start(as_of), 0).when(arrival < week_start(as_of), 1).otherwise(2)
-        loads = {name: results.where(load == position) for position, name in enumerate(names)}
+        arrival, month = F.to_date("loaded_at"), month_start(as_of)
+        week = F.greatest(month, week_start(as_of))
+        loads = {
+            "history before the month": results.where(arrival < month),
+            "history before the week": results.where((arrival >= month) & (arrival < week)),
+            "rest of the history": results.where((arrival >= week) | arrival.isNull()),
+        }
     else:
         loads = {load_name: results}
     for name, rows in loads.items():

@@ -7,7 +7,7 @@ So every change goes to a new folder, and counts only once a small commit file l
     <root>/commits/0000000007.json
 
 A run that stops before its commit leaves the previous version readable. A table has one writer at
-a time. Nothing is deleted: folders that the newest commit does not list can be expired from outside.
+a time. Nothing is ever deleted here; ``obsolete_folders`` says what can be expired from outside.
 """
 
 from collections.abc import Collection, Iterable
@@ -38,6 +38,7 @@ class Commit(NamedTuple):
     folders: list[str]
     loads: dict[str, int]
     schema: dict
+    dated_by: str | None = None
 
 
 def _month_of(folder: str) -> int:
@@ -53,12 +54,16 @@ def is_versioned(spark: SparkSession, root: str) -> bool:
     return bool(Files(spark, root).names(f"{root}/commits"))
 
 
-def read_versioned(spark: SparkSession, root: str) -> DataFrame:
-    """The current rows of the versioned table at ``root``."""
+def open_versioned(spark: SparkSession, root: str) -> "VersionedTable":
+    """The versioned table that a job has stored at ``root``."""
     commit = _newest_commit(Files(spark, root), root)
     if commit.version == 0:
         raise FileNotFoundError(f"{root} holds no versioned table")
-    return VersionedTable(spark, root, StructType.fromJson(commit.schema)).read_folders(commit.folders)
+    return VersionedTable(spark, root, StructType.fromJson(commit.schema), commit.dated_by)
+
+
+def read_versioned(spark: SparkSession, root: str) -> DataFrame:
+    return open_versioned(spark, root).read()
 
 
 class VersionedTable:
@@ -92,6 +97,13 @@ class VersionedTable:
         """The folders that hold the table now, relative to its root. Their content never changes."""
         return [folder for folder in self._head().folders if months is None or _month_of(folder) in months]
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced months and abandoned writes. Once no query reads them, they can be deleted."""
+        head, data = self._head(), f"{self.root}/data"
+        batches = [name for name in self._files.names(data) if int(name.partition("-")[0]) <= head.version]
+        written = {f"data/{batch}/{name}" for batch in batches for name in self._files.names(f"{data}/{batch}")}
+        return sorted(f"{self.root}/{folder}" for folder in written - set(head.folders))
+
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         return self.read_folders(self.folders(months))
 
@@ -125,5 +137,6 @@ class VersionedTable:
 
     def _commit(self, head: Commit, dropped: Collection[int], added: list[str], loads: Iterable[Load]) -> None:
         kept = [folder for folder in head.folders if _month_of(folder) not in dropped]
-        commit = Commit(head.version + 1, kept + added, head.loads | dict(loads), self.schema.jsonValue())
+        applied = head.loads | dict(loads)
+        commit = Commit(head.version + 1, kept + added, applied, self.schema.jsonValue(), self.dated_by)
         self._files.publish_json(f"{self.root}/commits/{commit.version:010d}.json", commit._asdict())

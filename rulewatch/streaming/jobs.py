@@ -147,8 +147,9 @@ def stream_failure_bursts(
 ) -> DataFrame:
     """Keep ``bursts`` of a table's badly failing runs that come close together. A late run can join two of them."""
     job = StreamJob(spark, source, "failure_bursts", output, poll_seconds)
-    runs = steps.single_run_bursts(job.read("rule_results"), materialize(rule_tables(read_catalog(spark, source))))
-    table = job.table("bursts", runs.schema, "first_run_at")
+    runs = steps.single_run_bursts(job.read("rule_results"))
+    tables = materialize(rule_tables(read_catalog(spark, source)))
+    table = job.table("bursts", steps.table_bursts(runs, tables).schema, "first_run_at")
     start, end = epoch_seconds(F.col("first_run_at")), epoch_seconds(F.col("last_run_at") + steps.BURST_PAUSE)
 
     def store(batch: DataFrame, load: Load) -> None:
@@ -156,7 +157,8 @@ def stream_failure_bursts(
             return
         batch_start, batch_end = batch.select(F.min(start)).scalar(), batch.select(F.max(end)).scalar()
         months = table.months_of(table.read().where((end >= batch_start) & (start <= batch_end)))
-        table.replace(steps.merge_bursts(table.read(months).unionByName(batch)), months, load)
+        bursts = table.read(months).unionByName(steps.table_bursts(batch, tables))
+        table.replace(steps.merge_bursts(bursts), months, load)
 
     job.for_each_batch(runs, store)
     return table.read()

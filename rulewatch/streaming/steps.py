@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rulewatch.functions.periods import current_week
@@ -68,40 +68,52 @@ def newest_status(statuses: DataFrame) -> DataFrame:
     return statuses.groupBy("rule_id").agg(F.max_by(F.struct(*statuses.columns), "runs").alias("row")).select("row.*")
 
 
-def single_run_bursts(results: DataFrame, tables: DataFrame) -> DataFrame:
-    """Every badly failing run as a burst of its own, for each table of its rule."""
-    return lookup(measured(results).where(F.col("col_invld_pct") > BURST_PERCENT), tables, "rule_id").select(
-        "table_name",
-        F.col("rule_run_dt").alias("first_run_at"),
-        F.col("rule_run_dt").alias("last_run_at"),
-        F.lit(1).cast("long").alias("runs"),
-        F.col("col_invld_pct").alias("peak_pct"),
+def single_run_bursts(results: DataFrame) -> DataFrame:
+    """Every badly failing run as a burst of its own."""
+    return (
+        measured(results)
+        .where(F.col("col_invld_pct") > BURST_PERCENT)
+        .select(
+            "rule_id",
+            F.col("rule_run_dt").alias("first_run_at"),
+            F.col("rule_run_dt").alias("last_run_at"),
+            F.lit(1).cast("long").alias("runs"),
+            F.col("col_invld_pct").alias("peak_pct"),
+        )
     )
 
 
-def merge_bursts(bursts: DataFrame) -> DataFrame:
-    """Merge a table's bursts that overlap or follow each other within the pause.
-
-    Bursts that start in the same pause-long slot certainly belong together. Merging those first
-    leaves the window a dozen rows per table and day, however often its rules run.
-    """
-    combined = [
+def _as_one_burst(bursts: GroupedData) -> DataFrame:
+    return bursts.agg(
         F.min("first_run_at").alias("first_run_at"),
         F.max("last_run_at").alias("last_run_at"),
         F.sum("runs").alias("runs"),
         F.max("peak_pct").alias("peak_pct"),
-    ]
+    )
+
+
+def _merge_slots(bursts: DataFrame, key: str) -> DataFrame:
+    """Bursts that start in the same pause-long slot certainly belong together. That leaves a dozen per day."""
+    slot = F.window("first_run_at", f"{BURST_PAUSE.total_seconds():.0f} seconds")
+    return _as_one_burst(bursts.groupBy(key, slot)).drop("window")
+
+
+def table_bursts(rule_bursts: DataFrame, tables: DataFrame) -> DataFrame:
+    """Credit each rule's bursts to each of its tables."""
+    credited = lookup(_merge_slots(rule_bursts, "rule_id"), tables, "rule_id")
+    return credited.select("table_name", "first_run_at", "last_run_at", "runs", "peak_pct")
+
+
+def merge_bursts(bursts: DataFrame) -> DataFrame:
+    """Merge a table's bursts that overlap or follow each other within the pause."""
     in_order = Window.partitionBy("table_name").orderBy("first_run_at")
     reach = F.max("last_run_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + BURST_PAUSE
-    return (
-        bursts.groupBy("table_name", F.window("first_run_at", f"{BURST_PAUSE.seconds} seconds"))
-        .agg(*combined)
+    numbered = (
+        _merge_slots(bursts, "table_name")
         .withColumn("starts_anew", F.col("first_run_at") > reach)
         .withColumn("burst_no", F.count_if("starts_anew").over(in_order))
-        .groupBy("table_name", "burst_no")
-        .agg(*combined)
-        .drop("burst_no")
     )
+    return _as_one_burst(numbered.groupBy("table_name", "burst_no")).drop("burst_no")
 
 
 def reported_findings(results: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from rulewatch.sources.inputs import read_catalog, read_results
 from rulewatch.sources.schemas import SchemaError
 from rulewatch.sources.scratch import materialize, shared_folder
 from rulewatch.sources.sinks import DatedTable
-from rulewatch.sources.versioned import UNDATED, Load, VersionedTable
+from rulewatch.sources.versioned import UNDATED, Load, VersionedTable, open_versioned
 from tests.compare import assert_rows
 
 
@@ -86,11 +86,13 @@ def test_a_versioned_table_rewrites_only_the_months_it_is_told_to(spark, tmp_pat
     assert table.read().isEmpty() and not table.exists()
     table.append(first, Load("feed", 3))
     untouched, earlier_reader = table.folders({199912, UNDATED}), table.read()
+    (replaced,) = table.folders({200001})
 
     change = dated_rows(spark, "2000-01-15", "2000-02-01")
     table.replace(change, table.months_of(change))
     assert_rows(table.read(), dated_rows(spark, "1999-12-31", "2000-01-15", "2000-02-01", None).collect())
     assert_rows(earlier_reader, first.collect())
     assert table.folders({199912, UNDATED}) == untouched
+    assert open_versioned(spark, str(tmp_path)).obsolete_folders() == [f"{tmp_path}/{replaced}"]
     assert table.has_applied(Load("feed", 3))
     assert not table.has_applied(Load("feed", 4)) and not table.has_applied(Load("other"))
