@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
+from decimal import ROUND_CEILING, ROUND_FLOOR, Context
 from itertools import product
 from typing import NamedTuple
 
@@ -11,12 +12,16 @@ from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, T
 
 from rulewatch.functions.numbers import finite
 from rulewatch.operators.rules import ParentRule, RowRule, Rule, UniqueRule, count_failures, flag_failures
-from rulewatch.operators.sketches import QUANTILE_ACCURACY, SKETCH_BITS
+from rulewatch.operators.sketches import SKETCH_BITS
 from rulewatch.sources.rule_files import rule_to_json
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
 
+# A KLL sketch of this size takes under 100 kB, and 99 in 100 of its ranks are off by less than 0.1%.
+QUANTILE_SKETCH_SIZE = 4_000
+MERGE_LANES = 1_024
+
 # A text column is a code list if values that each make up this share of it cover this much of it together.
 COMMON_VALUE_SHARE = 0.01
 CODE_LIST_COVERAGE = 0.95
@@ -39,26 +44,43 @@ def columns_of_type(table: DataFrame, kinds: type | tuple[type, ...]) -> list[st
 def numeric_profile(table: DataFrame) -> DataFrame:
     """One row per numeric column, from a single pass. Null, NaN and infinite values count as missing.
 
-    The counts and extremes are exact. The number of distinct values and the quantiles are estimates.
+    The counts and extremes are exact. The number of distinct values and the quantiles come from
+    sketches, which are merged in two steps so that no task receives one from every input split.
     """
     whole_numbers = columns_of_type(table, IntegralType)
 
-    def profile(name: str) -> Column:
+    def summary(name: str) -> Column:
         value = finite(F.col(name).cast("double"))
         identity = F.col(name).cast("long") if name in whole_numbers else F.when(value.isNotNull(), F.xxhash64(value))
-        estimates = F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY)
         return F.struct(
             F.lit(name).alias("column_name"),
-            (F.count("*") - F.count(value)).alias("missing_count"),
-            F.count(value).alias("present_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(identity, SKETCH_BITS)).alias("distinct_count"),
-            *[estimates[position].alias(label) for position, label in enumerate(QUANTILES)],
+            F.count("*").alias("rows"),
+            F.count(value).alias("present"),
+            F.min(value).alias("lowest"),
+            F.max(value).alias("highest"),
+            F.hll_sketch_agg(identity, SKETCH_BITS).alias("distinct"),
+            F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias("ranks"),
         )
 
-    profiles = F.array(*map(profile, columns_of_type(table, NumericType)))
-    return table.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    present = F.coalesce(F.sum("present"), F.lit(0))
+    ranks = F.when(present > 0, F.kll_merge_agg_double("ranks", QUANTILE_SKETCH_SIZE))
+    names = columns_of_type(table, NumericType)
+    every_column = table.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
+    return (
+        table.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("_lane")
+        .agg(F.inline(F.array(*map(summary, names))))
+        .unionByName(every_column, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            (F.coalesce(F.sum("rows"), F.lit(0)) - present).alias("missing_count"),
+            present.alias("present_count"),
+            F.min("lowest").alias("min_value"),
+            F.max("highest").alias("max_value"),
+            F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("distinct_count"),
+            *[F.kll_sketch_get_quantile_double(ranks, F.lit(share)).alias(name) for name, share in QUANTILES.items()],
+        )
+    )
 
 
 def code_lists(table: DataFrame) -> dict[str, list[str]]:
@@ -86,6 +108,12 @@ def _completeness(table: DataFrame) -> Iterator[Proposal]:
         yield Proposal(name, "Completeness", f"{name} is filled in", RowRule(0, f"`{name}` IS NULL{also}"))
 
 
+def _two_digits(bound: float, direction: str) -> str:
+    """A bound widened to two significant digits, which is all that an estimate supports."""
+    widened = Context(prec=2, rounding=direction).create_decimal(f"{bound:.12g}")
+    return f"{max(-1e308, min(float(widened), 1e308)):.12g}"
+
+
 def _ranges(profiles: Sequence[Row], identifiers: Sequence[str]) -> Iterator[Proposal]:
     """Measures stay within half a spread of their central 98%. Identifiers grow, so they only keep their sign."""
     for column in profiles:
@@ -98,7 +126,8 @@ def _ranges(profiles: Sequence[Row], identifiers: Sequence[str]) -> Iterator[Pro
             continue
         margin = (column.p99 - column.p01) / 2
         floor = 0 if column.p01 >= 0 else float("-inf")
-        low, high = f"{max(column.p01 - margin, floor):.12g}", f"{column.p99 + margin:.12g}"
+        low = _two_digits(max(column.p01 - margin, floor), ROUND_FLOOR)
+        high = _two_digits(column.p99 + margin, ROUND_CEILING)
         rule = RowRule(0, f"NOT isnan(`{name}`) AND `{name}` NOT BETWEEN {low} AND {high}")
         yield Proposal(name, "Accuracy", f"{name} lies between {low} and {high}", rule)
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulewatch.functions.numbers import exact
+from rulewatch.functions.numbers import exact, finite
 from rulewatch.functions.periods import VOLUME_LOOKBACK_MONTHS, month_number, months_before, week_number
 from rulewatch.operators import rate, routing, volume
 from rulewatch.operators.joins import lookup
@@ -60,8 +60,14 @@ def _stretch_baselines(runs: DataFrame) -> DataFrame:
     return runs.groupBy(*STRETCH).agg(*sums).select(*STRETCH, "low_pct", "peak_pct", *map(mean, rate.BASELINES))
 
 
+def _spikes(runs: DataFrame, distance: Column, threshold: float) -> DataFrame:
+    # Six decimals keep a distance of exactly the threshold from tipping over on floating-point noise.
+    rounded = (F.rint(distance * 1e6) / 1e6).alias("rounded_distance")
+    return runs.select(*RULE_DAY, distance.alias("distance"), rounded).where(F.col("rounded_distance") > threshold)
+
+
 def spiking_runs(results: DataFrame, threshold: float) -> DataFrame:
-    """Every result of the history that spikes, with its ``distance`` from its furthest baseline.
+    """Every result of a rule that ever spiked, with its ``distance`` from its furthest baseline.
 
     A stretch's furthest result is its lowest or its highest, so results are looked at one by one
     only in the stretches where one of those two spikes.
@@ -69,19 +75,20 @@ def spiking_runs(results: DataFrame, threshold: float) -> DataFrame:
     runs = _with_calendar(measured(results))
     furthest = F.greatest(rate.largest_distance(F.col("low_pct")), rate.largest_distance(F.col("peak_pct")))
     suspects = materialize(_stretch_baselines(runs).where(furthest > threshold).drop("low_pct", "peak_pct"))
-    distance = rate.largest_distance(F.col("col_invld_pct"))
-    # Six decimals keep a distance of exactly the threshold from tipping over on floating-point noise.
-    return (
-        lookup(runs, suspects, STRETCH)
-        .select(*RULE_DAY, distance.alias("distance"), (F.rint(distance * 1e6) / 1e6).alias("rounded_distance"))
-        .where(F.col("rounded_distance") > threshold)
-    )
+    return _spikes(lookup(runs, suspects, STRETCH), rate.largest_distance(F.col("col_invld_pct")), threshold)
+
+
+def _spikes_without_rule(results: DataFrame, threshold: float) -> DataFrame:
+    """A result without a rule has no baseline, so the daily job measures it against zero."""
+    orphans = results.where(F.col("rule_id").isNull() & F.col("run_date").isNotNull())
+    return _spikes(orphans, F.abs(finite(F.col("col_invld_pct"))), threshold)
 
 
 def rate_spike_history(results: DataFrame, catalog: DataFrame, threshold: float) -> DataFrame:
     """Per date and table with spikes: how many runs spiked, and the furthest of them."""
     per_rule = (
         spiking_runs(results, threshold)
+        .unionByName(_spikes_without_rule(results, threshold))
         .groupBy(*RULE_DAY)
         .agg(F.count("*").alias("runs"), F.max("distance").alias("distance"))
     )

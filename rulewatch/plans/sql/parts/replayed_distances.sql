@@ -1,5 +1,5 @@
 -- Every result's largest distance from the baselines of the day after it.
-WITH results AS (SELECT * FROM $measured_results),
+WITH results AS (SELECT * FROM $dated_results WHERE run_date IS NOT NULL AND pct IS NOT NULL),
 days AS (
     SELECT DISTINCT rule_id, run_date AS day,
            run_date + 1 - CAST(dayofweek(run_date + 1) AS INTEGER) AS sunday,
@@ -18,4 +18,4 @@ baselines AS (
 SELECT rule_id, run_date,
        greatest(abs(pct - coalesce(week, 0)), abs(pct - coalesce(one, 0)),
                 abs(pct - coalesce(three, 0)), abs(pct - coalesce(six, 0))) AS distance
-FROM results JOIN baselines USING (rule_id, run_date)
+FROM results LEFT JOIN baselines USING (rule_id, run_date)

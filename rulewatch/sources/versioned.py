@@ -6,10 +6,11 @@ So every change goes to a new folder, and counts only once a small commit file l
     <root>/data/<version>-<token>/month=200003/part-....parquet
     <root>/commits/0000000007.json
 
-A run that stops before its commit leaves the previous version readable. A table has one writer at
-a time. Nothing is ever deleted here; ``obsolete_folders`` says what can be expired from outside.
+A table takes one writer at a time: one that finds the table changed under it fails. Nothing is ever
+deleted here; ``obsolete_folders`` says what can be expired from outside.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterable
 from datetime import date
 from typing import NamedTuple
@@ -38,32 +39,16 @@ class Commit(NamedTuple):
     folders: list[str]
     loads: dict[str, int]
     schema: dict
-    dated_by: str | None = None
+    dated_by: str | None
 
 
 def _month_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def _newest_commit(files: Files, root: str) -> Commit:
+def _newest_commit(files: Files, root: str) -> Commit | None:
     commits = files.names(f"{root}/commits")
-    return Commit(**files.read_json(f"{root}/commits/{commits[-1]}")) if commits else Commit(0, [], {}, {})
-
-
-def is_versioned(spark: SparkSession, root: str) -> bool:
-    return bool(Files(spark, root).names(f"{root}/commits"))
-
-
-def open_versioned(spark: SparkSession, root: str) -> "VersionedTable":
-    """The versioned table that a job has stored at ``root``."""
-    commit = _newest_commit(Files(spark, root), root)
-    if commit.version == 0:
-        raise FileNotFoundError(f"{root} holds no versioned table")
-    return VersionedTable(spark, root, StructType.fromJson(commit.schema), commit.dated_by)
-
-
-def read_versioned(spark: SparkSession, root: str) -> DataFrame:
-    return open_versioned(spark, root).read()
+    return Commit(**files.read_json(f"{root}/commits/{commits[-1]}")) if commits else None
 
 
 class VersionedTable:
@@ -72,15 +57,16 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: StructType, dated_by: str | None = None) -> None:
         self.spark, self.root, self.schema, self.dated_by = spark, root, schema, dated_by
         self._files = Files(spark, root)
+        self._head = _newest_commit(self._files, root) or Commit(0, [], {}, schema.jsonValue(), dated_by)
 
     def exists(self) -> bool:
-        return self._head().version > 0
+        return self._head.version > 0
 
     def has_applied(self, load: Load) -> bool:
-        return self._head().loads.get(load.name, -1) >= load.number
+        return self._head.loads.get(load.name, -1) >= load.number
 
     def months(self) -> set[int]:
-        return set(map(_month_of, self._head().folders))
+        return set(map(_month_of, self._head.folders))
 
     def months_before(self, day: date) -> set[int]:
         """The stored months that end before the month of ``day``."""
@@ -94,15 +80,15 @@ class VersionedTable:
         return stored & {row[0] for row in rows.select(self._month()).distinct().collect()}
 
     def folders(self, months: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the table now, relative to its root. Their content never changes."""
-        return [folder for folder in self._head().folders if months is None or _month_of(folder) in months]
+        """The folders that hold the table, relative to its root. Their content never changes."""
+        return [folder for folder in self._head.folders if months is None or _month_of(folder) in months]
 
     def obsolete_folders(self) -> list[str]:
         """The folders of replaced months and abandoned writes. Once no query reads them, they can be deleted."""
-        head, data = self._head(), f"{self.root}/data"
-        batches = [name for name in self._files.names(data) if int(name.partition("-")[0]) <= head.version]
+        data = f"{self.root}/data"
+        batches = [name for name in self._files.names(data) if int(name.partition("-")[0]) <= self._head.version]
         written = {f"data/{batch}/{name}" for batch in batches for name in self._files.names(f"{data}/{batch}")}
-        return sorted(f"{self.root}/{folder}" for folder in written - set(head.folders))
+        return sorted(f"{self.root}/{folder}" for folder in written - set(self._head.folders))
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         return self.read_folders(self.folders(months))
@@ -118,25 +104,44 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, months: Collection[int], *loads: Load) -> None:
         """In one commit, drop the given months, add ``rows`` and note the loads as applied."""
-        head = self._head()
-        batch = f"data/{head.version + 1:010d}-{uuid4().hex[:8]}"
+        batch = f"data/{self._head.version + 1:010d}-{uuid4().hex[:8]}"
         placed = rows.select(*self.schema.names, self._month().alias("month"))
         placed.write.partitionBy("month").parquet(f"{self.root}/{batch}")
-        self._commit(head, months, [f"{batch}/{name}" for name in self._files.names(f"{self.root}/{batch}")], loads)
+        self._commit(months, [f"{batch}/{name}" for name in self._files.names(f"{self.root}/{batch}")], loads)
 
     def drop(self, months: Collection[int]) -> None:
-        self._commit(self._head(), months, [], ())
+        self._commit(months, [], ())
+
+    def compact(self) -> None:
+        """Rewrite each month that appends have spread over several folders as one."""
+        scattered = {month for month, count in Counter(map(_month_of, self._head.folders)).items() if count > 1}
+        if scattered:
+            self.replace(self.read(scattered), scattered)
 
     def _month(self) -> Column:
         if self.dated_by is None:
             return F.lit(UNDATED)
         return F.coalesce(F.year(self.dated_by) * 100 + F.month(self.dated_by), F.lit(UNDATED))
 
-    def _head(self) -> Commit:
-        return _newest_commit(self._files, self.root)
-
-    def _commit(self, head: Commit, dropped: Collection[int], added: list[str], loads: Iterable[Load]) -> None:
+    def _commit(self, dropped: Collection[int], added: list[str], loads: Iterable[Load]) -> None:
+        head = self._head
         kept = [folder for folder in head.folders if _month_of(folder) not in dropped]
-        applied = head.loads | dict(loads)
-        commit = Commit(head.version + 1, kept + added, applied, self.schema.jsonValue(), self.dated_by)
+        commit = head._replace(version=head.version + 1, folders=kept + added, loads=head.loads | dict(loads))
         self._files.publish_json(f"{self.root}/commits/{commit.version:010d}.json", commit._asdict())
+        self._head = commit
+
+
+def is_versioned(spark: SparkSession, root: str) -> bool:
+    return Files(spark, root).exists(f"{root}/commits")
+
+
+def open_versioned(spark: SparkSession, root: str) -> VersionedTable:
+    """The versioned table that a job has stored at ``root``."""
+    commit = _newest_commit(Files(spark, root), root)
+    if commit is None:
+        raise FileNotFoundError(f"{root} holds no versioned table")
+    return VersionedTable(spark, root, StructType.fromJson(commit.schema), commit.dated_by)
+
+
+def read_versioned(spark: SparkSession, root: str) -> DataFrame:
+    return open_versioned(spark, root).read()

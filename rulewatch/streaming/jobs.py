@@ -1,7 +1,7 @@
 """The streaming jobs."""
 
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from rulewatch.functions.numbers import percent_of
 from rulewatch.functions.periods import current_week, epoch_seconds
 from rulewatch.operators import digest, parsing, rate, totals
-from rulewatch.operators.catalog import rule_domains, rule_tables
-from rulewatch.operators.results import daily_table_counts, in_period, keyed, partial_failures
+from rulewatch.operators.catalog import active_rules, rule_domains, rule_tables
+from rulewatch.operators.results import in_period, keyed, partial_failures
 from rulewatch.operators.retention import distinct_runs
 from rulewatch.settings import DEFAULT_AS_OF
 from rulewatch.sources.inputs import Source, read_catalog, read_owners, read_results
@@ -18,7 +18,7 @@ from rulewatch.sources.schemas import DATE, RUN_COLUMNS, TEXT, columns
 from rulewatch.sources.scratch import materialize
 from rulewatch.sources.versioned import Load, VersionedTable
 from rulewatch.streaming import steps
-from rulewatch.streaming.runner import StreamJob
+from rulewatch.streaming.runner import StreamJob, cached
 
 
 def _append_unseen(
@@ -30,6 +30,12 @@ def _append_unseen(
         table.append(rows.alias("new").join(table.read(months).alias("stored"), same_key, "left_anti"), load)
 
 
+def _weekly(name: str, as_of: date) -> str:
+    """A job that judges one week starts afresh for the next, whose results it may already have passed over."""
+    sunday = as_of - timedelta(days=as_of.isoweekday() % 7)
+    return f"{name}/week={sunday.isoformat()}"
+
+
 def stream_ingest_feed(
     spark: SparkSession,
     source: Source,
@@ -39,19 +45,17 @@ def stream_ingest_feed(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Load feed lines as they land: each distinct run once into ``results``, and bad lines into ``quarantine``."""
-    job = StreamJob(spark, source, "ingest_feed", output, poll_seconds)
+    job = StreamJob(spark, source, f"{line_format}_feed", output, poll_seconds)
     lines = parsing.parse_feed(job.read("result_feed"), line_format)
     results = job.table("results", parsing.accepted(lines).drop("line_id").schema, "run_date")
     quarantine = job.table("quarantine", parsing.rejected(lines).schema)
 
     def store(batch: DataFrame, load: Load) -> None:
-        runs = parsing.accepted(batch.persist()).drop("line_id")
-        try:
+        with cached(batch):
+            runs = parsing.accepted(batch).drop("line_id")
             _append_unseen(results, distinct_runs(runs), list(RUN_COLUMNS), load, results.months_of(runs))
             if not quarantine.has_applied(load):
                 quarantine.append(parsing.rejected(batch), load)
-        finally:
-            batch.unpersist()
 
     job.for_each_batch(lines, store)
     return results.read().select(*RUN_COLUMNS)
@@ -92,10 +96,10 @@ def stream_rate_spikes(
 ) -> DataFrame:
     """Append to ``spikes`` each arriving result of the week of ``as_of`` that is far from a baseline.
 
-    The baselines are worked out from the stored results on the first run, and stay fixed after that.
+    The baselines are worked out from the stored results on the week's first run, and stay fixed after that.
     """
-    job = StreamJob(spark, source, "rate_spikes", output, poll_seconds)
-    baselines = job.frozen(f"baselines/as_of={as_of}", rate.rule_baselines(read_results(spark, source), as_of))
+    job = StreamJob(spark, source, _weekly("rate_spikes", as_of), output, poll_seconds)
+    baselines = job.frozen("baselines", rate.rule_baselines(read_results(spark, source), as_of))
     return job.append(steps.rate_spikes(job.read("rule_results"), baselines, as_of, threshold), "spikes")
 
 
@@ -109,16 +113,15 @@ def stream_volume_breaches(
 ) -> DataFrame:
     """Append to ``notices``, once per table, day and owner, when a count in the week of ``as_of`` breaches a threshold.
 
-    The baselines are worked out from the stored results on the first run, and stay fixed after that.
+    The baselines are worked out from the stored results on the week's first run, and stay fixed after that.
     """
-    job = StreamJob(spark, source, "volume_breaches", output, poll_seconds)
-    catalog, owners = read_catalog(spark, source), read_owners(spark, source)
-    baselines = steps.plain_volume_baselines(read_results(spark, source), catalog, as_of)
-    baselines = job.frozen(f"baselines/as_of={as_of}", baselines)
+    job = StreamJob(spark, source, _weekly("volume_breaches", as_of), output, poll_seconds)
+    tables, owners = materialize(rule_tables(active_rules(read_catalog(spark, source)))), read_owners(spark, source)
+    baselines = job.frozen("baselines", steps.plain_volume_baselines(read_results(spark, source), tables, as_of))
     table = job.table("notices", columns(table_name=TEXT, run_date=DATE, recipient=TEXT))
 
     def store(batch: DataFrame, load: Load) -> None:
-        notices = steps.volume_notices(daily_table_counts(batch, catalog), baselines, owners)
+        notices = steps.volume_notices(batch, tables, baselines, owners)
         _append_unseen(table, notices, notices.columns, load)
 
     this_week = in_period(job.read("rule_results"), current_week(as_of))
@@ -177,12 +180,13 @@ def stream_sliding_domain_rate(
     job = StreamJob(spark, source, "sliding_domain_rate", output, poll_seconds)
     domains = materialize(rule_domains(read_catalog(spark, source)))
     results = job.read("rule_results").drop("col_invld_pct", "loaded_at", "run_date")
+    table = job.table("periods", totals.domain_period_parts(results, domains, hours, step_hours).schema, "window_start")
 
-    def parts(rows: DataFrame) -> DataFrame:
-        return totals.domain_period_parts(rows, domains, hours, step_hours)
+    def store(batch: DataFrame, load: Load) -> None:
+        with cached(totals.domain_period_parts(batch, domains, hours, step_hours)) as parts:
+            totals.DOMAIN_PERIODS.fold(table, parts, load)
 
-    table = job.table("periods", parts(results).schema, "window_start")
-    job.for_each_batch(results, lambda batch, load: totals.DOMAIN_PERIODS.fold(table, parts(batch), load))
+    job.for_each_batch(results, store)
     return table.read().withColumn("invalid_pct", percent_of(F.col("rows_invalid"), F.col("rows_checked")))
 
 

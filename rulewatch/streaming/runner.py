@@ -1,6 +1,7 @@
 """What all streaming jobs share: their folder, their checkpoint and their exactly-once sinks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,6 +15,15 @@ from rulewatch.sources.sinks import read_folders, read_if_written, replace_table
 from rulewatch.sources.versioned import Load, VersionedTable
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that a batch uses more than once, for as long as it needs them."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class StreamJob:
     """One run of a streaming job. All that a later run needs in order to resume is in ``streams/<name>``."""
 

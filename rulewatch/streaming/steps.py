@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from rulewatch.functions.periods import current_week
 from rulewatch.functions.predicates import has_run_key
 from rulewatch.operators import rate, routing, volume
-from rulewatch.operators.catalog import active_rules, rule_tables
 from rulewatch.operators.joins import lookup
-from rulewatch.operators.results import in_period, measured, partial_failures, within_lookback
+from rulewatch.operators.results import RULE_DAY, in_period, measured, partial_failures, within_lookback
 from rulewatch.sources.schemas import RUN_KEY
 
 # A run above this percentage fails badly. It joins the table's current burst unless the pause before it is longer.
@@ -31,16 +30,22 @@ def rate_spikes(results: DataFrame, baselines: DataFrame, as_of: date, threshold
     )
 
 
-def plain_volume_baselines(results: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
+def plain_volume_baselines(results: DataFrame, tables: DataFrame, as_of: date) -> DataFrame:
     """Each table's two baselines as fractions. The day's runs are not known yet, so every result weighs the same."""
     per_rule = within_lookback(results, as_of).groupBy("rule_id").agg(*volume.baseline_fractions(as_of))
-    per_table = per_rule.join(rule_tables(active_rules(catalog)), "rule_id").groupBy("table_name")
+    per_table = lookup(per_rule, tables, "rule_id").groupBy("table_name")
     return per_table.agg(*[F.sum(name).alias(name) for name in volume.FRACTION_COLUMNS])
 
 
-def volume_notices(daily_counts: DataFrame, baselines: DataFrame, owners: DataFrame) -> DataFrame:
-    """One row per table, date and recipient whose threshold the count exceeds against both baselines."""
-    judged = daily_counts.withColumnRenamed("daily_count", "today_total_count").join(baselines, "table_name", "left")
+def volume_notices(results: DataFrame, tables: DataFrame, baselines: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row per table, date and recipient whose threshold the day's largest count exceeds against both baselines."""
+    per_rule = results.groupBy(*RULE_DAY).agg(F.max("col_tot_cnt").alias("largest"))
+    judged = (
+        lookup(per_rule, tables, "rule_id")
+        .groupBy("table_name", "run_date")
+        .agg(F.max("largest").alias("today_total_count"))
+        .join(baselines, "table_name", "left")
+    )
     breaches = routing.join_table_owners(judged, owners).where(volume.outgrew_both(F.col("threshold")))
     return routing.recipients_by(breaches, "table_name", "run_date")
 

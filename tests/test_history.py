@@ -2,7 +2,13 @@
 
 from datetime import date, timedelta
 
-from rulewatch.plans import alerts, audits, history, insights
+import pytest
+from pyspark.sql import functions as F
+
+from rulewatch.operators import replay
+from rulewatch.operators.rate import SPIKE_POINTS, TABLE_KEY
+from rulewatch.plans import alerts, audits, history, insights, reports
+from rulewatch.sources.inputs import read_catalog, read_owners, read_results
 from tests import tables
 from tests.compare import assert_rows
 from tests.tables import at, entry, result
@@ -20,6 +26,23 @@ def edit(number, time, kind="U", rule=1, **attributes):
     return number, rule, at(time), kind, *entry(rule, **attributes)[1:]
 
 
+@pytest.mark.parametrize("run_day", [march(13), march(11), date(2000, 2, 29)], ids=["monday", "saturday", "month end"])
+def test_a_replayed_day_equals_that_days_own_jobs(spark, tmp_path, run_day):
+    messy, as_of = tables.messy(seed=7), run_day + timedelta(days=1)
+    messy["rule_results"].append(result(None, str(run_day), percent=60))
+    source = tables.write(tmp_path, **messy)
+    results, catalog = read_results(spark, source), read_catalog(spark, source)
+
+    spikes = replay.rate_spike_history(results, catalog, SPIKE_POINTS).where(F.col("run_date") == run_day)
+    reported = reports.rate_spike_report(spark, source, as_of=as_of)
+    assert_rows(spikes.select(TABLE_KEY), reported.select(TABLE_KEY).collect())
+
+    breaches = replay.volume_breach_history(results, catalog, read_owners(spark, source))
+    reported = reports.volume_threshold_breaches(spark, source, as_of=as_of)
+    expected = reported.groupBy("table_name", "week_diff", "quarter_diff").count().collect()
+    assert_rows(breaches.where(F.col("run_date") == run_day).drop("run_date"), expected)
+
+
 def test_held_back_days_do_not_extend_the_cooldown(spark, tmp_path):
     source = tables.write(tmp_path, rule_results=daily(1, dict.fromkeys([1, 2, 7, 8, 14, 20], 5)) * 2)
     assert_rows(history.alert_cooldown(spark, source), [(1, march(1), 1, 2), (1, march(8), 2, 1), (1, march(20), 3, 0)])

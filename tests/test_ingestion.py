@@ -56,6 +56,8 @@ def test_json_lines_are_judged_as_a_strict_parser_judges_them(spark, tmp_path):
     lines = [GOOD_JSON.replace(f" {old}", f" {new}", 1) for old in ("1", "10", "0.5") for new in values]
     lines += [GOOD_JSON + tail for tail in (" ", "x", "}", "]", ",", ",{}", "] {}", GOOD_JSON, ',{"_end":"0"}]')]
     lines += ["", "null", "1", "{}", "[]", f"[{GOOD_JSON}]", f" \t{GOOD_JSON}", GOOD_JSON.replace("{", '{"x":[1,],')]
+    extras = ['"\\ud800"', '"\\u0000"', '"\0"', '"\\x"', f'"{"x" * 100_000}"', "[" * 200 + "]" * 200, '{"rule_id": 2}']
+    lines += [f'{GOOD_JSON[:-1]}, "{name}": {value}}}' for name in ("RULE_ID", "_end") for value in extras]
     for _ in range(3000):
         position = rng.randrange(len(GOOD_JSON))
         damage = rng.choice(["", *'{}[]",:\\-+.e0 9\t\n/'])

@@ -96,3 +96,16 @@ def test_a_versioned_table_rewrites_only_the_months_it_is_told_to(spark, tmp_pat
     assert open_versioned(spark, str(tmp_path)).obsolete_folders() == [f"{tmp_path}/{replaced}"]
     assert table.has_applied(Load("feed", 3))
     assert not table.has_applied(Load("feed", 4)) and not table.has_applied(Load("other"))
+
+
+def test_compacting_keeps_every_row_and_a_stale_writer_is_refused(spark, tmp_path):
+    rows = dated_rows(spark, "2000-01-01", "2000-02-01")
+    table, stale = (VersionedTable(spark, str(tmp_path), rows.schema, "run_date") for _ in range(2))
+    table.append(rows)
+    table.append(rows)
+    with pytest.raises(FileExistsError):
+        stale.overwrite(rows)
+    reopened = open_versioned(spark, str(tmp_path))
+    reopened.compact()
+    assert len(reopened.folders()) == 2
+    assert_rows(reopened.read(), rows.collect() * 2)

@@ -1,12 +1,13 @@
 """Streaming jobs give the same table however their input is batched, and wherever they are stopped."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rulewatch.plain_sql import statement, statement_for
 from rulewatch.sources.files import Files
+from rulewatch.sources.schemas import SchemaError
 from rulewatch.sources.versioned import read_versioned
 from rulewatch.streaming import jobs
 from tests import tables
@@ -35,7 +36,7 @@ def land(folder, name, **arrivals):
 
 def forget_that_the_last_batch_finished(output):
     """Leave the checkpoint as a crash would between the sink's commit and Spark's own."""
-    (commits,) = output.glob("streams/*/checkpoint/commits")
+    (commits,) = output.glob("streams/**/checkpoint/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -68,7 +69,7 @@ def test_a_stop_between_a_batchs_two_tables_is_made_good(spark, messy_data, tmp_
         patch.setattr(Files, "publish_json", stop_in_the_second_batch)
         job(spark, messy_data, output=str(tmp_path))
     assert_matches_sql(job(spark, messy_data, output=str(tmp_path)), messy_data, statement_for(job))
-    folder = tmp_path / "streams/ingest_feed"
+    folder = tmp_path / "streams/csv_feed"
     assert len(list(folder.glob("checkpoint/commits/[0-9]*"))) == 3
     rejected = f"SELECT line_id, status AS reason FROM ({statement('ingest_result_csv')}) WHERE status <> 'ok'"
     assert_matches_sql(read_versioned(spark, f"{folder}/quarantine").select("line_id", "reason"), messy_data, rejected)
@@ -93,3 +94,25 @@ def test_baselines_stay_fixed_when_history_arrives_late(spark, tmp_path):
     late = [result(1, day, percent=90) for day in ("2000-02-10", "2000-03-07", "2000-03-13")]
     spikes = jobs.stream_rate_spikes(spark, land(tmp_path, "second", rule_results=late), output=output)
     assert_rows(spikes, [(1, at("2000-03-13"), 90, 90)])
+
+
+def test_next_weeks_results_are_judged_even_if_they_landed_early(spark, tmp_path):
+    source = land(tmp_path, "first", rule_results=[result(1, day, percent=90) for day in ("2000-03-18", "2000-03-19")])
+    for day in (18, 19):
+        spikes = jobs.stream_rate_spikes(spark, source, as_of=date(2000, 3, day), output=str(tmp_path / "out"))
+        assert_rows(spikes.selectExpr("day(rule_run_dt)"), [(day,)])
+
+
+def test_a_stream_can_start_before_any_file_has_landed_and_refuses_files_of_another_shape(spark, tmp_path):
+    (tmp_path / "rule_results.parquet").mkdir()
+    assert jobs.stream_daily_rule_totals(spark, str(tmp_path)).isEmpty()
+    tables.write_file(tmp_path / "rule_results.parquet/stray.parquet", "rule_catalog", [entry(1)])
+    with pytest.raises(SchemaError):
+        jobs.stream_daily_rule_totals(spark, str(tmp_path))
+
+
+def test_even_a_negative_count_can_breach_a_lower_threshold(spark, tmp_path):
+    owners = [("Sales", "orders", "low@example.com", "-2"), ("Sales", "orders", "equal@example.com", "-1")]
+    tables.write(tmp_path, rule_catalog=[entry(1)], data_owners=owners)
+    notices = jobs.stream_volume_breaches(spark, land(tmp_path, "first", rule_results=[result(1, "2000-03-13", -1)]))
+    assert_rows(notices, [("orders", date(2000, 3, 13), "low@example.com")])
