@@ -15,7 +15,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from rulewatch.operators.rules import RuleSet
+from rulewatch.operators.rules import RuleSet, rule_set_from_json
 from rulewatch.plans import (
     alerts,
     audits,
@@ -31,7 +31,6 @@ from rulewatch.plans import (
 from rulewatch.session import build_session
 from rulewatch.settings import MailSettings
 from rulewatch.sources.inputs import Inputs
-from rulewatch.sources.rule_files import rule_set_from_json
 from rulewatch.streaming import jobs as streams
 
 _MODULES = (alerts, reports, audits, history, insights, ingestion, maintenance, monitoring, learning, streams, tracing)
@@ -79,8 +78,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rulewatch", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[shared], help=text.splitlines()[0], description=text)
+        text = inspect.getdoc(job).replace("``", "")
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, parents=[shared], help=summary, description=text)
         for parameter in _parameters(job):
             if parameter.annotation is MailSettings:
                 for field in fields(MailSettings):

@@ -48,10 +48,9 @@ def snap_to_zero(value: Column) -> Column:
 def round_ratio(numerator: Column, denominator: Column) -> Column:
     """A ratio of whole numbers to two decimals, halves away from zero; null unless the denominator is positive.
 
-    The rounding is done on whole numbers, because a double cannot hold a tie such as 41/40.
+    A double cannot hold a tie such as 41/40, and a decimal quotient is itself rounded. So the ratio
+    is first cut off exactly after three decimals, which is all that the rounding looks at.
     """
-    top = numerator.cast("decimal(38, 0)")
-    bottom = F.when(denominator > 0, denominator.cast("decimal(38, 0)"))
-    shifted, step = F.abs(top) * 200 + bottom, bottom * 2
-    size = (shifted - shifted % step) / (step * 100)
-    return F.when(top < 0, -size).otherwise(size).cast("double")
+    thousandths = numerator.cast("decimal(38, 0)") * 1000
+    divisor = F.when(denominator > 0, denominator)
+    return F.round((thousandths - thousandths % divisor) / divisor / 1000, 2).cast("double")

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from rulewatch.functions.numbers import finite
-from rulewatch.operators.rules import ParentRule, RowRule, Rule, UniqueRule, count_failures, flag_failures
+from rulewatch.operators.rules import ParentRule, RowRule, Rule, UniqueRule, count_failures, flag_failures, rule_to_json
 from rulewatch.operators.sketches import SKETCH_BITS
-from rulewatch.sources.rule_files import rule_to_json
 
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 TIME_TYPES = (DateType, TimestampType, TimestampNTZType)

@@ -1,10 +1,15 @@
 """Quality rules, and how they are run over a monitored table.
 
 Conditions are Spark SQL expressions that say when a record *fails*. One that gives null does not fail.
+Rule sets are signed off and kept as JSON, where each rule has a ``kind`` and the fields of its class::
+
+    {"table": "payments", "date_column": "paid_at",
+     "rules": [{"kind": "row", "rule_id": 1, "fails_when": "amount < 0"}]}
 """
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +72,7 @@ class ParentRule:
 
 
 Rule = RowRule | UniqueRule | ParentRule
+RULE_KINDS = {"row": RowRule, "unique": UniqueRule, "parent": ParentRule}
 
 
 @dataclass(frozen=True)
@@ -85,6 +91,17 @@ class RuleSet:
             raise ValueError("a rule set needs at least one rule, and each rule its own id")
 
 
+def rule_to_json(rule: Rule) -> str:
+    kind = next(name for name, rule_class in RULE_KINDS.items() if isinstance(rule, rule_class))
+    return json.dumps({"kind": kind, **asdict(rule)}, ensure_ascii=False)
+
+
+def rule_set_from_json(text: str) -> RuleSet:
+    fields = json.loads(text)
+    rules = [RULE_KINDS[rule.pop("kind")](**rule) for rule in fields.pop("rules")]
+    return RuleSet(rules=rules, **fields)
+
+
 def flag_name(rule: Rule) -> str:
     return f"_fails_{rule.rule_id}"
 

@@ -43,9 +43,10 @@ def invalid_digest_alerts(
     mail: MailSettings = DEFAULT_MAIL,
     output: str | None = None,
 ) -> DataFrame:
-    """Put one message per domain in the ``outbox``, listing yesterday's partly failed rule runs.
+    """Write the day's digest messages to the ``outbox``, one per domain that has findings and recipients.
 
-    A rerun replaces the run's messages, even when it now has none.
+    A message shows every row of the domain's ``invalid_digest`` and goes to the owners listed under the
+    domain in capitals. A rerun replaces the run's messages, even when it now has none.
     """
     built = messages.digest_messages(*_inputs(spark, source), as_of, mail)
     stored = _outbox(spark, output).write(built, "digest", as_of)
@@ -61,9 +62,10 @@ def rate_spike_alerts(
     mail: MailSettings = DEFAULT_MAIL,
     output: str | None = None,
 ) -> DataFrame:
-    """Put one message per domain in the ``outbox``, listing its tables whose invalid percentages spiked.
+    """Write the day's rate messages to the ``outbox``, one per domain that has spikes and recipients.
 
-    A rerun replaces the run's messages, even when it now has none.
+    A message shows the domain's rows of ``rate_spike_report`` and goes to the owners listed under the
+    domain as the catalog spells it. A rerun replaces the run's messages, even when it now has none.
     """
     built = messages.rate_messages(*_inputs(spark, source), as_of, mail, threshold)
     stored = _outbox(spark, output).write(built, "rate", as_of)
@@ -78,9 +80,10 @@ def volume_spike_alerts(
     mail: MailSettings = DEFAULT_MAIL,
     output: str | None = None,
 ) -> DataFrame:
-    """Put one message per table in the ``outbox``, for the owners whose threshold its growth breached.
+    """Write the day's volume messages to the ``outbox``, one per table that grew more than an owner allows.
 
-    A rerun replaces the run's messages, even when it now has none.
+    Each owner row has its own threshold, and is told only if the table outgrew both baselines by more than
+    that. A rerun replaces the run's messages, even when it now has none.
     """
     built = messages.volume_messages(*_inputs(spark, source), as_of, mail)
     stored = _outbox(spark, output).write(built, "volume", as_of)
@@ -156,7 +159,11 @@ def digest_outbox_catch_up(
 def resume_unsent_alerts(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """After mailing stopped midway, put the day's digest in the ``queue`` for those who have not received it."""
+    """Work out who is still owed the day's digest, so that an interrupted mailing can go on without repeats.
+
+    One row per domain and recipient for which the delivery log has no successful attempt, with the number
+    of attempts so far. The rows replace the run's ``queue``.
+    """
     results, catalog, owners = _inputs(spark, source)
     row_counts = routing.count_rows(digest.daily_digest(results, catalog, as_of), "domain")
     due = lookup(routing.recipients_by(owners, "domain"), row_counts, "domain").withColumnRenamed("domain", "alert_key")
@@ -167,14 +174,21 @@ def resume_unsent_alerts(
 def recipient_alert_bundles(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, environment: str = DEFAULT_MAIL.environment
 ) -> DataFrame:
-    """Bundle the day's alerts per person, so that each owner can get one message instead of many."""
+    """Turn the day's alerts around to one row per person, for owners who prefer a single summary.
+
+    Each row counts the person's digest, rate and volume alerts, and lists their subjects line by line.
+    """
     return messages.recipient_bundles(*_inputs(spark, source), as_of, environment)
 
 
 def digest_routing_status(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Record for every active domain whether it gets a digest: ready, no_findings, no_owner or no_key."""
+    """Explain the digest's routing, and keep the explanation in ``routing``.
+
+    One row per active domain. It is ``ready``, or else has ``no_key`` (it is null), ``no_findings`` or
+    ``no_owner``.
+    """
     results, catalog, owners = _inputs(spark, source)
     row_counts = routing.count_rows(digest.daily_digest(results, catalog, as_of), "domain")
     statuses = routing.domain_status(active_domains(catalog).join(row_counts, "domain", "left"), owners)
@@ -184,7 +198,10 @@ def digest_routing_status(
 def rate_routing_status(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Record for every domain with rate spikes whether its owners are reached: ready, no_owner or no_key."""
+    """Explain the rate job's routing, and keep the explanation in ``routing``.
+
+    One row per domain with spikes. It is ``ready``, or else has ``no_key`` (it is null) or ``no_owner``.
+    """
     results, catalog, owners = _inputs(spark, source)
     row_counts = routing.count_rows(rate.spike_report(results, catalog, as_of), "domain")
     return _store_run(routing.domain_status(row_counts, owners), output, "routing", "rate", as_of)
@@ -193,7 +210,11 @@ def rate_routing_status(
 def volume_routing_status(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Record for every reported table: ready, below_threshold, bad_threshold, no_owner or no_key."""
+    """Explain the volume job's routing, and keep the explanation in ``routing``.
+
+    One row per reported table. It is ``ready``, or else has ``no_key`` (it is null), a ``bad_threshold``
+    (none can be read), is ``below_threshold`` for every owner, or has ``no_owner`` with an address.
+    """
     results, catalog, owners = _inputs(spark, source)
     statuses = routing.table_status(volume.trend_report(results, catalog, as_of), owners)
     return _store_run(statuses, output, "routing", "volume", as_of)
@@ -213,7 +234,10 @@ def routing_status(
 
 
 def domain_recipients(spark: SparkSession, source: Source) -> DataFrame:
-    """Build every domain's mailing list from its owner rows."""
+    """Show who stands behind each domain, exactly as it is spelled in the owner rows.
+
+    One row per domain with at least one recipient, with the header that its messages carry.
+    """
     return routing.mailing_lists(read_owners(spark, source), "domain").select(
         "domain",
         F.size("recipients").cast("long").alias("recipient_count"),
@@ -222,17 +246,28 @@ def domain_recipients(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def render_digest_tables(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Render each domain's findings as HTML table rows, worst first, whether or not it has an owner."""
+    """Give the digest as HTML fragments, for embedding in a page or another message.
+
+    One row per domain with findings, owned or not. ``rows_html`` holds one escaped table row per finding,
+    worst first. It is a single value; ``digest_message_parts`` gives the same rows in parts.
+    """
     report = digest.daily_digest(read_results(spark, source), read_catalog(spark, source), as_of)
     parts = rendering.table_parts(report, ["domain"], rendering.DIGEST_LAYOUT, DEFAULT_MAIL.rows_per_message)
     return rendering.whole_tables(parts, "domain")
 
 
 def delivery_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """Report per job and day how many deliveries arrived, needed a retry, were doubled or were lost."""
+    """Measure how reliable the mail relay has been.
+
+    One row per job and day. A delivery is one message to one recipient, and is counted as sent on the first
+    try, sent after a retry or never sent. Those that arrived more than once are counted as well.
+    """
     return delivery.outcomes(read_table(spark, source, "delivery_log"))
 
 
 def unreachable_recipients(spark: SparkSession, source: Source, *, min_days: int = 2) -> DataFrame:
-    """Find the addresses on owner lists that the mail relay keeps failing to reach, so the lists can be mended."""
+    """Find the addresses on owner lists that the mail relay keeps failing to reach, so the lists can be mended.
+
+    One row per address that was tried in vain on at least ``min_days`` days since its last delivery.
+    """
     return delivery.unreachable(read_table(spark, source, "delivery_log"), read_owners(spark, source), min_days)

@@ -10,45 +10,79 @@ from rulewatch.sources.inputs import Source, read_catalog, read_owners, read_res
 
 
 def silent_active_rules(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Find the active rules that did not run yesterday: never_ran, within_schedule or overdue."""
+    """Notice rules that have stopped running. No result means no finding, so the daily jobs never would.
+
+    One row per active rule without a result yesterday. It ``never_ran``, is ``within_schedule`` if it has
+    paused this long before, and is ``overdue`` otherwise.
+    """
     return blind_spots.silent_rules(read_results(spark, source), read_catalog(spark, source), as_of)
 
 
 def total_failure_report(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """List yesterday's worst runs, which the digest leaves out: total_failure, empty_table or unreadable."""
+    """Cover what is too broken for the digest.
+
+    One row per run of yesterday and table of its active rule that found an ``empty_table``, gave an
+    ``unreadable`` result, or was a ``total_failure``.
+    """
     return blind_spots.total_failures(read_results(spark, source), read_catalog(spark, source), as_of)
 
 
 def volume_drop_report(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Find the tables that fell below half their usual size for the weekday. The volume job sees only growth."""
+    """Notice loads that went missing, since volume alerts react to growth alone.
+
+    One row per table whose count yesterday was below half of its median on the same weekday of the eight
+    weeks before, at least three of which must have a count.
+    """
     return blind_spots.volume_drops(read_results(spark, source), read_catalog(spark, source), as_of)
 
 
 def uncatalogued_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the rules that log results but have no catalog entry, so that nobody hears of them."""
+    """Notice results that can reach no owner because the catalog does not know their rule.
+
+    One row per such rule, with its runs, its failing runs and when it was first and last seen. Results
+    without a rule form one row.
+    """
     return blind_spots.uncatalogued(read_results(spark, source), read_catalog(spark, source))
 
 
 def owner_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the actively monitored tables for which one of the three daily jobs could reach nobody."""
+    """Check the owner list before an alert goes unheard.
+
+    One row per actively monitored table and domain for which the digest, the rate job or the volume job
+    would find no recipient, with a flag for each of the three.
+    """
     return blind_spots.coverage_gaps(read_catalog(spark, source), read_owners(spark, source))
 
 
 def row_count_disagreements(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the days on which a table's rules disagree about its size, which drags its volume baselines down."""
+    """Explain false volume alerts: a rule that checks only part of a table lowers the table's baselines.
+
+    One row per table and date on which some active rule saw less than nine tenths of what another saw.
+    """
     return blind_spots.count_disagreements(read_results(spark, source), read_catalog(spark, source))
 
 
 def late_findings_missed(spark: SparkSession, source: Source, *, digest_hour: int = 6) -> DataFrame:
-    """List the partly failed runs that arrived after their day's digest had started at ``digest_hour``."""
+    """Recover the findings that no digest ever showed because they arrived too late.
+
+    One row per partly failed run that was first loaded after ``digest_hour`` on the following day, with the
+    minutes by which it missed. Reloads of a run count once.
+    """
     return blind_spots.late_findings(read_results(spark, source), digest_hour)
 
 
 def digest_hour_sweep(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how many partly failed runs each start hour of the digest would have missed, to choose its schedule."""
+    """Help choose the digest's schedule.
+
+    One row per hour of the day, with the partly failed runs that a digest starting then would have reported
+    and missed over the whole history.
+    """
     return blind_spots.missed_by_start_hour(read_results(spark, source))
 
 
 def latest_result_per_rule(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Give every rule's most recent result before ``as_of``, however old it is."""
+    """Take a snapshot of every rule's last known state, which includes the weekly and monthly ones.
+
+    One row per rule, with its latest result before ``as_of`` and that result's age in days.
+    """
     return blind_spots.latest_results(read_results(spark, source), as_of)

@@ -24,14 +24,22 @@ def _store_replay(history: DataFrame, results: DataFrame, output: str | None, na
 def rate_spike_backfill(
     spark: SparkSession, source: Source, *, threshold: float = SPIKE_POINTS, output: str | None = None
 ) -> DataFrame:
-    """Replay the rate job for every day, each against its own baselines, into ``rate_spike_history``."""
+    """Work out what the rate job would have said on each past day, and keep it in ``rate_spike_history``.
+
+    One row per run date, database, table and domain with spikes: how many runs spiked, and the largest
+    distance from a baseline. A rerun replaces the dates that ``source`` covers.
+    """
     results = read_results(spark, source)
     history = replay.rate_spike_history(results, read_catalog(spark, source), threshold)
     return _store_replay(history, results, output, "rate_spike_history")
 
 
 def volume_spike_backfill(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Replay the volume job for every day with today's thresholds, into ``volume_breach_history``."""
+    """Try today's owner thresholds on each past day, and keep the outcome in ``volume_breach_history``.
+
+    One row per run date and table with a breach: the growth against that day's baselines, and how many
+    owner rows it breached. A rerun replaces the dates that ``source`` covers.
+    """
     results = read_results(spark, source)
     history = replay.volume_breach_history(results, read_catalog(spark, source), read_owners(spark, source))
     return _store_replay(history, results, output, "volume_breach_history")
@@ -40,41 +48,72 @@ def volume_spike_backfill(spark: SparkSession, source: Source, *, output: str |
 def rate_threshold_sweep(
     spark: SparkSession, source: Source, *, thresholds: Sequence[int] = SWEEP_THRESHOLDS
 ) -> DataFrame:
-    """Show how many spikes each candidate threshold would have raised over the whole history."""
+    """Help choose the spike threshold by how noisy each candidate would have been.
+
+    One row per threshold, with the runs, rule days and rules that exceeded it over the whole history.
+    """
     return replay.threshold_sweep(read_results(spark, source), thresholds)
 
 
 def digest_day_over_day(spark: SparkSession, source: Source) -> DataFrame:
-    """Replay the digest for every day, and split each domain's failing rules into new, continuing and cleared."""
+    """Show whether a domain's problems are being fixed or just carried along.
+
+    One row per domain and date: its findings, and how many rules began to fail, went on failing or stopped
+    failing since the calendar day before.
+    """
     return digest.day_over_day(read_results(spark, source), read_catalog(spark, source))
 
 
 def alert_cooldown(spark: SparkSession, source: Source, *, days: int = 7) -> DataFrame:
-    """Report a failing rule at most once in ``days``, and count the failing days that this holds back."""
+    """Work out a quieter schedule of notices for rules that fail day after day.
+
+    One row per notice. A rule gets one on its first partly failing date, and the next on the first such
+    date at least ``days`` later. Each counts the failing dates that it holds back.
+    """
     return timelines.cooldown_notices(read_results(spark, source), days)
 
 
 def failure_episodes(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each rule's unbroken stretches of failing days, and how long recovery took."""
+    """Measure how long problems last.
+
+    One row per stretch of a rule's failing dates, with its peak and the passing date that ended it, if any.
+    Days on which the rule did not run neither end nor lengthen it.
+    """
     return timelines.episodes(read_results(spark, source))
 
 
 def rolling_rate_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each rule's daily invalid percentage with its trailing 7-day and 30-day means, for charts."""
+    """Provide the series behind trend charts.
+
+    One row per rule and date with results: the mean percentage of that day, and of all runs in the 7 and 30
+    calendar days that end with it.
+    """
     return timelines.rolling_rates(read_results(spark, source))
 
 
 def catalog_version_history(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Turn the edit log into dated versions of each rule's catalog entry, stored as ``catalog_versions``."""
+    """Reconstruct what each rule's entry said at any time, and keep it in ``catalog_versions``.
+
+    One row per version, valid from its edit until the next real change or deletion. The current one has no
+    end.
+    """
     history = versions.version_history(read_table(spark, source, "catalog_changes"))
     return replace_table(history, output_folder(spark, output, "catalog_versions"))
 
 
 def findings_by_catalog_version(spark: SparkSession, source: Source) -> DataFrame:
-    """Credit past failures to the domain that owned the rule when it ran, rather than to today's owner."""
+    """Report failures under the catalog of their own time, so that moving a rule does not rewrite history.
+
+    One row per month, domain and state of the rule when it ran: ``active``, ``inactive``, ``deleted``, or
+    ``unlogged`` before its first edit.
+    """
     return versions.failures_by_version(read_results(spark, source), read_table(spark, source, "catalog_changes"))
 
 
 def rule_change_impact(spark: SparkSession, source: Source, *, days: int = 14) -> DataFrame:
-    """Compare a rule's invalid percentage before and after each edit, to tell changed rules from changed data."""
+    """Check whether an edit to a rule, rather than the data, moved its percentage.
+
+    One row per edit, with the number and the mean of the rule's percentages in the ``days`` before it and
+    in the ``days`` from it on.
+    """
     return versions.change_impact(read_results(spark, source), read_table(spark, source, "catalog_changes"), days)

@@ -49,7 +49,12 @@ def ingest_result_json(spark: SparkSession, source: Source, *, output: str | Non
 
 
 def validate_rule_results(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Count each kind of faulty result per day, and quarantine copies of the faulty rows with their reason."""
+    """Show how far the results themselves can be trusted.
+
+    One row per run date, counting each result under its first fault: no key, impossible counts, an empty
+    table, an impossible percentage, or one that disagrees with the counts. Copies of the faulty rows go to
+    ``quarantine/faulty_results`` with their reason.
+    """
     judged = validation.with_fault(read_results(spark, source))
     faulty = judged.where(F.col("reason").isNotNull()).drop("run_date")
     replace_table(faulty, output_folder(spark, output, "quarantine/faulty_results"))
@@ -57,13 +62,22 @@ def validate_rule_results(spark: SparkSession, source: Source, *, output: str |
 
 
 def validate_rule_catalog(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Store the ``catalog_problems`` that multiply, misroute or silence alerts, one row per rule and problem."""
+    """Check the catalog for entries that would double, misdirect or suppress alerts.
+
+    One row per rule and problem, kept in ``catalog_problems``: a null id, repeated rows, conflicting
+    tables, an unknown flag, a missing table or domain, or a padded domain.
+    """
     problems = validation.catalog_problems(read_catalog(spark, source))
     return replace_table(problems, output_folder(spark, output, "catalog_problems"))
 
 
 def validate_data_owners(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Store each owner row's threshold, addresses and reach in ``owner_checks``, and quarantine unusable rows."""
+    """Check that the owner list works the way its authors think.
+
+    One row per distinct owner row, kept in ``owner_checks``: its threshold as understood, its good and bad
+    addresses, and which jobs would ever look it up. Rows without a threshold or a usable address also go to
+    ``quarantine/owners``.
+    """
     checks = validation.owner_checks(read_owners(spark, source), read_catalog(spark, source))
     stored = replace_table(checks, output_folder(spark, output, "owner_checks"))
     replace_table(validation.unusable_owners(stored), output_folder(spark, output, "quarantine/owners"))

@@ -13,55 +13,95 @@ from rulewatch.sources.sinks import replace_table
 
 
 def robust_rate_outliers(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Flag yesterday's runs that are far outside their rule's usual spread, even if they moved only a little."""
+    """Catch moves that are small in points but large for a steady rule.
+
+    One row per run of yesterday that lies more than one point and more than five median absolute deviations
+    from its rule's median of the 90 days before. The rule needs ten earlier runs.
+    """
     return robust.outliers(read_results(spark, source), as_of)
 
 
 def clipped_rate_baselines(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Give each rule a six-month baseline that past incidents do not inflate."""
+    """Show what is normal for each rule once its incidents are set aside.
+
+    One row per rule, with the count and mean of its last six whole months before and after clipping. Values
+    beyond three standard deviations are removed again and again until none is left.
+    """
     return robust.clipped_baselines(read_results(spark, source), as_of)
 
 
 def rate_change_points(spark: SparkSession, source: Source) -> DataFrame:
-    """Split each rule's history where its percentage shifted for good, which is when to reset its baseline."""
+    """Tell lasting shifts from passing spikes, and so when a baseline has gone out of date.
+
+    One row per segment of a rule's daily peak percentages. A cut needs 14 values on either side, whose
+    means are more than ten points apart.
+    """
     return robust.change_points(read_results(spark, source))
 
 
 def smoothed_volume_baselines(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each table's row count with a level and a trend, so that steady growth stops looking like a spike."""
+    """Offer a volume baseline that keeps up with a table that grows steadily.
+
+    One row per table, with the level that Holt's smoothing gives its daily counts, and the count that level
+    and trend lead one to expect next.
+    """
     return growth.smoothed_levels(daily_table_counts(read_results(spark, source), read_catalog(spark, source)))
 
 
 def suggest_volume_thresholds(spark: SparkSession, source: Source, *, percent_of_days: int = 2) -> DataFrame:
-    """Propose for each table the lowest threshold that would have fired on at most ``percent_of_days``."""
+    """Help owners pick a threshold that stays quiet on ordinary days.
+
+    One row per table with 30 days of growth over the previous week's mean: the lowest whole number that the
+    growth exceeded on at most ``percent_of_days`` of them.
+    """
     daily_counts = daily_table_counts(read_results(spark, source), read_catalog(spark, source))
     return growth.suggested_thresholds(daily_counts, percent_of_days)
 
 
 def redundant_rule_pairs(spark: SparkSession, source: Source) -> DataFrame:
-    """Find rules on the same table whose percentages move together, and so raise the same alerts twice."""
+    """Point out rules that could be retired because another one tells the same story.
+
+    One row per pair of rules on one table whose daily peak percentages correlate by at least 0.9 on at
+    least 20 shared days.
+    """
     return similarity.redundant_pairs(read_results(spark, source), read_catalog(spark, source))
 
 
 def co_failing_table_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Group the tables of a database that break on the same days, which points to a shared cause upstream."""
+    """Trace simultaneous failures back to something that the tables have in common.
+
+    Two tables of a database are linked if at least three of their days above 50%, and a quarter of all such
+    days of either, coincide. One row per linked table, with the group that chains of links put it in.
+    """
     return similarity.co_failing_groups(read_results(spark, source), read_catalog(spark, source))
 
 
 def owner_contact_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the real teams behind the owner list: groups of tables connected through shared recipients."""
+    """Reveal which tables are looked after by the same circle of people.
+
+    Tables are linked if they share a recipient. One row per table, with the group that chains of links put
+    it in, and that group's numbers of tables and people.
+    """
     return similarity.contact_groups(read_owners(spark, source))
 
 
 def approx_rate_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the median and the 90th and 99th percentiles of invalid percentages per domain and month."""
+    """Show what is typical and what is extreme in each domain, which a mean hides.
+
+    One row per domain and month, with its exact number of runs and estimates of the 50th, 90th and 99th
+    percentile of their percentages.
+    """
     return sketches.rate_quantiles(read_results(spark, source), read_catalog(spark, source))
 
 
 def approx_failing_rule_counts(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Store small ``failure_sketches`` per domain and day, and estimate from them how many rules failed per period."""
+    """Show whether a domain's failures come from a few rules or from many.
+
+    One row per domain and baseline period, with its exact number of partial failures and an estimate of the
+    distinct rules. Both come from ``failure_sketches``, which are stored per domain and day.
+    """
     daily = sketches.daily_failure_sketches(read_results(spark, source), read_catalog(spark, source))
     stored = replace_table(daily, output_folder(spark, output, "failure_sketches"))
     return sketches.failing_rules_by_period(stored, as_of)

@@ -18,7 +18,11 @@ LAST_MONTH = (THIS_MONTH - timedelta(days=1)).replace(day=1)
 
 
 def volume_forecast(spark: SparkSession, source: Source, *, cutoff: date = THIS_MONTH, days: int = 14) -> DataFrame:
-    """Learn each table's growth and weekly rhythm before ``cutoff``, and forecast its next daily row counts."""
+    """Predict each table's row count for the ``days`` from ``cutoff`` on, from its earlier counts alone.
+
+    One row per date and table with at least 28 earlier counts. The forecast follows the table's trend, its
+    pattern over the week and its latest level, and stands beside the actual count where there is one.
+    """
     daily_counts = daily_table_counts(read_results(spark, source), read_catalog(spark, source))
     return forecast.forecast(daily_counts, cutoff, days)
 

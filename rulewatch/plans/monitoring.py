@@ -68,7 +68,11 @@ def capture_invalid_records(
 
 
 def approx_source_profile(spark: SparkSession, source: Source, *, table: str = ORDER_LINE_RULES.table) -> DataFrame:
-    """Profile a monitored table's numeric columns, as the evidence for new rules."""
+    """Describe a monitored table's numbers before rules are written for it.
+
+    One row per numeric column, with exact counts and extremes, and estimates of its distinct values and of
+    its 1st, 50th and 99th percentile.
+    """
     return profiling.numeric_profile(read_stored(spark, source, table))
 
 

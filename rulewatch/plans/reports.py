@@ -17,9 +17,10 @@ def _inputs(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
 
 
 def invalid_digest(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """List the partly failed rule runs of every active domain, ranked worst first within it.
+    """Yesterday's findings: the runs on which some but not all rows failed, ranked within their domain.
 
-    Runs that failed on every row are not part of the digest; ``total_failure_report`` lists them.
+    One row per such run and catalog row of its rule, in every domain that has an active rule. The highest
+    percentage ranks first. Runs that failed on every row are left to ``total_failure_report``.
     """
     return digest.ranked_digest(*_inputs(spark, source), as_of)
 
@@ -27,7 +28,7 @@ def invalid_digest(spark: SparkSession, source: Source, *, as_of: date = DEFAULT
 def invalid_digest_for_domain(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, domain: str = "BILLING"
 ) -> DataFrame:
-    """Give one domain's digest. The name's case does not matter, but its spaces do."""
+    """The rows of ``invalid_digest`` for a single domain. The name's case does not matter, but its spaces do."""
     results, catalog = _inputs(spark, source)
     return digest.ranked_digest(results, in_domain(catalog, domain), as_of)
 
@@ -35,7 +36,11 @@ def invalid_digest_for_domain(
 def rate_trend_report(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, domain: str | None = None
 ) -> DataFrame:
-    """Compare the invalid percentages of every table, or of one domain's, with their four baselines."""
+    """Show how far yesterday's invalid percentages lie from their baselines, table by table.
+
+    One row per database, table and domain, in that order, or only for one ``domain``. Each run is set
+    against its rule's mean of last week and of the last 1, 3 and 6 whole months, and the runs are summed.
+    """
     report = rate.trend_report(*_inputs(spark, source), as_of)
     return (report if domain is None else in_domain(report, domain, "domain")).orderBy(*rate.report_order())
 
@@ -43,33 +48,47 @@ def rate_trend_report(
 def rate_spike_report(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, threshold: float = rate.SPIKE_POINTS
 ) -> DataFrame:
-    """Sum per table the runs whose percentage is more than ``threshold`` points from a baseline."""
+    """Show the tables on which a single run spiked yesterday. This is what the rate alerts are made of.
+
+    A run spikes if it is more than ``threshold`` points above or below any of its baselines. The columns
+    are those of ``rate_trend_report``, summed over the spiking runs alone.
+    """
     return rate.spike_report(*_inputs(spark, source), as_of, threshold)
 
 
 def rate_spike_report_by_table(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, threshold: float = rate.SPIKE_POINTS
 ) -> DataFrame:
-    """List the tables whose summed percentages are more than ``threshold`` points from a summed baseline."""
+    """Show the tables that moved as a whole, which also catches many small moves that add up.
+
+    These are the rows of ``rate_trend_report`` with a summed difference beyond ``threshold`` either way.
+    """
     return rate.spikes(rate.trend_report(*_inputs(spark, source), as_of), rate.TABLE_DIFFS, threshold)
 
 
 def rate_growth_report(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, threshold: float = 1
 ) -> DataFrame:
-    """List the tables whose summed percentages rose by more than ``threshold`` points against any baseline."""
+    """Give an early warning of tables that are getting worse, long before they spike.
+
+    These are the rows of ``rate_trend_report`` with a summed difference above ``threshold``.
+    """
     return rate.growing_tables(rate.trend_report(*_inputs(spark, source), as_of), threshold)
 
 
 def same_day_rate_spikes(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, threshold: float = rate.SPIKE_POINTS
 ) -> DataFrame:
-    """Check the runs of ``as_of`` itself for rate spikes, without waiting for tomorrow's job."""
+    """Run ``rate_spike_report`` on the results of ``as_of`` itself, to learn of a spike a day sooner."""
     return rate.spike_report(*_inputs(spark, source), as_of, threshold, lag_days=0)
 
 
 def rate_run_deviations(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Drill down from the rate report to each run, beside its own four baselines."""
+    """Show which runs are behind a table's figures in the rate reports.
+
+    One row per run of yesterday and table of its rule, with the rule's four baselines and the run's
+    differences from them. A run of an unknown rule appears once, without a table.
+    """
     results, catalog = _inputs(spark, source)
     runs = rate.with_table_details(rate.run_deviations(results, as_of), catalog)
     return rate.without_noise(runs, rate.RULE_DIFFS).select(
@@ -78,14 +97,22 @@ def rate_run_deviations(spark: SparkSession, source: Source, *, as_of: date = DE
 
 
 def volume_trend_report(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Compare each monitored table's row count with its week and quarter baselines."""
+    """Show how far yesterday's row counts lie from their baselines, in order of table name.
+
+    One row per table with an active rule that ran. Its count is the most rows that a rule checked, and its
+    baselines are the mean counts of those rules last week and in the last quarter.
+    """
     return volume.trend_report(*_inputs(spark, source), as_of).orderBy("table_name")
 
 
 def volume_growth_report(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, threshold: float = 1
 ) -> DataFrame:
-    """List the tables that grew by more than ``threshold`` rows against the week or the quarter."""
+    """Show the tables that grew, whatever their owners allow.
+
+    These are the rows of ``volume_trend_report`` that exceed either baseline by more than ``threshold``
+    rows before rounding.
+    """
     baselines = volume.run_day_baselines(*_inputs(spark, source), as_of)
     return volume.deviations(volume.growing_tables(baselines, threshold)).orderBy("table_name")
 
@@ -93,12 +120,16 @@ def volume_growth_report(
 def volume_report_for_table(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, table: str = "usage_events"
 ) -> DataFrame:
-    """Give one table's row of the volume report, summing only the results of its own rules."""
+    """The row of ``volume_trend_report`` for a single table, summing only the results of its own rules."""
     return volume.table_report(*_inputs(spark, source), as_of, table)
 
 
 def volume_threshold_breaches(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Show which owner rows' thresholds the row counts breached, and by what growth."""
+    """Show the evidence behind the volume alerts.
+
+    One row per owner row whose threshold lies below both of its table's rounded differences, whether or not
+    it has an address.
+    """
     report = volume.trend_report(*_inputs(spark, source), as_of)
     return routing.threshold_breaches(report, read_owners(spark, source)).select(
         "table_name", "domain", "tech_owner_email", "threshold", "week_diff", "quarter_diff"
@@ -106,19 +137,31 @@ def volume_threshold_breaches(spark: SparkSession, source: Source, *, as_of: dat
 
 
 def table_health_overview(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Put each table's digest, rate and volume signals side by side."""
+    """Answer "how is this table doing?" in one row.
+
+    One row per table name in the digest, the rate spike report or the volume report: its findings and the
+    worst of them, whether it spiked, and how it grew.
+    """
     return scorecards.table_health(*_inputs(spark, source), as_of)
 
 
 def worst_rules_per_domain(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, days: int = 30, top: int = 10
 ) -> DataFrame:
-    """Rank each domain's ``top`` active rules by their invalid rows in the ``days`` before ``as_of``."""
+    """Show each domain where fixing the data would remove the most invalid rows.
+
+    The ``top`` active rules per domain by invalid rows in the ``days`` before ``as_of``. Ties go to the
+    lower rule id.
+    """
     return scorecards.worst_rules(*_inputs(spark, source), as_of, days, top)
 
 
 def quality_scorecard(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Store the dashboard's ``scorecard`` by month: invalid rates by domain and pillar, with subtotals."""
+    """Keep the ``scorecard`` that the dashboard reads, one folder per month.
+
+    Runs, passes, rows checked and rows invalid per month at four grains: by domain and pillar, by either,
+    and overall. Both labels are in capitals. Results with impossible counts are left out.
+    """
     scorecard = scorecards.monthly_scorecard(*_inputs(spark, source))
     table = DatedTable(spark, output_folder(spark, output, "scorecard"), scorecard.schema, "month_start")
     table.replace_dates(scorecard)

@@ -64,7 +64,10 @@ def stream_ingest_feed(
 def stream_digest_findings(
     spark: SparkSession, source: Source, *, output: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Append digest findings to ``findings`` as results arrive, including the late ones that the daily job misses."""
+    """Report each finding as soon as its result lands, however late, by appending it to ``findings``.
+
+    The rows are those that the digest would list for their date. The catalog is read when the job starts.
+    """
     job = StreamJob(spark, source, "digest_findings", output, poll_seconds)
     entries = digest.in_active_domains(read_catalog(spark, source)).select(
         "rule_id", "domain", F.col("src_tbl").alias("table_name"), F.col("src_col").alias("column_name")
@@ -76,7 +79,11 @@ def stream_digest_findings(
 def stream_daily_rule_totals(
     spark: SparkSession, source: Source, *, output: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep each rule's daily ``totals`` current, late results included, as the base for all baselines."""
+    """Maintain ``totals``, one row per rule and date, so that nobody has to sum the results again.
+
+    Each row holds the day's runs, mean percentage, largest count and invalid rows. A late result updates
+    the day that it belongs to.
+    """
     job = StreamJob(spark, source, "daily_rule_totals", output, poll_seconds)
     parts = totals.rule_day_parts(keyed(job.read("rule_results")))
     table = job.table("totals", parts.schema, "run_date")
@@ -132,7 +139,11 @@ def stream_volume_breaches(
 def stream_rule_status(
     spark: SparkSession, source: Source, *, output: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep a ``status`` board of whether each rule is failing now, and when it last failed and passed."""
+    """Maintain ``status``, one row per rule, for a board that shows what is broken right now.
+
+    A rule is failing if its latest run found invalid rows. The row also says when it last failed and last
+    passed. An older result that arrives late never overrides a newer one.
+    """
     job = StreamJob(spark, source, "rule_status", output, poll_seconds)
     statuses = steps.rule_status(job.read("rule_results"))
     table = job.table("status", statuses.schema)
@@ -148,7 +159,11 @@ def stream_rule_status(
 def stream_failure_bursts(
     spark: SparkSession, source: Source, *, output: str | None = None, poll_seconds: int | None = None
 ) -> DataFrame:
-    """Keep ``bursts`` of a table's badly failing runs that come close together. A late run can join two of them."""
+    """Maintain ``bursts``, so that a flurry of bad runs on one table is handled as a single incident.
+
+    One row per series of a table's runs above 50% with at most two hours between them. A late run can
+    extend a burst or join two.
+    """
     job = StreamJob(spark, source, "failure_bursts", output, poll_seconds)
     runs = steps.single_run_bursts(job.read("rule_results"))
     tables = materialize(rule_tables(read_catalog(spark, source)))
@@ -176,7 +191,11 @@ def stream_sliding_domain_rate(
     output: str | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep each domain's share of invalid rows in ``periods`` of ``hours`` that start every ``step_hours``."""
+    """Maintain ``periods``, a moving view of how much of each domain's data is invalid.
+
+    One row per domain and period of ``hours``, with the rows checked and found invalid in it. A new period
+    starts every ``step_hours``, so they overlap.
+    """
     job = StreamJob(spark, source, "sliding_domain_rate", output, poll_seconds)
     domains = materialize(rule_domains(read_catalog(spark, source)))
     results = job.read("rule_results").drop("col_invld_pct", "loaded_at", "run_date")

@@ -7,9 +7,8 @@ from datetime import date
 import pytest
 
 from rulewatch import Inputs
-from rulewatch.operators.rules import RowRule, RuleSet
+from rulewatch.operators.rules import RowRule, RuleSet, rule_set_from_json
 from rulewatch.plans import monitoring, reports
-from rulewatch.sources.rule_files import rule_set_from_json
 from tests import tables
 from tests.compare import assert_rows
 
