@@ -42,7 +42,7 @@ def number_rows(
     The groups are measured first. A plain window does the job only if every one of them is small.
     """
     rows = materialize(rows)
-    if not oversized_groups(rows, group, task_rows).isEmpty():
+    if not group or not oversized_groups(rows, group, task_rows).isEmpty():
         return _number_in_slices(rows, group, order, name)
     in_order = Window.partitionBy(*group).orderBy(*order)
     size = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, TimestampType
 
 from rulewatch.sources.schemas import DATE, SCHEMAS, TIME, check_schema
+from rulewatch.sources.sinks import STRICT_READING
 from rulewatch.sources.versioned import is_versioned, read_versioned
 
 CATALOG_PREFIX = "table:"
@@ -53,7 +54,9 @@ def read_stored(spark: SparkSession, source: Source, table: str) -> DataFrame:
     location = Inputs.of(source).location(table)
     if location.startswith(CATALOG_PREFIX):
         return spark.read.table(location.removeprefix(CATALOG_PREFIX))
-    return read_versioned(spark, location) if is_versioned(spark, location) else spark.read.parquet(location)
+    if is_versioned(spark, location):
+        return read_versioned(spark, location)
+    return spark.read.options(**STRICT_READING).parquet(location)
 
 
 def conform(stored: DataFrame, table: str, coerce: bool = False) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from math import ceil
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rulewatch.sources.files import Files
-from rulewatch.sources.inputs import CATALOG_PREFIX, Inputs, Source, conform, read_stored
+from rulewatch.sources.inputs import CATALOG_PREFIX, Inputs, Source, conform, read_stored, read_table
 from rulewatch.sources.schemas import SCHEMAS, check_schema
+from rulewatch.sources.sinks import STRICT_READING
 from rulewatch.sources.versioned import is_versioned
 
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
@@ -14,6 +17,9 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 MAX_ROWS_PER_FILE = 500_000
 
+# By default Spark passes over a file that is dated a week before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def landing_folder(spark: SparkSession, source: Source, table: str, workspace: str, pieces: int = 1) -> str:
     """The folder in which a table's files land.
@@ -36,20 +42,27 @@ def landing_folder(spark: SparkSession, source: Source, table: str, workspace: s
 
 def read_landed(spark: SparkSession, source: Source, table: str, workspace: str) -> DataFrame:
     """Everything that has landed for a table, with its declared columns."""
-    landed = spark.read.parquet(landing_folder(spark, source, table, workspace))
-    return conform(landed, table, Inputs.of(source).coerce)
+    landed = {table: landing_folder(spark, source, table, workspace)}
+    return read_table(spark, Inputs(locations=landed, coerce=Inputs.of(source).coerce), table)
+
+
+def _landed_schema(spark: SparkSession, folder: str) -> StructType | None:
+    """The columns of the files in a folder, or ``None`` while it has no file yet."""
+    try:
+        return spark.read.parquet(folder).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
 
 
 def read_stream(spark: SparkSession, source: Source, table: str, workspace: str) -> DataFrame:
     """A table's landing files as a stream with its declared schema, which those already there must have."""
     folder, coerce = landing_folder(spark, source, table, workspace, MIN_BATCHES), Inputs.of(source).coerce
-    files, schema = Files(spark, folder), SCHEMAS[table]
-    if files.names(folder):
-        landed = spark.read.parquet(folder).schema
-        if coerce:
-            schema = landed
-        else:
-            check_schema(table, landed)
-    files_per_batch = min(max(files.count_files(folder) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
-    return conform(stream, table, coerce)
+    declared = SCHEMAS[table]
+    landed = _landed_schema(spark, folder) or declared
+    if not coerce:
+        check_schema(table, landed)
+    files_per_batch = min(max(Files(spark, folder).count_files(folder) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.options(**STRICT_READING, maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return conform(reader.schema(landed if coerce else declared).parquet(folder), table, coerce)

@@ -8,6 +8,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from rulewatch.sources.files import Files
+from rulewatch.sources.sinks import STRICT_READING
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,4 +49,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.options(**STRICT_READING).schema(rows.schema).parquet(folder)

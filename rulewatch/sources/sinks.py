@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from rulewatch.session import session_options
 from rulewatch.sources.files import Files
 
+# A session may be set to skip files that it cannot read. Here they always fail the job.
+STRICT_READING = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
@@ -22,7 +25,7 @@ def read_folders(spark: SparkSession, schema: StructType, *folders: str) -> Data
     # Spark would otherwise start one listing task per date, however few cores there are.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with session_options(spark, listing):
-        return spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        return spark.read.options(**STRICT_READING).schema(schema).parquet(*folders).select(*schema.names)
 
 
 def read_if_written(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:

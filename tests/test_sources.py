@@ -16,6 +16,7 @@ from rulewatch.sources.schemas import SchemaError
 from rulewatch.sources.scratch import materialize, shared_folder
 from rulewatch.sources.sinks import DatedTable
 from rulewatch.sources.versioned import UNDATED, Load, VersionedTable, open_versioned
+from tests import tables
 from tests.compare import assert_rows
 
 
@@ -28,6 +29,15 @@ def test_a_missing_input_fails_instead_of_finding_nothing(spark, tmp_path):
         reports.invalid_digest(spark, str(tmp_path))
 
 
+def test_a_damaged_file_fails_the_job_even_if_the_session_would_skip_it(spark, tmp_path):
+    tables.write_file(tmp_path / "rule_results.parquet/a.parquet", "rule_results", tables.EDGE["rule_results"])
+    # Made-up damage.
+    (tmp_path / "rule_results.parquet/b.parquet").write_bytes(b"not Parquet")
+    with session_options(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        with pytest.raises(Exception, match="b.parquet"):
+            read_results(spark, str(tmp_path)).count()
+
+
 def test_other_types_are_refused_unless_coercion_is_asked_for(spark, tmp_path):
     spark.sql(
         """SELECT 7 AS rule_id, TIMESTAMP '2000-03-13 23:00:00Z' AS rule_run_dt, 10 AS col_tot_cnt,

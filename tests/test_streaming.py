@@ -1,5 +1,6 @@
 """Streaming jobs give the same table however their input is batched, and wherever they are stopped."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -116,3 +117,11 @@ def test_even_a_negative_count_can_breach_a_lower_threshold(spark, tmp_path):
     tables.write(tmp_path, rule_catalog=[entry(1)], data_owners=owners)
     notices = jobs.stream_volume_breaches(spark, land(tmp_path, "first", rule_results=[result(1, "2000-03-13", -1)]))
     assert_rows(notices, [("orders", date(2000, 3, 13), "low@example.com")])
+
+
+def test_a_file_is_taken_however_old_it_looks(spark, tmp_path):
+    output = str(tmp_path / "out")
+    jobs.stream_daily_rule_totals(spark, land(tmp_path, "new", rule_results=[result(1, "2000-03-13")]), output=output)
+    source = land(tmp_path, "restored", rule_results=[result(2, "2000-01-01")])
+    os.utime(tmp_path / "rule_results.parquet/restored.parquet", (THIS_WEEK.timestamp(),) * 2)
+    assert jobs.stream_daily_rule_totals(spark, source, output=output).count() == 2
