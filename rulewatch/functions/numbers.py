@@ -27,6 +27,18 @@ def exact(count: Column) -> Column:
     return count.cast("decimal(19, 0)")
 
 
+def exact_sum(count: Column) -> Column:
+    """The sum of up to four trillion 64-bit counts, as a decimal.
+
+    Adding decimals row by row is slow. So three 21-bit slices of the counts are summed as plain
+    integers, which leaves each 42 bits of room, and are put together once per group.
+    """
+    bits = 21
+    low, middle = (F.shiftright(count, shift).bitwiseAND(2**bits - 1) for shift in (0, bits))
+    high = F.shiftright(count, 2 * bits)
+    return ((exact(F.sum(high)) * 2**bits + F.sum(middle)) * 2**bits + F.sum(low)).cast("decimal(32, 0)")
+
+
 def percent_of(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from decimal import ROUND_CEILING, ROUND_FLOOR, Context
-from itertools import product
+from itertools import product, starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -25,11 +25,16 @@ MERGE_LANES = 1_024
 COMMON_VALUE_SHARE = 0.01
 CODE_LIST_COVERAGE = 0.95
 
+# A column looks like a key if its estimated distinct values make up more than this share of it.
+KEY_DISTINCT_SHARE = 0.97
+
 # A proposal that no more than this percentage of today's records fail can be adopted as it stands.
 ADOPTABLE_PERCENT = 1
 
 
 class Proposal(NamedTuple):
+    """A rule in words and as it runs. Its id is a placeholder until the sheet numbers it."""
+
     column: str
     pillar: str
     description: str
@@ -46,11 +51,15 @@ def numeric_profile(table: DataFrame) -> DataFrame:
     The counts and extremes are exact. The number of distinct values and the quantiles come from
     sketches, which are merged in two steps so that no task receives one from every input split.
     """
-    whole_numbers = columns_of_type(table, IntegralType)
-
-    def summary(name: str) -> Column:
+    names, whole_numbers = columns_of_type(table, NumericType), columns_of_type(table, IntegralType)
+    prepared = [(F.spark_partition_id() % MERGE_LANES).alias("lane")]
+    for position, name in enumerate(names):
         value = finite(F.col(name).cast("double"))
         identity = F.col(name).cast("long") if name in whole_numbers else F.when(value.isNotNull(), F.xxhash64(value))
+        prepared += [value.alias(f"value_{position}"), identity.alias(f"identity_{position}")]
+
+    def summary(position: int, name: str) -> Column:
+        value, identity = f"value_{position}", f"identity_{position}"
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("rows"),
@@ -63,12 +72,12 @@ def numeric_profile(table: DataFrame) -> DataFrame:
 
     present = F.coalesce(F.sum("present"), F.lit(0))
     ranks = F.when(present > 0, F.kll_merge_agg_double("ranks", QUANTILE_SKETCH_SIZE))
-    names = columns_of_type(table, NumericType)
+    # An empty table has no lanes, but its columns still get their rows.
     every_column = table.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
     return (
-        table.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
-        .groupBy("_lane")
-        .agg(F.inline(F.array(*map(summary, names))))
+        table.select(*prepared)
+        .groupBy("lane")
+        .agg(F.inline(F.array(*starmap(summary, enumerate(names)))))
         .unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
@@ -137,6 +146,17 @@ def _codes(table: DataFrame) -> Iterator[Proposal]:
         yield Proposal(name, "Validity", f"{name} is one of {quoted}", RowRule(0, f"`{name}` NOT IN ({quoted})"))
 
 
+def _keys(table: DataFrame, profiles: Sequence[Row], declared: Sequence[str]) -> Iterator[Proposal]:
+    """The declared key is unique, and so is any column of whole numbers that hardly ever repeats."""
+    whole_numbers = columns_of_type(table, IntegralType)
+    keys = [tuple(declared)] if declared else []
+    for column in profiles:
+        if column.column_name in whole_numbers and column.distinct_count > KEY_DISTINCT_SHARE * column.present_count:
+            keys.append((column.column_name,))
+    for key in dict.fromkeys(keys):
+        yield Proposal(", ".join(key), "Uniqueness", f"no two records share {' and '.join(key)}", UniqueRule(0, key))
+
+
 def _relations(table: DataFrame, links: Sequence[ParentRule], parents: Mapping[str, DataFrame]) -> Iterator[Proposal]:
     """Every record has its parent, and none of its times lies before one of the parent's."""
     for link in links:
@@ -157,10 +177,7 @@ def recommend_rules(
     """
     profiles = numeric_profile(table).collect() if columns_of_type(table, NumericType) else []
     proposals = [*_completeness(table), *_ranges(profiles, [*key, *(link.column for link in links)]), *_codes(table)]
-    if key:
-        description = f"no two records share {' and '.join(key)}"
-        proposals.append(Proposal(", ".join(key), "Uniqueness", description, UniqueRule(0, key)))
-    proposals += _relations(table, links, parents)
+    proposals += [*_keys(table, profiles, key), *_relations(table, links, parents)]
 
     rules = [replace(proposal.rule, rule_id=number) for number, proposal in enumerate(proposals, 1)]
     texts = {

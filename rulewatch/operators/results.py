@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rulewatch.functions.numbers import finite, is_finite
 from rulewatch.functions.periods import VOLUME_LOOKBACK_MONTHS, Period, days_before, months_before
-from rulewatch.functions.predicates import is_partial_failure
+from rulewatch.functions.predicates import has_run_key, is_partial_failure
 from rulewatch.operators.catalog import active_rules, rule_tables
 from rulewatch.operators.joins import lookup
 
@@ -34,7 +34,7 @@ def within_lookback(results: DataFrame, as_of: date, months: int = VOLUME_LOOKBA
 
 def partial_failures(results: DataFrame) -> DataFrame:
     """Dated runs on which some rows failed. Runs on which all failed are left to the total failure report."""
-    return results.where(is_partial_failure() & F.col("run_date").isNotNull())
+    return results.where(is_partial_failure() & F.col("rule_run_dt").isNotNull())
 
 
 def with_finite_percent(results: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def with_finite_percent(results: DataFrame) -> DataFrame:
 
 def keyed(results: DataFrame) -> DataFrame:
     """Results with a rule and a date."""
-    return results.where(F.col("rule_id").isNotNull() & F.col("run_date").isNotNull())
+    return results.where(has_run_key())
 
 
 def measured(results: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rulewatch.functions.numbers import exact, round_ratio
+from rulewatch.functions.numbers import exact, exact_sum, round_ratio
 from rulewatch.functions.periods import Day, Period, days_before, previous_week, value_in_period, volume_quarter
 from rulewatch.operators.catalog import active_rules
 from rulewatch.operators.joins import lookup
@@ -33,7 +33,7 @@ def baseline_fractions(as_of: date) -> list[Column]:
     aggregates = []
     for name, period in baseline_periods(as_of).items():
         count = value_in_period(F.col("col_tot_cnt"), period)
-        aggregates += [F.sum(exact(count)).alias(f"{name}_sum"), F.count(count).alias(f"{name}_runs")]
+        aggregates += [exact_sum(count).alias(f"{name}_sum"), F.count(count).alias(f"{name}_runs")]
     return aggregates
 
 

@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 from datetime import UTC, date, datetime
 
 import pytest
@@ -35,3 +36,12 @@ def test_a_report_can_be_saved(spark, edge_data, tmp_path):
     owners = f"data_owners={edge_data}/data_owners.parquet"
     cli.main(["domain_recipients", "--input", owners, "--save", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
+
+
+def test_rules_can_come_from_a_file(spark, messy_data, tmp_path):
+    rules = [{"kind": "unique", "rule_id": 7, "columns": ["o_orderkey"]}]
+    (tmp_path / "rules.json").write_text(json.dumps({"table": "orders", "date_column": "o_orderdate", "rules": rules}))
+    options = ["--source", messy_data, "--rule-set", f"{tmp_path}/rules.json", "--save", f"{tmp_path}/out"]
+    cli.main(["run_quality_rules", *options])
+    totals = spark.read.parquet(f"{tmp_path}/out").groupBy("rule_id").sum("col_tot_cnt", "col_invld_cnt")
+    assert_rows(totals, [(7, 30, 0)])

@@ -52,6 +52,11 @@ def test_ratios_round_halves_away_from_zero(spark):
     assert evaluate(spark, numbers.round_ratio, [41, 1, None], [40, 0, 1]) == [1.03, None, None]
 
 
+def test_sums_stay_exact_beyond_64_bits(spark):
+    for counts in ([2**63 - 1] * 3 + [2**21, 2**42 - 1], [-(2**63)] * 2 + [-1, 5]):
+        assert evaluate(spark, numbers.exact_sum, [*counts, None]) == [sum(counts)]
+
+
 def test_unreadable_percentages_become_null(spark):
     assert evaluate(spark, numbers.read_percent, ["4.5", "NA", "NaN", "4%", None]) == [4.5, None, None, None, None]
     assert evaluate(spark, numbers.read_percent, [-1.0, NAN, INFINITY, -INFINITY]) == [-1.0, None, None, None]

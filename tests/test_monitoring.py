@@ -40,7 +40,8 @@ def test_proposals_single_out_rare_faults(spark, tmp_path):
         "l_shipdate": "Timeliness",
     }
     found = sheet.where("rows_failing > 0").select("src_col", "dq_pillar", "rows_failing", "advice")
-    assert_rows(found, [(*fault, 1, "adopt") for fault in faults.items()])
+    repeated_key = ("l_orderkey", "Uniqueness", 2, "adopt")
+    assert_rows(found, [repeated_key, *[(*fault, 1, "adopt") for fault in faults.items()]])
 
 
 def test_a_rerun_replaces_its_own_rules_and_dates_and_the_alert_jobs_can_read_them(spark, tmp_path):
