@@ -17,7 +17,7 @@ from rulewatch.functions.numbers import abs_exceeds, diff_from_baseline, snap_to
 from rulewatch.functions.periods import Day, Period, previous_months, previous_week, value_in_period
 from rulewatch.operators.catalog import rule_details
 from rulewatch.operators.joins import lookup
-from rulewatch.operators.results import in_period, measured, on_run_day, with_finite_percent
+from rulewatch.operators.results import RULE_DAY, in_period, measured, on_run_day, with_finite_percent
 
 # Percentage points between a run and a baseline beyond which the run is a spike.
 SPIKE_POINTS = 50.0
@@ -68,22 +68,34 @@ def largest_distance(percent: Column) -> Column:
     return F.greatest(*[F.abs(diff_from_baseline(percent, F.col(name))) for name in RULE_AVERAGES])
 
 
-def runs_with_baselines(results: DataFrame, as_of: date, lag_days: int = 1) -> DataFrame:
-    """Every run of the run day beside its rule's baselines."""
-    runs = with_finite_percent(on_run_day(results, as_of, lag_days)).select(
-        "rule_id",
-        "run_date",
-        F.col("col_invld_pct").alias("today_invalid_pct"),
-        F.col("col_tot_cnt").alias("total_count"),
+def judged_runs(results: DataFrame, as_of: date, lag_days: int = 1) -> DataFrame:
+    """Every run of the run day, with its percentage if that is finite."""
+    return with_finite_percent(on_run_day(results, as_of, lag_days)).select(
+        *RULE_DAY, F.col("col_invld_pct").alias("today_invalid_pct"), F.col("col_tot_cnt").alias("total_count")
     )
+
+
+def with_baselines(runs: DataFrame, results: DataFrame, as_of: date) -> DataFrame:
     return lookup(runs, rule_baselines(results, as_of), "rule_id", "left")
 
 
-def run_deviations(results: DataFrame, as_of: date, lag_days: int = 1) -> DataFrame:
-    """Every run of the run day with its signed difference from each baseline."""
+def with_deviations(runs: DataFrame, results: DataFrame, as_of: date) -> DataFrame:
+    """Add each run's four baselines, and its signed difference from each."""
     percent = F.col("today_invalid_pct")
     diffs = {each.rule_diff: diff_from_baseline(percent, F.col(each.rule_avg)) for each in BASELINES}
-    return runs_with_baselines(results, as_of, lag_days).withColumns(diffs)
+    return with_baselines(runs, results, as_of).withColumns(diffs)
+
+
+def run_deviations(results: DataFrame, as_of: date) -> DataFrame:
+    """One row per run of the run day."""
+    return with_deviations(judged_runs(results, as_of), results, as_of)
+
+
+def grouped_deviations(results: DataFrame, as_of: date, lag_days: int = 1) -> DataFrame:
+    """One row per rule and percentage of the run day, for so many ``runs``. They would all be judged alike."""
+    alike = judged_runs(results, as_of, lag_days).groupBy(*RULE_DAY, "today_invalid_pct")
+    grouped = alike.agg(F.count("*").alias("runs"), F.sum("total_count").alias("total_count"))
+    return with_deviations(grouped, results, as_of)
 
 
 def without_noise(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -106,11 +118,12 @@ def growing_tables(report: DataFrame, threshold: float) -> DataFrame:
 
 
 def table_rollup(deviations: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Sum run deviations per database, table and domain. Rules are summed first, to keep the join small."""
-    run_columns = ["today_invalid_pct", "total_count", *RULE_AVERAGES, *RULE_DIFFS]
+    """Sum grouped deviations per database, table and domain. Rules are summed first, to keep the join small."""
+    runs = F.col("runs")
+    percent, *comparisons = (F.col(name) * runs for name in ("today_invalid_pct", *RULE_AVERAGES, *RULE_DIFFS))
     table_columns = ["invalid_percent", "total_count", *TABLE_AVERAGES, *TABLE_DIFFS]
-    per_rule = deviations.groupBy("rule_id", "run_date").agg(
-        *[F.sum(source).alias(name) for source, name in zip(run_columns, table_columns)]
+    per_rule = deviations.groupBy(*RULE_DAY).agg(
+        *[F.sum(value).alias(name) for value, name in zip([percent, "total_count", *comparisons], table_columns)]
     )
     per_table = (
         with_table_details(per_rule, catalog)
@@ -122,14 +135,14 @@ def table_rollup(deviations: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def trend_report(results: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
     """Every table that had a run on the run day, against its baselines."""
-    return table_rollup(run_deviations(results, as_of), catalog)
+    return table_rollup(grouped_deviations(results, as_of), catalog)
 
 
 def spike_report(
     results: DataFrame, catalog: DataFrame, as_of: date, threshold: float = SPIKE_POINTS, lag_days: int = 1
 ) -> DataFrame:
     """Tables with spiking runs, summed over those runs only, so that a rise and a fall cannot cancel unseen."""
-    return table_rollup(spikes(run_deviations(results, as_of, lag_days), RULE_DIFFS, threshold), catalog)
+    return table_rollup(spikes(grouped_deviations(results, as_of, lag_days), RULE_DIFFS, threshold), catalog)
 
 
 def report_order() -> list[Column]:

@@ -165,7 +165,8 @@ def rate_baselines(spark: SparkSession, source: Source, *, as_of: date = DEFAULT
 
 def runs_with_baselines(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The run day's results beside their rules' baselines."""
-    return rate.runs_with_baselines(read_results(spark, source), as_of)
+    history = read_results(spark, source)
+    return rate.with_baselines(rate.judged_runs(history, as_of), history, as_of)
 
 
 def runs_with_tables(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -197,7 +198,7 @@ def spiking_runs(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_A
 
 def rate_table_sums(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The run day's deviations summed per table."""
-    return rate.table_rollup(rate_deviations(spark, source, as_of=as_of), read_catalog(spark, source))
+    return rate.table_rollup(rate.grouped_deviations(read_results(spark, source), as_of), read_catalog(spark, source))
 
 
 def rate_report_positions(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
