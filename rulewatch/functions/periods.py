@@ -5,7 +5,7 @@ that it judges are those of the *run day*, normally the day before. Timestamps c
 nothing here depends on the session's.
 """
 
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -40,6 +40,11 @@ def week_start(day: Day) -> Column:
     return F.next_day(days_before(day, 7), "Sunday")
 
 
+def sunday_of(day: date) -> date:
+    """``week_start`` as a plain date, for naming folders and loads."""
+    return day - timedelta(days=day.isoweekday() % 7)
+
+
 def month_start(day: Day) -> Column:
     return F.trunc(F.lit(day), "month")
 

@@ -97,7 +97,8 @@ def code_lists(table: DataFrame) -> dict[str, list[str]]:
     if not names:
         return {}
     counts = table.unpivot([], names, "name", "value").dropna().groupBy("name", "value").count()
-    totals = counts.groupBy("name").agg(F.sum("count").alias("total"))
+    # One row per column of the table, however large it is.
+    totals = F.broadcast(counts.groupBy("name").agg(F.sum("count").alias("total")))
     lists = (
         counts.join(totals, "name")
         .withColumn("share", F.col("count") / F.col("total"))

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulewatch.functions.periods import month_start, week_start
+from rulewatch.functions.periods import sunday_of
 from rulewatch.functions.predicates import has_run_key
 from rulewatch.operators import changes, retention, totals
 from rulewatch.operators.rate import BASELINES
@@ -24,6 +24,9 @@ from rulewatch.sources.versioned import Load, VersionedTable
 
 LONGEST_BASELINE_MONTHS = max(baseline.months for baseline in BASELINES)
 
+# The loads of the history are numbered by the day before which their rows arrived.
+HISTORY_LOAD = "history by arrival"
+
 
 def _stored_copy(rows: DataFrame, root: str, dated_by: str | None = None) -> VersionedTable:
     table = VersionedTable(rows.sparkSession, root, rows.schema, dated_by)
@@ -80,12 +83,14 @@ def merge_catalog_changes(spark: SparkSession, source: Source, *, output: str |
     return _merge(table, changes.winning_edits(edits), ["rule_id"])
 
 
-def fold_rule_days(results: DataFrame, load_name: str, root: str) -> DataFrame:
-    """Add one named load of results to the daily totals at ``root``, once, and return the totals."""
-    parts = totals.rule_day_parts(results)
-    table = VersionedTable(results.sparkSession, root, parts.schema, "run_date")
-    totals.RULE_DAYS.fold(table, parts, Load(load_name))
-    return table.read()
+def _fold_history(table: VersionedTable, results: DataFrame, ends: Sequence[date]) -> None:
+    """Fold in what arrived before each of ``ends``, then the rest. Each load starts where the last stored one ended."""
+    arrival = F.to_date("loaded_at")
+    for end in (*ends, None):
+        rows, done = results.where(arrival < end) if end else results, table.last_applied(HISTORY_LOAD)
+        if done is not None:
+            rows = rows.where((arrival >= date.fromordinal(done)) | arrival.isNull())
+        totals.RULE_DAYS.fold(table, totals.rule_day_parts(rows), Load(HISTORY_LOAD, (end or date.max).toordinal()))
 
 
 def incremental_rate_baselines(
@@ -103,19 +108,13 @@ def incremental_rate_baselines(
     the rest. Late rows update the days they belong to, and a load that is delivered again is skipped.
     """
     results, root = read_results(spark, source), output_folder(spark, output, "rule_day_totals")
+    parts = totals.rule_day_parts(results)
+    table = VersionedTable(spark, root, parts.schema, "run_date")
     if load_name is None:
-        arrival, month = F.to_date("loaded_at"), month_start(as_of)
-        week = F.greatest(month, week_start(as_of))
-        loads = {
-            "history before the month": results.where(arrival < month),
-            "history before the week": results.where((arrival >= month) & (arrival < week)),
-            "rest of the history": results.where((arrival >= week) | arrival.isNull()),
-        }
+        _fold_history(table, results, [as_of.replace(day=1), sunday_of(as_of)])
     else:
-        loads = {load_name: results}
-    for name, rows in loads.items():
-        rule_days = fold_rule_days(rows, name, root)
-    return totals.baselines_from_totals(rule_days, as_of)
+        totals.RULE_DAYS.fold(table, parts, Load(load_name))
+    return totals.baselines_from_totals(table.read(), as_of)
 
 
 def archive_expired_results(

@@ -65,6 +65,10 @@ class VersionedTable:
     def has_applied(self, load: Load) -> bool:
         return self._head.loads.get(load.name, -1) >= load.number
 
+    def last_applied(self, name: str) -> int | None:
+        """The number of the latest load of that name."""
+        return self._head.loads.get(name)
+
     def months(self) -> set[int]:
         return set(map(_month_of, self._head.folders))
 

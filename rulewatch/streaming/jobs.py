@@ -1,13 +1,13 @@
 """The streaming jobs."""
 
 from collections.abc import Collection, Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewatch.functions.numbers import percent_of
-from rulewatch.functions.periods import current_week, epoch_seconds
+from rulewatch.functions.periods import current_week, epoch_seconds, sunday_of
 from rulewatch.operators import digest, parsing, rate, totals
 from rulewatch.operators.catalog import active_rules, rule_domains, rule_tables
 from rulewatch.operators.results import in_period, keyed, partial_failures
@@ -32,8 +32,7 @@ def _append_unseen(
 
 def _weekly(name: str, as_of: date) -> str:
     """A job that judges one week starts afresh for the next, whose results it may already have passed over."""
-    sunday = as_of - timedelta(days=as_of.isoweekday() % 7)
-    return f"{name}/week={sunday.isoformat()}"
+    return f"{name}/week={sunday_of(as_of).isoformat()}"
 
 
 def stream_ingest_feed(

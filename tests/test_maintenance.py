@@ -64,7 +64,7 @@ def test_archiving_keeps_each_row_once_if_the_cut_off_moves_after_a_stop(spark,
 def test_loads_count_once_and_the_totals_serve_any_date(spark, messy_data, tmp_path):
     job, totals = maintenance.incremental_rate_baselines, str(tmp_path / "totals")
     with stopped_before("0000000002.json"):
-        job(spark, messy_data, output=totals)
+        job(spark, messy_data, as_of=date(2000, 2, 29), output=totals)
     assert_matches_sql(job(spark, messy_data, output=totals), messy_data, statement_for(job))
 
     earlier = date(2000, 1, 2)
