@@ -98,7 +98,7 @@ def uncatalogued(results: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("rule_run_dt").alias("first_run_at"),
         F.max("rule_run_dt").alias("last_run_at"),
     )
-    return per_rule.join(catalog.select("rule_id").distinct(), "rule_id", "left_anti")
+    return flag_known(per_rule, F.col("rule_id"), catalog.select("rule_id"), "known").where("NOT known").drop("known")
 
 
 def coverage_gaps(catalog: DataFrame, owners: DataFrame) -> DataFrame:

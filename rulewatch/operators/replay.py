@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rulewatch.functions.numbers import exact, finite
 from rulewatch.functions.periods import VOLUME_LOOKBACK_MONTHS, month_number, months_before, week_number
 from rulewatch.operators import rate, routing, volume
+from rulewatch.operators.catalog import active_rules, rule_tables
 from rulewatch.operators.joins import lookup
 from rulewatch.operators.results import RULE_DAY, keyed, measured
 from rulewatch.sources.scratch import materialize
@@ -112,8 +113,8 @@ def threshold_sweep(results: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     return spikes.groupBy(*RULE_DAY).agg(*per_day).groupBy("rule_id").agg(*per_rule).agg(rows).fillna(0)
 
 
-def daily_rule_volumes(results: DataFrame) -> DataFrame:
-    """What ``volume.rule_volumes`` gives for one run day, for every ``run_date``."""
+def daily_rule_volumes(results: DataFrame, rules: DataFrame) -> DataFrame:
+    """What ``volume.rule_volumes`` gives for one run day, for every ``run_date`` of the given rules."""
     daily = (
         keyed(results)
         .groupBy(*RULE_DAY)
@@ -123,6 +124,8 @@ def daily_rule_volumes(results: DataFrame) -> DataFrame:
             F.sum(exact(F.col("col_tot_cnt"))).alias("sum"),
             F.count("col_tot_cnt").alias("runs"),
         )
+        # Spark would move a semi-join below the sums, and shuffle a hot rule's raw results to one task.
+        .join(rules.distinct(), "rule_id")
     )
     day, as_of = F.col("run_date"), F.date_add("run_date", 1)
     lookback = F.datediff(as_of, months_before(as_of, VOLUME_LOOKBACK_MONTHS))
@@ -150,9 +153,13 @@ def daily_rule_volumes(results: DataFrame) -> DataFrame:
 
 def volume_breach_history(results: DataFrame, catalog: DataFrame, owners: DataFrame) -> DataFrame:
     """Per date and table: the growth, and how many of today's owner rows it would have breached."""
-    baselines = volume.table_baselines(daily_rule_volumes(results), catalog, "run_date")
-    thresholds = routing.with_threshold(owners).groupBy("table_name", "threshold").agg(F.count("*").alias("rows"))
     threshold = F.col("threshold")
+    readable = routing.with_threshold(owners).where(threshold.isNotNull())
+    thresholds = readable.groupBy("table_name", threshold).agg(F.count("*").alias("rows"))
+    # Only a table with a threshold can breach one, so no other rule goes through the windows.
+    watched = lookup(rule_tables(active_rules(catalog)), readable.select("table_name").distinct(), "table_name")
+    volumes = daily_rule_volumes(results, watched.select("rule_id"))
+    baselines = volume.table_baselines(volumes, catalog, "run_date")
     # Rounding never lifts a growth above a whole number, so only what is above it already is rounded.
     suspects = lookup(baselines, thresholds, "table_name").where(volume.outgrew_both(threshold))
     return (

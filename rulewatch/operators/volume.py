@@ -17,12 +17,13 @@ from rulewatch.functions.periods import Day, Period, days_before, previous_week,
 from rulewatch.operators.catalog import active_rules
 from rulewatch.operators.joins import lookup
 from rulewatch.operators.results import within_lookback
-from rulewatch.sources.scratch import materialize
 
 # The two baseline periods, with the report column that shows each one's mean.
 AVERAGE_COLUMNS = {"week": "last_week_avg", "quarter": "last_3_months_avg"}
 FRACTION_COLUMNS = [f"{period}_{part}" for period in AVERAGE_COLUMNS for part in ("sum", "runs")]
 
+MAX_BROADCAST_RULES = 100_000
+
 
 def baseline_periods(as_of: Day) -> dict[str, Period]:
     return {"week": previous_week(as_of), "quarter": volume_quarter(as_of)}
@@ -115,9 +116,11 @@ def trend_report(results: DataFrame, catalog: DataFrame, as_of: date) -> DataFra
 
 def table_report(results: DataFrame, catalog: DataFrame, as_of: date, table: str) -> DataFrame:
     """One table's row of the trend report. Its rules keep their other catalog rows, which set their weights."""
-    # Stored first, so that Spark knows how few they are before it would shuffle any result.
-    rules = materialize(active_rules(catalog).where(F.col("src_tbl") == table).select("rule_id").distinct())
-    return for_table(trend_report(lookup(results, rules, "rule_id", "left_semi"), catalog, as_of), table)
+    rules = active_rules(catalog).where(F.col("src_tbl") == table).select("rule_id")
+    # Other rules' results are dropped during the scan if that is cheap. Summing them beats shuffling them.
+    if rules.count() <= MAX_BROADCAST_RULES:
+        results = results.join(F.broadcast(rules), "rule_id", "left_semi")
+    return for_table(trend_report(results, catalog, as_of), table)
 
 
 def for_table(report: DataFrame, table: str) -> DataFrame:

@@ -62,8 +62,9 @@ def publish_results_by_day(spark: SparkSession, source: Source, *, output: str |
 def merge_result_corrections(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Upsert restated runs into ``corrected_results``, delete withdrawn ones, and return the merged table.
 
-    Only months with corrections are rewritten, in one commit. Corrections without a key or with an
-    unknown type are quarantined.
+    A run's latest correction wins, so give the job the whole log, or its parts in order. Only months
+    with corrections are rewritten, in one commit. Corrections without a key or with an unknown type
+    are quarantined.
     """
     results, corrections = read_results(spark, source), read_table(spark, source, "result_corrections")
     first_version = results.drop("run_date").withColumn("origin", F.lit("kept"))
@@ -75,7 +76,8 @@ def merge_result_corrections(spark: SparkSession, source: Source, *, output: str
 def merge_catalog_changes(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Bring ``current_catalog`` up to date with the signed-off edits, and return it.
 
-    Edits without a rule or with an unknown type are quarantined.
+    A rule's latest edit replaces or deletes all of its rows, so give the job the whole log, or its
+    parts in order. Edits without a rule or with an unknown type are quarantined.
     """
     catalog, edits = read_catalog(spark, source), read_table(spark, source, "catalog_changes")
     table = _stored_copy(catalog.withColumn("origin", F.lit("kept")), output_folder(spark, output, "current_catalog"))

@@ -120,7 +120,7 @@ def volume_growth_report(
 def volume_report_for_table(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, table: str = "usage_events"
 ) -> DataFrame:
-    """The row of ``volume_trend_report`` for a single table, summing only the results of its own rules."""
+    """The row of ``volume_trend_report`` for a single table, or no row if none of its rules ran."""
     return volume.table_report(*_inputs(spark, source), as_of, table)
 
 

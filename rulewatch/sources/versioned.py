@@ -136,7 +136,8 @@ class VersionedTable:
 
 
 def is_versioned(spark: SparkSession, root: str) -> bool:
-    return Files(spark, root).exists(f"{root}/commits")
+    files = Files(spark, root)
+    return files.is_folder(root) and files.exists(f"{root}/commits")
 
 
 def open_versioned(spark: SparkSession, root: str) -> VersionedTable:

@@ -13,7 +13,7 @@ from rulewatch.operators.components import connected_components
 from rulewatch.operators.joins import lookup
 from rulewatch.operators.ordering import number_rows, range_slices
 from rulewatch.plain_sql import statement
-from rulewatch.plans import reports
+from rulewatch.plans import audits, history, insights, reports
 from rulewatch.session import session_options
 from rulewatch.settings import DEFAULT_AS_OF
 from rulewatch.sources.inputs import read_catalog, read_results
@@ -48,6 +48,27 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, like_a_clust
     assert "skew=true" in plan_of(below_top, capsys)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.rate_spike_report,
+        reports.volume_trend_report,
+        reports.volume_report_for_table,
+        audits.uncatalogued_rules,
+        history.failure_episodes,
+        insights.smoothed_volume_baselines,
+    ],
+)
+def test_results_are_summed_before_their_first_shuffle(spark, messy_data, like_a_cluster, capsys, job):
+    job(spark, messy_data).explain()
+    lines = capsys.readouterr().out.splitlines()
+    scans = [number for number, line in enumerate(lines) if "FileScan" in line and "rule_run_dt" in line]
+    assert scans
+    for scan in scans:
+        shuffle = max(number for number in range(scan) if "Exchange" in lines[number])
+        assert "partial_" in lines[shuffle + 1]
+
+
 def test_copies_of_one_row_are_spread_over_the_slices(spark, like_a_cluster):
     copies = spark.range(8_000, numPartitions=8).select((F.col("id") < 0).alias("same"))
     assert range_slices(copies, ["same"]).groupBy("_slice").count().agg(F.max("count")).first()[0] <= 2_000
