@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rulewatch.operators import kernels
 from rulewatch.operators.joins import lookup
 from rulewatch.operators.ordering import TASK_ROWS
-from rulewatch.sources.schemas import columns
 from rulewatch.sources.scratch import materialize
 
 
@@ -19,17 +18,19 @@ def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
     neighbour with the lowest hash, which shrinks any graph by a constant share on average, so even
     long chains take logarithmically many passes. Hubs are no trouble, because a pass only aggregates
     and joins. Each pass is stored, so a lost executor costs one pass at most. Once no more than
-    ``task_rows`` edges are left, one task finishes them off.
+    ``task_rows`` edges are left, one task finishes them off. With 0, the passes go on to the end and
+    no Python runs on the executors.
     """
     remaining, merges = materialize(_simple(edges)), []
     for seed in count():
-        if remaining.count() <= task_rows:
+        if (n_edges := remaining.count()) <= task_rows:
             break
         merges.append(materialize(_leaders(remaining, seed)))
         remaining = materialize(_simple(_contract(remaining, merges[-1])))
 
-    node_type = remaining.schema["src"].dataType
-    labels = remaining.coalesce(1).mapInPandas(kernels.label_components, columns(node=node_type, component=node_type))
+    labels = remaining.toDF("node", "component")
+    if n_edges:
+        labels = remaining.coalesce(1).mapInPandas(kernels.label_components, labels.schema)
     for leaders in reversed(merges):
         labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")))

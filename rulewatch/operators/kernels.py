@@ -142,7 +142,7 @@ def overlap_forest(tile: pa.Table, min_days: int, min_share: float) -> pa.Table:
     sizes, shared = present.sum(axis=1, dtype=float), present[left] @ present[right].T
     either = sizes[left, None] + sizes[right] - shared
     rows, columns = np.nonzero(own_pairs & (shared >= min_days) & (shared >= min_share * either))
-    roots = _roots(len(tile), left[rows], right[columns])
+    roots = smallest_connected(len(tile), left[rows], right[columns])
     linked = np.flatnonzero(roots != np.arange(len(tile)))
     return pa.table({"src": tile["node"].take(linked), "dst": tile["node"].take(roots[linked])})
 
@@ -153,10 +153,10 @@ def label_components(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if frames:
         edges = pd.concat(frames)
         ends, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]), sort=True)
-        yield pd.DataFrame({"node": nodes, "component": nodes[_roots(len(nodes), *ends.reshape(2, -1))]})
+        yield pd.DataFrame({"node": nodes, "component": nodes[smallest_connected(len(nodes), *ends.reshape(2, -1))]})
 
 
-def _roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+def smallest_connected(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The smallest node that each of ``size`` nodes is connected to, by hooking trees and halving paths."""
     roots = np.arange(size)
     while len(first):

@@ -18,6 +18,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and host, so that it means the same place on every machine."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_folder(self, path: str) -> bool:
         return self.exists(path) and self._system.getFileStatus(self._path(path)).isDirectory()
 
