@@ -10,8 +10,9 @@ from rulewatch.operators import kernels
 
 MIN_TRAINING_COUNTS = 28
 
-# Growth and rhythm are learned from so many of the latest counts, and the present level from so many.
-RHYTHM_COUNTS = 112
+# Growth and rhythm are learned from all counts, each weighing half as much as one so many days later.
+HALF_LIFE_DAYS = 56
+# The present level is that of so many latest counts.
 LEVEL_COUNTS = 14
 
 
@@ -20,9 +21,8 @@ def forecast(daily_counts: DataFrame, cutoff: date, days: int) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def continue_series(offsets: pd.Series, counts: pd.Series) -> pd.Series:
-        latest = slice(-RHYTHM_COUNTS, None)
         return pd.Series(
-            [kernels.forecast_counts(x[latest], y[latest], days, LEVEL_COUNTS) for x, y in zip(offsets, counts)]
+            [kernels.forecast_counts(x, y, days, LEVEL_COUNTS, HALF_LIFE_DAYS) for x, y in zip(offsets, counts)]
         )
 
     point = F.struct(F.datediff("run_date", F.lit(cutoff)).alias("offset"), "daily_count")

@@ -53,22 +53,28 @@ def _best_cut(values: np.ndarray, min_size: int, min_shift: float) -> int | None
     return int(left[earliest_best]) if abs(shifts[earliest_best]) > min_shift else None
 
 
-def forecast_counts(days: np.ndarray, counts: np.ndarray, horizon: int, recent: int) -> np.ndarray:
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values)
+    reached = np.cumsum(weights[order])
+    return values[order[np.searchsorted(reached, reached[-1] / 2)]]
+
+
+def forecast_counts(days: np.ndarray, counts: np.ndarray, horizon: int, recent: int, half_life: float) -> np.ndarray:
     """Continue counts seen on negative ``days`` to days 0 to ``horizon - 1``.
 
     On a log scale, a count is a steady trend plus its weekday's level plus the shift of the ``recent``
-    counts. Each part is a median, so spikes and empty loads do not bend it.
+    counts. Each part is a median, so spikes and empty loads do not bend it. Trend and levels draw on
+    every count, with a weight that halves every ``half_life`` days into the past.
     """
-    logs, weekdays = np.log1p(counts.astype(float)), days % 7
+    logs, weekdays, weights = np.log1p(counts.astype(float)), days % 7, 2.0 ** ((days - days.max()) / half_life)
     same_weekday = [np.flatnonzero(weekdays == weekday) for weekday in range(7)]
-    slopes = []
-    for positions in same_weekday:
-        lag = max(len(positions) // 4, 1)
-        later, earlier = positions[lag:], positions[:-lag]
-        slopes.append((logs[later] - logs[earlier]) / (days[later] - days[earlier]))
-    slope = np.median(np.concatenate(slopes))
+    lags = [max(len(positions) // 4, 1) for positions in same_weekday]
+    later = np.concatenate([positions[lag:] for positions, lag in zip(same_weekday, lags)])
+    earlier = np.concatenate([positions[:-lag] for positions, lag in zip(same_weekday, lags)])
+    slope = _weighted_median((logs[later] - logs[earlier]) / (days[later] - days[earlier]), weights[later])
     flat = logs - slope * days
-    levels = np.array([np.median(flat[positions] if len(positions) else flat) for positions in same_weekday])
+    samples = [positions if len(positions) else slice(None) for positions in same_weekday]
+    levels = np.array([_weighted_median(flat[sample], weights[sample]) for sample in samples])
     shift = np.median((flat - levels[weekdays])[-recent:])
     ahead = np.arange(horizon)
     return np.expm1(np.clip(slope * ahead + levels[ahead % 7] + shift, 0, np.log(2.0**63)))

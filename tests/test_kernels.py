@@ -68,4 +68,10 @@ def test_a_forecast_continues_growth_and_rhythm_past_spikes_and_gaps():
     truth = 1e6 * 1.01**days * np.where(days % 7 < 2, 0.4, 1)
     seen = (days < 0) & (days % 10 != 0)
     counts = np.where(days == -3, 0, np.where(days == -22, truth * 9, truth))[seen].astype(np.int64)
-    assert kernels.forecast_counts(days[seen], counts, 14, 14) == pytest.approx(truth[-14:], rel=1e-3)
+    assert kernels.forecast_counts(days[seen], counts, 14, 14, 56) == pytest.approx(truth[-14:], rel=1e-3)
+
+
+def test_counts_of_any_age_can_move_a_forecast():
+    days = np.array([day for day in range(-400, 0) if day % 7 or day < -300])
+    forecasts = [kernels.forecast_counts(days, np.where(days % 7, 100, old), 1, 14, 56)[0] for old in (100, 20)]
+    assert forecasts == pytest.approx([100, 20])
