@@ -1,10 +1,13 @@
 """Change logs: restated runs and catalog edits. ``U`` sets a key's whole row and ``D`` deletes the key."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulewatch.operators.joins import lookup
-from rulewatch.sources.schemas import CATALOG_ATTRIBUTES, RUN_KEY, RUN_VALUES
+from rulewatch.sources.schemas import RUN_KEY
 
 
 def is_applicable(*keys: str) -> Column:
@@ -22,31 +25,42 @@ def latest_changes(log: DataFrame, keys: list[str], order: list[str]) -> DataFra
     return log.where(is_applicable(*keys)).groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
-    """Each run's last correction, as a ``change_type`` and a row of the results table."""
-    latest = latest_changes(corrections, list(RUN_KEY), ["corrected_at", "correction_id"])
-    return latest.select("change_type", *RUN_KEY, *RUN_VALUES, F.col("corrected_at").alias("loaded_at"))
+class ChangeLog(NamedTuple):
+    """The ``table`` that a ``log`` changes, their common ``keys``, and the ``order`` in which changes take effect."""
+
+    table: str
+    log: str
+    keys: list[str]
+    order: list[str]
+    stored_as: Mapping[str, str]
+
+    def latest(self, changes: DataFrame) -> DataFrame:
+        return latest_changes(changes, self.keys, self.order)
+
+    def remember(self, known: DataFrame, delivered: DataFrame, originals: DataFrame) -> DataFrame:
+        """Each key's latest change, known or just delivered, and whether the key ``was_stored`` by a load.
+
+        Deletions are remembered too, so that no older change or late row can bring a key back.
+        """
+        changes = known.unionByName(delivered.where(is_applicable(*self.keys)), allowMissingColumns=True)
+        last = F.max_by(F.struct(*[name for name in delivered.columns if name not in self.keys]), F.struct(*self.order))
+        winners = changes.groupBy(*self.keys).agg(last.alias("last"), F.bool_or("was_stored").alias("was_stored"))
+        loaded = originals.select(*self.keys).distinct().withColumn("is_stored", F.lit(True))
+        was_stored = F.coalesce("is_stored", "was_stored", F.lit(False)).alias("was_stored")
+        return winners.join(loaded, self.keys, "left").select(*self.keys, "last.*", was_stored)
 
+    def apply(self, stored: DataFrame, winners: DataFrame) -> DataFrame:
+        """The stored rows after one change per key. Applying the same changes again alters nothing."""
+        upserts = winners.where(F.col("change_type") == "U").withColumnsRenamed(dict(self.stored_as))
+        untouched = lookup(stored, winners.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(upserts.select(*stored.columns))
 
-def winning_edits(edits: DataFrame) -> DataFrame:
-    """Each rule's last edit, as a ``change_type`` and a row of the catalog."""
-    latest = latest_changes(edits, ["rule_id"], ["changed_at", "change_id"])
-    return latest.select("change_type", "rule_id", *CATALOG_ATTRIBUTES)
 
+CORRECTIONS = ChangeLog(
+    "rule_results", "result_corrections", [*RUN_KEY], ["corrected_at", "correction_id"], {"corrected_at": "loaded_at"}
+)
+CATALOG_EDITS = ChangeLog("rule_catalog", "catalog_changes", ["rule_id"], ["changed_at", "change_id"], {})
 
-def apply_changes(stored: DataFrame, winners: DataFrame, keys: list[str]) -> DataFrame:
-    """The stored rows after one change per key, with an ``origin`` of kept, updated or inserted.
 
-    A row that the same change inserted earlier stays inserted, so applying changes twice alters nothing.
-    """
-    values = F.struct(*[name for name in stored.columns if name not in (*keys, "origin")])
-    upserts = winners.where(F.col("change_type") == "U").drop("change_type")
-    inserted_values = F.when(F.col("origin") == "inserted", values).alias("_inserted")
-    overwritten = (
-        lookup(stored.select(*keys, inserted_values), upserts.select(*keys, values.alias("_new")), keys)
-        .where(~F.col("_inserted").eqNullSafe(F.col("_new")))
-        .select(*keys, F.lit("updated").alias("origin"))
-        .distinct()
-    )
-    changed = upserts.join(overwritten, keys, "left").fillna("inserted", ["origin"])
-    return lookup(stored, winners.select(*keys), keys, "left_anti").unionByName(changed)
+def with_run_date(corrections: DataFrame) -> DataFrame:
+    return corrections.withColumn("run_date", F.to_date("rule_run_dt"))

@@ -23,8 +23,22 @@ def daily_figures(stored: DataFrame) -> DataFrame:
     )
 
 
+def correction_figures(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("run_date").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_if(F.col("origin") != "kept").alias("corrected_rows"),
+        F.sum("col_tot_cnt").alias("rows_checked"),
+        F.sum("col_invld_cnt").alias("rows_invalid"),
+        F.avg(finite(F.col("col_invld_pct"))).alias("mean_pct"),
+    )
+
+
+def with_month(results: DataFrame) -> DataFrame:
+    return results.withColumn("month_start", month_start(F.col("rule_run_dt").cast("date")))
+
+
 def monthly_figures(archived: DataFrame) -> DataFrame:
-    return archived.groupBy("rule_id", month_start(F.col("rule_run_dt").cast("date")).alias("month_start")).agg(
+    return archived.groupBy("rule_id", "month_start").agg(
         F.count("*").alias("runs"),
         F.avg(finite(F.col("col_invld_pct"))).alias("mean_pct"),
         F.sum("col_invld_cnt").alias("rows_invalid"),

@@ -11,11 +11,12 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulewatch.functions.numbers import percent_of
 from rulewatch.functions.periods import at_hour
+from rulewatch.operators.joins import lookup
 
 TableReader = Callable[[str], DataFrame]
 
@@ -54,7 +55,8 @@ class UniqueRule:
 class ParentRule:
     """A record fails if no row of ``parent`` has its ``column`` as ``parent_key``, or if a condition on both holds.
 
-    ``parent_key`` must be unique. The condition can tell shared column names apart as ``record.x`` and ``parent.x``.
+    The condition can tell shared column names apart as ``record.x`` and ``parent.x``. A record counts
+    once however many parents it has, but with a condition and several of them the job fails.
     """
 
     rule_id: int
@@ -65,10 +67,15 @@ class ParentRule:
 
     def flag(self, records: DataFrame, table: DataFrame, read: TableReader) -> DataFrame:
         key = F.col(f"parent.`{self.parent_key}`")
-        joined = records.alias("record").join(
-            read(self.parent).alias("parent"), F.col(f"record.`{self.column}`") == key, "left"
-        )
-        return joined.select("record.*", (key.isNull() | F.expr(self.fails_when)).alias(flag_name(self)))
+        rows = read(self.parent)
+        others = [F.any_value(F.col(f"`{name}`")).alias(name) for name in rows.columns if name != self.parent_key]
+        parents = rows.groupBy(F.col(f"`{self.parent_key}`")).agg(F.count("*").alias("_parents"), *others)
+        fails = F.expr(self.fails_when)
+        if self.fails_when != ParentRule.fails_when:
+            complaint = F.concat(F.lit(f"rule {self.rule_id}: {self.parent} repeats the key "), key.cast("string"))
+            fails = F.when(F.col("_parents") > 1, F.raise_error(complaint)).otherwise(fails)
+        joined = records.alias("record").join(parents.alias("parent"), F.col(f"record.`{self.column}`") == key, "left")
+        return joined.select("record.*", (key.isNull() | fails).alias(flag_name(self)))
 
 
 Rule = RowRule | UniqueRule | ParentRule
@@ -141,5 +148,20 @@ def invalid_records(rule_set: RuleSet, read: TableReader) -> DataFrame:
     table = read(rule_set.table)
     by_id = sorted(rule_set.rules, key=lambda rule: rule.rule_id)
     failed = F.concat_ws(",", *[F.when(F.col(flag_name(rule)), str(rule.rule_id)) for rule in by_id])
-    flagged = flag_failures(table, rule_set.rules, read)
-    return flagged.select(*table.columns, failed.alias("failed_rules")).where(F.col("failed_rules") != "")
+    if sum(not isinstance(rule, RowRule) for rule in by_id) < 2:
+        flagged = flag_failures(table, by_id, read)
+        return flagged.select(*table.columns, failed.alias("failed_rules")).where(F.col("failed_rules") != "")
+    # Each rule on keys is a join. Only a digest and the columns that rules name go through those, and
+    # the whole records are shuffled once, to meet the verdicts. Equal records have equal verdicts.
+    marked = table.withColumn("_record", _digest(table))
+    verdicts = flag_failures(marked, by_id, read).select("_record", failed.alias("failed_rules"))
+    return lookup(marked, verdicts.where(F.col("failed_rules") != "").distinct(), "_record").drop("_record")
+
+
+def _digest(table: DataFrame) -> Column:
+    """128 bits that identify a record's content. Hashing alone would skip nulls and refuse maps."""
+    parts = []
+    for name, kind in table.dtypes:
+        value = F.col(f"`{name}`")
+        parts += [value.isNull(), F.to_json(value) if "map<" in kind else value]
+    return F.struct(*[F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")])

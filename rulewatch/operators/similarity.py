@@ -68,7 +68,8 @@ def redundant_pairs(results: DataFrame, catalog: DataFrame, block_size: int = BL
         return kernels.correlated_pairs(tile, MIN_SHARED_DAYS, MIN_CORRELATION)
 
     placed = lookup(_place_in_tiles(_table_rules(catalog), TABLE, "rule_id", block_size), series, "rule_id")
-    schema = "rule_a long, rule_b long, shared_days long, correlation double"
+    id_type = dict(results.dtypes)["rule_id"]
+    schema = f"rule_a {id_type}, rule_b {id_type}, shared_days long, correlation double"
     pairs = _by_tile(placed, TABLE).applyInArrow(compare, schema)
     # Rules that share several tables are found once in each.
     return pairs.groupBy("rule_a", "rule_b", "shared_days").agg(F.max("correlation").alias("correlation"))

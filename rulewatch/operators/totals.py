@@ -24,12 +24,11 @@ class Totals(NamedTuple):
     def combine(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy(*self.keys).agg(*[merge(name).alias(name) for name, merge in self.combiners.items()])
 
-    def fold(self, table: VersionedTable, parts: DataFrame, load: Load) -> None:
-        """Add one load to the stored summary, once. Only the months that it touches are read and rewritten."""
-        if table.has_applied(load):
-            return
-        months = table.months_of(parts)
-        table.replace(self.combine(table.read(months).unionByName(parts)), months, load)
+    def fold(self, table: VersionedTable, parts: DataFrame, *loads: Load) -> None:
+        """Add a delivery to the stored summary, once. Only the days that it touches are read and rewritten."""
+        if not all(map(table.has_applied, loads)):
+            days = table.days_of(parts)
+            table.replace(self.combine(table.read(days).unionByName(parts)), days, *loads)
 
 
 RULE_DAYS = Totals(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulewatch.operators import blind_spots
 from rulewatch.settings import DEFAULT_AS_OF
-from rulewatch.sources.inputs import Source, read_catalog, read_owners, read_results
+from rulewatch.sources.inputs import Source, read_catalog, read_owners, read_results, read_results_with_load_times
 
 
 def silent_active_rules(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -68,7 +68,7 @@ def late_findings_missed(spark: SparkSession, source: Source, *, digest_hour: in
     One row per partly failed run that was first loaded after ``digest_hour`` on the following day, with the
     minutes by which it missed. Reloads of a run count once.
     """
-    return blind_spots.late_findings(read_results(spark, source), digest_hour)
+    return blind_spots.late_findings(read_results_with_load_times(spark, source), digest_hour)
 
 
 def digest_hour_sweep(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,7 +77,7 @@ def digest_hour_sweep(spark: SparkSession, source: Source) -> DataFrame:
     One row per hour of the day, with the partly failed runs that a digest starting then would have reported
     and missed over the whole history.
     """
-    return blind_spots.missed_by_start_hour(read_results(spark, source))
+    return blind_spots.missed_by_start_hour(read_results_with_load_times(spark, source))
 
 
 def latest_result_per_rule(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:

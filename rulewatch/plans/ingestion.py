@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewatch.operators import parsing, validation
-from rulewatch.sources.inputs import Source, read_catalog, read_owners, read_results
-from rulewatch.sources.landing import read_landed
+from rulewatch.sources.arrivals import Arrivals
+from rulewatch.sources.inputs import Inputs, Source, read_catalog, read_owners, read_results, read_table
+from rulewatch.sources.landing import landing_path, open_ledger
 from rulewatch.sources.schemas import RUN_COLUMNS
 from rulewatch.sources.scratch import materialize, output_folder, scratch_folder
 from rulewatch.sources.sinks import DatedTable, read_if_written, replace_table
 
 
 def _ingest(spark: SparkSession, source: Source, line_format: str, output: str | None) -> DataFrame:
-    """Add the lines that are not stored yet, and return every stored line's status and values."""
-    feed = read_landed(spark, source, "result_feed", scratch_folder(spark, "feed"))
-    parsed = materialize(parsing.parse_feed(feed, line_format))
+    """Add the lines that are not stored yet, and return the status and values of every line in the feed.
+
+    Only files that no finished run has seen are parsed, and only the dates that they bring are looked up.
+    """
+    landed = {"result_feed": landing_path(spark, source, "result_feed", scratch_folder(spark, "feed"))}
+    feed = Inputs(locations=landed, coerce=Inputs.of(source).coerce)
+    ledger = open_ledger(spark, output_folder(spark, output, f"ingested_files/{line_format}"))
+    arrived = Arrivals(spark, feed, "result_feed", ledger.loads())
+    parsed = materialize(parsing.parse_feed(arrived.new_rows(), line_format))
 
     runs = parsing.accepted(parsed)
     results = DatedTable(spark, output_folder(spark, output, "ingested_results"), runs.schema)
@@ -26,10 +33,12 @@ def _ingest(spark: SparkSession, source: Source, line_format: str, output: str |
     rejects, quarantine = parsing.rejected(parsed), output_folder(spark, output, "quarantine/feed_lines")
     held = read_if_written(spark, rejects.schema, quarantine)
     rejects.join(held, "line_id", "left_anti").write.mode("append").parquet(quarantine)
+    ledger.note(*arrived.loads)
 
     good = results.read().select("line_id", F.lit("ok").alias("status"), *RUN_COLUMNS)
     bad = read_if_written(spark, rejects.schema, quarantine).select("line_id", F.col("reason").alias("status"))
-    return good.unionByName(bad, allowMissingColumns=True).join(parsed, "line_id", "left_semi")
+    lines = read_table(spark, feed, "result_feed").where(F.col("line_format") == line_format)
+    return good.unionByName(bad, allowMissingColumns=True).join(lines, "line_id", "left_semi")
 
 
 def ingest_result_csv(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:

@@ -1,11 +1,13 @@
 """Jobs that keep the stored tables current. Each can be run again, also after a stop, without harm.
 
-The jobs that change a table in place work on their own copy under ``output``, which they take from
-``source`` on their first run. They never write to ``source``.
+The jobs that change a table in place work on their own copy under ``output``. Each run takes in the
+files of ``source`` that the copy has not seen, whether ``source`` is a folder that has grown or a new
+delivery, and fails if files that it has seen were rewritten. No job writes to ``source``.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +18,11 @@ from rulewatch.operators import changes, retention, totals
 from rulewatch.operators.rate import BASELINES
 from rulewatch.operators.results import with_finite_percent
 from rulewatch.settings import DEFAULT_AS_OF
-from rulewatch.sources.inputs import Source, read_catalog, read_results, read_table
-from rulewatch.sources.schemas import RUN_KEY
+from rulewatch.sources.arrivals import Arrivals
+from rulewatch.sources.inputs import Source, read_results, read_table
 from rulewatch.sources.scratch import materialize, output_folder
 from rulewatch.sources.sinks import DatedTable, replace_table
-from rulewatch.sources.versioned import Load, VersionedTable
+from rulewatch.sources.versioned import UNDATED, Load, VersionedTable
 
 LONGEST_BASELINE_MONTHS = max(baseline.months for baseline in BASELINES)
 
@@ -28,17 +30,39 @@ LONGEST_BASELINE_MONTHS = max(baseline.months for baseline in BASELINES)
 HISTORY_LOAD = "history by arrival"
 
 
-def _stored_copy(rows: DataFrame, root: str, dated_by: str | None = None) -> VersionedTable:
-    table = VersionedTable(rows.sparkSession, root, rows.schema, dated_by)
-    if not table.exists():
-        table.append(rows)
-    return table
-
+def _merge(spark: SparkSession, source: Source, output: str | None, name: str, kind: changes.ChangeLog) -> DataFrame:
+    """Take new rows and new changes into the table ``name``, touching only their days, and return it.
 
-def _merge(table: VersionedTable, winners: DataFrame, keys: Sequence[str]) -> DataFrame:
-    winners = materialize(winners)
-    months = table.months_of(winners)
-    table.replace(changes.apply_changes(table.read(months), winners, list(keys)), months)
+    ``<name>_changes`` remembers each key's winning change. It and the quarantine are written first,
+    and the table's own commit marks the delivery as done, so a stopped run is simply repeated.
+    """
+    root, kept = output_folder(spark, output, name), F.lit("kept")
+    dated_by = "run_date" if kind is changes.CORRECTIONS else None
+    table = VersionedTable(
+        spark, root, read_table(spark, source, kind.table).withColumn("origin", kept).schema, dated_by
+    )
+    arrived, logged = (
+        Arrivals(spark, source, each, table.loads()).require_only_additions() for each in (kind.table, kind.log)
+    )
+    if not arrived.loads and not logged.loads:
+        return table.read()
+    rows, log = arrived.new_rows().withColumn("origin", kept), logged.new_rows()
+    if not table.exists():
+        table.append(rows, *arrived.loads)
+        rows = rows.limit(0)
+    if logged.loads:
+        delivery = sha256(repr(sorted(logged.loads)).encode()).hexdigest()[:16]
+        _quarantine(log.where(~changes.is_applicable(*kind.keys)), output, f"{kind.log}/delivery={delivery}")
+
+    log = changes.with_run_date(log) if dated_by else log
+    memory = VersionedTable(spark, f"{root}_changes", log.withColumn("was_stored", F.lit(False)).schema, dated_by)
+    touching = rows.unionByName(log.where(changes.is_applicable(*kind.keys)), allowMissingColumns=True)
+    days, remembered_days = table.days_of(touching), memory.days_of(touching)
+    stored = table.read(days).unionByName(rows)
+    winners = materialize(kind.remember(memory.read(remembered_days), log, stored.where(F.col("origin") == kept)))
+    memory.replace(winners, remembered_days)
+    origin = F.when(F.col("was_stored"), "updated").otherwise("inserted")
+    table.replace(kind.apply(stored, winners.withColumn("origin", origin)), days, *arrived.loads, *logged.loads)
     return table.read()
 
 
@@ -46,11 +70,22 @@ def _quarantine(rows: DataFrame, output: str | None, name: str) -> None:
     replace_table(rows, output_folder(rows.sparkSession, output, f"quarantine/{name}"))
 
 
+def maintain_result_store(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+    """Take a delivery of results and corrections into ``result_store``, and describe each of its dates.
+
+    This is the table to give the daily jobs as ``rule_results``: it keeps repeated runs, so their
+    answers stay the same, and they open only the dates they need. An older correction never beats a
+    newer one and a late result never undoes a correction, in whatever order they are delivered.
+    """
+    return retention.correction_figures(_merge(spark, source, output, "result_store", changes.CORRECTIONS))
+
+
 def publish_results_by_day(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Store each run once in ``published_results``, one folder per run date, and describe every stored date.
 
     Only the dates in ``source`` are replaced. Rows without a rule or a time are quarantined.
-    Jobs that take the published table as their ``rule_results`` read only the dates they need.
+    The daily jobs count repeated runs, so they answer differently on this table than on its source.
+    ``maintain_result_store`` keeps a table by date on which they do not.
     """
     results = read_results(spark, source)
     _quarantine(results.where(~has_run_key()).drop("run_date"), output, "unkeyed_results")
@@ -62,60 +97,51 @@ def publish_results_by_day(spark: SparkSession, source: Source, *, output: str |
 def merge_result_corrections(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Upsert restated runs into ``corrected_results``, delete withdrawn ones, and return the merged table.
 
-    A run's latest correction wins, so give the job the whole log, or its parts in order. Only months
-    with corrections are rewritten, in one commit. Corrections without a key or with an unknown type
-    are quarantined.
+    A run's latest correction wins, whichever run of the job brings it. Only days with corrections or
+    new results are rewritten, in one commit. Corrections without a key or with an unknown type are
+    quarantined.
     """
-    results, corrections = read_results(spark, source), read_table(spark, source, "result_corrections")
-    first_version = results.drop("run_date").withColumn("origin", F.lit("kept"))
-    table = _stored_copy(first_version, output_folder(spark, output, "corrected_results"), "rule_run_dt")
-    _quarantine(corrections.where(~changes.is_applicable(*RUN_KEY)), output, "corrections")
-    return _merge(table, changes.winning_corrections(corrections), RUN_KEY)
+    return _merge(spark, source, output, "corrected_results", changes.CORRECTIONS).drop("run_date")
 
 
 def merge_catalog_changes(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Bring ``current_catalog`` up to date with the signed-off edits, and return it.
 
-    A rule's latest edit replaces or deletes all of its rows, so give the job the whole log, or its
-    parts in order. Edits without a rule or with an unknown type are quarantined.
+    A rule's latest edit replaces or deletes all of its rows, whichever run of the job brings it. Edits
+    without a rule or with an unknown type are quarantined.
     """
-    catalog, edits = read_catalog(spark, source), read_table(spark, source, "catalog_changes")
-    table = _stored_copy(catalog.withColumn("origin", F.lit("kept")), output_folder(spark, output, "current_catalog"))
-    _quarantine(edits.where(~changes.is_applicable("rule_id")), output, "catalog_edits")
-    return _merge(table, changes.winning_edits(edits), ["rule_id"])
+    return _merge(spark, source, output, "current_catalog", changes.CATALOG_EDITS)
 
 
-def _fold_history(table: VersionedTable, results: DataFrame, ends: Sequence[date]) -> None:
+def _fold_history(table: VersionedTable, results: DataFrame, ends: Sequence[date], *files: Load) -> None:
     """Fold in what arrived before each of ``ends``, then the rest. Each load starts where the last stored one ended."""
     arrival = F.to_date("loaded_at")
     for end in (*ends, None):
-        rows, done = results.where(arrival < end) if end else results, table.last_applied(HISTORY_LOAD)
+        rows, done = results.where(arrival < end) if end else results, table.loads().get(HISTORY_LOAD)
         if done is not None:
             rows = rows.where((arrival >= date.fromordinal(done)) | arrival.isNull())
-        totals.RULE_DAYS.fold(table, totals.rule_day_parts(rows), Load(HISTORY_LOAD, (end or date.max).toordinal()))
+        load = Load(HISTORY_LOAD, (end or date.max).toordinal())
+        totals.RULE_DAYS.fold(table, totals.rule_day_parts(rows), load, *files)
 
 
 def incremental_rate_baselines(
-    spark: SparkSession,
-    source: Source,
-    *,
-    as_of: date = DEFAULT_AS_OF,
-    load_name: str | None = None,
-    output: str | None = None,
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
-    """Fold results into the stored ``rule_day_totals``, and give every rule's baselines from those alone.
+    """Fold new results into the stored ``rule_day_totals``, and give every rule's baselines from those alone.
 
-    With a ``load_name``, ``source`` is one new load. Without, it is the history that starts the
-    totals off, taken in three loads by arrival: before the month of ``as_of``, before its week, and
-    the rest. Late rows update the days they belong to, and a load that is delivered again is skipped.
+    The first run takes the history in three loads by arrival: before the month of ``as_of``, before its
+    week, and the rest. Later runs read only new files. Late rows update the days they belong to.
     """
-    results, root = read_results(spark, source), output_folder(spark, output, "rule_day_totals")
-    parts = totals.rule_day_parts(results)
-    table = VersionedTable(spark, root, parts.schema, "run_date")
-    if load_name is None:
-        _fold_history(table, results, [as_of.replace(day=1), sunday_of(as_of)])
+    schema = totals.rule_day_parts(read_results(spark, source)).schema
+    table = VersionedTable(spark, output_folder(spark, output, "rule_day_totals"), schema, "run_date")
+    arrived = Arrivals(spark, source, "rule_results", table.loads()).require_only_additions()
+    ends = [as_of.replace(day=1), sunday_of(as_of)]
+    if table.exists():
+        # This finishes a first run that was stopped, and otherwise reads nothing.
+        _fold_history(table, arrived.known_rows(), ends)
+        totals.RULE_DAYS.fold(table, totals.rule_day_parts(arrived.new_rows()), *arrived.loads)
     else:
-        totals.RULE_DAYS.fold(table, parts, Load(load_name))
+        _fold_history(table, arrived.new_rows(), ends, *arrived.loads)
     return totals.baselines_from_totals(table.read(), as_of)
 
 
@@ -128,14 +154,18 @@ def archive_expired_results(
     between the two steps neither loses nor doubles a row. Undated results stay live. The job stores
     and returns the ``archive_summary`` per rule and month.
     """
-    results = read_results(spark, source).drop("run_date")
-    live = _stored_copy(results, output_folder(spark, output, "live_results"), "rule_run_dt")
-    archive = VersionedTable(spark, output_folder(spark, output, "archived_results"), live.schema, live.dated_by)
+    schema = read_results(spark, source).drop("run_date").schema
+    live = VersionedTable(spark, output_folder(spark, output, "live_results"), schema, "rule_run_dt")
+    arrived = Arrivals(spark, source, "rule_results", live.loads()).require_only_additions()
+    if arrived.loads:
+        live.append(arrived.new_rows(), *arrived.loads)
+    by_month = retention.with_month(live.read(())).schema
+    archive = VersionedTable(spark, output_folder(spark, output, "archived_results"), by_month, "month_start")
     year, month = divmod(as_of.year * 12 + as_of.month - 1 - LONGEST_BASELINE_MONTHS, 12)
-    expired = live.months_before(date(year, month + 1, 1))
+    expired = {day for day in live.days() - {UNDATED} if day < date(year, month + 1, 1).isoformat()}
     pending = [name for name in live.folders(expired) if not archive.has_applied(Load(name))]
     if pending:
-        archive.append(live.read_folders(pending), *map(Load, pending))
+        archive.append(retention.with_month(live.read_folders(pending)), *map(Load, pending))
     if expired:
         live.drop(expired)
     return replace_table(retention.monthly_figures(archive.read()), output_folder(spark, output, "archive_summary"))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewatch.operators import profiling
+from rulewatch.operators.results import RULE_DAY
 from rulewatch.operators.rules import ParentRule, RowRule, RuleSet, UniqueRule, daily_results, invalid_records
 from rulewatch.sources.inputs import Source, read_stored
-from rulewatch.sources.schemas import RUN_COLUMNS, SCHEMAS
-from rulewatch.sources.scratch import materialize, output_folder
+from rulewatch.sources.schemas import RUN_COLUMNS
+from rulewatch.sources.scratch import output_folder
 from rulewatch.sources.sinks import replace_table
 from rulewatch.sources.versioned import VersionedTable
 
@@ -41,16 +42,14 @@ def run_quality_rules(
 ) -> DataFrame:
     """Run a table's rules and log their daily counts in ``rule_results``, which the alert jobs can read.
 
-    A rerun replaces the stored results of the same rules and dates, and keeps all others.
+    A run writes only its own results, in date order. They replace the stored ones of the same rules
+    and dates, and nothing else is read or rewritten.
     """
-    fresh = daily_results(rule_set, partial(read_stored, spark, source))
-    table = VersionedTable(spark, output_folder(spark, output, "rule_results"), SCHEMAS["rule_results"])
-    kept = table.read()
-    if table.exists():
-        fresh = materialize(fresh)
-        run = F.struct("rule_id", F.to_date("rule_run_dt").alias("run_date"))
-        kept = kept.withColumn("run", run).join(fresh.select(run.alias("run")), "run", "left_anti").drop("run")
-    table.overwrite(kept.unionByName(fresh, allowMissingColumns=True))
+    fresh = daily_results(
+        rule_set, partial(read_stored, spark, source)
+    ).withColumn("run_date", F.to_date("rule_run_dt"))
+    table = VersionedTable(spark, output_folder(spark, output, "rule_results"), fresh.schema, key=RULE_DAY)
+    table.append(fresh.sortWithinPartitions("run_date"))
     return table.read().select(*RUN_COLUMNS)
 
 

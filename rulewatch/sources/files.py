@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -32,9 +33,10 @@ class Files:
         entries = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in entries if not name.startswith((".", "_")))
 
-    def count_files(self, folder: str) -> int:
-        """How many files there are at any depth, hidden ones included."""
-        return self._system.getContentSummary(self._path(folder)).getFileCount()
+    def identify(self, uri: str) -> tuple[str, int]:
+        """The path of the file at a URI, and a number that changes with its size or its time of writing."""
+        status = self._system.getFileStatus(self._path(unquote(uri)))
+        return unquote(uri), status.getModificationTime() << 48 | status.getLen()
 
     def read_json(self, path: str) -> Any:
         stream = self._system.open(self._path(path))

@@ -9,9 +9,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, TimestampType
+from pyspark.sql.types import DataType, IntegralType, StructField, TimestampType
 
-from rulewatch.sources.schemas import DATE, SCHEMAS, TIME, check_schema
+from rulewatch.sources.schemas import DATE, SCHEMAS, TEXT, TIME, SchemaError, check_schema
 from rulewatch.sources.sinks import STRICT_READING
 from rulewatch.sources.versioned import is_versioned, read_versioned
 
@@ -27,7 +27,8 @@ class Inputs:
     also be a table that another job of this library maintains.
 
     ``coerce`` admits inputs with other types, such as percentages stored as text. Values that
-    cannot be converted become null, and results may then come without ``loaded_at``.
+    cannot be converted become null. Rule ids never do: they stay text or become text unless they are
+    integers, and all tables must then hold them the same way.
     """
 
     folder: str | None = None
@@ -66,9 +67,9 @@ def conform(stored: DataFrame, table: str, coerce: bool = False) -> DataFrame:
     filter on dates skips whole folders.
     """
     declared = SCHEMAS[table]
+    if "loaded_at" in declared.names and "loaded_at" not in stored.columns:
+        stored = stored.withColumn("loaded_at", F.lit(None).cast(TIME))
     if coerce:
-        if "loaded_at" in declared.names and "loaded_at" not in stored.columns:
-            stored = stored.withColumn("loaded_at", F.lit(None).cast(TIME))
         found = [column for column in stored.schema if column.name in declared.names]
         stored = stored.withColumns({column.name: _convert(column, declared[column.name].dataType) for column in found})
     check_schema(table, stored.schema)
@@ -80,6 +81,8 @@ def conform(stored: DataFrame, table: str, coerce: bool = False) -> DataFrame:
 
 def _convert(column: StructField, target: DataType) -> Column:
     value = F.col(column.name)
+    if column.name == "rule_id":
+        return value.cast(target if isinstance(column.dataType, IntegralType) else TEXT)
     if isinstance(column.dataType, TimestampType) and target == TIME:
         return F.convert_timezone(None, F.lit("UTC"), value)
     return value.try_cast(target)
@@ -95,6 +98,13 @@ def read_results(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "rule_results")
 
 
+def read_results_with_load_times(spark: SparkSession, source: Source) -> DataFrame:
+    """The results for a job about lateness, to which a table without ``loaded_at`` would look punctual."""
+    if "loaded_at" not in read_stored(spark, source, "rule_results").columns:
+        raise SchemaError("rule_results: loaded_at is missing")
+    return read_results(spark, source)
+
+
 def read_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """What each rule checks. A rule may have several rows."""
     return read_table(spark, source, "rule_catalog")

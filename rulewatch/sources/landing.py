@@ -6,11 +6,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rulewatch.sources.arrivals import Arrivals, SourceChangedError
 from rulewatch.sources.files import Files
-from rulewatch.sources.inputs import CATALOG_PREFIX, Inputs, Source, conform, read_stored, read_table
-from rulewatch.sources.schemas import SCHEMAS, check_schema
+from rulewatch.sources.inputs import CATALOG_PREFIX, Inputs, Source, conform, read_stored
+from rulewatch.sources.schemas import SCHEMAS
 from rulewatch.sources.sinks import STRICT_READING
-from rulewatch.sources.versioned import is_versioned
+from rulewatch.sources.versioned import VersionedTable, is_versioned, open_versioned
 
 # A backlog is worked off in at least this many batches, so that a stop loses only part of the work.
 MIN_BATCHES = 3
@@ -21,35 +22,45 @@ MAX_ROWS_PER_FILE = 500_000
 MAX_FILE_AGE = "36500d"
 
 
-def landing_folder(spark: SparkSession, source: Source, table: str, workspace: str, pieces: int = 1) -> str:
-    """The folder in which a table's files land.
+def landing_path(spark: SparkSession, source: Source, table: str, workspace: str, pieces: int = 1) -> str:
+    """Where a table's files land: a folder, or a pattern of folders.
 
-    A plain folder is used in place and never copied. Any other table, such as a single file, is
-    exported to ``workspace`` once, in about ``pieces`` files or more.
+    A plain folder is used in place, and so are the folders that a versioned table has committed by
+    now. Anything else, such as one file, is exported to ``workspace`` once, in about ``pieces`` files
+    or more. If rows that an earlier run was given have been rewritten since, the job fails.
     """
     location = Inputs.of(source).location(table)
     is_folder = not location.startswith(CATALOG_PREFIX) and Files(spark, location).is_folder(location)
     if is_folder and not is_versioned(spark, location):
         return location
+    ledger = open_ledger(spark, f"{workspace}/taken/{table}")
+    arrived = Arrivals(spark, source, table, ledger.loads()).require_only_additions()
+    if is_folder and (versioned := open_versioned(spark, location)).folders() and not versioned.hides_rows():
+        if arrived.loads:
+            ledger.note(*arrived.loads)
+        return f"{location}/{{{','.join(versioned.folders())}}}"
     folder = f"{workspace}/landing/{table}"
-    if not Files(spark, folder).exists(f"{folder}/_SUCCESS"):
+    if not ledger.exists():
         stored = read_stored(spark, source, table)
         # Half a piece of slack keeps an input split that is just over its share in one file.
         share = ceil(stored.count() / (pieces - 0.5)) if pieces > 1 else MAX_ROWS_PER_FILE
         stored.write.mode("overwrite").option("maxRecordsPerFile", min(share, MAX_ROWS_PER_FILE)).parquet(folder)
+        ledger.note(*arrived.loads)
+    elif arrived.loads:
+        raise SourceChangedError(location)
     return folder
 
 
-def read_landed(spark: SparkSession, source: Source, table: str, workspace: str) -> DataFrame:
-    """Everything that has landed for a table, with its declared columns."""
-    landed = {table: landing_folder(spark, source, table, workspace)}
-    return read_table(spark, Inputs(locations=landed, coerce=Inputs.of(source).coerce), table)
+def open_ledger(spark: SparkSession, root: str) -> VersionedTable:
+    """A table without rows, which only notes the files that a job has taken."""
+    return VersionedTable(spark, root, StructType())
 
 
-def _landed_schema(spark: SparkSession, folder: str) -> StructType | None:
-    """The columns of the files in a folder, or ``None`` while it has no file yet."""
+def _landed(spark: SparkSession, folder: str, options: dict) -> tuple[StructType, int] | None:
+    """The columns and the number of the files in a folder, or ``None`` while it has no file yet."""
     try:
-        return spark.read.parquet(folder).schema
+        rows = spark.read.options(**options).parquet(folder)
+        return rows.schema, len(rows.inputFiles())
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
@@ -58,11 +69,10 @@ def _landed_schema(spark: SparkSession, folder: str) -> StructType | None:
 
 def read_stream(spark: SparkSession, source: Source, table: str, workspace: str) -> DataFrame:
     """A table's landing files as a stream with its declared schema, which those already there must have."""
-    folder, coerce = landing_folder(spark, source, table, workspace, MIN_BATCHES), Inputs.of(source).coerce
-    declared = SCHEMAS[table]
-    landed = _landed_schema(spark, folder) or declared
-    if not coerce:
-        check_schema(table, landed)
-    files_per_batch = min(max(Files(spark, folder).count_files(folder) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.options(**STRICT_READING, maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
-    return conform(reader.schema(landed if coerce else declared).parquet(folder), table, coerce)
+    folder, coerce = landing_path(spark, source, table, workspace, MIN_BATCHES), Inputs.of(source).coerce
+    # The folders of a versioned table are named after its batches, which are no columns of the table.
+    options = {**STRICT_READING, "recursiveFileLookup": folder.endswith("}")}
+    schema, n_files = _landed(spark, folder, options) or (SCHEMAS[table], 0)
+    files_per_batch = min(max(n_files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.options(**options, maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
+    return conform(reader.schema(schema).parquet(folder), table, coerce)

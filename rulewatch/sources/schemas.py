@@ -51,14 +51,17 @@ SCHEMAS = {
 
 
 def check_schema(table: str, found: StructType) -> None:
-    """Raise a ``SchemaError`` naming every declared column that is missing or has another type."""
-    types = {field.name: field.dataType for field in found}
+    """Raise a ``SchemaError`` naming every declared column that is missing or has another type.
+
+    Rule ids are opaque and may also be text, and results need not say when they were loaded.
+    """
+    types = {"loaded_at": TIME} | {field.name: field.dataType for field in found}
     problems = [
         f"{field.name} is {types[field.name].simpleString()}, not {field.dataType.simpleString()}"
         if field.name in types
         else f"{field.name} is missing"
         for field in SCHEMAS[table]
-        if types.get(field.name) != field.dataType
+        if types.get(field.name) != field.dataType and (field.name, types.get(field.name)) != ("rule_id", TEXT)
     ]
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")

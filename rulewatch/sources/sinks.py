@@ -18,14 +18,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
-def read_folders(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
+def read_folders(spark: SparkSession, schema: StructType, *folders: str, **options: str) -> DataFrame:
     """Parquet folders that this library wrote, with their columns in the order of ``schema``."""
     if not folders:
         return no_rows(spark, schema)
     # Spark would otherwise start one listing task per date, however few cores there are.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with session_options(spark, listing):
-        return spark.read.options(**STRICT_READING).schema(schema).parquet(*folders).select(*schema.names)
+        return spark.read.options(**STRICT_READING, **options).schema(schema).parquet(*folders).select(*schema.names)
 
 
 def read_if_written(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
@@ -39,6 +39,15 @@ def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     return read_folders(rows.sparkSession, rows.schema, folder)
 
 
+def write_by_date(rows: DataFrame, folder: str, date_column: str, mode: str) -> None:
+    """Write one subfolder per date. To overwrite is to replace only the dates that ``rows`` fall on."""
+    # Rebalancing gives a small date one file and spreads a large one over many tasks. Opening a
+    # file costs the same however small it is, so tiny partitions are not merged into one task.
+    writer = rows.hint("rebalance", date_column).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    with session_options(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        writer.partitionBy(date_column).parquet(folder)
+
+
 def run_folder(root: str, job: str, as_of: date) -> str:
     """The partition that belongs to one run of one job."""
     return f"{root}/job={job}/as_of={as_of.isoformat()}"
@@ -76,9 +85,4 @@ class DatedTable:
             nothing.write.mode("overwrite").parquet(f"{self.root}/{self.date_column}={day.isoformat()}")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small date one file and spreads a large one over many tasks. Opening a
-        # file costs the same however small it is, so tiny partitions are not merged into one task.
-        clustered = rows.select(*self.schema.names).hint("rebalance", self.date_column)
-        writer = clustered.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(self.date_column)
-        with session_options(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            writer.parquet(self.root)
+        write_by_date(rows.select(*self.schema.names), self.root, self.date_column, mode)

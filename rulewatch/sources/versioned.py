@@ -3,7 +3,7 @@
 Spark cannot overwrite files that it is reading, and a plain append is doubled when it is retried.
 So every change goes to a new folder, and counts only once a small commit file lists it::
 
-    <root>/data/<version>-<token>/month=200003/part-....parquet
+    <root>/data/batch=<version>-<token>/day=2000-03-13/part-....parquet
     <root>/commits/0000000007.json
 
 A table takes one writer at a time: one that finds the table changed under it fails. Nothing is ever
@@ -11,8 +11,7 @@ deleted here; ``obsolete_folders`` says what can be expired from outside.
 """
 
 from collections import Counter
-from collections.abc import Collection, Iterable
-from datetime import date
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rulewatch.sources.files import Files
-from rulewatch.sources.sinks import read_folders
+from rulewatch.sources.schemas import DATE, TEXT, columns
+from rulewatch.sources.sinks import read_folders, write_by_date
 
-# Months are numbered like 200003. This one holds the rows without a date.
-UNDATED = 0
+# Days are named as in their folders. This is Spark's name for that of the rows without a date.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Load(NamedTuple):
@@ -40,10 +40,11 @@ class Commit(NamedTuple):
     loads: dict[str, int]
     schema: dict
     dated_by: str | None
+    key: Sequence[str]
 
 
-def _month_of(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _day_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def _newest_commit(files: Files, root: str) -> Commit | None:
@@ -52,84 +53,102 @@ def _newest_commit(files: Files, root: str) -> Commit | None:
 
 
 class VersionedTable:
-    """A table split by the month of ``dated_by``, if given, so that a change rewrites only its months."""
+    """A table split by the day of ``dated_by``, if given, so that a change rewrites only its days.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, dated_by: str | None = None) -> None:
-        self.spark, self.root, self.schema, self.dated_by = spark, root, schema, dated_by
+    With a ``key``, appending is an upsert: a row hides those of earlier batches that have its key.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, dated_by: str | None = None, key: Sequence[str] = ()
+    ) -> None:
+        self.spark, self.root, self.schema, self.dated_by, self.key = spark, root, schema, dated_by, key
         self._files = Files(spark, root)
-        self._head = _newest_commit(self._files, root) or Commit(0, [], {}, schema.jsonValue(), dated_by)
+        self._head = _newest_commit(self._files, root) or Commit(0, [], {}, schema.jsonValue(), dated_by, key)
 
     def exists(self) -> bool:
         return self._head.version > 0
 
+    def loads(self) -> Mapping[str, int]:
+        """The number of the latest load of each name."""
+        return self._head.loads
+
     def has_applied(self, load: Load) -> bool:
         return self._head.loads.get(load.name, -1) >= load.number
 
-    def last_applied(self, name: str) -> int | None:
-        """The number of the latest load of that name."""
-        return self._head.loads.get(name)
-
-    def months(self) -> set[int]:
-        return set(map(_month_of, self._head.folders))
-
-    def months_before(self, day: date) -> set[int]:
-        """The stored months that end before the month of ``day``."""
-        return {month for month in self.months() - {UNDATED} if month < day.year * 100 + day.month}
+    def days(self) -> set[str]:
+        return set(map(_day_of, self._head.folders))
 
-    def months_of(self, rows: DataFrame) -> set[int]:
-        """The stored months that ``rows`` have a bearing on."""
-        stored = self.months()
+    def days_of(self, rows: DataFrame) -> set[str]:
+        """The stored days that ``rows`` have a bearing on."""
+        stored = self.days()
         if self.dated_by is None or not stored:
             return stored
-        return stored & {row[0] for row in rows.select(self._month()).distinct().collect()}
+        return stored & {row[0] or UNDATED for row in rows.select(self._day().cast("string")).distinct().collect()}
 
-    def folders(self, months: Collection[int] | None = None) -> list[str]:
+    def folders(self, days: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table, relative to its root. Their content never changes."""
-        return [folder for folder in self._head.folders if months is None or _month_of(folder) in months]
+        return [folder for folder in self._head.folders if days is None or _day_of(folder) in days]
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of replaced months and abandoned writes. Once no query reads them, they can be deleted."""
+        """The folders of replaced days and abandoned writes. Once no query reads them, they can be deleted."""
         data = f"{self.root}/data"
-        batches = [name for name in self._files.names(data) if int(name.partition("-")[0]) <= self._head.version]
+        batches = [name for name in self._files.names(data) if name < f"batch={self._head.version + 1:010d}"]
         written = {f"data/{batch}/{name}" for batch in batches for name in self._files.names(f"{data}/{batch}")}
         return sorted(f"{self.root}/{folder}" for folder in written - set(self._head.folders))
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
-        return self.read_folders(self.folders(months))
-
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        return read_folders(self.spark, self.schema, *[f"{self.root}/{folder}" for folder in folders])
+    def read(self, days: Collection[str] | None = None) -> DataFrame:
+        return self.read_folders(self.folders(days))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        layout = StructType([*self.schema, *columns(batch=TEXT, day=DATE)])
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        rows = read_folders(self.spark, layout, *paths, basePath=f"{self.root}/data")
+        if self.dated_by and self.schema[self.dated_by].dataType == DATE:
+            # Taken from the folder's name, the date lets every filter on it skip whole folders.
+            rows = rows.withColumn(self.dated_by, F.col("day"))
+        if self.key and len(folders) > 1:
+            values = F.struct(*[name for name in self.schema.names if name not in self.key])
+            rows = rows.groupBy(*self.key).agg(F.max_by(values, "batch").alias("newest")).select(*self.key, "newest.*")
+        return rows.select(*self.schema.names)
+
+    def hides_rows(self) -> bool:
+        """Whether the files hold rows that an upsert has replaced, and so more than the table does."""
+        if not self.key or len(self._head.folders) < 2:
+            return False
+        stored = read_folders(self.spark, self.schema, *[f"{self.root}/{folder}" for folder in self._head.folders])
+        return stored.count() > self.read().count()
 
     def append(self, rows: DataFrame, *loads: Load) -> None:
         self.replace(rows, (), *loads)
 
-    def overwrite(self, rows: DataFrame, *loads: Load) -> None:
-        self.replace(rows, self.months(), *loads)
-
-    def replace(self, rows: DataFrame, months: Collection[int], *loads: Load) -> None:
-        """In one commit, drop the given months, add ``rows`` and note the loads as applied."""
-        batch = f"data/{self._head.version + 1:010d}-{uuid4().hex[:8]}"
-        placed = rows.select(*self.schema.names, self._month().alias("month"))
-        placed.write.partitionBy("month").parquet(f"{self.root}/{batch}")
-        self._commit(months, [f"{batch}/{name}" for name in self._files.names(f"{self.root}/{batch}")], loads)
-
-    def drop(self, months: Collection[int]) -> None:
-        self._commit(months, [], ())
-
-    def compact(self) -> None:
-        """Rewrite each month that appends have spread over several folders as one."""
-        scattered = {month for month, count in Counter(map(_month_of, self._head.folders)).items() if count > 1}
-        if scattered:
+    def replace(self, rows: DataFrame, days: Collection[str], *loads: Load) -> None:
+        """In one commit, drop the given days, add ``rows`` and note the loads as applied."""
+        batch = f"data/batch={self._head.version + 1:010d}-{uuid4().hex[:8]}"
+        placed = rows.select(*self.schema.names, self._day().alias("day"))
+        if self.dated_by:
+            write_by_date(placed, f"{self.root}/{batch}", "day", "error")
+        else:
+            placed.write.partitionBy("day").parquet(f"{self.root}/{batch}")
+        self._commit(days, [f"{batch}/{name}" for name in self._files.names(f"{self.root}/{batch}")], loads)
+
+    def drop(self, days: Collection[str]) -> None:
+        self._commit(days, [], ())
+
+    def note(self, *loads: Load) -> None:
+        self._commit((), [], loads)
+
+    def compact(self, min_folders: int = 2) -> None:
+        """Rewrite as one each day that appends have spread over at least so many folders."""
+        counts = Counter(map(_day_of, self._head.folders))
+        if scattered := {day for day, count in counts.items() if count >= min_folders}:
             self.replace(self.read(scattered), scattered)
 
-    def _month(self) -> Column:
-        if self.dated_by is None:
-            return F.lit(UNDATED)
-        return F.coalesce(F.year(self.dated_by) * 100 + F.month(self.dated_by), F.lit(UNDATED))
+    def _day(self) -> Column:
+        return (F.col(self.dated_by) if self.dated_by else F.lit(None)).cast(DATE)
 
-    def _commit(self, dropped: Collection[int], added: list[str], loads: Iterable[Load]) -> None:
+    def _commit(self, dropped: Collection[str], added: list[str], loads: Iterable[Load]) -> None:
         head = self._head
-        kept = [folder for folder in head.folders if _month_of(folder) not in dropped]
+        kept = [folder for folder in head.folders if _day_of(folder) not in dropped]
         commit = head._replace(version=head.version + 1, folders=kept + added, loads=head.loads | dict(loads))
         self._files.publish_json(f"{self.root}/commits/{commit.version:010d}.json", commit._asdict())
         self._head = commit
@@ -145,7 +164,7 @@ def open_versioned(spark: SparkSession, root: str) -> VersionedTable:
     commit = _newest_commit(Files(spark, root), root)
     if commit is None:
         raise FileNotFoundError(f"{root} holds no versioned table")
-    return VersionedTable(spark, root, StructType.fromJson(commit.schema), commit.dated_by)
+    return VersionedTable(spark, root, StructType.fromJson(commit.schema), commit.dated_by, commit.key)
 
 
 def read_versioned(spark: SparkSession, root: str) -> DataFrame:

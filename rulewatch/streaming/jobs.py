@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewatch.functions.numbers import percent_of
-from rulewatch.functions.periods import current_week, epoch_seconds, sunday_of
+from rulewatch.functions.periods import current_week, sunday_of
 from rulewatch.operators import digest, parsing, rate, totals
 from rulewatch.operators.catalog import active_rules, rule_domains, rule_tables
 from rulewatch.operators.results import in_period, keyed, partial_failures
@@ -20,14 +20,17 @@ from rulewatch.sources.versioned import Load, VersionedTable
 from rulewatch.streaming import steps
 from rulewatch.streaming.runner import StreamJob, cached
 
+# Only changed rules are written to the status board, and it is rewritten whole once in so many batches.
+BATCHES_PER_COMPACTION = 50
+
 
 def _append_unseen(
-    table: VersionedTable, rows: DataFrame, keys: Sequence[str], load: Load, months: Collection[int] | None = None
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], load: Load, days: Collection[str] | None = None
 ) -> None:
-    """Append the rows whose ``keys``, nulls equal, are not stored yet in the ``months`` where they could be."""
+    """Append the rows whose ``keys``, nulls equal, are not stored yet in the ``days`` where they could be."""
     if not table.has_applied(load):
         same_key = [F.col(f"new.{key}").eqNullSafe(F.col(f"stored.{key}")) for key in keys]
-        table.append(rows.alias("new").join(table.read(months).alias("stored"), same_key, "left_anti"), load)
+        table.append(rows.alias("new").join(table.read(days).alias("stored"), same_key, "left_anti"), load)
 
 
 def _weekly(name: str, as_of: date) -> str:
@@ -52,7 +55,7 @@ def stream_ingest_feed(
     def store(batch: DataFrame, load: Load) -> None:
         with cached(batch):
             runs = parsing.accepted(batch).drop("line_id")
-            _append_unseen(results, distinct_runs(runs), list(RUN_COLUMNS), load, results.months_of(runs))
+            _append_unseen(results, distinct_runs(runs), list(RUN_COLUMNS), load, results.days_of(runs))
             if not quarantine.has_applied(load):
                 quarantine.append(parsing.rejected(batch), load)
 
@@ -145,11 +148,12 @@ def stream_rule_status(
     """
     job = StreamJob(spark, source, "rule_status", output, poll_seconds)
     statuses = steps.rule_status(job.read("rule_results"))
-    table = job.table("status", statuses.schema)
+    table = job.table("status", statuses.schema, key=["rule_id"])
 
     def upsert(changed: DataFrame, load: Load) -> None:
         # A repeated batch is not skipped: Spark must see it read to save its state, and it changes nothing.
-        table.overwrite(steps.newest_status(table.read().unionByName(changed)), load)
+        table.append(changed, load)
+        table.compact(BATCHES_PER_COMPACTION)
 
     job.for_each_batch(statuses, upsert, mode="update")
     return table.read()
@@ -167,15 +171,19 @@ def stream_failure_bursts(
     runs = steps.single_run_bursts(job.read("rule_results"))
     tables = materialize(rule_tables(read_catalog(spark, source)))
     table = job.table("bursts", steps.table_bursts(runs, tables).schema, "first_run_at")
-    start, end = epoch_seconds(F.col("first_run_at")), epoch_seconds(F.col("last_run_at") + steps.BURST_PAUSE)
+    # A burst is filed under its first day but can last any number. This says which filings reach each day.
+    reach = job.table("reach", columns(reached=DATE, table_name=TEXT, first_run_at=DATE), "reached")
 
     def store(batch: DataFrame, load: Load) -> None:
         if table.has_applied(load):
             return
-        batch_start, batch_end = batch.select(F.min(start)).scalar(), batch.select(F.max(end)).scalar()
-        months = table.months_of(table.read().where((end >= batch_start) & (start <= batch_end)))
-        bursts = table.read(months).unionByName(steps.table_bursts(batch, tables))
-        table.replace(steps.merge_bursts(bursts), months, load)
+        with cached(steps.table_bursts(batch, tables)) as fresh:
+            touched = steps.days_reached(fresh)
+            earlier = reach.read(reach.days_of(touched)).join(touched, ["reached", "table_name"], "left_semi")
+            days = table.days_of(earlier.select("first_run_at").union(touched.select("reached")))
+            with cached(steps.merge_bursts(table.read(days).unionByName(fresh))) as merged:
+                reach.append(steps.days_reached(merged).where(F.col("reached") > F.col("first_run_at")))
+                table.replace(merged, days, load)
 
     job.for_each_batch(runs, store)
     return table.read()
@@ -227,9 +235,9 @@ def stream_finding_retractions(
             if not side.has_applied(load):
                 # A row of the other stream lacks some of this side's columns.
                 side.append(batch.select(*side.schema.names).dropna(), load)
-        months = corrections.months_of(batch)
-        matches = steps.retractions(findings.read(months), corrections.read(months))
-        _append_unseen(table, matches, ["correction_id", "reported_pct"], load, months)
+        days = corrections.days_of(batch)
+        matches = steps.retractions(findings.read(days), corrections.read(days))
+        _append_unseen(table, matches, ["correction_id", "reported_pct"], load, days)
 
     job.for_each_batch(reported.unionByName(retracting, allowMissingColumns=True), store)
     return table.read()

@@ -1,6 +1,6 @@
 """What all streaming jobs share: their folder, their checkpoint and their exactly-once sinks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +36,10 @@ class StreamJob:
     def read(self, table: str) -> DataFrame:
         return read_stream(self.spark, self.source, table, self.folder)
 
-    def table(self, name: str, schema: StructType, dated_by: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, dated_by)
+    def table(
+        self, name: str, schema: StructType, dated_by: str | None = None, key: Sequence[str] = ()
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, dated_by, key)
 
     def frozen(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` as they were when the job first stored them, so that a resumed run judges by the same values."""

@@ -68,11 +68,6 @@ def rule_status(results: DataFrame) -> DataFrame:
     )
 
 
-def newest_status(statuses: DataFrame) -> DataFrame:
-    """Of each rule's status rows, the one that has seen the most runs."""
-    return statuses.groupBy("rule_id").agg(F.max_by(F.struct(*statuses.columns), "runs").alias("row")).select("row.*")
-
-
 def single_run_bursts(results: DataFrame) -> DataFrame:
     """Every badly failing run as a burst of its own."""
     return (
@@ -109,6 +104,13 @@ def table_bursts(rule_bursts: DataFrame, tables: DataFrame) -> DataFrame:
     return credited.select("table_name", "first_run_at", "last_run_at", "runs", "peak_pct")
 
 
+def days_reached(bursts: DataFrame) -> DataFrame:
+    """Each table, first day of one of its bursts, and day ``reached`` by that burst or the pause after it."""
+    first, last = F.to_date("first_run_at"), F.to_date(F.col("last_run_at") + BURST_PAUSE)
+    reached = F.explode(F.sequence(first, last)).alias("reached")
+    return bursts.select(reached, "table_name", first.alias("first_run_at")).distinct()
+
+
 def merge_bursts(bursts: DataFrame) -> DataFrame:
     """Merge a table's bursts that overlap or follow each other within the pause."""
     in_order = Window.partitionBy("table_name").orderBy("first_run_at")

@@ -43,6 +43,13 @@ def write(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def land(folder: Path, name: object, **arrivals: Iterable[tuple]) -> str:
+    """Add one file to each table's own folder, and return the folder above as a job's ``source``."""
+    for table, rows in arrivals.items():
+        write_file(folder / f"{table}.parquet" / f"{name}.parquet", table, rows)
+    return str(folder)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 

@@ -44,10 +44,10 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_repeated_one_changes_nothing
     with stopped_before("0000000002.json"):
         job(spark, messy_data, output=str(tmp_path))
     original = spark.read.parquet(f"{messy_data}/{table}.parquet").collect()
-    assert_rows(read_versioned(spark, f"{tmp_path}/{stored_as}").drop("origin"), original)
+    assert_rows(read_versioned(spark, f"{tmp_path}/{stored_as}").drop("origin", "run_date"), original)
     for _ in range(2):
         assert_matches_sql(job(spark, messy_data, output=str(tmp_path)), messy_data, statement_for(job))
-    assert not spark.read.parquet(f"{tmp_path}/quarantine/*").isEmpty()
+    assert not spark.read.parquet(f"{tmp_path}/quarantine/*/*").isEmpty()
 
 
 @pytest.mark.parametrize(("table", "version"), [("archived_results", 1), ("live_results", 2)])
@@ -57,7 +57,8 @@ def test_archiving_keeps_each_row_once_if_the_cut_off_moves_after_a_stop(spark,
     for _ in range(2):
         maintenance.archive_expired_results(spark, messy_data, output=str(tmp_path))
     results, expired = read_results(spark, messy_data).drop("run_date"), "rule_run_dt < '1999-09-01'"
-    assert_rows(read_versioned(spark, f"{tmp_path}/archived_results"), results.where(expired).collect())
+    archived = read_versioned(spark, f"{tmp_path}/archived_results").drop("month_start")
+    assert_rows(archived, results.where(expired).collect())
     assert_rows(read_versioned(spark, f"{tmp_path}/live_results"), results.where(f"({expired}) IS NOT TRUE").collect())
 
 
@@ -70,7 +71,7 @@ def test_loads_count_once_and_the_totals_serve_any_date(spark, messy_data, tmp_p
     earlier = date(2000, 1, 2)
     late = tables.write(tmp_path, rule_results=[result(500, "1999-12-31", percent=30), result(500, "1999-10-01")])
     for _ in range(2):
-        baselines = job(spark, late, as_of=earlier, load_name="late", output=totals)
+        baselines = job(spark, late, as_of=earlier, output=totals)
     expected = [*tracing.rate_baselines(spark, messy_data, as_of=earlier).collect(), (500, 30, 30, 20, 20)]
     assert_rows(baselines.dropna(thresh=2), expected)
 

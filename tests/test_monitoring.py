@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from rulewatch import Inputs
-from rulewatch.operators.rules import RowRule, RuleSet, rule_set_from_json
+from rulewatch.operators.rules import ParentRule, RowRule, RuleSet, rule_set_from_json
 from rulewatch.plans import monitoring, reports
 from tests import tables
 from tests.compare import assert_rows
@@ -70,6 +70,16 @@ def test_a_capture_keeps_whole_records_and_replaces_the_one_before(spark, messy_
     assert_rows(spark.read.parquet(f"{tmp_path}/invalid_records/table=lineitem"), returns.collect())
 
 
+def test_a_repeated_parent_key_never_multiplies_a_record(spark, tmp_path):
+    orders = [(1, tables.at("2000-01-01"))] * 2
+    source = tables.write(tmp_path, lineitem=[order_line(1, "2000-03-13")], orders=orders)
+    has_order = RuleSet("lineitem", "l_shipdate", [ParentRule(1, "l_orderkey", "orders", "o_orderkey")])
+    counts = monitoring.run_quality_rules(spark, source, rule_set=has_order).select("col_tot_cnt", "col_invld_cnt")
+    assert_rows(counts, [(1, 0)])
+    with pytest.raises(Exception, match="orders repeats the key 1"):
+        monitoring.run_quality_rules(spark, source)
+
+
 def test_rule_ids_must_differ():
     with pytest.raises(ValueError, match="its own id"):
         RuleSet("lineitem", "l_shipdate", [RowRule(1, "true"), RowRule(1, "false")])

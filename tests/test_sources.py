@@ -43,7 +43,7 @@ def test_other_types_are_refused_unless_coercion_is_asked_for(spark, tmp_path):
         """SELECT 7 AS rule_id, TIMESTAMP '2000-03-13 23:00:00Z' AS rule_run_dt, 10 AS col_tot_cnt,
                   1 AS col_invld_cnt, explode(array('10.0', 'NA')) AS col_invld_pct"""
     ).write.parquet(str(tmp_path / "rule_results.parquet"))
-    with pytest.raises(SchemaError, match="col_invld_pct is string, not double; loaded_at is missing"):
+    with pytest.raises(SchemaError, match="col_invld_pct is string, not double"):
         read_results(spark, str(tmp_path))
     expected = [(7, datetime(2000, 3, 13, 23), 10, 1, percent, None, date(2000, 3, 13)) for percent in (10, None)]
     assert_rows(read_results(spark, Inputs(str(tmp_path), coerce=True)), expected)
@@ -90,19 +90,19 @@ def test_a_dated_table_replaces_written_and_covered_dates_only(spark, tmp_path):
     assert_rows(table.read(), [(date(2000, 1, 1), 0), (date(2000, 1, 2), 0)])
 
 
-def test_a_versioned_table_rewrites_only_the_months_it_is_told_to(spark, tmp_path):
+def test_a_versioned_table_rewrites_only_the_days_it_is_told_to(spark, tmp_path):
     first = dated_rows(spark, "1999-12-31", "2000-01-01", None)
     table = VersionedTable(spark, str(tmp_path), first.schema, "run_date")
     assert table.read().isEmpty() and not table.exists()
     table.append(first, Load("feed", 3))
-    untouched, earlier_reader = table.folders({199912, UNDATED}), table.read()
-    (replaced,) = table.folders({200001})
+    untouched, earlier_reader = table.folders({"1999-12-31", UNDATED}), table.read()
+    (replaced,) = table.folders({"2000-01-01"})
 
-    change = dated_rows(spark, "2000-01-15", "2000-02-01")
-    table.replace(change, table.months_of(change))
-    assert_rows(table.read(), dated_rows(spark, "1999-12-31", "2000-01-15", "2000-02-01", None).collect())
+    change = dated_rows(spark, "2000-01-01", "2000-01-01", "2000-02-01")
+    table.replace(change, table.days_of(change))
+    assert_rows(table.read(), dated_rows(spark, "1999-12-31", "2000-01-01", "2000-01-01", "2000-02-01", None).collect())
     assert_rows(earlier_reader, first.collect())
-    assert table.folders({199912, UNDATED}) == untouched
+    assert table.folders({"1999-12-31", UNDATED}) == untouched
     assert open_versioned(spark, str(tmp_path)).obsolete_folders() == [f"{tmp_path}/{replaced}"]
     assert table.has_applied(Load("feed", 3))
     assert not table.has_applied(Load("feed", 4)) and not table.has_applied(Load("other"))
@@ -114,7 +114,7 @@ def test_compacting_keeps_every_row_and_a_stale_writer_is_refused(spark, tmp_pat
     table.append(rows)
     table.append(rows)
     with pytest.raises(FileExistsError):
-        stale.overwrite(rows)
+        stale.append(rows)
     reopened = open_versioned(spark, str(tmp_path))
     reopened.compact()
     assert len(reopened.folders()) == 2

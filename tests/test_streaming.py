@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rulewatch.plain_sql import statement, statement_for
+from rulewatch.session import session_options
 from rulewatch.sources.files import Files
 from rulewatch.sources.schemas import SchemaError
 from rulewatch.sources.versioned import read_versioned
 from rulewatch.streaming import jobs
 from tests import tables
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import at, entry, result
+from tests.tables import at, entry, land, result
 
 STREAMED_TABLES = ["rule_results", "result_feed", "result_corrections"]
 THIS_WEEK = datetime(2000, 3, 12)
@@ -29,12 +30,6 @@ OTHERS = [
 ]
 
 
-def land(folder, name, **arrivals):
-    for table, rows in arrivals.items():
-        tables.write_file(folder / f"{table}.parquet" / f"{name}.parquet", table, rows)
-    return str(folder)
-
-
 def forget_that_the_last_batch_finished(output):
     """Leave the checkpoint as a crash would between the sink's commit and Spark's own."""
     (commits,) = output.glob("streams/**/checkpoint/commits")
@@ -125,3 +120,12 @@ def test_a_file_is_taken_however_old_it_looks(spark, tmp_path):
     source = land(tmp_path, "restored", rule_results=[result(2, "2000-01-01")])
     os.utime(tmp_path / "rule_results.parquet/restored.parquet", (THIS_WEEK.timestamp(),) * 2)
     assert jobs.stream_daily_rule_totals(spark, source, output=output).count() == 2
+
+
+def test_a_hot_rule_meets_all_its_catalog_rows_without_a_broadcast(spark, tmp_path):
+    runs = [result(rule if rule % 3 else 0, "2000-03-13") for rule in range(3000)]
+    tables.write(tmp_path, rule_catalog=[entry(0, "a"), entry(0, "b"), entry(1)])
+    options = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.autoBroadcastJoinThreshold": -1}
+    with session_options(spark, options):
+        findings = jobs.stream_digest_findings(spark, land(tmp_path, "first", rule_results=runs))
+    assert_rows(findings.groupBy("table_name").count(), [("a", 1000), ("b", 1000), ("orders", 1)])
