@@ -33,6 +33,26 @@ def unsent(due: DataFrame, log: DataFrame, job: str, as_of: date) -> DataFrame:
     )
 
 
+def audit(due: DataFrame, log: DataFrame) -> DataFrame:
+    """Per message up to the log's last day, its recipients by whether they were ``due``, tried and reached."""
+    owed = due.where(F.col("as_of") <= log.select(F.max("as_of")).scalar()).withColumn("is_due", F.lit(True))
+    tried = log.select(*due.columns, _was_sent().alias("sent"))
+    is_due, sent = F.col("is_due").isNotNull(), F.col("sent")
+    return (
+        owed.unionByName(tried, allowMissingColumns=True)
+        .groupBy(*due.columns)
+        .agg(F.bool_or("is_due").alias("is_due"), F.bool_or("sent").alias("sent"))
+        .groupBy("job", "as_of", "alert_key")
+        .agg(
+            F.count_if(is_due).alias("due_recipients"),
+            F.count_if(is_due & sent).alias("reached"),
+            F.count_if(is_due & ~sent).alias("failed"),
+            F.count_if(sent.isNull()).alias("never_tried"),
+            F.count_if(~is_due & sent).alias("wrongly_reached"),
+        )
+    )
+
+
 def outcomes(log: DataFrame) -> DataFrame:
     """Per job and day, how many deliveries succeeded at once, after a retry, never, or more than once."""
     successes = F.col("successes")

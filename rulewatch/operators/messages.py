@@ -1,29 +1,29 @@
 """Ready-to-send messages of the three daily jobs. An alert that reaches nobody gives no message."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulewatch.functions.periods import Period, days_before
 from rulewatch.functions.text import alert_subject, to_header
-from rulewatch.operators import digest, rate, rendering, routing, volume
+from rulewatch.operators import digest, rate, rendering, replay, routing, volume
+from rulewatch.operators.catalog import active_rules
 from rulewatch.operators.joins import lookup
-from rulewatch.operators.results import in_period
+from rulewatch.operators.results import RULE_DAY, in_period, on_run_day, partial_failures
 from rulewatch.settings import MailSettings
 
 
-def _address(parts: DataFrame, job: str, key: str, layout: rendering.Layout, mail: MailSettings) -> DataFrame:
-    """Turn rendered parts with their ``as_of`` and ``recipients`` into messages."""
-    part_count = F.ceil(F.col("row_count") / mail.rows_per_message)
-    numbering = F.when(part_count > 1, F.format_string(" (%d of %d)", "part", part_count)).otherwise("")
-    return parts.withColumns(
+def _address(alerts: DataFrame, job: str, key: str, layout: rendering.Layout, mail: MailSettings) -> DataFrame:
+    """Turn rendered alerts with their ``as_of`` and ``recipients`` into messages."""
+    return alerts.withColumns(
         {
             "alert_key": F.col(key),
             "sender": F.lit(mail.sender),
             "to_header": to_header(F.col("recipients")),
-            "subject": F.concat(alert_subject(job, mail.environment, F.col(key), F.col("as_of")), numbering),
+            "subject": alert_subject(job, mail.environment, F.col(key), F.col("as_of")),
             "body_html": rendering.body_html(layout, mail),
         }
     ).drop(key, "rows_html")
@@ -34,9 +34,9 @@ def _domain_messages(
 ) -> DataFrame:
     """The messages for a report whose rows have an ``as_of`` and a ``domain``."""
     reachable = lookup(report, routing.reachable_domains(owners), "domain", "left_semi")
-    parts = rendering.table_parts(reachable, ["as_of", "domain"], layout, mail.rows_per_message)
-    # Every part has a list by now. A left join keeps Spark from ever broadcasting the bodies.
-    addressed = lookup(parts, routing.mailing_lists(owners, "domain"), "domain", "left")
+    alerts = rendering.table_rows(reachable, ["as_of", "domain"], layout, mail.max_body_bytes)
+    # Every alert has a list by now. A left join keeps Spark from ever broadcasting the bodies.
+    addressed = lookup(alerts, routing.mailing_lists(owners, "domain"), "domain", "left")
     return _address(addressed, job, "domain", layout, mail)
 
 
@@ -76,44 +76,113 @@ def volume_messages(
     breaches = routing.threshold_breaches(report, owners).withColumn("table_row", F.struct(*report.columns))
     tables = routing.mailing_lists(breaches, "table_row").select("table_row.*", "recipients")
     one = F.lit(1).cast("long")
-    parts = tables.withColumns(
-        {"as_of": F.lit(as_of), "part": one, "row_count": one, "rows_html": rendering.row_markup(report, layout)}
+    alerts = tables.withColumns(
+        {"as_of": F.lit(as_of), "row_count": one, "rows_html": rendering.row_markup(report, layout)}
     )
-    return _address(parts, "volume", "table_name", layout, mail)
+    return _address(alerts, "volume", "table_name", layout, mail)
 
 
 # The daily jobs in the order in which they run.
 MESSAGE_BUILDERS = {"digest": digest_messages, "rate": rate_messages, "volume": volume_messages}
 
 
-def recipient_bundles(
-    results: DataFrame, catalog: DataFrame, owners: DataFrame, as_of: date, environment: str
-) -> DataFrame:
-    """Per person, the number of alerts from each job and all their subjects. No body is rendered."""
-    by_domain = routing.recipients_by(owners, "domain")
+def by_job(rows: Mapping[str, DataFrame], *names: str) -> DataFrame:
+    """The rows of several jobs in one table, with the ``job`` and then their columns under the given names."""
+    return reduce(DataFrame.union, [each.select(F.lit(job), "*").toDF("job", *names) for job, each in rows.items()])
+
+
+def sends(results: DataFrame, catalog: DataFrame, owners: DataFrame, as_of: date) -> DataFrame:
+    """One row per message of the day and ``recipient``, with the message's ``row_count``. No body is rendered."""
 
     def domain_sends(report: DataFrame) -> DataFrame:
-        return lookup(by_domain, report.select("domain").distinct(), "domain", "left_semi")
+        return lookup(routing.recipients_by(owners, "domain"), routing.count_rows(report, "domain"), "domain")
 
     breaches = routing.threshold_breaches(volume.trend_report(results, catalog, as_of), owners)
-    sends = {
+    pairs = {
         "digest": domain_sends(digest.daily_digest(results, catalog, as_of)),
         "rate": domain_sends(rate.spike_report(results, catalog, as_of)),
-        "volume": routing.recipients_by(breaches, "table_name"),
+        "volume": routing.recipients_by(breaches, "table_name").withColumn("row_count", F.lit(1)),
     }
+    return by_job(pairs, "alert_key", "recipient", "row_count")
+
+
+def recipient_bundles(
+    results: DataFrame, catalog: DataFrame, owners: DataFrame, as_of: date, environment: str
+) -> DataFrame:
+    """Per person, the number of alerts from each job and all their subjects."""
     subjects = [
-        pairs.toDF("alert_key", "recipient").select(
-            "recipient",
-            F.lit(job).alias("job"),
-            alert_subject(job, environment, F.col("alert_key"), as_of).alias("subject"),
-        )
-        for job, pairs in sends.items()
+        F.when(F.col("job") == job, alert_subject(job, environment, F.col("alert_key"), as_of))
+        for job in MESSAGE_BUILDERS
     ]
     return (
-        reduce(DataFrame.unionByName, subjects)
+        sends(results, catalog, owners, as_of)
         .groupBy("recipient")
         .agg(
-            *[F.count_if(F.col("job") == job).alias(f"{job}_alerts") for job in sends],
-            F.array_join(F.sort_array(F.collect_list("subject")), "\n").alias("subjects"),
+            *[F.count_if(F.col("job") == job).alias(f"{job}_alerts") for job in MESSAGE_BUILDERS],
+            F.array_join(F.sort_array(F.collect_list(F.coalesce(*subjects))), "\n").alias("subjects"),
         )
     )
+
+
+def changed_messages(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The messages that differ between two tables of ``sends``, with the recipients that each gains and loses."""
+    sides = before.withColumnRenamed("row_count", "rows_before").unionByName(
+        after.withColumnRenamed("row_count", "rows_after"), allowMissingColumns=True
+    )
+    counts = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("rows_before", "rows_after")]
+    was, becomes = F.col("rows_before"), F.col("rows_after")
+
+    def recipients_without(rows: Column) -> Column:
+        return to_header(F.sort_array(F.collect_list(F.when(rows == 0, F.col("recipient")))))
+
+    effect = F.when(was == 0, "added").when(becomes == 0, "removed").otherwise("changed").alias("effect")
+    return (
+        sides.groupBy("job", "alert_key", "recipient")
+        .agg(*counts)
+        .groupBy("job", "alert_key")
+        .agg(
+            *counts,
+            recipients_without(was).alias("recipients_gained"),
+            recipients_without(becomes).alias("recipients_lost"),
+        )
+        .where((was != becomes) | (F.concat("recipients_gained", "recipients_lost") != ""))
+        .select("job", "alert_key", effect, was, becomes, "recipients_gained", "recipients_lost")
+    )
+
+
+def alerting_rules(results: DataFrame, catalog: DataFrame, as_of: date) -> DataFrame:
+    """Each ``rule_id`` that the day's alert of a ``job`` and ``alert_key`` would rest on."""
+    today = on_run_day(results, as_of)
+    spiking = rate.spikes(rate.grouped_deviations(results, as_of), rate.RULE_DIFFS)
+    causes = {
+        "digest": (partial_failures(today), digest.in_active_domains(catalog), "domain"),
+        "rate": (spiking, catalog, "data_dmn"),
+        "volume": (today, active_rules(catalog), "src_tbl"),
+    }
+    pairs = {
+        job: lookup(entries, runs.select("rule_id").distinct(), "rule_id").select(key, "rule_id")
+        for job, (runs, entries, key) in causes.items()
+    }
+    return by_job(pairs, "alert_key", "rule_id").distinct()
+
+
+def sends_of_all_days(results: DataFrame, catalog: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row per ``job``, ``as_of``, ``alert_key`` and ``recipient`` that the tables as they stand call for."""
+    columns = [F.date_add("run_date", 1), "alert_key", "recipient"]
+
+    def domain_sends(runs: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+        keyed = lookup(runs.select(*RULE_DAY).distinct(), entries.select("rule_id", key).distinct(), "rule_id")
+        days = keyed.select("run_date", F.col(key).alias("alert_key")).distinct()
+        people = routing.recipients_by(owners, "domain").withColumnRenamed("domain", "alert_key")
+        return lookup(people, days, "alert_key").select(*columns)
+
+    listed = routing.addresses(routing.with_threshold(owners), "table_name", "threshold")
+    lowest = listed.groupBy("table_name", "recipient").agg(F.min("threshold").alias("threshold"))
+    pairs = {
+        "digest": domain_sends(partial_failures(results), digest.in_active_domains(catalog), "domain"),
+        "rate": domain_sends(replay.spiking_runs(results, rate.SPIKE_POINTS), catalog, "data_dmn"),
+        "volume": replay.breaches(results, catalog, lowest).withColumnRenamed(
+            "table_name", "alert_key"
+        ).select(*columns),
+    }
+    return by_job(pairs, "as_of", "alert_key", "recipient")

@@ -126,7 +126,7 @@ def table_rollup(deviations: DataFrame, catalog: DataFrame) -> DataFrame:
         *[F.sum(value).alias(name) for value, name in zip([percent, "total_count", *comparisons], table_columns)]
     )
     per_table = (
-        with_table_details(per_rule, catalog)
+        per_rule.join(rule_details(catalog), "rule_id", "left")
         .groupBy("db_name", F.col("src_tbl").alias("table_name"), F.col("data_dmn").alias("domain"), "run_date")
         .agg(*[F.sum(name).alias(name) for name in table_columns])
     )

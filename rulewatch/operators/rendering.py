@@ -1,14 +1,14 @@
-"""Message bodies. Rows are rendered and ordered where they are, and only then gathered per message."""
+"""Message bodies. Rows are rendered where they are, and only then gathered per message."""
 
 import html
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulewatch.functions.markup import table_row
-from rulewatch.operators.digest import DIGEST_HEADINGS, rank_by_severity
+from rulewatch.operators.digest import DIGEST_HEADINGS
 from rulewatch.settings import MailSettings
 
 
@@ -65,26 +65,26 @@ def row_markup(report: DataFrame, layout: Layout) -> Column:
     return table_row(report.schema[name] for name in layout.headings)
 
 
-def _joined_in_order(position: str, text: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))["text"], "")
+def table_rows(report: DataFrame, keys: list[str], layout: Layout, max_bytes: int) -> DataFrame:
+    """Each key's ``row_count``, and its rows as ``rows_html``. Rows with a null key belong to no alert.
 
-
-def table_parts(report: DataFrame, keys: list[str], layout: Layout, rows_per_part: int) -> DataFrame:
-    """Gather each key's rows, worst first, as ``rows_html`` in numbered parts of at most ``rows_per_part``.
-
-    ``row_count`` is that of the whole key. Rows with a null key belong to no alert.
+    The highest ``invalid_percent`` comes first, and the other columns break ties. Each key is measured
+    before anything is gathered, so one beyond ``max_bytes`` fails by name and not for lack of memory.
     """
-    ranked = rank_by_severity(report.dropna(subset=keys), *keys)
-    return ranked.groupBy(*keys, "row_count", F.ceil(F.col("severity_rank") / rows_per_part).alias("part")).agg(
-        _joined_in_order("severity_rank", row_markup(report, layout)).alias("rows_html")
+    others = [F.col(name) for name in report.columns if name not in (*keys, "invalid_percent")]
+    order = [part for value in (-F.col("invalid_percent"), *others) for part in (value.isNull(), value)]
+    complaint = F.format_string(f"the alert for %s needs %d bytes, over {max_bytes}", F.concat_ws(" ", *keys), "size")
+    markup = F.when(F.col("size") > max_bytes, F.raise_error(complaint)).otherwise(F.col("markup"))
+    in_order = F.sort_array(F.collect_list(F.struct(*order, markup.alias("markup"))))["markup"]
+    return (
+        report.dropna(subset=keys)
+        .withColumn("markup", row_markup(report, layout))
+        .withColumn("size", F.sum(F.octet_length("markup")).over(Window.partitionBy(*keys)))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("row_count"), F.array_join(in_order, "").alias("rows_html"))
     )
 
 
-def whole_tables(parts: DataFrame, key: str) -> DataFrame:
-    """Put each key's parts together into one value, which Spark limits to 2 GB."""
-    return parts.groupBy(key, "row_count").agg(_joined_in_order("part", F.col("rows_html")).alias("rows_html"))
-
-
 def body_html(layout: Layout, mail: MailSettings) -> Column:
     """A complete document around the ``rows_html`` and ``row_count`` columns."""
     link, contact, team = map(html.escape, (mail.dashboard_url, mail.contact, mail.team))

@@ -6,20 +6,22 @@ is at most one per date. The history is summed once rather than once per date.
 """
 
 from collections.abc import Sequence
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rulewatch.functions.numbers import exact, finite
-from rulewatch.functions.periods import VOLUME_LOOKBACK_MONTHS, month_number, months_before, week_number
+from rulewatch.functions.numbers import exact, finite, snap_to_zero
+from rulewatch.functions.periods import VOLUME_LOOKBACK_MONTHS, at_hour, month_number, months_before, week_number
 from rulewatch.operators import rate, routing, volume
 from rulewatch.operators.catalog import active_rules, rule_tables
 from rulewatch.operators.joins import lookup
-from rulewatch.operators.results import RULE_DAY, keyed, measured
+from rulewatch.operators.results import RULE_DAY, daily_rates, keyed, measured
 from rulewatch.sources.scratch import materialize
 
 # A rule's run days whose ``as_of`` falls in the same week and month have the same baselines.
 STRETCH = ["rule_id", "week", "month"]
+BASELINE_PARTS = list(product(rate.BASELINES, ("sum", "runs")))
 
 # Three calendar months last between so many days.
 LOOKBACK_DAYS = range(89, 93)
@@ -40,8 +42,8 @@ def _rule_sum(value: str, order: str, first: int, last: int) -> Column:
     return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
 
-def _stretch_baselines(runs: DataFrame) -> DataFrame:
-    """One row per stretch, with its lowest and highest percentage and its four baselines."""
+def _stretch_sums(runs: DataFrame) -> DataFrame:
+    """One row per stretch, with its lowest and highest percentage and each baseline's sum and number of runs."""
     percent = F.col("col_invld_pct")
     sums = [F.min(percent).alias("low_pct"), F.max(percent).alias("peak_pct")]
     for unit in ("week", "month"):
@@ -49,21 +51,37 @@ def _stretch_baselines(runs: DataFrame) -> DataFrame:
             value = F.when(belongs, percent)
             sums += [F.sum(value).alias(f"{unit}_{part}_sum"), F.count(value).alias(f"{unit}_{part}_runs")]
 
-    def mean(baseline: rate.Baseline) -> Column:
-        unit, length = ("month", baseline.months) if baseline.months else ("week", 1)
+    def total(baseline: rate.Baseline, name: str) -> Column:
+        unit, length = _period_length(baseline)
         # A period's last day is filed under the next period, so its frame lies one step later.
-        total, count = (
-            _rule_sum(f"{unit}_own_{name}", unit, -length, -1) + _rule_sum(f"{unit}_ending_{name}", unit, 1 - length, 0)
-            for name in ("sum", "runs")
-        )
-        return F.try_divide(total, count).alias(baseline.rule_avg)
+        own, ending = f"{unit}_own_{name}", f"{unit}_ending_{name}"
+        return (
+            _rule_sum(own, unit, -length, -1) + _rule_sum(ending, unit, 1 - length, 0)
+        ).alias(f"{baseline.name}_{name}")
+
+    return runs.groupBy(*STRETCH).agg(*sums).select(*STRETCH, "low_pct", "peak_pct", *starmap(total, BASELINE_PARTS))
+
+
+def _period_length(baseline: rate.Baseline) -> tuple[str, int]:
+    return ("month", baseline.months) if baseline.months else ("week", 1)
+
+
+def _as_baselines(sums: DataFrame) -> DataFrame:
+    means = {each.rule_avg: F.try_divide(f"{each.name}_sum", f"{each.name}_runs") for each in rate.BASELINES}
+    return sums.withColumns(means).drop(*[f"{baseline.name}_{name}" for baseline, name in BASELINE_PARTS])
+
+
+def _furthest() -> Column:
+    return F.greatest(rate.largest_distance(F.col("low_pct")), rate.largest_distance(F.col("peak_pct")))
 
-    return runs.groupBy(*STRETCH).agg(*sums).select(*STRETCH, "low_pct", "peak_pct", *map(mean, rate.BASELINES))
+
+def _rounded(distance: Column) -> Column:
+    """Six decimals keep a distance of exactly the threshold from tipping over on floating-point noise."""
+    return F.rint(distance * 1e6) / 1e6
 
 
 def _spikes(runs: DataFrame, distance: Column, threshold: float) -> DataFrame:
-    # Six decimals keep a distance of exactly the threshold from tipping over on floating-point noise.
-    rounded = (F.rint(distance * 1e6) / 1e6).alias("rounded_distance")
+    rounded = _rounded(distance).alias("rounded_distance")
     return runs.select(*RULE_DAY, distance.alias("distance"), rounded).where(F.col("rounded_distance") > threshold)
 
 
@@ -74,8 +92,9 @@ def spiking_runs(results: DataFrame, threshold: float) -> DataFrame:
     only in the stretches where one of those two spikes.
     """
     runs = _with_calendar(measured(results))
-    furthest = F.greatest(rate.largest_distance(F.col("low_pct")), rate.largest_distance(F.col("peak_pct")))
-    suspects = materialize(_stretch_baselines(runs).where(furthest > threshold).drop("low_pct", "peak_pct"))
+    suspects = materialize(
+        _as_baselines(_stretch_sums(runs)).where(_furthest() > threshold).drop("low_pct", "peak_pct")
+    )
     return _spikes(lookup(runs, suspects, STRETCH), rate.largest_distance(F.col("col_invld_pct")), threshold)
 
 
@@ -100,6 +119,55 @@ def rate_spike_history(results: DataFrame, catalog: DataFrame, threshold: float)
     )
 
 
+def _daily_sums(results: DataFrame) -> DataFrame:
+    """Each rule's days, with their lowest and highest percentage and the sums behind their baselines."""
+    stretches = _stretch_sums(_with_calendar(measured(results))).drop("low_pct", "peak_pct")
+    return _with_calendar(daily_rates(results)).select(
+        "run_date", *STRETCH, "low_pct", "peak_pct"
+    ).join(stretches, STRETCH)
+
+
+def _daily_sums_as_known(results: DataFrame, hour: int) -> DataFrame:
+    """``_daily_sums`` of only what had been loaded by ``hour`` on each day's own ``as_of``.
+
+    A punctual result is known to all later days. A late one is missing from its own day, and enters
+    the baselines of those that were judged after its arrival.
+    """
+    deadline = at_hour(F.date_add("run_date", 1), hour)
+    is_late = F.coalesce(F.col("loaded_at") > deadline, F.lit(False))
+    arrival_day = F.to_date("loaded_at")
+    known_on = F.date_add(arrival_day, (F.col("loaded_at") > at_hour(arrival_day, hour)).cast("int"))
+    day = F.col("run_date")
+    late = (
+        measured(results.where(is_late))
+        .groupBy("rule_id", week_number(day), month_number(day), known_on)
+        .agg(F.sum("col_invld_pct"), F.count("*"))
+        .toDF("late_rule", "late_week", "late_month", "known_on", "late_sum", "late_runs")
+    )
+
+    def total(baseline: rate.Baseline, name: str) -> Column:
+        (unit, length), column = _period_length(baseline), f"{baseline.name}_{name}"
+        arrived = F.when((F.col(unit) - F.col(f"late_{unit}")).between(1, length), F.col(f"late_{name}")).otherwise(0)
+        return (F.any_value(column) + F.sum(arrived)).alias(column)
+
+    had_arrived = (F.col("rule_id") == F.col("late_rule")) & (F.col("known_on") <= F.date_add(day, 1))
+    in_reach = F.col("month") - F.col("late_month") <= max(baseline.months for baseline in rate.BASELINES)
+    days = _daily_sums(results.where(~is_late)).join(late, had_arrived & in_reach, "left")
+    return days.groupBy(*RULE_DAY, "low_pct", "peak_pct").agg(*starmap(total, BASELINE_PARTS))
+
+
+def restatements(results: DataFrame, corrected: DataFrame, threshold: float, hour: int) -> DataFrame:
+    """The rule days that spike either as they were known on the next morning or as they are now, but not both."""
+    distance = snap_to_zero(_furthest())
+    then = _as_baselines(_daily_sums_as_known(results, hour)).select(*RULE_DAY, distance.alias("distance_then"))
+    now = _as_baselines(_daily_sums(corrected)).select(*RULE_DAY, distance.alias("distance_now"))
+    spiked, spikes = (
+        F.coalesce(_rounded(F.col(f"distance_{view}")) > threshold, F.lit(False)) for view in ("then", "now")
+    )
+    changed = then.join(now, RULE_DAY, "full").where(spiked != spikes)
+    return changed.withColumn("restatement", F.when(spikes, "missed").otherwise("withdrawn"))
+
+
 def threshold_sweep(results: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """Per threshold, even one without spikes: the runs, rule days and rules that would have spiked."""
     per_day, per_rule, overall = [], [], []
@@ -151,20 +219,21 @@ def daily_rule_volumes(results: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def volume_breach_history(results: DataFrame, catalog: DataFrame, owners: DataFrame) -> DataFrame:
-    """Per date and table: the growth, and how many of today's owner rows it would have breached."""
+def breaches(results: DataFrame, catalog: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Each date's volume report beside the rows of ``thresholds`` (``table_name``, ``threshold``) that it breaches."""
     threshold = F.col("threshold")
-    readable = routing.with_threshold(owners).where(threshold.isNotNull())
-    thresholds = readable.groupBy("table_name", threshold).agg(F.count("*").alias("rows"))
     # Only a table with a threshold can breach one, so no other rule goes through the windows.
-    watched = lookup(rule_tables(active_rules(catalog)), readable.select("table_name").distinct(), "table_name")
+    watched = lookup(rule_tables(active_rules(catalog)), thresholds.select("table_name").distinct(), "table_name")
     volumes = daily_rule_volumes(results, watched.select("rule_id"))
     baselines = volume.table_baselines(volumes, catalog, "run_date")
     # Rounding never lifts a growth above a whole number, so only what is above it already is rounded.
     suspects = lookup(baselines, thresholds, "table_name").where(volume.outgrew_both(threshold))
-    return (
-        volume.deviations(suspects)
-        .groupBy("run_date", "table_name", "week_diff", "quarter_diff")
-        .agg(F.sum(F.when(routing.is_breached(threshold), F.col("rows"))).alias("breached_rows"))
-        .dropna(subset="breached_rows")
-    )
+    return materialize(volume.deviations(suspects)).where(routing.is_breached(threshold))
+
+
+def volume_breach_history(results: DataFrame, catalog: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per date and table: the growth, and how many of today's owner rows it would have breached."""
+    readable = routing.with_threshold(owners).dropna(subset="threshold")
+    thresholds = readable.groupBy("table_name", "threshold").agg(F.count("*").alias("rows"))
+    per_table = breaches(results, catalog, thresholds).groupBy("run_date", "table_name", "week_diff", "quarter_diff")
+    return per_table.agg(F.sum("rows").alias("breached_rows"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from rulewatch.functions.numbers import percent_of
 from rulewatch.functions.periods import month_start, previous_days
 from rulewatch.functions.predicates import has_sound_counts
-from rulewatch.functions.text import normalize_domain
+from rulewatch.functions.text import normalize_domain, split_recipients
 from rulewatch.operators import digest, rate, volume
 from rulewatch.operators.catalog import active_rules, rule_domains
+from rulewatch.operators.joins import lookup
 from rulewatch.operators.results import in_period
 
 
@@ -85,3 +86,20 @@ def monthly_scorecard(results: DataFrame, catalog: DataFrame) -> DataFrame:
             percent_of(F.col("rows_invalid"), F.col("rows_checked")).alias("invalid_pct"),
         )
     )
+
+
+def watchlist(owners: DataFrame, rate_report: DataFrame, volume_report: DataFrame) -> DataFrame:
+    """Each recipient's tables that a report lists. Rate rows must match the domain too, the volume row need not."""
+    domain = normalize_domain(F.col("domain")).alias("domain")
+    recipient = F.explode(split_recipients(F.col("tech_owner_email"))).alias("recipient")
+    watches = owners.dropna(subset="table_name").select(recipient, domain, "table_name").distinct()
+    rates = rate_report.groupBy(domain, "table_name").agg(
+        F.count("*").alias("rate_rows"), F.max(F.greatest(*rate.TABLE_DIFFS)).alias("largest_rate_diff")
+    )
+    volumes = volume_report.select("table_name", "week_diff", "quarter_diff")
+    return (
+        lookup(lookup(watches, rates, ["domain", "table_name"], "left"), volumes, "table_name", "left")
+        .dropna(how="all", subset=["rate_rows", "week_diff"])
+        .fillna(0, ["rate_rows"])
+        .select(*watches.columns, "rate_rows", "largest_rate_diff", "week_diff", "quarter_diff")
+    )

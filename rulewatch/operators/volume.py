@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rulewatch.functions.numbers import exact, exact_sum, round_ratio
 from rulewatch.functions.periods import Day, Period, days_before, previous_week, value_in_period, volume_quarter
 from rulewatch.operators.catalog import active_rules
-from rulewatch.operators.joins import lookup
 from rulewatch.operators.results import within_lookback
 
 # The two baseline periods, with the report column that shows each one's mean.
@@ -59,7 +58,7 @@ def weigh_rules(volumes: DataFrame, catalog: DataFrame) -> DataFrame:
     per_table = active.groupBy("rule_id", F.col("src_tbl").alias("table_name")).agg(F.count("*").alias("_table_rows"))
     per_rule = active.groupBy("rule_id").agg(F.count("*").alias("_rule_rows"))
     weight = exact(F.col("runs_today")) * F.col("_rule_rows") * F.col("_table_rows")
-    weighted = lookup(per_table, volumes.join(per_rule, "rule_id"), "rule_id").withColumn("weight", weight)
+    weighted = per_table.join(volumes.join(per_rule, "rule_id"), "rule_id").withColumn("weight", weight)
     return weighted.drop("_rule_rows", "_table_rows")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewatch.functions.text import to_header
-from rulewatch.operators import delivery, digest, messages, rate, rendering, routing, volume
+from rulewatch.operators import changes, delivery, digest, messages, rate, rendering, routing, volume
 from rulewatch.operators.catalog import active_domains
 from rulewatch.operators.joins import lookup
 from rulewatch.settings import DEFAULT_AS_OF, DEFAULT_MAIL, MailSettings
@@ -135,6 +135,35 @@ def daily_alert_run(
     return stored.select("job", "as_of", "alert_key", "row_count", "to_header", "subject")
 
 
+def rules_behind_alerts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    mail: MailSettings = DEFAULT_MAIL,
+    output: str | None = None,
+) -> DataFrame:
+    """Finish the day's three jobs, and list for each message in the ``outbox`` the rules that it rests on.
+
+    These are the rules with a finding in a digest's domain, those with a spike in a rate alert's, and
+    the active rules that ran on a volume alert's table.
+    """
+    stored = fill_outbox(spark, source, as_of=as_of, mail=mail, output=output)
+    rules = messages.alerting_rules(read_results(spark, source), read_catalog(spark, source), as_of)
+    return lookup(rules, stored.select("job", "alert_key", "row_count", "subject"), ["job", "alert_key"])
+
+
+def catalog_change_preview(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Try the signed-off rule edits on the day's three jobs before they are merged. Nothing is written.
+
+    One row per message that the edits would add or remove, or whose rows or recipients they would change.
+    """
+    results, catalog, owners = _inputs(spark, source)
+    winners = changes.CATALOG_EDITS.latest(read_table(spark, source, "catalog_changes"))
+    catalogs = catalog, changes.CATALOG_EDITS.apply(catalog, winners)
+    return messages.changed_messages(*[messages.sends(results, each, owners, as_of) for each in catalogs])
+
+
 def digest_outbox_catch_up(
     spark: SparkSession,
     source: Source,
@@ -249,11 +278,10 @@ def render_digest_tables(spark: SparkSession, source: Source, *, as_of: date = D
     """Give the digest as HTML fragments, for embedding in a page or another message.
 
     One row per domain with findings, owned or not. ``rows_html`` holds one escaped table row per finding,
-    worst first. It is a single value; ``digest_message_parts`` gives the same rows in parts.
+    worst first.
     """
     report = digest.daily_digest(read_results(spark, source), read_catalog(spark, source), as_of)
-    parts = rendering.table_parts(report, ["domain"], rendering.DIGEST_LAYOUT, DEFAULT_MAIL.rows_per_message)
-    return rendering.whole_tables(parts, "domain")
+    return rendering.table_rows(report, ["domain"], rendering.DIGEST_LAYOUT, DEFAULT_MAIL.max_body_bytes)
 
 
 def delivery_outcomes(spark: SparkSession, source: Source) -> DataFrame:
@@ -265,6 +293,17 @@ def delivery_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     return delivery.outcomes(read_table(spark, source, "delivery_log"))
 
 
+def alert_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Reconcile what all three jobs owed on every day up to the log's last with what the mail relay did.
+
+    One row per message that is due or logged. Its due recipients were reached, tried in vain or never
+    tried, and anyone else who got it was wrongly reached. What is due follows the tables as they stand.
+    """
+    return delivery.audit(
+        messages.sends_of_all_days(*_inputs(spark, source)), read_table(spark, source, "delivery_log")
+    )
+
+
 def unreachable_recipients(spark: SparkSession, source: Source, *, min_days: int = 2) -> DataFrame:
     """Find the addresses on owner lists that the mail relay keeps failing to reach, so the lists can be mended.
 

@@ -4,9 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rulewatch.operators import digest, replay, timelines, versions
+from rulewatch.operators import changes, digest, replay, reviews, timelines, versions
 from rulewatch.operators.rate import SPIKE_POINTS
-from rulewatch.sources.inputs import Source, read_catalog, read_owners, read_results, read_table
+from rulewatch.sources.inputs import (
+    Source,
+    read_catalog,
+    read_owners,
+    read_results,
+    read_results_with_load_times,
+    read_table,
+)
 from rulewatch.sources.scratch import output_folder
 from rulewatch.sources.sinks import DatedTable, replace_table
 
@@ -45,6 +52,29 @@ def volume_spike_backfill(spark: SparkSession, source: Source, *, output: str |
     return _store_replay(history, results, output, "volume_breach_history")
 
 
+def rate_spike_restatements(
+    spark: SparkSession, source: Source, *, threshold: float = SPIKE_POINTS, hour: int = 6
+) -> DataFrame:
+    """Show which of the rate job's past verdicts late results and corrections have overturned.
+
+    One row per rule and date whose spike was ``missed`` or is ``withdrawn``, with its distance from the
+    baselines as known at ``hour`` on the next day, and as known now with all corrections applied.
+    """
+    results = read_results_with_load_times(spark, source)
+    winners = changes.CORRECTIONS.latest(changes.with_run_date(read_table(spark, source, "result_corrections")))
+    return replay.restatements(results, changes.CORRECTIONS.apply(results, winners), threshold, hour)
+
+
+def alert_accuracy_by_domain(spark: SparkSession, source: Source, *, threshold: float = SPIKE_POINTS) -> DataFrame:
+    """Measure the digest and the rate job against the owners' verdicts, to see where either is worth reading.
+
+    One row per job and domain with reviewed days: incidents caught and missed, false alarms, days rightly
+    passed over, precision and recall. A day's latest definite verdict counts.
+    """
+    verdicts = read_table(spark, source, "run_reviews")
+    return reviews.accuracy_by_domain(verdicts, read_results(spark, source), read_catalog(spark, source), threshold)
+
+
 def rate_threshold_sweep(
     spark: SparkSession, source: Source, *, thresholds: Sequence[int] = SWEEP_THRESHOLDS
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rulewatch.operators import digest, rate, routing, scorecards, volume
 from rulewatch.operators.catalog import TABLE_DETAILS, in_domain
+from rulewatch.operators.retention import with_month
 from rulewatch.settings import DEFAULT_AS_OF
 from rulewatch.sources.inputs import Source, read_catalog, read_owners, read_results
 from rulewatch.sources.scratch import output_folder
@@ -67,13 +68,15 @@ def rate_spike_report_by_table(
 
 
 def rate_growth_report(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, threshold: float = 1
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, threshold: float = 1, domain: str | None = None
 ) -> DataFrame:
     """Give an early warning of tables that are getting worse, long before they spike.
 
-    These are the rows of ``rate_trend_report`` with a summed difference above ``threshold``.
+    These are the rows of ``rate_trend_report`` with a summed difference above ``threshold``, or only
+    those of one ``domain``.
     """
-    return rate.growing_tables(rate.trend_report(*_inputs(spark, source), as_of), threshold)
+    report = rate.growing_tables(rate.trend_report(*_inputs(spark, source), as_of), threshold)
+    return report if domain is None else in_domain(report, domain, "domain")
 
 
 def same_day_rate_spikes(
@@ -106,15 +109,25 @@ def volume_trend_report(spark: SparkSession, source: Source, *, as_of: date = DE
 
 
 def volume_growth_report(
-    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, threshold: float = 1
+    spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, threshold: float = 1, table: str | None = None
 ) -> DataFrame:
     """Show the tables that grew, whatever their owners allow.
 
     These are the rows of ``volume_trend_report`` that exceed either baseline by more than ``threshold``
-    rows before rounding.
+    rows before rounding, or only that of one ``table``.
     """
     baselines = volume.run_day_baselines(*_inputs(spark, source), as_of)
-    return volume.deviations(volume.growing_tables(baselines, threshold)).orderBy("table_name")
+    report = volume.deviations(volume.growing_tables(baselines, threshold))
+    return (report if table is None else volume.for_table(report, table)).orderBy("table_name")
+
+
+def owner_growth_watchlist(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Show each owner what the two growth reports say of their own tables, also below their thresholds.
+
+    One row per recipient, domain in capitals and table that either report lists.
+    """
+    growing = [report(spark, source, as_of=as_of) for report in (rate_growth_report, volume_growth_report)]
+    return scorecards.watchlist(read_owners(spark, source), *growing)
 
 
 def volume_report_for_table(
@@ -160,9 +173,11 @@ def quality_scorecard(spark: SparkSession, source: Source, *, output: str | None
     """Keep the ``scorecard`` that the dashboard reads, one folder per month.
 
     Runs, passes, rows checked and rows invalid per month at four grains: by domain and pillar, by either,
-    and overall. Both labels are in capitals. Results with impossible counts are left out.
+    and overall. Both labels are in capitals. Results with impossible counts are left out. A rerun
+    replaces every month that ``source`` has results in, also one that is left without a sound result.
     """
     scorecard = scorecards.monthly_scorecard(*_inputs(spark, source))
     table = DatedTable(spark, output_folder(spark, output, "scorecard"), scorecard.schema, "month_start")
-    table.replace_dates(scorecard)
+    results = with_month(read_results(spark, source))
+    table.replace_dates(scorecard, covered=table.dates_of(results) if table.dates() else ())
     return table.read()

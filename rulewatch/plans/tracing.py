@@ -126,12 +126,12 @@ def finding_counts(spark: SparkSession, source: Source, *, as_of: date = DEFAULT
     return routing.count_rows(active_domain_findings(spark, source, as_of=as_of), "domain")
 
 
-def digest_message_parts(
+def digest_message_rows(
     spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF, mail: MailSettings = DEFAULT_MAIL
 ) -> DataFrame:
     """Each domain's findings, gathered into the table rows of its message."""
     findings = active_domain_findings(spark, source, as_of=as_of)
-    return rendering.table_parts(findings, ["domain"], rendering.DIGEST_LAYOUT, mail.rows_per_message)
+    return rendering.table_rows(findings, ["domain"], rendering.DIGEST_LAYOUT, mail.max_body_bytes)
 
 
 def digest_bodies(
@@ -139,7 +139,7 @@ def digest_bodies(
 ) -> DataFrame:
     """A preview of each domain's digest, whether or not it has an owner."""
     body = rendering.body_html(rendering.DIGEST_LAYOUT, mail)
-    return digest_message_parts(spark, source, as_of=as_of, mail=mail).select("domain", "part", body.alias("body_html"))
+    return digest_message_rows(spark, source, as_of=as_of, mail=mail).select("domain", body.alias("body_html"))
 
 
 def digest_addressees(spark: SparkSession, source: Source, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -219,8 +219,8 @@ def rate_bodies(
     """A preview of each domain's rate alert, whether or not it has an owner."""
     report = rate.spike_report(read_results(spark, source), read_catalog(spark, source), as_of)
     layout = rendering.rate_layout(rate.SPIKE_POINTS)
-    parts = rendering.table_parts(report, ["domain"], layout, mail.rows_per_message)
-    return parts.select("domain", "part", rendering.body_html(layout, mail).alias("body_html"))
+    tables = rendering.table_rows(report, ["domain"], layout, mail.max_body_bytes)
+    return tables.select("domain", rendering.body_html(layout, mail).alias("body_html"))
 
 
 # The volume job.

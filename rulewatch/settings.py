@@ -12,8 +12,8 @@ DEFAULT_AS_OF = date(2000, 3, 14)
 class MailSettings:
     """What every message says about itself.
 
-    An alert with more than ``rows_per_message`` rows goes out as several numbered messages, worst
-    rows first. No row is dropped, and no body outgrows the task that builds it.
+    An alert is one message with all of its rows. If these take more than ``max_body_bytes`` the job
+    fails and names the alert. Spark cannot hold a value of 2 GB or more.
     """
 
     environment: str = "DEV"
@@ -21,11 +21,7 @@ class MailSettings:
     dashboard_url: str = "https://dashboard.example.com/data-quality"
     team: str = "Data Quality"
     contact: str = "data-quality-help@example.com"
-    rows_per_message: int = 1_000_000
-
-    def __post_init__(self) -> None:
-        if self.rows_per_message < 1:
-            raise ValueError("rows_per_message must be at least 1")
+    max_body_bytes: int = 1 << 30
 
 
 DEFAULT_MAIL = MailSettings()

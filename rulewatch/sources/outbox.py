@@ -10,10 +10,9 @@ from rulewatch.sources.files import Files
 from rulewatch.sources.schemas import DATE, DOUBLE, LONG, TEXT, columns
 from rulewatch.sources.sinks import DatedTable, read_folders, replace_table, run_folder
 
-# ``part`` counts from 1 within an alert. The two differences are filled by the volume job only.
+# The two differences are filled by the volume job only.
 MESSAGE_COLUMNS = {
     "alert_key": TEXT,
-    "part": LONG,
     "row_count": LONG,
     "week_diff": DOUBLE,
     "quarter_diff": DOUBLE,

@@ -6,8 +6,10 @@ from xml.etree import ElementTree
 import pytest
 
 from rulewatch import Inputs, MailSettings
+from rulewatch.operators import messages
 from rulewatch.plans import alerts, tracing
 from rulewatch.sources.files import Files
+from rulewatch.sources.inputs import read_catalog, read_owners, read_results
 from rulewatch.sources.outbox import Outbox
 from rulewatch.sources.schemas import SchemaError
 from tests import tables
@@ -64,10 +66,17 @@ def test_routing_says_why_a_key_gets_no_message(spark, edge_data):
     assert_rows(alerts.routing_status(spark, edge_data), rows)
 
 
-def test_a_long_alert_goes_out_in_parts_with_every_row(spark, edge_data):
-    parts = alerts.invalid_digest_alerts(spark, edge_data, mail=MailSettings(rows_per_message=3)).collect()
-    found = {row.subject[-16:]: (row.row_count, [line[-1] for line in cells(row.body_html)]) for row in parts}
-    assert found == {"FINANCE (1 of 2)": (4, ["80.00", "60.00", "10.00"]), "FINANCE (2 of 2)": (4, ["5.00"])}
+def test_an_alert_of_over_a_million_rows_is_one_message(spark, tmp_path):
+    runs, catalog = [result(1, "2000-03-13")] * 1001, [entry(1, "", description="")] * 1000
+    source = tables.write(tmp_path, rule_results=runs, rule_catalog=catalog, data_owners=OWNER)
+    inputs = [read(spark, source) for read in (read_results, read_catalog, read_owners)]
+    sent = messages.digest_messages(*inputs, AS_OF, MailSettings()).select("row_count", "subject")
+    assert_rows(sent, [(1_001_000, "<DEV> DQ Invalid Records - 14 March 2000 - SALES")])
+
+
+def test_an_alert_that_cannot_fit_fails_by_name(spark, edge_data):
+    with pytest.raises(Exception, match=r"the alert for 2000-03-14 FINANCE needs \d+ bytes, over 300"):
+        alerts.invalid_digest_alerts(spark, edge_data, mail=MailSettings(max_body_bytes=300))
 
 
 def test_a_rerun_without_findings_clears_the_runs_messages(spark, edge_data, tmp_path):
