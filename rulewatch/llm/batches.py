@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, or on one whole document if that is longer.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Token ids travel as one binary value per text: little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -27,6 +28,12 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python one slice at a time, unless it has a size of its own for that."""
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, SLICE_BYTES)
+
+
 class _Call:
     """Unpickles as the result of a call."""
 
@@ -49,6 +56,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
         cuts = np.flatnonzero(np.diff(offsets[:-1] // size)) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow would otherwise hold on to each slice's working memory, also while the worker is idle.
+            pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
