@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewatch.llm import jobs, toxicity
+from rulewatch.llm.batches import use_small_batches
 from rulewatch.llm.joins import without
 from rulewatch.llm.line_dedup import drop_boilerplate
 from rulewatch.llm.minhash import near_duplicate_classes
@@ -20,6 +21,7 @@ from rulewatch.sources.scratch import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the rows that a model trained on ``labels`` scores as toxic. Null and empty texts stay."""
+    use_small_batches(spark)
     model = jobs.train_toxicity_model(spark, sf_dir, read_stored(spark, sf_dir, "documents"))
     return docs.where(toxicity.toxicity_of(spark, model)["score"] < toxicity.THRESHOLD)
 
@@ -39,11 +41,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest ``doc_id`` of each group of near copies. Texts without words stay, rows without an id go."""
+    use_small_batches(spark)
     return without(docs, near_duplicate_classes(docs).where(~F.col("kept")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every row with its ids and its place in a sequence. A null text is just the end id."""
+    use_small_batches(spark)
     pieces = pack_documents(docs, vocabulary_file(jobs.WORD_VOCABULARY), jobs.SEQUENCE_LENGTH, jobs.END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
