@@ -9,7 +9,6 @@ first dealt into cells by the signs of further projections, in several independe
 keep their size as the data grows, and sweeps are added to keep the recall.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from math import acos, ceil, erf, log, log2, pi, sqrt
 

@@ -20,7 +20,7 @@ def plain_cleaning(rows: list[tuple], max_ratio: float, min_pages: int) -> list[
             each.strip(BLANKS) for each in (text or "").split("\n")
         }
     )
-    common = {key for key, n_pages in holders.items() if key[1] and n_pages >= min_pages and n_pages / totals[key[0]] > max_ratio}
+    common = {key for key, n in holders.items() if key[1] and n >= min_pages and n / totals[key[0]] > max_ratio}
     cleaned = []
     for doc_id, text, _, site in rows:
         lines = (text or "").split("\n")
@@ -54,7 +54,8 @@ def test_no_pages(spark):
 
 
 def test_blocks_of_markup_become_lines(spark):
-    html = '<!DOCTYPE html><script>a="</p>"</script><!-- x --><li><a href="/">Home</a></li> <p>1 &lt; <b>2</b> &amp;lt;<br>end'
+    html = '<!DOCTYPE html><script>a="</p>"</script><!-- x -->'
+    html += '<li><a href="/">Home</a></li> <p>1 &lt; <b>2</b> &amp;lt;<br>end'
     assert spark.range(1).select(visible_lines(F.lit(html))).first()[0] == "Home\n1 < 2 &lt;\nend"
 
 

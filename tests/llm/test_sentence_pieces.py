@@ -36,8 +36,8 @@ def unigram_model(*more: tuple[str, float, int]) -> bytes:
     rng = random.Random(3)
     texts = ["▁", "a", "b", "c", "▁a", "ab", "bc", "abc", "▁ab", "ca", "cab", "bb", "▁▁"]
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
-    pieces += [(text, -rng.randint(64, 512) / 64, NORMAL) for text in texts]
-    entries = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in [*pieces, *more])
+    pieces += [(text, -rng.randint(64, 512) / 64, NORMAL) for text in texts] + list(more)
+    entries = (field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
     return b"".join(field(1, entry) for entry in entries) + field(3, field(1, b"identity"))
 
 
