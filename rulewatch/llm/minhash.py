@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulewatch.llm.batches import binaries, flat_bytes, id_and_text, lists, text_slices
+from rulewatch.llm.batches import binaries, flat_bytes, id_and_text, lists, owners_of, text_slices
 from rulewatch.llm.joins import join_counted
 from rulewatch.llm.linking import deal_to_tiles, least_collisions, smallest_reachable
 from rulewatch.llm.overlap import assign_blocks, confirm_links
@@ -65,14 +65,14 @@ def near_duplicate_classes(
     originals = materialize(with_words.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *shared))
     copies = lookup(*[side.select("fingerprint", "doc_id") for side in (with_words, originals)], "fingerprint")
 
-    postings = materialize(prefix_postings(originals, similarity))
-    seeds = materialize(_seed_pairs(postings, similarity))
-    homes = materialize(assign_blocks(originals.select("doc_id", "n_shingles", "digest"), seeds))
+    posted = materialize(prefixes(originals, similarity))
+    seeds = materialize(_seed_pairs(posted, similarity))
+    homes = materialize(assign_blocks(posted, seeds))
     seed_visits = seeds.join(homes, "doc_id").select(F.col("head").alias("doc_id"), "block")
     seed_links = confirm_links(texts, homes, seed_visits, similarity.width, similarity.percent)
     families = materialize(smallest_reachable(seed_links, "doc_id"))
 
-    visits = merge_lists(postings, homes, families, similarity, chunk_documents)
+    visits = merge_lists(homes, families, similarity, chunk_documents)
     links = confirm_links(texts, homes, visits, similarity.width, similarity.percent)
     classes = smallest_reachable(links.union(families).union(copies.drop("fingerprint")), "doc_id")
 
@@ -97,7 +97,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "n_shingles": [len(shingles) for shingles in sets],
                     "fingerprint": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
                     "entries": lists(entries, offsets),
-                    "digest": binaries(entries.astype(np.uint8), offsets).cast(pa.binary()),
+                    "digest": binaries((entries >> 8).astype(np.uint8), offsets).cast(pa.binary()),
                 }
             )
 
@@ -106,8 +106,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def prefix_postings(originals: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc_id`` under every ``entry`` that it shares, except for its ``least_matches - 1`` most common ones.
+def prefixes(originals: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that have a ``prefix``: their shared entries, rarest first, less the last ``least_matches - 1``.
 
     All documents rank entries alike, so the rarest of a candidate pair's collisions is kept by both.
     """
@@ -122,11 +122,12 @@ def prefix_postings(originals: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("n_prefix") > 0)
     )
     prefix = F.slice(F.sort_array("shared")["entry"], F.lit(1), F.col("n_prefix"))
-    return ranked.select("doc_id", F.explode(prefix).alias("entry"))
+    return ranked.select("doc_id", prefix.alias("prefix")).join(originals.drop("fingerprint", "entries"), "doc_id")
 
 
-def _seed_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
+def _seed_pairs(posted: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``doc_id`` with every ``head`` that is the first document in a good share of its prefix lists."""
+    postings = posted.select("doc_id", F.explode("prefix").alias("entry"))
     heads = postings.groupBy("entry").agg(F.min("doc_id").alias("head"))
     followers = lookup(postings, heads, "entry").where(F.col("doc_id") != F.col("head"))
     collisions = followers.groupBy("doc_id", "head").count()
@@ -134,16 +135,14 @@ def _seed_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return collisions.where(F.col("count") * SEED_HEADS >= longest_prefix).drop("count")
 
 
-def merge_lists(
-    postings: DataFrame, homes: DataFrame, families: DataFrame, similarity: Similarity, chunk_documents: int
-) -> DataFrame:
+def merge_lists(homes: DataFrame, families: DataFrame, similarity: Similarity, chunk_documents: int) -> DataFrame:
     """The candidate pairs between different families, each as one ``doc_id`` and the other's ``block``.
 
     A list that holds only one family is skipped whole. In a long list the largest family gets chunks
     of its own, which never meet each other. A pair costs no row, as many of them share one block.
     """
     family = F.coalesce("component_id", "doc_id").alias("family")
-    posted = postings.join(families, "doc_id", "left").select("entry", "doc_id", family)
+    posted = homes.join(families, "doc_id", "left").select(F.explode("prefix").alias("entry"), "doc_id", family)
     mixed = materialize(
         posted.groupBy("entry", "family")
         .count()
@@ -160,7 +159,8 @@ def merge_lists(
     chunk = chunk.otherwise(F.pmod(F.xxhash64("doc_id"), open_chunks))
     tiles = (
         deal_to_tiles(members, "entry", chunk, open_chunks + settled_chunks, open_chunks)
-        .select("tile", "side", "family", *homes.columns)
+        .withColumn("rarer", F.slice("prefix", F.lit(1), (F.array_position("prefix", F.col("entry")) - 1).cast("int")))
+        .select("tile", "side", "family", "doc_id", "n_shingles", "digest", "rarer", "crowd", "block")
         .repartition("tile")
         .sortWithinPartitions("tile", "crowd", "block")
     )
@@ -188,12 +188,15 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count_collisions(rows: pa.RecordBatch, least_matches: int, percent: int) -> pa.RecordBatch:
     """Step through all tiles at once, comparing each row with the one that lies 1, 2, ... rows further on.
 
-    Equal bytes of two digests never undercount their collisions. The earlier row is the one from the
-    smaller crowd, so that a stray document travels to a large family and not the family to it.
+    Equal bytes of two digests never undercount their collisions. A pair is reported only by the
+    shortest list that it meets in. The earlier row is the one from the smaller crowd, so that a stray
+    document travels to a large family and not the family to it.
     """
     tile, side, family, size = (rows[name].to_numpy() for name in ("tile", "side", "family", "n_shingles"))
     blocks, block = np.unique(rows["block"].to_numpy(), return_inverse=True)
     digests = flat_bytes(rows["digest"])[0].reshape(len(rows), -1)
+    rarer, entries = np.zeros(digests.shape, np.int64), rows["rarer"].flatten().to_numpy()
+    rarer[owners_of(rows["rarer"].offsets.to_numpy()), entries & 0xFF] = entries
     ends = np.searchsorted(tile, tile, side="right")
     active, latest = np.arange(len(rows)), np.full(len(rows), -1)
     found, distance = [np.empty(0, np.int64)], 1
@@ -204,6 +207,7 @@ def _count_collisions(rows: pa.RecordBatch, least_matches: int, percent: int) ->
         is_open &= 100 * np.minimum(size[active], size[ahead]) >= percent * np.maximum(size[active], size[ahead])
         tried = active[is_open]
         matched = tried[np.count_nonzero(digests[tried] == digests[tried + distance], axis=1) >= least_matches]
+        matched = matched[~((rarer[matched] == rarer[matched + distance]) & (rarer[matched] != 0)).any(axis=1)]
         latest[matched] = block[matched + distance]
         found.append(matched * len(blocks) + latest[matched])
         distance += 1

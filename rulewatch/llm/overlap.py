@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rulewatch.llm.batches import offsets_of, text_slices
-from rulewatch.llm.joins import measured
+from rulewatch.llm.joins import join_counted, measured
 from rulewatch.llm.shingles import shingle_sets
-from rulewatch.operators.joins import lookup
 from rulewatch.sources.scratch import materialize
 
 BLOCK_SHINGLES = 100_000
@@ -25,11 +24,11 @@ BLOCK_SHINGLES = 100_000
 
 def assign_blocks(documents: DataFrame, seeds: DataFrame) -> DataFrame:
     """Add each document's ``block``, and as ``crowd`` the shingles of all with the same ``head`` in ``seeds``."""
-    heads = seeds.groupBy("doc_id").agg(F.min("head").alias("head"))
-    followers = materialize(documents.join(heads, "doc_id", "left").withColumn("head", F.coalesce("head", "doc_id")))
-    crowds = followers.groupBy("head").agg(F.sum("n_shingles").alias("crowd"))
+    heads = measured(seeds.groupBy("doc_id").agg(F.min("head").alias("head")))
+    followers = documents.join(heads, "doc_id", "left").withColumn("head", F.coalesce("head", "doc_id"))
+    crowds = materialize(followers.groupBy("head").agg(F.sum("n_shingles").alias("crowd")))
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("crowd") / BLOCK_SHINGLES))
-    return lookup(followers, crowds, "head").withColumn("block", F.xxhash64("head", part)).drop("head")
+    return join_counted(followers, crowds, "head", "crowd").withColumn("block", F.xxhash64("head", part)).drop("head")
 
 
 def confirm_links(texts: DataFrame, homes: DataFrame, visits: DataFrame, width: int, percent: int) -> DataFrame:
@@ -39,9 +38,7 @@ def confirm_links(texts: DataFrame, homes: DataFrame, visits: DataFrame, width:
     """
     visits = materialize(visits.distinct())
     residents = homes.select("doc_id", "block").join(visits.select("block").distinct(), "block")
-    roles = materialize(
-        residents.withColumn("visits", F.lit(False)).unionByName(visits.withColumn("visits", F.lit(True)))
-    )
+    roles = measured(residents.withColumn("visits", F.lit(False)).unionByName(visits.withColumn("visits", F.lit(True))))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 2 << 20):
@@ -63,7 +60,7 @@ def confirm_links(texts: DataFrame, homes: DataFrame, visits: DataFrame, width:
                     links = []
         yield _as_batch(links)
 
-    needed = texts.join(measured(roles.select("doc_id").distinct()), "doc_id", "left_semi")
+    needed = texts.join(roles, "doc_id", "left_semi")
     gathered = needed.mapInArrow(to_sets, "doc_id long, shingles binary").join(roles, "doc_id").repartition("block")
     ordered = gathered.sortWithinPartitions("block", "visits").select("block", "visits", "doc_id", "shingles")
     return ordered.mapInArrow(confirm, "src long, dst long")

@@ -51,9 +51,11 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     """One row per set. Two rows agree in a coordinate with a chance equal to the sets' Jaccard similarity.
 
-    Each coordinate orders shingles in its own way. Its entry is a hash of the coordinate together
-    with the set's first shingle, so entries are comparable across coordinates. An empty set gets zeros.
+    Each coordinate orders shingles in its own way. Its entry is a hash of the set's first shingle in
+    that order, with the coordinate as its lowest byte. All empty sets get the same row.
     """
+    if size > 256:
+        raise ValueError("a signature has at most 256 coordinates")
     salts = mix(np.arange(1, size + 1, dtype=np.uint64))
     multipliers = (salts.astype(np.uint32) | 1)[:, None]
     rows = np.zeros((len(sets), size), np.uint64)
@@ -62,4 +64,4 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
             low, step = shingles.astype(np.uint32), max(1, BLOCK_PRODUCTS // len(shingles))
             firsts = [(multipliers[at : at + step] * low).argmin(axis=1) for at in range(0, size, step)]
             row[:] = shingles[np.concatenate(firsts)] + salts
-    return mix(rows).view(np.int64)
+    return mix(rows).view(np.int64) << 8 | np.arange(size)
