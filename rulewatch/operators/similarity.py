@@ -1,12 +1,14 @@
 """Rules, tables and owners that belong together.
 
 Where members of a group have to be compared, the group is cut into blocks, and each pair of blocks
-is one *tile* that a task compares by matrix products. No pair is skipped however large the group,
-no task holds more than two blocks, and only what matches leaves the task.
+is one *tile* that a task compares by matrix products. No pair that could match is skipped however
+large the group, no task holds more than two blocks, and only what matches leaves the task.
 """
 
+from math import ceil, log
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rulewatch.functions.text import split_recipients
@@ -17,6 +19,8 @@ from rulewatch.operators.results import as_series, daily_rates, measured
 from rulewatch.sources.scratch import materialize
 
 BLOCK_SIZE = 1_000
+# Window frames have whole-numbered bounds, so a ratio of sizes is measured in so many steps per factor of e.
+LOG_STEPS = 1_000_000
 
 # Two rules are redundant if they share this many days and correlate this well on them.
 MIN_SHARED_DAYS = 20
@@ -43,12 +47,41 @@ def _place_in_tiles(members: DataFrame, group: list[str], member: str, block_siz
         .where(F.col("count") > 1)
         .select(*group, F.ceil(F.col("count") / block_size).alias("blocks"))
     )
+    placed = lookup(members, blocks, group).withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
+    return _meet_blocks(placed, F.lit(0), F.col("blocks") - 1).drop("blocks")
+
+
+def place_by_size(nodes: DataFrame, min_share: float, block_size: int) -> DataFrame:
+    """Repeat each ``node`` of a ``db_name`` only for the tiles in which its ``days`` can find a match.
+
+    Two sets cannot share ``min_share`` of their union if one is smaller than that share of the other.
+    So blocks are filled in order of size, and a node meets only the blocks with sizes in its reach.
+    The windows run over a database's distinct sizes, of which there are no more than calendar days.
+    """
+    sized = nodes.withColumn("size", F.size("days"))
+    by_size = Window.partitionBy("db_name").orderBy(F.floor(F.log("size") * LOG_STEPS))
+    reach = ceil(-log(min_share) * LOG_STEPS) + 1
+    in_reach = by_size.rangeBetween(-reach, reach)
+    spans = (
+        sized.groupBy("db_name", "size")
+        .count()
+        .withColumn("end", F.sum("count").over(Window.partitionBy("db_name").orderBy("size")))
+        .withColumn("start", F.col("end") - F.col("count"))
+        .withColumns({"first": F.min("start").over(in_reach), "last": F.max("end").over(in_reach) - 1})
+        .where(F.col("first") < F.col("last"))
+    )
+    position = F.col("start") + F.pmod(F.xxhash64("node"), "count")
+    block, first, last = (F.floor(each / block_size) for each in (position, F.col("first"), F.col("last")))
+    placed = lookup(sized, spans, ["db_name", "size"]).withColumn("block", block)
+    return _meet_blocks(placed, first, last).select(*nodes.columns, "block", "low_block", "high_block")
+
+
+def _meet_blocks(placed: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for the tiles that its ``block`` forms with the blocks from ``first`` to ``last``."""
     return (
-        lookup(members, blocks, group)
-        .withColumn("block", F.pmod(F.xxhash64(member), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        placed.withColumn("other", F.explode(F.sequence(first, last)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .drop("blocks", "other")
+        .drop("other")
     )
 
 
@@ -90,7 +123,7 @@ def co_failing_groups(results: DataFrame, catalog: DataFrame, block_size: int =
     def link(tile: pa.Table) -> pa.Table:
         return kernels.overlap_forest(tile, MIN_SHARED_BAD_DAYS, MIN_SHARED_BAD_SHARE)
 
-    placed = _place_in_tiles(tables.drop("src_tbl").distinct(), ["db_name"], "node", block_size)
+    placed = place_by_size(tables.drop("src_tbl").distinct(), MIN_SHARED_BAD_SHARE, block_size)
     components = connected_components(_by_tile(placed, ["db_name"]).applyInArrow(link, "src string, dst string"))
     members = materialize(
         lookup(tables, components, "node", "left").select(

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -102,6 +103,19 @@ def test_tiles_miss_no_pair(spark, larger_sample_data, operator, name):
     assert_matches_sql(found, larger_sample_data, statement(name))
 
 
+def test_sets_meet_exactly_those_within_four_times_their_size(spark):
+    sizes = [3, 12, 13, 48, 49, 52, 53, 400]
+    nodes = spark.createDataFrame(
+        [("erp", size, list(range(size))) for size in sizes], "db_name string, node int, days array<int>"
+    )
+    tiles = defaultdict(list)
+    for row in similarity.place_by_size(nodes, 0.25, block_size=1).collect():
+        tiles[row.low_block, row.high_block].append(row.node)
+    met = sorted(tuple(sorted(members)) for (low, high), members in tiles.items() if low != high)
+    assert met == [(small, large) for small, large in combinations(sizes, 2) if large <= 4 * small]
+    assert not any(400 in members for members in tiles.values())
+
+
 @pytest.mark.parametrize("task_rows", [0, 40, 10_000])
 def test_contraction_finds_chains_hubs_and_pairs(spark, task_rows):
     nodes = random.Random(5).sample(range(1_000), 240)
