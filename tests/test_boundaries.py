@@ -64,6 +64,54 @@ def test_tables_fail_together_from_exactly_a_quarter_of_their_bad_days(spark, tm
     assert_rows(found, [("x", "a", 3, "a", 2), ("x", "b", 12, "a", 2)])
 
 
+def test_each_grain_of_the_scorecard_counts_a_sound_result_once(spark, tmp_path):
+    sound = [result(1, RUN_DAY, 100, 0), result(1, RUN_DAY, 100, 0), result(1, RUN_DAY, 50, 50)]
+    sound += [result(9, RUN_DAY, 150, 30)]
+    unsound = [result(1, RUN_DAY, 0, 0), result(1, RUN_DAY, 50, 51), result(1, RUN_DAY, 50, -1), result(1, None)]
+    catalog = [entry(1, domain="Sales"), entry(1, domain="billing", flag="N")]
+    source = tables.write(tmp_path, rule_results=sound + unsound, rule_catalog=catalog)
+    known, unknown = (3, 2, 250, 50, 20), (1, 0, 150, 30, 20)
+    labels = {"domain_pillar": ("BILLING", "VALIDITY"), "domain": ("BILLING", None), "pillar": (None, "VALIDITY")}
+    expected = [(grain, *names, *known) for grain, names in labels.items()]
+    expected += [(grain, None, None, *unknown) for grain in labels] + [("all", None, None, 4, 2, 400, 80, 20)]
+    assert_rows(reports.quality_scorecard(spark, source), [(date(2000, 3, 1), *row) for row in expected])
+
+
+def test_a_move_of_exactly_fifty_points_today_is_no_spike(spark, tmp_path):
+    moves = {"level": (10, 60), "rise": (10, 60.5), "fall": (70, 19.5)}
+    runs = [
+        result(rule, day, percent=percent)
+        for rule, percents in enumerate(moves.values())
+        for day, percent in [("2000-02-10", percents[0]), ("2000-03-08", percents[0]), ("2000-03-14", percents[1])]
+    ]
+    runs += [result(0, RUN_DAY, percent=99)]
+    source = tables.write(tmp_path, rule_results=runs, rule_catalog=[entry(*each) for each in enumerate(moves)])
+    expected = [
+        ("erp", "rise", "Sales", AS_OF, 60.5, 100, *[10] * 4, *[50.5] * 4),
+        ("erp", "fall", "Sales", AS_OF, 19.5, 100, *[70] * 4, *[-50.5] * 4),
+    ]
+    assert_rows(reports.same_day_rate_spikes(spark, source), expected)
+
+
+def test_each_signal_reaches_the_health_overview(spark, tmp_path):
+    runs = [result(1, day, 100, percent=10) for day in ("2000-02-10", "2000-03-08")]
+    runs += [result(1, RUN_DAY, 130, percent=20), result(2, RUN_DAY, 7, 7, 100), result(3, days_ago(1))]
+    catalog = [entry(1, "steady"), entry(2, "broken"), entry(3, "silent")]
+    overview = reports.table_health_overview(spark, tables.write(tmp_path, rule_results=runs, rule_catalog=catalog))
+    assert_rows(overview, [("steady", 1, 20, False, 130, 30, 30), ("broken", 0, None, True, 7, 7, 7)])
+
+
+def test_the_first_reason_for_a_total_failure_is_given(spark, tmp_path):
+    reported = [(0, None, "empty_table"), (0, 100, "empty_table"), (None, 100, "unreadable")]
+    reported += [(5, -0.01, "unreadable"), (5, 100, "total_failure"), (5, 100, "total_failure")]
+    runs = [result(1, RUN_DAY, total, percent=percent) for total, percent, _ in reported]
+    runs += [result(1, RUN_DAY, 5, percent=percent) for percent in (0, 99.99, tables.INFINITY)]
+    runs += [result(1, days_ago(1), 0), result(2, RUN_DAY, 0)]
+    catalog = [entry(1), entry(1, description="is still set"), entry(2, flag="y")]
+    found = audits.total_failure_report(spark, tables.write(tmp_path, rule_results=runs, rule_catalog=catalog))
+    assert_rows(found, [(1, RUN_DAY, "erp", "orders", "Sales", *row) for row in [*reported, (5, None, "unreadable")]])
+
+
 def test_rows_are_rendered_to_the_letter(spark, tmp_path):
     runs = [result(1, RUN_DAY, 8, None, 1.005), result(1, RUN_DAY, 8, 3, 1.005), result(1, RUN_DAY, 9, 1, 20)]
     source = tables.write(tmp_path, rule_results=runs, rule_catalog=[entry(1, description="a<b & \"c\" 'd'")])
