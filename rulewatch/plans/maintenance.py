@@ -20,7 +20,7 @@ from rulewatch.operators.results import with_finite_percent
 from rulewatch.settings import DEFAULT_AS_OF
 from rulewatch.sources.arrivals import Arrivals
 from rulewatch.sources.inputs import Source, read_results, read_table
-from rulewatch.sources.scratch import materialize, output_folder
+from rulewatch.sources.scratch import output_folder
 from rulewatch.sources.sinks import DatedTable, replace_table
 from rulewatch.sources.versioned import UNDATED, Load, VersionedTable
 
@@ -33,8 +33,9 @@ HISTORY_LOAD = "history by arrival"
 def _merge(spark: SparkSession, source: Source, output: str | None, name: str, kind: changes.ChangeLog) -> DataFrame:
     """Take new rows and new changes into the table ``name``, touching only their days, and return it.
 
-    ``<name>_changes`` remembers each key's winning change. It and the quarantine are written first,
-    and the table's own commit marks the delivery as done, so a stopped run is simply repeated.
+    ``<name>_changes`` remembers each key's winning change, by month, as a day has too few to fill a
+    file. It and the quarantine are written first, and the table's own commit marks the delivery as
+    done, so a stopped run is simply repeated.
     """
     root, kept = output_folder(spark, output, name), F.lit("kept")
     dated_by = "run_date" if kind is changes.CORRECTIONS else None
@@ -54,13 +55,18 @@ def _merge(spark: SparkSession, source: Source, output: str | None, name: str, k
         delivery = sha256(repr(sorted(logged.loads)).encode()).hexdigest()[:16]
         _quarantine(log.where(~changes.is_applicable(*kind.keys)), output, f"{kind.log}/delivery={delivery}")
 
-    log = changes.with_run_date(log) if dated_by else log
-    memory = VersionedTable(spark, f"{root}_changes", log.withColumn("was_stored", F.lit(False)).schema, dated_by)
     touching = rows.unionByName(log.where(changes.is_applicable(*kind.keys)), allowMissingColumns=True)
-    days, remembered_days = table.days_of(touching), memory.days_of(touching)
+    if dated_by:
+        log, touching = (retention.with_month(changes.with_run_date(each)) for each in (log, touching))
+    remembered = log.withColumn("was_stored", F.lit(False)).schema
+    memory = VersionedTable(spark, f"{root}_changes", remembered, "month_start" if dated_by else None)
+    days, months = table.days_of(touching), memory.days_of(touching)
+    other_days, other_months = table.days() - days, memory.days() - months
     stored = table.read(days).unionByName(rows)
-    winners = materialize(kind.remember(memory.read(remembered_days), log, stored.where(F.col("origin") == kept)))
-    memory.replace(winners, remembered_days)
+    memory.replace(kind.remember(memory.read(months), log, stored.where(F.col("origin") == kept)), months)
+    winners = memory.read(memory.days() - other_months)
+    if other_days:
+        winners = winners.where(~F.col(dated_by).cast("string").isin(sorted(other_days)))
     origin = F.when(F.col("was_stored"), "updated").otherwise("inserted")
     table.replace(kind.apply(stored, winners.withColumn("origin", origin)), days, *arrived.loads, *logged.loads)
     return table.read()

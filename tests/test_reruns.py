@@ -58,6 +58,23 @@ def test_neither_an_older_correction_nor_a_late_result_undoes_a_newer_correction
     assert {name[-10:] for name in folders(spark, tmp_path / "corrected_results") ^ before} == {"2000-03-01"}
 
 
+def test_a_correction_leaves_the_other_corrected_days_of_its_month_alone(spark, tmp_path):
+    def deliver(name, results, runs):
+        made = f"2000-03-{10 + name}"
+        corrections = [correction(10 * name + n, 1, "U", made, name, run) for n, run in enumerate(runs)]
+        source = tables.write(tmp_path / str(name), rule_results=results, result_corrections=corrections)
+        merged = maintenance.merge_result_corrections(spark, source, output=str(tmp_path))
+        return merged.selectExpr("string(date(rule_run_dt))", "col_tot_cnt", "origin")
+
+    deliver(1, [result(1, "2000-03-01"), result(1, None)], ["2000-02-29", "2000-03-01", "2000-03-02"])
+    before = folders(spark, tmp_path / "corrected_results")
+    merged = deliver(2, [], ["2000-03-02", "2000-03-03"])
+    untouched = [(None, 100, "kept"), ("2000-02-29", 1, "inserted"), ("2000-03-01", 1, "updated")]
+    assert_rows(merged, [*untouched, ("2000-03-02", 2, "inserted"), ("2000-03-03", 2, "inserted")])
+    rewritten = folders(spark, tmp_path / "corrected_results") ^ before
+    assert {name[-10:] for name in rewritten} == {"2000-03-02", "2000-03-03"}
+
+
 def test_the_store_gives_the_daily_jobs_the_same_answers_from_their_own_dates(spark, tmp_path):
     repeated = tables.EDGE | {"rule_results": tables.EDGE["rule_results"] + tables.EDGE["rule_results"][::2]}
     flat = tables.write(tmp_path, **repeated, result_corrections=[])
