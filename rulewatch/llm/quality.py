@@ -132,15 +132,30 @@ def _words_in_repeats(words: Column) -> Column:
     def covered(ordered: Column) -> Column:
         twins = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), lambda i: ordered[i].text == ordered[i - 1].text)
         spans = F.transform(twins, lambda i: F.array(*[ordered[j].at + k for j in (i - 1, i) for k in range(3)]))
-        return F.size(F.array_distinct(F.flatten(spans)))
+        return F.when(F.size(ordered) > 1, F.size(F.array_distinct(F.flatten(spans)))).otherwise(0)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, i: F.struct(window.alias("text"), i.alias("at")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _once(F.sort_array(placed), covered)).otherwise(0)
+    def window(at: Column) -> Column:
+        return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("text"), at.alias("at"))
 
-    starts = F.sequence(F.lit(0), F.size(words) - 3)
-    return _once(F.transform(starts, lambda i: F.concat_ws(" ", words[i], words[i + 1], words[i + 2])), count)
+    return _once(F.sort_array(F.transform(_suspect_windows(words), window)), covered)
+
+
+def _suspect_windows(words: Column) -> Column:
+    """Where the 3-word windows start that share their hash with another, as every repeated one does.
+
+    Hash and start are the two halves of one number, and numbers sort much faster than texts.
+    """
+
+    def key(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[at], words[at + 1], words[at + 2]), 32).bitwiseOR(at)
+
+    def starts(keys: Column) -> Column:
+        later = F.sequence(F.lit(1), F.size(keys) - 1)
+        twins = F.filter(later, lambda i: F.shiftright(keys[i].bitwiseXOR(keys[i - 1]), 32) == 0)
+        pairs = F.transform(twins, lambda i: F.array(*[keys[j].bitwiseAND(0xFFFFFFFF).cast("int") for j in (i - 1, i)]))
+        return F.array_distinct(F.flatten(pairs))
+
+    return _once(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), key)), starts)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

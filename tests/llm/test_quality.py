@@ -32,6 +32,13 @@ def test_counts_and_the_base_rules(spark):
     assert judged.where("base_failed and kept or kept is null").isEmpty()
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among so many different windows, about ten pairs have the same 32-bit hash.
+    different = " ".join(map(str, range(300_000)))
+    judged = judge_quality(documents(spark, [(1, different), (2, f"{different} 7 8 9")]))
+    assert_rows(judged.select("doc_id", "n_repeat_words"), [(1, 0), (2, 6)])
+
+
 def test_the_same_text_is_usual_in_one_source_and_an_outlier_in_another(spark):
     rng = random.Random(2)
     table = " | ".join(f"column{number}" for number in range(100))
