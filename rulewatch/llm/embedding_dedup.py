@@ -6,10 +6,12 @@ Pairs with a calibrated number of collisions are verified by their cosine.
 
 A window holds a fixed share of all vectors, so on its own that is quadratic. Here the vectors are
 first dealt into cells by the signs of further projections, in several independent *sweeps*. Cells
-keep their size as the data grows, and sweeps are added to keep the recall.
+keep their size as the data grows, and sweeps are added to keep the recall. Each sweep shuffles every
+vector, so only a few run at a time, and their shuffle files are released before the next ones start.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from math import acos, ceil, erf, log, log2, pi, sqrt
 
 import numpy as np
@@ -22,11 +24,13 @@ from rulewatch.llm.joins import join_counted
 from rulewatch.llm.linking import deal_to_tiles, least_collisions, smallest_reachable
 from rulewatch.operators.joins import lookup
 from rulewatch.operators.kernels import smallest_connected
+from rulewatch.session import session_options
 from rulewatch.sources.scratch import materialize
 
 # A window reaches so many standard deviations of the gap between two vectors at the threshold.
 WINDOW_DEVIATIONS = 2.0
 QUERIES_PER_STEP = 128
+RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,7 @@ class Search:
     """Pairs with a cosine of exactly ``threshold`` are found with a chance of ``recall``, closer ones more surely.
 
     A cell holds at most ``cell_vectors`` on average. One with over twice as many is cut into tiles.
+    Fewer ``sweeps_per_pass`` need less disk and more scans of the vectors, and give the same links.
     """
 
     threshold: float = 0.95
@@ -41,6 +46,7 @@ class Search:
     projections: int = 32
     cell_vectors: int = 2048
     seed: int = 0
+    sweeps_per_pass: int = 4
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
@@ -82,7 +88,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         members.dropna().groupBy("fingerprint").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
     distinct = rows.drop("vec_id").dropna().dropDuplicates(["fingerprint"]).join(classes, "fingerprint")
-    found = materialize(_search_cells(_place(distinct, search, classes.count()), search))
+    found = _sweep(distinct, search, classes.count())
 
     degrees = found.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
     components = smallest_reachable(found.select(F.col("node").alias("src"), F.col("leader").alias("dst")), "node")
@@ -102,9 +108,17 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _place(distinct: DataFrame, search: Search, n_vectors: int) -> DataFrame:
-    """Store the vectors with their ``cells``: for each sweep a number made of their length and their signs."""
+def _sweep(distinct: DataFrame, search: Search, n_vectors: int) -> DataFrame:
+    """What all sweeps find. Each pass is stored, so a lost executor costs one pass at most."""
     n_sweeps, n_signs = search.layout(n_vectors)
+    with session_options(distinct.sparkSession, RELEASE_SHUFFLE_FILES):
+        placed = _place(distinct, search, n_sweeps, n_signs)
+        firsts = range(0, n_sweeps, search.sweeps_per_pass)
+        return reduce(DataFrame.union, [materialize(_search_cells(placed, search, first)) for first in firsts])
+
+
+def _place(distinct: DataFrame, search: Search, n_sweeps: int, n_signs: int) -> DataFrame:
+    """Store the vectors with their ``cells``: for each sweep a number made of their length and their signs."""
 
     @F.arrow_udf("array<long>")
     def cells_of(vectors: pa.Array) -> pa.Array:
@@ -119,10 +133,10 @@ def _place(distinct: DataFrame, search: Search, n_vectors: int) -> DataFrame:
     return materialize(distinct.select("node", "copies", "embedding", cells_of("embedding").alias("cells")))
 
 
-def _search_cells(placed: DataFrame, search: Search) -> DataFrame:
-    """Per tile and linked ``node``: how many ``neighbours`` it has there, and the ``leader`` of its group."""
+def _search_cells(placed: DataFrame, search: Search, first_sweep: int) -> DataFrame:
+    """Per tile of one pass and linked ``node``: its number of ``neighbours`` there, and the ``leader`` of its group."""
     swept = placed.select("*", F.posexplode("cells").alias("sweep", "signs"))
-    swept = swept.withColumns(
+    swept = swept.where(F.col("sweep").between(first_sweep, first_sweep + search.sweeps_per_pass - 1)).withColumns(
         {"cell": F.xxhash64("sweep", "signs"), "earlier": F.slice("cells", F.lit(1), F.col("sweep"))}
     )
     sized = join_counted(swept, materialize(swept.groupBy("cell").count()), "cell", "count")

@@ -23,11 +23,11 @@ def clustered() -> tuple[np.ndarray, np.ndarray]:
     return vectors, (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
 
 
-def test_many_cells_and_tiles_count_each_pair_once(spark):
+@pytest.mark.parametrize("sweeps_per_pass", [5, 100])
+def test_many_cells_and_tiles_count_each_pair_once(spark, sweeps_per_pass):
     vectors, linked = clustered()
-    found = near_duplicate_vectors(
-        embeddings(spark, list(enumerate(vectors.tolist()))), Search(recall=1 - 1e-7, cell_vectors=80)
-    )
+    search = Search(recall=1 - 1e-7, cell_vectors=80, sweeps_per_pass=sweeps_per_pass)
+    found = near_duplicate_vectors(embeddings(spark, list(enumerate(vectors.tolist()))), search)
     classes = smallest_linked(range(len(vectors)), np.argwhere(linked).tolist())
     assert_rows(found, [(each, int(linked[each].sum()), first, each == first) for each, first in classes.items()])
 
