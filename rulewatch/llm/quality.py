@@ -1,9 +1,10 @@
 """Quality rules whose thresholds come from each language and source instead of from fixed cutoffs."""
 
 from collections.abc import Callable, Mapping
+from math import log
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulewatch.llm.batches import whole_text
@@ -16,8 +17,8 @@ SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Quantiles are right to within this fraction of a group's rows, which bounds a sketch's size.
-SKETCH_ACCURACY = 10_000
+# Each bucket of a sketch ends this factor above the last, so all ratios of 32-bit counts fit in under 9,000.
+BUCKET_GROWTH = 1.005
 WHOLE_CORPUS = 0
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -73,21 +74,40 @@ def judge_quality(
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "broken_rules")
 
 
+def sketch_ratios(counts: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """A quantile sketch per ``group`` and ``rule``: the ``count`` of the ratios that round up to each ``bucket``.
+
+    This is DDSketch (Masson, Rim and Lee, 2019). Sketches merge by adding their counts, so a hot
+    source is merged bucket by bucket in many tasks, and no partitioning or retry changes the result.
+    """
+    ratios = F.create_map(*[part for name, rule in rules.items() for part in (F.lit(name), rule.value())])
+    rows = counts.select("group", "language", F.explode(ratios).alias("rule", "ratio")).dropna(subset="ratio")
+    edge = F.pow(BUCKET_GROWTH, F.ceil(F.log("ratio") / log(BUCKET_GROWTH)))
+    bucket = F.when(F.col("ratio") > 0, edge).otherwise(0.0).alias("bucket")
+    return rows.groupBy("group", "language", "rule", bucket).count()
+
+
 def fit_thresholds(counts: DataFrame, rules: Mapping[str, Rule], reach: float, min_documents: int) -> DataFrame:
     """Each ``group`` with its ``n_rows`` and the ``limits`` of every rule.
 
-    Each task sketches the documents that pass the base (Greenwald and Khanna's summary) and only the
-    sketches are shuffled and merged, so a hot source costs no more than another. A group with fewer
-    than ``min_documents`` of these takes the limits of its language, or else of the whole corpus.
+    The documents that pass the base are sketched per group, and the sketches merged per language and
+    over the corpus. A group with fewer than ``min_documents`` of them takes the limits of its language,
+    or else of the whole corpus. Quartiles are rounded outwards, so the sketch's error rejects nothing.
     """
+
+    def quantile(name: str, share: float) -> Column:
+        return F.min(F.when((F.col("rule") == name) & (F.col("reached") >= share * F.col("total")), F.col("bucket")))
+
     scopes = F.array("group", "language", F.lit(WHOLE_CORPUS))
-    quartiles = [
-        F.percentile_approx(rule.value(), [0.25, 0.75], SKETCH_ACCURACY).alias(name) for name, rule in rules.items()
-    ]
-    sound = counts.where(~F.col("base_failed")).withColumn("scope", F.explode(scopes))
+    sketches = sketch_ratios(counts.where(~F.col("base_failed")), rules).withColumn("scope", F.explode(scopes))
+    sketch, summed = Window.partitionBy("scope", "rule"), F.sum("count")
+    quartiles = [F.array(quantile(name, 0.25) / BUCKET_GROWTH, quantile(name, 0.75)).alias(name) for name in rules]
     fitted = (
-        sound.groupBy("scope")
-        .agg(F.count("*").alias("n_sound"), F.struct(*quartiles).alias("quartiles"))
+        sketches.groupBy("scope", "rule", "bucket")
+        .agg(summed.alias("count"))
+        .withColumns({"reached": summed.over(sketch.orderBy("bucket")), "total": summed.over(sketch)})
+        .groupBy("scope")
+        .agg(F.max("total").alias("n_sound"), F.struct(*quartiles).alias("quartiles"))
         .where((F.col("n_sound") >= min_documents) | (F.col("scope") == WHOLE_CORPUS))
     )
     fences = [_fence(F.col("quartiles")[name], rule, reach).alias(name) for name, rule in rules.items()]

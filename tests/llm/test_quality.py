@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from rulewatch.llm import jobs
-from rulewatch.llm.quality import judge_quality
+from rulewatch.llm.quality import BUCKET_GROWTH, Rule, fit_thresholds, judge_quality
 from rulewatch.sources.inputs import read_stored
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, mixed_texts, prose, words
@@ -60,6 +60,23 @@ def test_the_same_text_is_usual_in_one_source_and_an_outlier_in_another(spark):
     assert found == {doc_id: probe[3] for doc_id, probe in probes.items() if probe[3]}
 
 
+def test_sketched_quartiles_enclose_the_exact_ones_however_the_rows_are_split(spark):
+    rng = random.Random(3)
+    values = {1: [rng.randrange(5000) for _ in range(3000)], 2: [0] * 500 + [70] * 496, 3: [9000] * 4}
+    rows = [(group, 9, value, 100, False) for group, each in values.items() for value in each]
+    counts = spark.createDataFrame(rows, "group long, language long, n long, per long, base_failed boolean")
+    rules = {"ratio": Rule("n", "per", 0, two_sided=True)}
+    whole, split = (
+        {row.group: row.limits.ratio for row in fit_thresholds(counts.repartition(n), rules, 0, 30).collect()}
+        for n in (1, 7)
+    )
+    assert whole == split
+    for group, each in (values | {3: [row[2] for row in rows]}).items():
+        low, high = (sorted(each)[len(each) * quarters // 4 - 1] / 100 for quarters in (1, 3))
+        assert low / BUCKET_GROWTH <= whole[group].low <= low
+        assert high <= whole[group].high <= high * BUCKET_GROWTH
+
+
 def test_no_rows_and_no_sound_rows(spark):
     assert_rows(judge_quality(documents(spark, [])), [])
     assert_rows(judge_quality(documents(spark, [(1, None)])), [(1, 0, 0, 0, 0, 0, True, False, "")])
