@@ -8,10 +8,11 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,17 +34,26 @@ from rulewatch.settings import MailSettings
 from rulewatch.sources.inputs import Inputs
 from rulewatch.streaming import jobs as streams
 
-_MODULES = (alerts, reports, audits, history, insights, ingestion, maintenance, monitoring, learning, streams, tracing)
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-}
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The modules' own public functions that take ``spark`` and ``source`` and return a DataFrame."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+        and inspect.signature(function).return_annotation is DataFrame
+    }
+
+
+JOBS = jobs_in(
+    alerts, reports, audits, history, insights, ingestion, maintenance, monitoring, learning, streams, tracing
+)
 
 _CONVERTERS = {date: date.fromisoformat, RuleSet: lambda path: rule_set_from_json(Path(path).read_text("utf-8"))}
 
@@ -67,7 +77,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: object,
     parser.add_argument(f"--{name.replace('_', '-')}", help=shown, **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, program: str = "rulewatch") -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--source", metavar="FOLDER", help="the folder that holds NAME.parquet for each input table")
     shared.add_argument("--input", action="append", default=[], metavar="NAME=LOCATION", help="a table kept elsewhere")
@@ -75,9 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument("--save", metavar="FOLDER", help="write the job's result to this new folder as Parquet")
     shared.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print otherwise")
 
-    parser = argparse.ArgumentParser(prog="rulewatch", description=__doc__, fromfile_prefix_chars="@")
+    parser = argparse.ArgumentParser(prog=program, description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[shared], help=summary, description=text)
@@ -90,12 +100,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, program: str = "rulewatch") -> None:
+    options = vars(build_parser(jobs, program).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rulewatch").setLevel(logging.INFO)
 
-    job = JOBS[options["job"]]
+    job = jobs[options["job"]]
     names = [parameter.name for parameter in _parameters(job)]
     if "mail" in names:
         options["mail"] = MailSettings(**{field.name: options[field.name] for field in fields(MailSettings)})
@@ -103,7 +113,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         logging.getLogger(__name__).warning("without --output this is a trial run, and what it writes is not kept")
     source = Inputs(options["source"], dict(item.split("=", 1) for item in options["input"]), options["coerce"])
 
-    result = job(build_session(f"rulewatch {options['job']}"), source, **{name: options[name] for name in names})
+    result = job(build_session(f"{program} {options['job']}"), source, **{name: options[name] for name in names})
     if options["save"]:
         result.write.parquet(options["save"])
     else:
