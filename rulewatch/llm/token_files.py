@@ -4,11 +4,13 @@
     <folder>/manifest/                               Parquet, one row per file
 
 Tasks write and read the files themselves, so the folder must be on a store that Arrow can reach.
+For S3 it takes the credentials of the machine or its environment, not those in Hadoop's settings.
 Every attempt writes under its own name and only the manifest, which comes last, says what counts.
 A lost executor can therefore leave an unlisted file behind, but never a gap or a double.
 """
 
 import io
+import re
 from collections.abc import Iterator
 from itertools import chain
 from uuid import uuid4
@@ -39,6 +41,11 @@ FILE_SCHEMA = (
 )
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI under the scheme by which Arrow knows the same store."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def write_token_files(
     documents: DataFrame, folder: str, tokenizer: str, end_id: int, file_tokens: int = FILE_TOKENS
 ) -> DataFrame:
@@ -52,7 +59,7 @@ def write_token_files(
     files = Files(spark, folder)
     if files.exists(f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    data, encoder = files.uri(f"{folder}/data"), shared_encoder(spark, tokenizer)
+    data, encoder = arrow_uri(files.uri(f"{folder}/data")), shared_encoder(spark, tokenizer)
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in text_slices(batches):
@@ -106,7 +113,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     ``ids`` holds little-endian unsigned 32-bit integers. Only the files and frames of the wanted
     ``doc_id``s are read, and those that are not stored give no row. A wrong checksum fails the job.
     """
-    data = Files(spark, folder).uri(f"{folder}/data")
+    data = arrow_uri(Files(spark, folder).uri(f"{folder}/data"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = FileSystem.from_uri(data)

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from rulewatch.llm import jobs
 from rulewatch.llm.seekable import FrameReader, FrameWriter
-from rulewatch.llm.token_files import read_token_files, write_token_files
+from rulewatch.llm.token_files import arrow_uri, read_token_files, write_token_files
 from rulewatch.llm.tokenization import vocabulary_file
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, mixed_texts
@@ -73,6 +73,11 @@ def test_a_corpus_round_trips_whole_and_by_request(spark, tmp_path):
         write_token_files(documents(spark, rows), folder, path, 2)
 
 
+def test_hadoops_names_for_s3_are_translated_and_no_others():
+    assert {arrow_uri(f"{scheme}://example/tokens") for scheme in ("s3", "s3a", "s3n")} == {"s3://example/tokens"}
+    assert arrow_uri("hdfs://example:8020/s3a/tokens") == "hdfs://example:8020/s3a/tokens"
+
+
 def test_an_empty_corpus(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), vocabulary_file(jobs.BYTE_VOCABULARY), 2)
     assert_rows(read_token_files(spark, str(tmp_path)), [])
