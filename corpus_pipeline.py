@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rulewatch.llm import jobs, toxicity
 from rulewatch.llm.batches import use_small_batches
-from rulewatch.llm.joins import without
+from rulewatch.llm.joins import one_row_per_id, without
 from rulewatch.llm.line_dedup import drop_boilerplate
 from rulewatch.llm.minhash import near_duplicate_classes
 from rulewatch.llm.packing import pack_documents
@@ -40,9 +40,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near copies. Texts without words stay, rows without an id go."""
+    """Keep one row of each group of near copies: that with the smallest ``doc_id``, then with the first text.
+
+    Rows that share an id are one document. Texts without words stay, and rows without an id go.
+    """
     use_small_batches(spark)
-    return without(docs, near_duplicate_classes(docs).where(~F.col("kept")))
+    originals = without(docs, near_duplicate_classes(docs).where(~F.col("kept")))
+    return one_row_per_id(originals, docs.groupBy("doc_id").count().where(F.col("count") > 1))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
+from rulewatch.llm.batches import whole_text
 from rulewatch.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
@@ -38,6 +39,19 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return documents.where(F.col("doc_id").isNotNull()).join(measured(rejected.select("doc_id")), "doc_id", "left_anti")
 
 
+def one_row_per_id(documents: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The documents, with only the row whose text sorts first for each ``doc_id`` that is listed as ``repeated``.
+
+    Only these rows are grouped, and each task reduces its own before the shuffle.
+    """
+    repeated = measured(repeated.select("doc_id"))
+    if repeated.isEmpty():
+        return documents
+    rows = documents.select("doc_id", whole_text().alias("text"), F.struct("*").alias("row"))
+    firsts = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("row", "text").alias("row"))
+    return rows.join(repeated, "doc_id", "left_anti").select("row.*").union(firsts.select("row.*"))
+
+
 def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str, hot_keys: int = HOT_KEYS) -> DataFrame:
     """Inner-join rows to a stored table that has one narrow row per key, with the ``count`` of its rows.
 

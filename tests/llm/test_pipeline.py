@@ -45,5 +45,15 @@ def test_every_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert_rows(corpus_pipeline.STAGES[-1][1](spark, docs, folder).groupBy("doc_id").sum("length"), sizes)
 
 
+def test_a_repeated_row_is_a_copy_like_any_other(spark):
+    rng = random.Random(11)
+    first, second, third = sorted(prose(rng, 80) for _ in range(3))
+    rows = [*[(1, first)] * 40, *[(2, first)] * 2, (3, third), (3, second), (4, None), (4, None), (5, ""), (None, "x")]
+    docs = documents(spark, rows)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert_rows(kept.select("doc_id", "text"), [(1, first), (3, second), (4, None), (5, "")])
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, store(spark, tmp_path, [], [])), [])
