@@ -30,6 +30,8 @@ from rulewatch.sources.scratch import materialize
 # A window reaches so many standard deviations of the gap between two vectors at the threshold.
 WINDOW_DEVIATIONS = 2.0
 QUERIES_PER_STEP = 128
+# The binary places to which vectors and planes are rounded when their signs are taken.
+VECTOR_BITS, PLANE_BITS = 20, 10
 RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -108,45 +110,55 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _cells(matrix: np.ndarray, seed: int, n_sweeps: int, n_signs: int) -> np.ndarray:
+    """Each row's cell in each of the first sweeps: a number made of its length and its signs.
+
+    The products are of whole numbers and sum without rounding, so every machine finds the same cells.
+    A task can therefore work out the earlier ones, which need not be shuffled with the vector.
+    """
+    n_vectors, length = matrix.shape
+    planes = np.random.default_rng([seed, length]).standard_normal((n_sweeps * n_signs, length))
+    signs = np.rint(np.ldexp(matrix, VECTOR_BITS)) @ np.rint(np.ldexp(planes, PLANE_BITS)).T > 0
+    return length << n_signs | signs.reshape(n_vectors, n_sweeps, n_signs) @ (1 << np.arange(n_signs))
+
+
 def _sweep(distinct: DataFrame, search: Search, n_vectors: int) -> DataFrame:
     """What all sweeps find. Each pass is stored, so a lost executor costs one pass at most."""
     n_sweeps, n_signs = search.layout(n_vectors)
     with session_options(distinct.sparkSession, RELEASE_SHUFFLE_FILES):
         placed = _place(distinct, search, n_sweeps, n_signs)
         firsts = range(0, n_sweeps, search.sweeps_per_pass)
-        return reduce(DataFrame.union, [materialize(_search_cells(placed, search, first)) for first in firsts])
+        return reduce(DataFrame.union, [materialize(_search_cells(placed, search, first, n_signs)) for first in firsts])
 
 
 def _place(distinct: DataFrame, search: Search, n_sweeps: int, n_signs: int) -> DataFrame:
-    """Store the vectors with their ``cells``: for each sweep a number made of their length and their signs."""
+    """Store the vectors with their ``cells``, one for each sweep."""
 
     @F.arrow_udf("array<long>")
     def cells_of(vectors: pa.Array) -> pa.Array:
         lengths = vectors.value_lengths().to_numpy()
         cells = np.empty((len(vectors), n_sweeps), np.int64)
         for length in np.unique(lengths).tolist():
-            planes = np.random.default_rng([search.seed, length]).standard_normal((length, n_sweeps * n_signs))
-            signs = (_matrix(vectors.filter(lengths == length)) @ planes > 0).reshape(-1, n_sweeps, n_signs)
-            cells[lengths == length] = length << n_signs | signs @ (1 << np.arange(n_signs))
+            alike = lengths == length
+            cells[alike] = _cells(_matrix(vectors.filter(alike)), search.seed, n_sweeps, n_signs)
         return lists(cells.ravel(), np.arange(len(vectors) + 1) * n_sweeps)
 
     return materialize(distinct.select("node", "copies", "embedding", cells_of("embedding").alias("cells")))
 
 
-def _search_cells(placed: DataFrame, search: Search, first_sweep: int) -> DataFrame:
+def _search_cells(placed: DataFrame, search: Search, first_sweep: int, n_signs: int) -> DataFrame:
     """Per tile of one pass and linked ``node``: its number of ``neighbours`` there, and the ``leader`` of its group."""
     swept = placed.select("*", F.posexplode("cells").alias("sweep", "signs"))
-    swept = swept.where(F.col("sweep").between(first_sweep, first_sweep + search.sweeps_per_pass - 1)).withColumns(
-        {"cell": F.xxhash64("sweep", "signs"), "earlier": F.slice("cells", F.lit(1), F.col("sweep"))}
-    )
+    swept = swept.where(F.col("sweep").between(first_sweep, first_sweep + search.sweeps_per_pass - 1))
+    swept = swept.withColumn("cell", F.xxhash64("sweep", "signs"))
     sized = join_counted(swept, materialize(swept.groupBy("cell").count()), "cell", "count")
     n_chunks = F.ceil(F.col("count") / (2 * search.cell_vectors))
     tiles = deal_to_tiles(sized, "cell", F.pmod(F.xxhash64("node"), n_chunks), n_chunks, n_chunks)
 
     def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile.sort_by([("side", "ascending"), ("node", "ascending")]), search)
+        return _search_tile(tile.sort_by([("side", "ascending"), ("node", "ascending")]), search, n_signs)
 
-    grouped = tiles.select("cell", "tile", "side", "node", "copies", "embedding", "earlier").groupBy("cell", "tile")
+    grouped = tiles.select("sweep", "tile", "side", "node", "copies", "embedding").groupBy("sweep", "tile")
     return grouped.applyInArrow(search_tile, "node long, neighbours long, leader long")
 
 
@@ -164,10 +176,10 @@ def _windows(units: np.ndarray, search: Search) -> tuple[np.ndarray, np.ndarray,
     return ranks, firsts, widths
 
 
-def _search_tile(tile: pa.Table, search: Search) -> pa.Table:
+def _search_tile(tile: pa.Table, search: Search, n_signs: int) -> pa.Table:
     nodes, copies, sides = (tile[name].to_numpy() for name in ("node", "copies", "side"))
-    earlier = tile["earlier"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T
     vectors = _matrix(tile["embedding"].combine_chunks())
+    earlier = _cells(vectors, search.seed, tile["sweep"][0].as_py(), n_signs).T
     norms = np.linalg.norm(vectors, axis=1)
     ranks, firsts, widths = _windows(vectors / norms[:, None], search)
     neighbours, leaders, least_count = np.zeros(len(tile), np.int64), np.arange(len(tile)), search.least_count
