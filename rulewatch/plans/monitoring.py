@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulewatch.operators import profiling
+from rulewatch.operators.changes import with_run_date
 from rulewatch.operators.results import RULE_DAY
+from rulewatch.operators.retention import with_month
 from rulewatch.operators.rules import ParentRule, RowRule, RuleSet, UniqueRule, daily_results, invalid_records
 from rulewatch.sources.inputs import Source, read_stored
 from rulewatch.sources.schemas import RUN_COLUMNS
@@ -42,14 +44,12 @@ def run_quality_rules(
 ) -> DataFrame:
     """Run a table's rules and log their daily counts in ``rule_results``, which the alert jobs can read.
 
-    A run writes only its own results, in date order. They replace the stored ones of the same rules
-    and dates, and nothing else is read or rewritten.
+    A run writes only its own results, one folder per month, since a date has just one row per rule.
+    They replace the stored ones of the same rules and dates, and nothing else is read or rewritten.
     """
-    fresh = daily_results(
-        rule_set, partial(read_stored, spark, source)
-    ).withColumn("run_date", F.to_date("rule_run_dt"))
-    table = VersionedTable(spark, output_folder(spark, output, "rule_results"), fresh.schema, key=RULE_DAY)
-    table.append(fresh.sortWithinPartitions("run_date"))
+    fresh = with_month(with_run_date(daily_results(rule_set, partial(read_stored, spark, source))))
+    table = VersionedTable(spark, output_folder(spark, output, "rule_results"), fresh.schema, "month_start", RULE_DAY)
+    table.append(fresh)
     return table.read().select(*RUN_COLUMNS)
 
 

@@ -47,6 +47,10 @@ def _day_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _scattered_days(folders: Iterable[str], min_folders: int = 2) -> set[str]:
+    return {day for day, count in Counter(map(_day_of, folders)).items() if count >= min_folders}
+
+
 def _newest_commit(files: Files, root: str) -> Commit | None:
     commits = files.names(f"{root}/commits")
     return Commit(**files.read_json(f"{root}/commits/{commits[-1]}")) if commits else None
@@ -56,6 +60,7 @@ class VersionedTable:
     """A table split by the day of ``dated_by``, if given, so that a change rewrites only its days.
 
     With a ``key``, appending is an upsert: a row hides those of earlier batches that have its key.
+    A key must stay on one day, so only the days that several batches wrote to are shuffled when read.
     """
 
     def __init__(
@@ -100,23 +105,19 @@ class VersionedTable:
         return self.read_folders(self.folders(days))
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
-        layout = StructType([*self.schema, *columns(batch=TEXT, day=DATE)])
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        rows = read_folders(self.spark, layout, *paths, basePath=f"{self.root}/data")
-        if self.dated_by and self.schema[self.dated_by].dataType == DATE:
-            # Taken from the folder's name, the date lets every filter on it skip whole folders.
-            rows = rows.withColumn(self.dated_by, F.col("day"))
-        if self.key and len(folders) > 1:
-            values = F.struct(*[name for name in self.schema.names if name not in self.key])
-            rows = rows.groupBy(*self.key).agg(F.max_by(values, "batch").alias("newest")).select(*self.key, "newest.*")
-        return rows.select(*self.schema.names)
+        if not self.key or not (scattered := _scattered_days(folders)):
+            return self._scan(folders).select(*self.schema.names)
+        settled = self._scan([folder for folder in folders if _day_of(folder) not in scattered])
+        upserted = self._scan([folder for folder in folders if _day_of(folder) in scattered])
+        values = F.struct(*[name for name in self.schema.names if name not in self.key])
+        newest = upserted.groupBy(*self.key).agg(F.max_by(values, "batch").alias("row")).select(*self.key, "row.*")
+        return settled.select(*self.schema.names).unionByName(newest)
 
     def hides_rows(self) -> bool:
         """Whether the files hold rows that an upsert has replaced, and so more than the table does."""
-        if not self.key or len(self._head.folders) < 2:
+        if not self.key or not (scattered := _scattered_days(self._head.folders)):
             return False
-        stored = read_folders(self.spark, self.schema, *[f"{self.root}/{folder}" for folder in self._head.folders])
-        return stored.count() > self.read().count()
+        return self._scan(self.folders(scattered)).count() > self.read(scattered).count()
 
     def append(self, rows: DataFrame, *loads: Load) -> None:
         self.replace(rows, (), *loads)
@@ -139,10 +140,18 @@ class VersionedTable:
 
     def compact(self, min_folders: int = 2) -> None:
         """Rewrite as one each day that appends have spread over at least so many folders."""
-        counts = Counter(map(_day_of, self._head.folders))
-        if scattered := {day for day, count in counts.items() if count >= min_folders}:
+        if scattered := _scattered_days(self._head.folders, min_folders):
             self.replace(self.read(scattered), scattered)
 
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        layout = StructType([*self.schema, *columns(batch=TEXT, day=DATE)])
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        rows = read_folders(self.spark, layout, *paths, basePath=f"{self.root}/data")
+        if self.dated_by and self.schema[self.dated_by].dataType == DATE:
+            # Taken from the folder's name, the date lets every filter on it skip whole folders.
+            rows = rows.withColumn(self.dated_by, F.col("day"))
+        return rows
+
     def _day(self) -> Column:
         return (F.col(self.dated_by) if self.dated_by else F.lit(None)).cast(DATE)
 

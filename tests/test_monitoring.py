@@ -9,6 +9,7 @@ import pytest
 from rulewatch import Inputs
 from rulewatch.operators.rules import ParentRule, RowRule, RuleSet, rule_set_from_json
 from rulewatch.plans import monitoring, reports
+from rulewatch.sources.versioned import open_versioned
 from tests import tables
 from tests.compare import assert_rows
 
@@ -44,6 +45,20 @@ def test_proposals_single_out_rare_faults(spark, tmp_path):
     assert_rows(found, [repeated_key, *[(*fault, 1, "adopt") for fault in faults.items()]])
 
 
+def test_a_rerun_costs_only_the_months_that_it_covers(spark, tmp_path, capsys):
+    rule_set = RuleSet("lineitem", "l_shipdate", [RowRule(1, "true")])
+    for name, days in {"first": ["2000-01-31", "2000-02-01", "2000-02-02"], "second": ["2000-02-02"] * 2}.items():
+        source = tables.write(tmp_path / name, lineitem=[order_line(1, day) for day in days])
+        monitoring.run_quality_rules(spark, source, rule_set=rule_set, output=str(tmp_path))
+    log = open_versioned(spark, f"{tmp_path}/rule_results")
+    january = log.folders({"2000-01-01"})
+    log.read_folders(january).explain()
+    assert january and "Exchange" not in capsys.readouterr().out
+    log.compact()
+    assert log.folders({"2000-01-01"}) == january and len(log.folders()) == 2
+    assert_rows(log.read().selectExpr("day(run_date)", "col_tot_cnt"), [(31, 1), (1, 1), (2, 2)])
+
+
 def test_a_rerun_replaces_its_own_rules_and_dates_and_the_alert_jobs_can_read_them(spark, tmp_path):
     output = str(tmp_path / "out")
 
