@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from rulewatch.operators import digest, rate, robust, similarity, volume
 from rulewatch.operators.components import connected_components
@@ -18,6 +19,8 @@ from rulewatch.plans import audits, history, insights, reports
 from rulewatch.session import session_options
 from rulewatch.settings import DEFAULT_AS_OF
 from rulewatch.sources.inputs import read_catalog, read_results
+from rulewatch.streaming.jobs import stream_digest_findings
+from tests import tables
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -49,6 +52,24 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_it(spark, like_a_clust
     assert "skew=true" in plan_of(below_top, capsys)
 
 
+def test_a_hot_rule_is_split_in_a_stream(spark, like_a_cluster, tmp_path, monkeypatch, capsys):
+    queries, start = [], DataStreamWriter.start
+
+    def start_and_note(writer, *arguments, **options):
+        queries.append(start(writer, *arguments, **options))
+        return queries[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    runs = [tables.result(run % 500 if run % 3 else 0, "2000-03-13", percent=1 + run / 997) for run in range(30_000)]
+    source = tables.write(tmp_path, rule_catalog=[tables.entry(rule) for rule in range(500)])
+    landed = spark.read.parquet(f"{tables.write(tmp_path / 'whole', rule_results=runs)}/rule_results.parquet")
+    # Spark cuts a partition between the outputs of its map tasks, so a batch needs several files.
+    landed.repartition(24).write.parquet(f"{source}/rule_results.parquet")
+    assert stream_digest_findings(spark, source).count() == len(runs)
+    queries[-1].explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "job",
     [
