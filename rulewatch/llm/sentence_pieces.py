@@ -143,12 +143,14 @@ class PieceModel(WordEncoder):
             yield b"".join(ids[::-1])
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The text of each stretch of ids."""
+        """The text of each stretch of ids. A control id has no text, but no character's bytes reach across it."""
         data, piece_offsets = flat_bytes(self._surfaces.take(ids))
         texts = []
         for first, last in pairwise(offsets):
             start = piece_offsets[first] + self._count_added_marks(ids[first:last])
-            texts.append(_as_text(data[start : piece_offsets[last]].tobytes()))
+            breaks = piece_offsets[first:last][self._kinds.take(ids[first:last]) == CONTROL]
+            cuts = [start, *breaks[breaks > start], piece_offsets[last]]
+            texts.append("".join(_as_text(data[begin:end].tobytes()) for begin, end in pairwise(cuts)))
         return pa.array(texts, pa.string())
 
     def _count_added_marks(self, ids: np.ndarray) -> int:

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -59,6 +59,7 @@ def test_any_text_gets_the_ids_of_the_library(kind, texts):
 
 @settings(max_examples=300, deadline=None)
 @given(ids=st.lists(st.integers(0, 300) | st.integers(0, 31_999), min_size=1, max_size=8))
+@example(ids=[197, 1, 131])
 def test_any_ids_decode_as_in_the_library(ids):
     model, library = both("bpe")
     assert model.decode(np.array(ids), np.array([0, len(ids)])).to_pylist() == [library.decode(ids)]
