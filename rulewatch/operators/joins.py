@@ -10,6 +10,9 @@ from rulewatch.functions.periods import epoch_seconds
 # The most cells that one key's time grid is cut into. A coarser grid is slower but just as exact.
 MAX_GRID_CELLS = 1_000_000
 
+# The most 64-bit words in the Bloom filter of ``sift``. A fuller filter clears fewer rows but is just as exact.
+FILTER_WORDS = 2**19
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
@@ -25,6 +28,24 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return facts.withColumn("_tag", tag).join(dimension.withColumn("_tag", tag), ["_tag", *keys], how).drop("_tag")
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those that match no row of ``keys`` and those that may.
+
+    Each key sets two bits in one word of a Bloom filter, whose size is bounded however many keys there are.
+    """
+    code = F.xxhash64(*keys.columns)
+    word = F.pmod(code, F.lit(FILTER_WORDS))
+    low, high = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(code, shift).bitwiseAND(63).cast("int"))
+        for shift in (52, 58)
+    )
+    bits = low.bitwiseOR(high)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(~may_match).select(*rows.columns), probed.where(may_match).select(*rows.columns)
+
+
 def flag_known(rows: DataFrame, value: Column, known: DataFrame, flag: str) -> DataFrame:
     """Add a ``flag`` that says whether ``value`` occurs in the only column of ``known``. Null never does."""
     marks = known.toDF("_value").distinct().withColumn(flag, F.lit(True))

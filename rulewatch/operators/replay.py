@@ -17,6 +17,7 @@ from rulewatch.operators import rate, routing, volume
 from rulewatch.operators.catalog import active_rules, rule_tables
 from rulewatch.operators.joins import lookup
 from rulewatch.operators.results import RULE_DAY, daily_rates, keyed, measured
+from rulewatch.operators.sizing import Sizing
 from rulewatch.sources.scratch import materialize
 
 # A rule's run days whose ``as_of`` falls in the same week and month have the same baselines.
@@ -119,15 +120,14 @@ def rate_spike_history(results: DataFrame, catalog: DataFrame, threshold: float)
     )
 
 
-def _daily_sums(results: DataFrame) -> DataFrame:
+def _daily_sums(results: DataFrame, sizing: Sizing) -> DataFrame:
     """Each rule's days, with their lowest and highest percentage and the sums behind their baselines."""
     stretches = _stretch_sums(_with_calendar(measured(results))).drop("low_pct", "peak_pct")
-    return _with_calendar(daily_rates(results)).select(
-        "run_date", *STRETCH, "low_pct", "peak_pct"
-    ).join(stretches, STRETCH)
+    days = _with_calendar(daily_rates(results, sizing)).select("run_date", *STRETCH, "low_pct", "peak_pct")
+    return sizing.spread(days, *STRETCH).join(sizing.spread(stretches, *STRETCH), STRETCH)
 
 
-def _daily_sums_as_known(results: DataFrame, hour: int) -> DataFrame:
+def _daily_sums_as_known(results: DataFrame, hour: int, sizing: Sizing) -> DataFrame:
     """``_daily_sums`` of only what had been loaded by ``hour`` on each day's own ``as_of``.
 
     A punctual result is known to all later days. A late one is missing from its own day, and enters
@@ -152,15 +152,21 @@ def _daily_sums_as_known(results: DataFrame, hour: int) -> DataFrame:
 
     had_arrived = (F.col("rule_id") == F.col("late_rule")) & (F.col("known_on") <= F.date_add(day, 1))
     in_reach = F.col("month") - F.col("late_month") <= max(baseline.months for baseline in rate.BASELINES)
-    days = _daily_sums(results.where(~is_late)).join(late, had_arrived & in_reach, "left")
-    return days.groupBy(*RULE_DAY, "low_pct", "peak_pct").agg(*starmap(total, BASELINE_PARTS))
+    punctual = sizing.spread(_daily_sums(results.where(~is_late), sizing), "rule_id")
+    days = punctual.join(sizing.spread(late, "late_rule"), had_arrived & in_reach, "left")
+    extremes = [F.any_value(name).alias(name) for name in ("low_pct", "peak_pct")]
+    return days.groupBy(*RULE_DAY).agg(*extremes, *starmap(total, BASELINE_PARTS))
 
 
 def restatements(results: DataFrame, corrected: DataFrame, threshold: float, hour: int) -> DataFrame:
     """The rule days that spike either as they were known on the next morning or as they are now, but not both."""
-    distance = snap_to_zero(_furthest())
-    then = _as_baselines(_daily_sums_as_known(results, hour)).select(*RULE_DAY, distance.alias("distance_then"))
-    now = _as_baselines(_daily_sums(corrected)).select(*RULE_DAY, distance.alias("distance_now"))
+    distance, sizing = snap_to_zero(_furthest()), Sizing.of(results)
+
+    def distances(sums: DataFrame, name: str) -> DataFrame:
+        return sizing.spread(_as_baselines(sums).select(*RULE_DAY, distance.alias(name)), *RULE_DAY)
+
+    then = distances(_daily_sums_as_known(results, hour, sizing), "distance_then")
+    now = distances(_daily_sums(corrected, sizing), "distance_now")
     spiked, spikes = (
         F.coalesce(_rounded(F.col(f"distance_{view}")) > threshold, F.lit(False)) for view in ("then", "now")
     )

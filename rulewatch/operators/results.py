@@ -4,9 +4,10 @@ A rule may run around the clock, but it has only one summary per date. Jobs that
 table through time summarize first, so their windows and arrays are bounded by the calendar.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulewatch.functions.numbers import finite, is_finite
@@ -14,6 +15,7 @@ from rulewatch.functions.periods import VOLUME_LOOKBACK_MONTHS, Period, days_bef
 from rulewatch.functions.predicates import has_run_key, is_partial_failure
 from rulewatch.operators.catalog import active_rules, rule_tables
 from rulewatch.operators.joins import lookup
+from rulewatch.operators.sizing import Sizing
 
 RULE_DAY = ["rule_id", "run_date"]
 
@@ -51,17 +53,33 @@ def measured(results: DataFrame) -> DataFrame:
     return keyed(results).where(is_finite(F.col("col_invld_pct")))
 
 
-def daily_rates(results: DataFrame) -> DataFrame:
+def per_rule_day(results: DataFrame, sizing: Sizing, **summaries: tuple[Callable[[str], Column], Column]) -> DataFrame:
+    """Summarize keyed results per rule and date. A summary is a sum, minimum or maximum, and the value it takes.
+
+    Most rules run once a day, so summing them before the shuffle would hold a whole split in memory
+    and save nothing. In a large history only the busy rules are, and the days come out dealt by rule.
+    """
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RULE_DAY).agg(*[merge(name).alias(name) for name, (merge, _) in summaries.items()])
+
+    parts = results.select(*RULE_DAY, *[value.alias(name) for name, (_, value) in summaries.items()])
+    if sizing.busy_rules:
+        is_busy = F.col("rule_id").isin(*sizing.busy_rules)
+        parts = parts.where(~is_busy).unionByName(combine(parts.where(is_busy)))
+    return combine(sizing.spread(parts, "rule_id"))
+
+
+def daily_rates(results: DataFrame, sizing: Sizing | None = None) -> DataFrame:
     """Per rule and date, the number, sum, lowest and highest of its finite percentages."""
-    return (
-        measured(results)
-        .groupBy(*RULE_DAY)
-        .agg(
-            F.count("*").alias("runs"),
-            F.sum("col_invld_pct").alias("pct_sum"),
-            F.min("col_invld_pct").alias("low_pct"),
-            F.max("col_invld_pct").alias("peak_pct"),
-        )
+    percent = F.col("col_invld_pct")
+    return per_rule_day(
+        measured(results),
+        sizing or Sizing.of(results),
+        runs=(F.sum, F.lit(1)),
+        pct_sum=(F.sum, percent),
+        low_pct=(F.min, percent),
+        peak_pct=(F.max, percent),
     )
 
 

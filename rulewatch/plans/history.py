@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rulewatch.operators import changes, digest, replay, reviews, timelines, versions
+from rulewatch.operators.joins import sift
 from rulewatch.operators.rate import SPIKE_POINTS
 from rulewatch.sources.inputs import (
     Source,
@@ -14,7 +15,7 @@ from rulewatch.sources.inputs import (
     read_results_with_load_times,
     read_table,
 )
-from rulewatch.sources.scratch import output_folder
+from rulewatch.sources.scratch import materialize, output_folder
 from rulewatch.sources.sinks import DatedTable, replace_table
 
 SWEEP_THRESHOLDS = tuple(range(10, 100, 10))
@@ -62,7 +63,10 @@ def rate_spike_restatements(
     """
     results = read_results_with_load_times(spark, source)
     winners = changes.CORRECTIONS.latest(changes.with_run_date(read_table(spark, source, "result_corrections")))
-    return replay.restatements(results, changes.CORRECTIONS.apply(results, winners), threshold, hour)
+    untouched, suspects = sift(results, winners.select(*changes.CORRECTIONS.keys))
+    # Unless the suspects are stored, Spark moves their join below the filter and shuffles every result.
+    corrected = untouched.unionByName(changes.CORRECTIONS.apply(materialize(suspects), winners))
+    return replay.restatements(results, corrected, threshold, hour)
 
 
 def alert_accuracy_by_domain(spark: SparkSession, source: Source, *, threshold: float = SPIKE_POINTS) -> DataFrame:
