@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulewatch.operators.routing import addresses
+from rulewatch.operators.sizing import Sizing
 
 
 def _was_sent() -> Column:
@@ -33,13 +34,13 @@ def unsent(due: DataFrame, log: DataFrame, job: str, as_of: date) -> DataFrame:
     )
 
 
-def audit(due: DataFrame, log: DataFrame) -> DataFrame:
+def audit(due: DataFrame, log: DataFrame, sizing: Sizing) -> DataFrame:
     """Per message up to the log's last day, its recipients by whether they were ``due``, tried and reached."""
     owed = due.where(F.col("as_of") <= log.select(F.max("as_of")).scalar()).withColumn("is_due", F.lit(True))
     tried = log.select(*due.columns, _was_sent().alias("sent"))
     is_due, sent = F.col("is_due").isNotNull(), F.col("sent")
     return (
-        owed.unionByName(tried, allowMissingColumns=True)
+        sizing.spread(owed.unionByName(tried, allowMissingColumns=True), "job", "as_of", "alert_key")
         .groupBy(*due.columns)
         .agg(F.bool_or("is_due").alias("is_due"), F.bool_or("sent").alias("sent"))
         .groupBy("job", "as_of", "alert_key")

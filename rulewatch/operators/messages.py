@@ -13,6 +13,7 @@ from rulewatch.operators import digest, rate, rendering, replay, routing, volume
 from rulewatch.operators.catalog import active_rules
 from rulewatch.operators.joins import lookup
 from rulewatch.operators.results import RULE_DAY, in_period, on_run_day, partial_failures
+from rulewatch.operators.sizing import Sizing
 from rulewatch.settings import MailSettings
 
 
@@ -166,7 +167,7 @@ def alerting_rules(results: DataFrame, catalog: DataFrame, as_of: date) -> DataF
     return by_job(pairs, "alert_key", "rule_id").distinct()
 
 
-def sends_of_all_days(results: DataFrame, catalog: DataFrame, owners: DataFrame) -> DataFrame:
+def sends_of_all_days(results: DataFrame, catalog: DataFrame, owners: DataFrame, sizing: Sizing) -> DataFrame:
     """One row per ``job``, ``as_of``, ``alert_key`` and ``recipient`` that the tables as they stand call for."""
     columns = [F.date_add("run_date", 1), "alert_key", "recipient"]
 
@@ -181,7 +182,7 @@ def sends_of_all_days(results: DataFrame, catalog: DataFrame, owners: DataFrame)
     pairs = {
         "digest": domain_sends(partial_failures(results), digest.in_active_domains(catalog), "domain"),
         "rate": domain_sends(replay.spiking_runs(results, rate.SPIKE_POINTS), catalog, "data_dmn"),
-        "volume": replay.breaches(results, catalog, lowest).withColumnRenamed(
+        "volume": replay.breaches(results, catalog, lowest, sizing).withColumnRenamed(
             "table_name", "alert_key"
         ).select(*columns),
     }

@@ -16,7 +16,7 @@ from rulewatch.functions.periods import VOLUME_LOOKBACK_MONTHS, at_hour, month_n
 from rulewatch.operators import rate, routing, volume
 from rulewatch.operators.catalog import active_rules, rule_tables
 from rulewatch.operators.joins import lookup
-from rulewatch.operators.results import RULE_DAY, daily_rates, keyed, measured
+from rulewatch.operators.results import RULE_DAY, daily_rates, keyed, measured, per_rule_day
 from rulewatch.operators.sizing import Sizing
 from rulewatch.sources.scratch import materialize
 
@@ -187,20 +187,19 @@ def threshold_sweep(results: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     return spikes.groupBy(*RULE_DAY).agg(*per_day).groupBy("rule_id").agg(*per_rule).agg(rows).fillna(0)
 
 
-def daily_rule_volumes(results: DataFrame, rules: DataFrame) -> DataFrame:
+def daily_rule_volumes(results: DataFrame, rules: DataFrame, sizing: Sizing) -> DataFrame:
     """What ``volume.rule_volumes`` gives for one run day, for every ``run_date`` of the given rules."""
-    daily = (
-        keyed(results)
-        .groupBy(*RULE_DAY)
-        .agg(
-            F.count("*").alias("runs_today"),
-            F.max("col_tot_cnt").alias("today_total_count"),
-            F.sum(exact(F.col("col_tot_cnt"))).alias("sum"),
-            F.count("col_tot_cnt").alias("runs"),
-        )
-        # Spark would move a semi-join below the sums, and shuffle a hot rule's raw results to one task.
-        .join(rules.distinct(), "rule_id")
+    count = F.col("col_tot_cnt")
+    daily = per_rule_day(
+        keyed(results),
+        sizing,
+        runs_today=(F.sum, F.lit(1)),
+        today_total_count=(F.max, count),
+        sum=(F.sum, exact(count)),
+        runs=(F.sum, count.isNotNull().cast("int")),
     )
+    # Spark would move a semi-join below the sums, and shuffle a hot rule's raw results to one task.
+    daily = daily.join(sizing.spread(rules, "rule_id").distinct(), "rule_id")
     day, as_of = F.col("run_date"), F.date_add("run_date", 1)
     lookback = F.datediff(as_of, months_before(as_of, VOLUME_LOOKBACK_MONTHS))
 
@@ -225,13 +224,15 @@ def daily_rule_volumes(results: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def breaches(results: DataFrame, catalog: DataFrame, thresholds: DataFrame) -> DataFrame:
+def breaches(results: DataFrame, catalog: DataFrame, thresholds: DataFrame, sizing: Sizing) -> DataFrame:
     """Each date's volume report beside the rows of ``thresholds`` (``table_name``, ``threshold``) that it breaches."""
     threshold = F.col("threshold")
     # Only a table with a threshold can breach one, so no other rule goes through the windows.
     watched = lookup(rule_tables(active_rules(catalog)), thresholds.select("table_name").distinct(), "table_name")
-    volumes = daily_rule_volumes(results, watched.select("rule_id"))
-    baselines = volume.table_baselines(volumes, catalog, "run_date")
+    volumes = daily_rule_volumes(results, watched.select("rule_id"), sizing)
+    # With the catalog dealt like the volumes, their joins need no shuffle of their own.
+    weighted = volume.weigh_rules(volumes, sizing.spread(catalog, "rule_id"))
+    baselines = volume.pool_rules(sizing.spread(weighted, "run_date", "table_name"), "run_date")
     # Rounding never lifts a growth above a whole number, so only what is above it already is rounded.
     suspects = lookup(baselines, thresholds, "table_name").where(volume.outgrew_both(threshold))
     return materialize(volume.deviations(suspects)).where(routing.is_breached(threshold))
@@ -241,5 +242,6 @@ def volume_breach_history(results: DataFrame, catalog: DataFrame, owners: DataFr
     """Per date and table: the growth, and how many of today's owner rows it would have breached."""
     readable = routing.with_threshold(owners).dropna(subset="threshold")
     thresholds = readable.groupBy("table_name", "threshold").agg(F.count("*").alias("rows"))
-    per_table = breaches(results, catalog, thresholds).groupBy("run_date", "table_name", "week_diff", "quarter_diff")
+    breached = breaches(results, catalog, thresholds, Sizing.of(results))
+    per_table = breached.groupBy("run_date", "table_name", "week_diff", "quarter_diff")
     return per_table.agg(F.sum("rows").alias("breached_rows"))

@@ -64,13 +64,14 @@ def weigh_rules(volumes: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def table_baselines(volumes: DataFrame, catalog: DataFrame, *keys: str) -> DataFrame:
     """Pool the rules of each table name, whatever the database, separately for any further ``keys``."""
-    return (
-        weigh_rules(volumes, catalog)
-        .groupBy(*keys, "table_name")
-        .agg(
-            F.max("today_total_count").alias("today_total_count"),
-            *[F.sum(F.col(name) * F.col("weight")).alias(name) for name in FRACTION_COLUMNS],
-        )
+    return pool_rules(weigh_rules(volumes, catalog), *keys)
+
+
+def pool_rules(weighted: DataFrame, *keys: str) -> DataFrame:
+    """``table_baselines`` of rules that are already weighed."""
+    return weighted.groupBy(*keys, "table_name").agg(
+        F.max("today_total_count").alias("today_total_count"),
+        *[F.sum(F.col(name) * F.col("weight")).alias(name) for name in FRACTION_COLUMNS],
     )
 
 

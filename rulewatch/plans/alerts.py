@@ -12,6 +12,7 @@ from rulewatch.functions.text import to_header
 from rulewatch.operators import changes, delivery, digest, messages, rate, rendering, routing, volume
 from rulewatch.operators.catalog import active_domains
 from rulewatch.operators.joins import lookup
+from rulewatch.operators.sizing import Sizing
 from rulewatch.settings import DEFAULT_AS_OF, DEFAULT_MAIL, MailSettings
 from rulewatch.sources.inputs import Source, read_catalog, read_owners, read_results, read_table
 from rulewatch.sources.outbox import Outbox
@@ -299,9 +300,10 @@ def alert_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
     One row per message that is due or logged. Its due recipients were reached, tried in vain or never
     tried, and anyone else who got it was wrongly reached. What is due follows the tables as they stand.
     """
-    return delivery.audit(
-        messages.sends_of_all_days(*_inputs(spark, source)), read_table(spark, source, "delivery_log")
-    )
+    results, catalog, owners = _inputs(spark, source)
+    sizing = Sizing.of(results)
+    due = messages.sends_of_all_days(results, catalog, owners, sizing)
+    return delivery.audit(due, read_table(spark, source, "delivery_log"), sizing)
 
 
 def unreachable_recipients(spark: SparkSession, source: Source, *, min_days: int = 2) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from rulewatch.operators import joins, sizing
 from rulewatch.plain_sql import statement_for
-from rulewatch.plans import history
+from rulewatch.plans import alerts, history
 from rulewatch.session import session_options
 from rulewatch.sources.inputs import read_results
 from tests.compare import assert_matches_sql, assert_rows
@@ -40,3 +40,7 @@ def test_sifting_keeps_every_row_and_clears_no_match(spark, monkeypatch, words,
     assert_rows(rows, cleared + suspects)
     assert all(row.key is None or row.key % 20 for row in cleared)
     assert len(suspects) <= most_suspects
+
+
+def test_the_delivery_audit_is_spread_by_the_size_of_the_history(spark, messy_data, tasks):
+    assert_spread_and_right(spark, messy_data, alerts.alert_delivery_audit, tasks)
