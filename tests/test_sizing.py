@@ -2,7 +2,7 @@
 
 import pytest
 
-from rulewatch.operators import joins, sizing
+from rulewatch.operators import joins, sizing, volume
 from rulewatch.plain_sql import statement_for
 from rulewatch.plans import alerts, history
 from rulewatch.session import session_options
@@ -44,3 +44,20 @@ def test_sifting_keeps_every_row_and_clears_no_match(spark, monkeypatch, words,
 
 def test_the_delivery_audit_is_spread_by_the_size_of_the_history(spark, messy_data, tasks):
     assert_spread_and_right(spark, messy_data, alerts.alert_delivery_audit, tasks)
+
+
+def test_replayed_volumes_stay_spread_through_their_windows_and_joins(spark, messy_data, tasks, monkeypatch):
+    steps = []
+
+    def noting(step):
+        def run_and_note(*arguments):
+            steps.append(step(*arguments))
+            return steps[-1]
+
+        return run_and_note
+
+    for name in ("weigh_rules", "pool_rules"):
+        monkeypatch.setattr(volume, name, noting(getattr(volume, name)))
+    job = history.volume_spike_backfill
+    assert_matches_sql(job(spark, messy_data), messy_data, statement_for(job))
+    assert [step.rdd.getNumPartitions() >= tasks for step in steps] == [True, True]
