@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulewatch.functions.numbers import finite, percent_of
@@ -21,7 +21,6 @@ from rulewatch.operators.results import (
 from rulewatch.operators.retention import distinct_runs
 from rulewatch.operators.routing import with_threshold
 from rulewatch.sources.schemas import RUN_COLUMNS, RUN_VALUES
-from rulewatch.sources.scratch import materialize
 
 # A table's usual size is its median on the same weekday of so many earlier weeks, if enough have a count.
 USUAL_WEEKS = 8
@@ -118,23 +117,15 @@ def count_disagreements(results: DataFrame, catalog: DataFrame) -> DataFrame:
     table_day = ["table_name", "run_date"]
     # Most of a table's rules agree, so its distinct counts are far fewer than its rules.
     counts = daily_rule_counts(results, catalog).groupBy(*table_day, "rule_count").agg(F.count("*").alias("rules"))
-    counts = materialize(counts)
     # Nine tenths, rounded up, in whole numbers that cannot overflow.
     enough = F.col("largest_count") - F.expr("largest_count div 10")
-    disputed = (
-        counts.groupBy(*table_day)
-        .agg(
-            F.sum("rules").alias("rules_run"),
-            F.min("rule_count").alias("smallest_count"),
-            F.max("rule_count").alias("largest_count"),
-        )
-        .where(F.col("smallest_count") < enough)
-    )
+    whole_day = Window.partitionBy(*table_day)
+    totals = {"rules_run": F.sum("rules").over(whole_day), "largest_count": F.max("rule_count").over(whole_day)}
     return (
-        lookup(counts, disputed, table_day)
+        counts.withColumns(totals)
         .where(F.col("rule_count") < enough)
-        .groupBy(*disputed.columns)
-        .agg(F.sum("rules").alias("short_rules"))
+        .groupBy(*table_day, *totals)
+        .agg(F.sum("rules").alias("short_rules"), F.min("rule_count").alias("smallest_count"))
         .select(*table_day, "rules_run", "short_rules", "smallest_count", "largest_count")
     )
 

@@ -14,7 +14,6 @@ from rulewatch.functions.numbers import finite, is_finite
 from rulewatch.functions.periods import VOLUME_LOOKBACK_MONTHS, Period, days_before, months_before
 from rulewatch.functions.predicates import has_run_key, is_partial_failure
 from rulewatch.operators.catalog import active_rules, rule_tables
-from rulewatch.operators.joins import lookup
 from rulewatch.operators.sizing import Sizing
 
 RULE_DAY = ["rule_id", "run_date"]
@@ -83,11 +82,12 @@ def daily_rates(results: DataFrame, sizing: Sizing | None = None) -> DataFrame:
     )
 
 
-def daily_rule_counts(results: DataFrame, catalog: DataFrame) -> DataFrame:
+def daily_rule_counts(results: DataFrame, catalog: DataFrame, sizing: Sizing | None = None) -> DataFrame:
     """The most rows that each active rule checked on each date (``rule_count``), once per table of the rule."""
+    sizing = sizing or Sizing.of(results)
     counted = keyed(results).where(F.col("col_tot_cnt") >= 0)
-    per_rule = counted.groupBy(*RULE_DAY).agg(F.max("col_tot_cnt").alias("rule_count"))
-    return lookup(per_rule, rule_tables(active_rules(catalog)), "rule_id")
+    per_rule = per_rule_day(counted, sizing, rule_count=(F.max, F.col("col_tot_cnt")))
+    return sizing.spread(per_rule.join(rule_tables(active_rules(catalog)), "rule_id"), "table_name", "run_date")
 
 
 def daily_table_counts(results: DataFrame, catalog: DataFrame) -> DataFrame:

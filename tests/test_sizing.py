@@ -4,7 +4,7 @@ import pytest
 
 from rulewatch.operators import joins, sizing, volume
 from rulewatch.plain_sql import statement_for
-from rulewatch.plans import alerts, history
+from rulewatch.plans import alerts, audits, history
 from rulewatch.session import session_options
 from rulewatch.sources.inputs import read_results
 from tests.compare import assert_matches_sql, assert_rows
@@ -61,3 +61,7 @@ def test_replayed_volumes_stay_spread_through_their_windows_and_joins(spark, mes
     job = history.volume_spike_backfill
     assert_matches_sql(job(spark, messy_data), messy_data, statement_for(job))
     assert [step.rdd.getNumPartitions() >= tasks for step in steps] == [True, True]
+
+
+def test_disagreements_are_spread_by_the_size_of_the_history(spark, messy_data, tasks):
+    assert_spread_and_right(spark, messy_data, audits.row_count_disagreements, tasks)
