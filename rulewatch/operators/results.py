@@ -92,8 +92,9 @@ def daily_rule_counts(results: DataFrame, catalog: DataFrame, sizing: Sizing | N
 
 def daily_table_counts(results: DataFrame, catalog: DataFrame) -> DataFrame:
     """A table's size on each date (``daily_count``): the most rows that any of its active rules checked."""
-    per_table = daily_rule_counts(results, catalog).groupBy("table_name", "run_date")
-    return per_table.agg(F.max("rule_count").alias("daily_count"))
+    sizing = Sizing.of(results)
+    per_table = daily_rule_counts(results, catalog, sizing).groupBy("table_name", "run_date")
+    return sizing.spread(per_table.agg(F.max("rule_count").alias("daily_count")), "table_name")
 
 
 def as_series(daily: DataFrame, key: str, value: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from rulewatch.operators import joins, sizing, volume
 from rulewatch.plain_sql import statement_for
-from rulewatch.plans import alerts, audits, history
+from rulewatch.plans import alerts, audits, history, insights
 from rulewatch.session import session_options
 from rulewatch.sources.inputs import read_results
 from tests.compare import assert_matches_sql, assert_rows
@@ -65,3 +65,7 @@ def test_replayed_volumes_stay_spread_through_their_windows_and_joins(spark, mes
 
 def test_disagreements_are_spread_by_the_size_of_the_history(spark, messy_data, tasks):
     assert_spread_and_right(spark, messy_data, audits.row_count_disagreements, tasks)
+
+
+def test_smoothing_is_spread_by_the_size_of_the_history(spark, messy_data, tasks):
+    assert_spread_and_right(spark, messy_data, insights.smoothed_volume_baselines, tasks)
