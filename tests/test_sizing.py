@@ -69,3 +69,7 @@ def test_disagreements_are_spread_by_the_size_of_the_history(spark, messy_data,
 
 def test_smoothing_is_spread_by_the_size_of_the_history(spark, messy_data, tasks):
     assert_spread_and_right(spark, messy_data, insights.smoothed_volume_baselines, tasks)
+
+
+def test_suggested_thresholds_are_spread_by_the_size_of_the_history(spark, messy_data, tasks):
+    assert_spread_and_right(spark, messy_data, insights.suggest_volume_thresholds, tasks)
