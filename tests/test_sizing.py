@@ -4,7 +4,7 @@ import pytest
 
 from rulewatch.operators import joins, sizing, volume
 from rulewatch.plain_sql import statement_for
-from rulewatch.plans import alerts, audits, history, insights
+from rulewatch.plans import alerts, audits, history, insights, learning
 from rulewatch.session import session_options
 from rulewatch.sources.inputs import read_results
 from tests.compare import assert_matches_sql, assert_rows
@@ -73,3 +73,12 @@ def test_smoothing_is_spread_by_the_size_of_the_history(spark, messy_data, tasks
 
 def test_suggested_thresholds_are_spread_by_the_size_of_the_history(spark, messy_data, tasks):
     assert_spread_and_right(spark, messy_data, insights.suggest_volume_thresholds, tasks)
+
+
+def test_spreading_changes_no_forecast(spark, messy_data, tasks, monkeypatch):
+    spread = learning.volume_forecast(spark, messy_data)
+    assert spread.rdd.getNumPartitions() >= tasks
+    monkeypatch.undo()
+    expected = learning.volume_forecast(spark, messy_data).collect()
+    assert expected
+    assert_rows(spread, expected)
