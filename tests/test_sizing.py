@@ -82,3 +82,20 @@ def test_spreading_changes_no_forecast(spark, messy_data, tasks, monkeypatch):
     expected = learning.volume_forecast(spark, messy_data).collect()
     assert expected
     assert_rows(spread, expected)
+
+
+def test_episodes_are_spread_by_the_size_of_the_history(spark, messy_data, tasks):
+    assert_spread_and_right(spark, messy_data, history.failure_episodes, tasks)
+
+
+def test_a_busy_rule_reaches_its_task_as_one_row_a_day(spark, messy_data, tasks, monkeypatch):
+    dealt, spread = [], sizing.Sizing.spread
+
+    def note_and_spread(self, rows, *keys):
+        dealt.append(rows)
+        return spread(self, rows, *keys)
+
+    monkeypatch.setattr(sizing.Sizing, "spread", note_and_spread)
+    history.failure_episodes(spark, messy_data)
+    days = [row.run_date for row in dealt[0].where("rule_id = 1").collect()]
+    assert 0 < len(days) == len(set(days)) < read_results(spark, messy_data).where("rule_id = 1").count()
