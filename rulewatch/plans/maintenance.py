@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from rulewatch.functions.periods import sunday_of
 from rulewatch.functions.predicates import has_run_key
 from rulewatch.operators import changes, retention, totals
+from rulewatch.operators.joins import sift
 from rulewatch.operators.rate import BASELINES
 from rulewatch.operators.results import with_finite_percent
 from rulewatch.settings import DEFAULT_AS_OF
 from rulewatch.sources.arrivals import Arrivals
 from rulewatch.sources.inputs import Source, read_results, read_table
-from rulewatch.sources.scratch import output_folder
+from rulewatch.sources.scratch import materialize, output_folder
 from rulewatch.sources.sinks import DatedTable, replace_table
 from rulewatch.sources.versioned import UNDATED, Load, VersionedTable
 
@@ -30,12 +31,15 @@ LONGEST_BASELINE_MONTHS = max(baseline.months for baseline in BASELINES)
 HISTORY_LOAD = "history by arrival"
 
 
-def _merge(spark: SparkSession, source: Source, output: str | None, name: str, kind: changes.ChangeLog) -> DataFrame:
+def _merge(
+    spark: SparkSession, source: Source, output: str | None, name: str, kind: changes.ChangeLog, copy_first: bool = True
+) -> DataFrame:
     """Take new rows and new changes into the table ``name``, touching only their days, and return it.
 
     ``<name>_changes`` remembers each key's winning change, by month, as a day has too few to fill a
     file. It and the quarantine are written first, and the table's own commit marks the delivery as
-    done, so a stopped run is simply repeated.
+    done, so a stopped run is simply repeated. With ``copy_first``, a new table's first version holds
+    the rows as they came; otherwise the table starts empty and they are written once.
     """
     root, kept = output_folder(spark, output, name), F.lit("kept")
     dated_by = "run_date" if kind is changes.CORRECTIONS else None
@@ -48,7 +52,7 @@ def _merge(spark: SparkSession, source: Source, output: str | None, name: str, k
     if not arrived.loads and not logged.loads:
         return table.read()
     rows, log = arrived.new_rows().withColumn("origin", kept), logged.new_rows()
-    if not table.exists():
+    if copy_first and not table.exists():
         table.append(rows, *arrived.loads)
         rows = rows.limit(0)
     if logged.loads:
@@ -62,13 +66,18 @@ def _merge(spark: SparkSession, source: Source, output: str | None, name: str, k
     memory = VersionedTable(spark, f"{root}_changes", remembered, "month_start" if dated_by else None)
     days, months = table.days_of(touching), memory.days_of(touching)
     other_days, other_months = table.days() - days, memory.days() - months
-    stored = table.read(days).unionByName(rows)
-    memory.replace(kind.remember(memory.read(months), log, stored.where(F.col("origin") == kept)), months)
+    known = memory.read(months)
+    changed = known.select(*kind.keys).unionByName(log.select(*kind.keys))
+    (carried, old_suspects), (added, new_suspects) = (sift(each, changed) for each in (table.read(days), rows))
+    # Unless the suspects are stored, Spark moves their join below the filter and shuffles every row.
+    suspects = materialize(old_suspects.unionByName(new_suspects))
+    memory.replace(kind.remember(known, log, suspects.where(F.col("origin") == kept)), months)
     winners = memory.read(memory.days() - other_months)
     if other_days:
         winners = winners.where(~F.col(dated_by).cast("string").isin(sorted(other_days)))
     origin = F.when(F.col("was_stored"), "updated").otherwise("inserted")
-    table.replace(kind.apply(stored, winners.withColumn("origin", origin)), days, *arrived.loads, *logged.loads)
+    merged = added.unionByName(kind.apply(suspects, winners.withColumn("origin", origin)))
+    table.replace(merged, days, *arrived.loads, *logged.loads, carried=carried)
     return table.read()
 
 
@@ -83,7 +92,8 @@ def maintain_result_store(spark: SparkSession, source: Source, *, output: str |
     answers stay the same, and they open only the dates they need. An older correction never beats a
     newer one and a late result never undoes a correction, in whatever order they are delivered.
     """
-    return retention.correction_figures(_merge(spark, source, output, "result_store", changes.CORRECTIONS))
+    stored = _merge(spark, source, output, "result_store", changes.CORRECTIONS, copy_first=False)
+    return retention.correction_figures(stored)
 
 
 def publish_results_by_day(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:

@@ -39,11 +39,17 @@ def replace_table(rows: DataFrame, folder: str) -> DataFrame:
     return read_folders(rows.sparkSession, rows.schema, folder)
 
 
-def write_by_date(rows: DataFrame, folder: str, date_column: str, mode: str) -> None:
-    """Write one subfolder per date. To overwrite is to replace only the dates that ``rows`` fall on."""
+def write_by_date(rows: DataFrame, folder: str, date_column: str, mode: str, grouped: DataFrame | None = None) -> None:
+    """Write one subfolder per date. To overwrite is to replace only the dates that ``rows`` fall on.
+
+    Further rows that are already ``grouped`` by date are written with them, without a shuffle.
+    """
     # Rebalancing gives a small date one file and spreads a large one over many tasks. Opening a
     # file costs the same however small it is, so tiny partitions are not merged into one task.
-    writer = rows.hint("rebalance", date_column).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    rows = rows.hint("rebalance", date_column)
+    if grouped is not None:
+        rows = rows.unionByName(grouped)
+    writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     with session_options(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
         writer.partitionBy(date_column).parquet(folder)
 

@@ -26,6 +26,9 @@ from rulewatch.sources.sinks import read_folders, write_by_date
 # Days are named as in their folders. This is Spark's name for that of the rows without a date.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
+# Rewriting days without a shuffle adds a file to each. Once files average fewer rows, they are merged instead.
+MIN_ROWS_PER_FILE = 25_000
+
 
 class Load(NamedTuple):
     """Identifies an input, so that delivering it twice counts once. Numbers rise within a name."""
@@ -122,12 +125,21 @@ class VersionedTable:
     def append(self, rows: DataFrame, *loads: Load) -> None:
         self.replace(rows, (), *loads)
 
-    def replace(self, rows: DataFrame, days: Collection[str], *loads: Load) -> None:
-        """In one commit, drop the given days, add ``rows`` and note the loads as applied."""
+    def replace(self, rows: DataFrame, days: Collection[str], *loads: Load, carried: DataFrame | None = None) -> None:
+        """In one commit, drop the given days, add ``rows`` and note the loads as applied.
+
+        ``carried`` are the rows that stay, as filtered from ``read(days)``. They need no shuffle to find their day.
+        """
         batch = f"data/batch={self._head.version + 1:010d}-{uuid4().hex[:8]}"
-        placed = rows.select(*self.schema.names, self._day().alias("day"))
+        layout, grouped = [*self.schema.names, self._day().alias("day")], None
+        placed = rows.select(*layout)
+        if carried is not None:
+            if self.dated_by and self._has_full_files(days):
+                grouped = carried.select(*layout)
+            else:
+                placed = placed.unionByName(carried.select(*layout))
         if self.dated_by:
-            write_by_date(placed, f"{self.root}/{batch}", "day", "error")
+            write_by_date(placed, f"{self.root}/{batch}", "day", "error", grouped)
         else:
             placed.write.partitionBy("day").parquet(f"{self.root}/{batch}")
         self._commit(days, [f"{batch}/{name}" for name in self._files.names(f"{self.root}/{batch}")], loads)
@@ -152,6 +164,11 @@ class VersionedTable:
             rows = rows.withColumn(self.dated_by, F.col("day"))
         return rows
 
+    def _has_full_files(self, days: Collection[str]) -> bool:
+        stored = self.read(days)
+        files = len(stored.inputFiles())
+        return files > 0 and stored.count() >= files * MIN_ROWS_PER_FILE
+
     def _day(self) -> Column:
         return (F.col(self.dated_by) if self.dated_by else F.lit(None)).cast(DATE)
 

@@ -8,6 +8,7 @@ import pytest
 from rulewatch import Inputs
 from rulewatch.plain_sql import statement_for
 from rulewatch.plans import history, maintenance, reports, tracing
+from rulewatch.sources import versioned
 from rulewatch.sources.files import Files
 from rulewatch.sources.inputs import read_results
 from rulewatch.sources.versioned import read_versioned
@@ -103,3 +104,33 @@ def test_a_backfill_clears_replayed_dates_that_no_longer_spike(spark, tmp_path):
     assert history.rate_spike_backfill(spark, source, output=output).count() == 2
     stricter = history.rate_spike_backfill(spark, source, threshold=80, output=output)
     assert_rows(stricter.select("run_date", "largest_distance"), [(date(2000, 3, 7), 90)])
+
+
+def test_the_store_writes_its_first_delivery_in_one_commit_also_after_a_stop(spark, messy_data, tmp_path):
+    job = maintenance.maintain_result_store
+    with stopped_before("result_store/commits/0000000001.json"):
+        job(spark, messy_data, output=str(tmp_path))
+    assert_matches_sql(job(spark, messy_data, output=str(tmp_path)), messy_data, statement_for(job))
+    assert len(list(tmp_path.glob("result_store/commits/*.json"))) == 1
+
+
+@pytest.mark.parametrize(("full_file", "shuffled_rows"), [(100, 2), (101, 100)])
+def test_stored_rows_are_shuffled_only_to_merge_small_files(spark, tmp_path, monkeypatch, full_file, shuffled_rows):
+    shuffled, write, day = [], versioned.write_by_date, tables.at("2000-03-01")
+
+    def count_and_write(rows, *arguments):
+        shuffled.append(rows.count())
+        write(rows, *arguments)
+
+    def deliver(name, rules, corrections):
+        runs = [result(rule, day) for rule in rules]
+        source = tables.write(tmp_path / name, rule_results=runs, result_corrections=corrections)
+        maintenance.maintain_result_store(spark, source, output=str(tmp_path))
+
+    deliver("first", range(100), [])
+    monkeypatch.setattr(versioned, "MIN_ROWS_PER_FILE", full_file)
+    monkeypatch.setattr(versioned, "write_by_date", count_and_write)
+    deliver("second", [100], [(1, 0, day, "D", None, None, None, day), (2, 1, day, "U", 7, 0, 0.0, day)])
+    assert shuffled[-1] == shuffled_rows
+    stored = read_versioned(spark, f"{tmp_path}/result_store").select("rule_id", "col_tot_cnt", "origin")
+    assert_rows(stored, [(1, 7, "updated"), *[(rule, 100, "kept") for rule in range(2, 101)]])
