@@ -6,12 +6,17 @@ input row take their number of tasks from a count of the rows.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulewatch.session import session_options
+
 ROWS_PER_TASK = 250_000
+# About what a narrow row takes in a compressed shuffle. Wider rows only make for fewer of them in a task.
+SHUFFLED_ROW_BYTES = 16
 
 # A rule is busy if it fills a task and has over one in so many of all results, so no more than so many are.
 MAX_BUSY_RULES = 10_000
@@ -23,6 +28,22 @@ def _task_count(spark: SparkSession, rows: int) -> int | None:
     return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
 
 
+def sized_for(table: DataFrame) -> AbstractContextManager[None]:
+    """Size the scans and shuffles of the actions inside the block by the rows of ``table``.
+
+    This leaves a plan as it is, so hot keys are still summed before a shuffle and split in a join.
+    """
+    spark = table.sparkSession
+    if not (tasks := _task_count(spark, table.count())):
+        return nullcontext()
+    options = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": ROWS_PER_TASK * SHUFFLED_ROW_BYTES,
+    }
+    return session_options(spark, options)
+
+
 class Sizing(NamedTuple):
     """How many ``tasks`` a history needs, and which ``busy_rules`` have too many results for one of them."""
 

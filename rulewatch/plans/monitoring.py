@@ -12,6 +12,7 @@ from rulewatch.operators.changes import with_run_date
 from rulewatch.operators.results import RULE_DAY
 from rulewatch.operators.retention import with_month
 from rulewatch.operators.rules import ParentRule, RowRule, RuleSet, UniqueRule, daily_results, invalid_records
+from rulewatch.operators.sizing import sized_for
 from rulewatch.sources.inputs import Source, read_stored
 from rulewatch.sources.schemas import RUN_COLUMNS
 from rulewatch.sources.scratch import output_folder
@@ -49,7 +50,8 @@ def run_quality_rules(
     """
     fresh = with_month(with_run_date(daily_results(rule_set, partial(read_stored, spark, source))))
     table = VersionedTable(spark, output_folder(spark, output, "rule_results"), fresh.schema, "month_start", RULE_DAY)
-    table.append(fresh)
+    with sized_for(read_stored(spark, source, rule_set.table)):
+        table.append(fresh)
     return table.read().select(*RUN_COLUMNS)
 
 
@@ -61,9 +63,10 @@ def capture_invalid_records(
     A rerun replaces the earlier capture.
     """
     records = invalid_records(rule_set, partial(read_stored, spark, source))
-    return replace_table(records, _table_folder(spark, output, "invalid_records", rule_set.table)).select(
-        *rule_set.key_columns, F.to_date(rule_set.date_column).alias(rule_set.date_label), "failed_rules"
-    )
+    with sized_for(read_stored(spark, source, rule_set.table)):
+        stored = replace_table(records, _table_folder(spark, output, "invalid_records", rule_set.table))
+    day = F.to_date(rule_set.date_column).alias(rule_set.date_label)
+    return stored.select(*rule_set.key_columns, day, "failed_rules")
 
 
 def approx_source_profile(spark: SparkSession, source: Source, *, table: str = ORDER_LINE_RULES.table) -> DataFrame:
@@ -94,6 +97,7 @@ def rule_recommendation_sheet(
         column, target = link.split("=")
         parent_rules.append(ParentRule(0, column, *target.rsplit(".", 1)))
     parents = {rule.parent: read_stored(spark, source, rule.parent) for rule in parent_rules}
-    sheet = profiling.recommend_rules(read_stored(spark, source, table), key, parent_rules, parents)
-    folder = _table_folder(spark, output, "recommendations", table)
-    return replace_table(sheet.select(F.lit(table).alias("src_tbl"), "*"), folder)
+    records, folder = read_stored(spark, source, table), _table_folder(spark, output, "recommendations", table)
+    with sized_for(records):
+        sheet = profiling.recommend_rules(records, key, parent_rules, parents)
+        return replace_table(sheet.select(F.lit(table).alias("src_tbl"), "*"), folder)

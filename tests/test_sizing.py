@@ -1,12 +1,13 @@
 """A larger input gets more tasks rather than larger ones, and the same answers."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from rulewatch.operators import joins, sizing, volume
+from rulewatch.operators import joins, profiling, rules, sizing, volume
 from rulewatch.plain_sql import statement_for
-from rulewatch.plans import alerts, audits, history, insights, learning
+from rulewatch.plans import alerts, audits, history, insights, learning, monitoring
 from rulewatch.session import session_options
-from rulewatch.sources.inputs import read_results
+from rulewatch.sources.inputs import read_results, read_stored
 from tests.compare import assert_matches_sql, assert_rows
 
 TASK_ROWS = 250
@@ -99,3 +100,41 @@ def test_a_busy_rule_reaches_its_task_as_one_row_a_day(spark, messy_data, tasks,
     history.failure_episodes(spark, messy_data)
     days = [row.run_date for row in dealt[0].where("rule_id = 1").collect()]
     assert 0 < len(days) == len(set(days)) < read_results(spark, messy_data).where("rule_id = 1").count()
+
+
+@pytest.mark.parametrize(
+    ("job", "operator"),
+    [
+        (monitoring.rule_recommendation_sheet, profiling),
+        (monitoring.run_quality_rules, rules),
+        (monitoring.capture_invalid_records, rules),
+    ],
+)
+def test_rules_are_tried_in_more_tasks_on_a_larger_table(spark, messy_data, monkeypatch, job, operator):
+    used, flag = [], rules.flag_failures
+
+    def flag_and_note(*arguments):
+        flagged = flag(*arguments)
+        used.append(flagged)
+        return flagged
+
+    def count_tasks_and_write(writer, *arguments):
+        used.append(used.pop().rdd.getNumPartitions())
+        write(writer, *arguments)
+
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(operator, "flag_failures", flag_and_note)
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_tasks_and_write)
+    # Tasks are merged by size alone, however many cores there are and however tiny the table is.
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    }
+    with session_options(spark, options):
+        expected = job(spark, messy_data).collect()
+        monkeypatch.setattr(sizing, "ROWS_PER_TASK", read_stored(spark, messy_data, "lineitem").count() // 20)
+        assert_rows(job(spark, messy_data), expected)
+    assert used[0] == 1
+    assert used[1] >= 10
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
