@@ -17,7 +17,7 @@ from rulewatch.operators import rate, routing, volume
 from rulewatch.operators.catalog import active_rules, rule_tables
 from rulewatch.operators.joins import lookup
 from rulewatch.operators.results import RULE_DAY, daily_rates, keyed, measured, per_rule_day
-from rulewatch.operators.sizing import Sizing
+from rulewatch.operators.sizing import Sizing, sized_for
 from rulewatch.sources.scratch import materialize
 
 # A rule's run days whose ``as_of`` falls in the same week and month have the same baselines.
@@ -199,7 +199,7 @@ def daily_rule_volumes(results: DataFrame, rules: DataFrame, sizing: Sizing) ->
         runs=(F.sum, count.isNotNull().cast("int")),
     )
     # Spark would move a semi-join below the sums, and shuffle a hot rule's raw results to one task.
-    daily = daily.join(sizing.spread(rules, "rule_id").distinct(), "rule_id")
+    daily = daily.join(sizing.spread_dimension(rules.distinct(), "rule_id"), "rule_id")
     day, as_of = F.col("run_date"), F.date_add("run_date", 1)
     lookback = F.datediff(as_of, months_before(as_of, VOLUME_LOOKBACK_MONTHS))
 
@@ -230,18 +230,19 @@ def breaches(results: DataFrame, catalog: DataFrame, thresholds: DataFrame, sizi
     # Only a table with a threshold can breach one, so no other rule goes through the windows.
     watched = lookup(rule_tables(active_rules(catalog)), thresholds.select("table_name").distinct(), "table_name")
     volumes = daily_rule_volumes(results, watched.select("rule_id"), sizing)
-    # With the catalog dealt like the volumes, their joins need no shuffle of their own.
-    weighted = volume.weigh_rules(volumes, sizing.spread(catalog, "rule_id"))
+    weighted = volume.weigh_rules(volumes, catalog, sizing)
     baselines = volume.pool_rules(sizing.spread(weighted, "run_date", "table_name"), "run_date")
     # Rounding never lifts a growth above a whole number, so only what is above it already is rounded.
     suspects = lookup(baselines, thresholds, "table_name").where(volume.outgrew_both(threshold))
-    return materialize(volume.deviations(suspects)).where(routing.is_breached(threshold))
+    with sized_for(results):
+        return materialize(volume.deviations(suspects)).where(routing.is_breached(threshold))
 
 
 def volume_breach_history(results: DataFrame, catalog: DataFrame, owners: DataFrame) -> DataFrame:
     """Per date and table: the growth, and how many of today's owner rows it would have breached."""
     readable = routing.with_threshold(owners).dropna(subset="threshold")
     thresholds = readable.groupBy("table_name", "threshold").agg(F.count("*").alias("rows"))
-    breached = breaches(results, catalog, thresholds, Sizing.of(results))
+    sizing = Sizing.of(results)
+    breached = sizing.spread(breaches(results, catalog, thresholds, sizing), "run_date", "table_name")
     per_table = breached.groupBy("run_date", "table_name", "week_diff", "quarter_diff")
     return per_table.agg(F.sum("rows").alias("breached_rows"))

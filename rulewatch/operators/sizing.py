@@ -62,3 +62,7 @@ class Sizing(NamedTuple):
     def spread(self, rows: DataFrame, *keys: str) -> DataFrame:
         """Deal rows to the tasks. Later groupings and windows that include ``keys`` stay in those tasks."""
         return rows.repartition(self.tasks, *keys) if self.tasks else rows
+
+    def spread_dimension(self, dimension: DataFrame, *keys: str) -> DataFrame:
+        """Deal the small side of a join with spread rows. A task holds only its share of it, and sorts neither side."""
+        return self.spread(dimension, *keys).hint("shuffle_hash") if self.tasks else dimension

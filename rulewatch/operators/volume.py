@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from rulewatch.functions.numbers import exact, exact_sum, round_ratio
 from rulewatch.functions.periods import Day, Period, days_before, previous_week, value_in_period, volume_quarter
 from rulewatch.operators.catalog import active_rules
+from rulewatch.operators.joins import lookup
 from rulewatch.operators.results import within_lookback
+from rulewatch.operators.sizing import Sizing
 
 # The two baseline periods, with the report column that shows each one's mean.
 AVERAGE_COLUMNS = {"week": "last_week_avg", "quarter": "last_3_months_avg"}
@@ -52,13 +54,15 @@ def rule_volumes(results: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def weigh_rules(volumes: DataFrame, catalog: DataFrame) -> DataFrame:
+def weigh_rules(volumes: DataFrame, catalog: DataFrame, sizing: Sizing | None = None) -> DataFrame:
     """Repeat each rule per table, with the number of pairs that each of its history results is in."""
     active = active_rules(catalog)
     per_table = active.groupBy("rule_id", F.col("src_tbl").alias("table_name")).agg(F.count("*").alias("_table_rows"))
     per_rule = active.groupBy("rule_id").agg(F.count("*").alias("_rule_rows"))
+    # With the entries dealt like the volumes, their join needs no shuffle of its own.
+    entries = (sizing or Sizing()).spread_dimension(lookup(per_table, per_rule, "rule_id"), "rule_id")
     weight = exact(F.col("runs_today")) * F.col("_rule_rows") * F.col("_table_rows")
-    weighted = per_table.join(volumes.join(per_rule, "rule_id"), "rule_id").withColumn("weight", weight)
+    weighted = entries.join(volumes, "rule_id").withColumn("weight", weight)
     return weighted.drop("_rule_rows", "_table_rows")
 
 

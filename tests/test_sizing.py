@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from rulewatch.operators import joins, profiling, rules, sizing, volume
+from rulewatch.operators import joins, profiling, replay, rules, sizing, volume
 from rulewatch.plain_sql import statement_for
 from rulewatch.plans import alerts, audits, history, insights, learning, monitoring
 from rulewatch.session import session_options
-from rulewatch.sources.inputs import read_results, read_stored
+from rulewatch.sources.inputs import read_catalog, read_owners, read_results, read_stored
 from tests.compare import assert_matches_sql, assert_rows
 
 TASK_ROWS = 250
@@ -64,6 +64,42 @@ def test_replayed_volumes_stay_spread_through_their_windows_and_joins(spark, mes
     assert [step.rdd.getNumPartitions() >= tasks for step in steps] == [True, True]
 
 
+def replay_volumes(spark, source):
+    return replay.volume_breach_history(*[read(spark, source) for read in (read_results, read_catalog, read_owners)])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_replayed_volumes_meet_only_their_share_of_the_catalog(
+    spark, messy_data, tasks, monkeypatch, capsys, broadcast_limit
+):
+    monkeypatch.setattr(replay, "materialize", lambda rows: rows)
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        replay_volumes(spark, messy_data).explain()
+    by_rule = [line for line in capsys.readouterr().out.splitlines() if "Join [rule_id" in line]
+    assert ["ShuffledHashJoin" in line for line in by_rule] == [True, True]
+
+
+def test_the_volume_replay_scans_a_larger_history_in_more_tasks(spark, messy_data, tasks, monkeypatch):
+    scans = []
+
+    def note_scan(rows):
+        scans.append(read_results(spark, messy_data).rdd.getNumPartitions())
+        return rows
+
+    monkeypatch.setattr(replay, "materialize", note_scan)
+    # A file is cut however tiny it is, but not for the number of cores.
+    with session_options(spark, {"spark.sql.files.openCostInBytes": 1, "spark.sql.files.minPartitionNum": 1}):
+        replay_volumes(spark, messy_data)
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "1"
+    assert scans[0] >= tasks
+
+
+def test_breaches_are_counted_in_tasks_sized_by_the_history(spark, messy_data, tasks):
+    found = replay_volumes(spark, messy_data)
+    assert found.rdd.getNumPartitions() >= tasks
+    assert_matches_sql(found, messy_data, statement_for(history.volume_spike_backfill))
+
+
 def test_disagreements_are_spread_by_the_size_of_the_history(spark, messy_data, tasks):
     assert_spread_and_right(spark, messy_data, audits.row_count_disagreements, tasks)
 
