@@ -168,15 +168,23 @@ def _relations(table: DataFrame, links: Sequence[ParentRule], parents: Mapping[s
             yield Proposal(own, "Timeliness", f"{own} is not before {other} of its row in {link.parent}", rule)
 
 
+def column_profiles(table: DataFrame) -> list[Row]:
+    """The rows of ``numeric_profile``, or none for a table without numbers."""
+    return numeric_profile(table).collect() if columns_of_type(table, NumericType) else []
+
+
 def recommend_rules(
-    table: DataFrame, key: Sequence[str], links: Sequence[ParentRule], parents: Mapping[str, DataFrame]
+    table: DataFrame,
+    profiles: Sequence[Row],
+    key: Sequence[str],
+    links: Sequence[ParentRule],
+    parents: Mapping[str, DataFrame],
 ) -> DataFrame:
-    """Propose rules from a table's profile, its supposed ``key`` and its ``links`` to parents, and try them all.
+    """Propose rules from a table's ``profiles``, its supposed ``key`` and its ``links`` to parents, and try them all.
 
     Each row has the rule in words, its ``definition`` as it goes into a rule file, and how many of
     today's records would fail it. The ``advice`` is to adopt it, or to look into the failures first.
     """
-    profiles = numeric_profile(table).collect() if columns_of_type(table, NumericType) else []
     proposals = [*_completeness(table), *_ranges(profiles, [*key, *(link.column for link in links)]), *_codes(table)]
     proposals += [*_keys(table, profiles, key), *_relations(table, links, parents)]
 

@@ -98,6 +98,8 @@ def rule_recommendation_sheet(
         parent_rules.append(ParentRule(0, column, *target.rsplit(".", 1)))
     parents = {rule.parent: read_stored(spark, source, rule.parent) for rule in parent_rules}
     records, folder = read_stored(spark, source, table), _table_folder(spark, output, "recommendations", table)
+    # Sketches need no sizing, and another number of tasks would reorder the profiles and so renumber the rules.
+    profiles = profiling.column_profiles(records)
     with sized_for(records):
-        sheet = profiling.recommend_rules(records, key, parent_rules, parents)
+        sheet = profiling.recommend_rules(records, profiles, key, parent_rules, parents)
         return replace_table(sheet.select(F.lit(table).alias("src_tbl"), "*"), folder)
